@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.operators.ordering import rank_within
 from foliowalk.schemas import QUOTE_FILES
-from foliowalk.sources.tables import is_parquet
+from foliowalk.sources.tables import ANY_FILE_AGE, is_parquet
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _PATH_HASH_BITS = 20
@@ -34,9 +34,8 @@ def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quote_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read files as they arrive under a folder. ``file_id`` grows with the time saved, across restarts too."""
-    found = spark.readStream.load(
-        folder, format="binaryFile", schema=_WHOLE_FILES, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    found = reader.load(folder, format="binaryFile", schema=_WHOLE_FILES)
     saved = F.shiftleft(F.unix_millis("modificationTime"), _PATH_HASH_BITS)
     return _as_quote_files(found, saved + F.pmod(F.xxhash64("path"), F.lit(1 << _PATH_HASH_BITS)))
 

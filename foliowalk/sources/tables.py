@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from foliowalk.schemas import TABLES
 from foliowalk.storage.files import is_file
 
+# By default a file stream passes over a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def is_parquet(path: str) -> bool:
     """Whether a path names a Parquet table. Readers that take several formats go by this."""
@@ -30,4 +33,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A file stream takes folders and patterns only, so a lone file is given as a pattern that matches it.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(path)

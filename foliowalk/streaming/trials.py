@@ -83,7 +83,14 @@ def _rewind_and_walk(store: Store, study: Study, since: date) -> None:
     walks = plan_walks(cash, study.period, study.rule)
     walked = market.walk(walks, held.withColumnRenamed("trial_id", "portfolio_id"), study.rule.on_rebuy)
 
-    for table, dated, redone in ((TRIAL_PATHS, day, walked.paths), (TRIAL_LOTS, _held_until(), walked.lots)):
+    def replace_from_since(table: Table, dated: Column, redone: DataFrame) -> None:
         months = from_first_month(table)
         settled = store.read(table, months).where(dated < since)
-        store.replace(table, settled.union(redone.withColumnRenamed("portfolio_id", "trial_id").to(settled.schema)), months)
+        store.replace(table, settled.union(redone.to(settled.schema)), months)
+
+    replace_from_since(TRIAL_PATHS, day, walked.paths.withColumnRenamed("portfolio_id", "trial_id"))
+    # A walk that stops at once reports no lots, but a later rewind still has to find what it held until then.
+    stopped = store.read(TRIAL_PATHS, [first_month]).where((day == since) & F.col("value").isNull())
+    stranded = held.join(stopped, "trial_id", "left_semi").withColumn("exit_date", F.lit(since))
+    redone = walked.lots.withColumnRenamed("portfolio_id", "trial_id").select(held.columns).union(stranded)
+    replace_from_since(TRIAL_LOTS, _held_until(), redone)

@@ -69,7 +69,7 @@ class JoinedMarket:
 
     def _entrants(self, walks: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The opening accounts and lots, stored by the trading day on which their walk begins."""
-        own_days = F.filter(F.lit(self.days), lambda day: day.between(F.col("start_date"), F.col("end_date")))
+        own_days = F.filter(F.lit(self.days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
         dated = walks.withColumns({"first_day": F.array_min(own_days), "last_day": F.array_max(own_days)})
         accounts = dated.where(F.col("first_day").isNotNull()).select(
             F.struct(*dated.drop("cash", "end_date").columns).alias("portfolio_id"),

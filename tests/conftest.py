@@ -1,12 +1,15 @@
 """The Spark session and data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from foliowalk.operators.skew import BROADCAST_SETTING
+from foliowalk.storage.store import Store
 from tests import awkward
 from tests.support import configured, write_tables
 
@@ -58,3 +61,29 @@ def no_broadcast(spark):
     """Take the way that is meant for markets beyond the broadcast limit."""
     with configured(spark, {BROADCAST_SETTING: "-1"}):
         yield
+
+
+@pytest.fixture
+def dying_commit(monkeypatch):
+    """A block in which a job dies at a store commit, once ``survive`` commits have gone through.
+
+    With ``published``, the fatal commit is still published, as when a stream dies before Spark has noted the batch.
+    """
+    commit = Store.commit
+
+    @contextmanager
+    def block(survive=0, published=False):
+        calls = count()
+
+        def commit_or_die(store, **notes):
+            fatal = next(calls) == survive
+            if published or not fatal:
+                commit(store, **notes)
+            if fatal:
+                raise OSError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(Store, "commit", commit_or_die)
+            yield
+
+    return block

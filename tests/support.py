@@ -1,6 +1,7 @@
 """Building test tables and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -8,7 +9,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from foliowalk.operators.quotes import QUOTE_HEADER
 from foliowalk.schemas import TABLES
+from foliowalk.storage.workspace import literal_table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -91,3 +94,28 @@ def executed_plan(frame):
     """Run a DataFrame and give the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def prices_table(spark, rows):
+    return literal_table(spark, rows, "ticker string, trade_date date, price double")
+
+
+def holdings_table(spark, rows):
+    return literal_table(spark, rows, "portfolio_id bigint, ticker string, purchase_date date, shares double")
+
+
+def accounts_table(spark, rows):
+    return literal_table(spark, rows, "portfolio_id bigint, cash double")
+
+
+def text_lines(folder):
+    """The lines of a folder's part files, joined in name order."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text().splitlines()]
+
+
+def write_quote_file(path, adjusted_closes, saved_at):
+    """Write one ticker's download, with the given adjusted close for each day and time of saving."""
+    lines = [f"{day},98.0,100.0,97.0,99.0,{price},1000,0.0000,1.0000" for day, price in adjusted_closes.items()]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\r\n".join([QUOTE_HEADER, *lines, ""]).encode())
+    os.utime(path, (saved_at, saved_at))
