@@ -45,7 +45,7 @@ _OPTIONS = {
     "tickers": {"nargs": "+", "default": Study.tickers, "help": "opening tickers"},
     "shares": {"type": float, "default": Study.shares, "help": "opening shares of each ticker"},
     "trials": {"type": int, "default": Study.n_trials, "help": "number of trials"},
-    "every": {"help": "keep running with this trigger interval, such as '1 minute', instead of stopping when caught up"},
+    "every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
 }
 _RULE = ("stop-loss", "gain-plateau", "seed", "on-rebuy")
 _WALK = ("start", "end", *_RULE)
@@ -103,7 +103,8 @@ def _monte_carlo(spark: SparkSession, args: Namespace) -> None:
 @_command("studies", "data", "store")
 def _studies(spark: SparkSession, args: Namespace) -> None:
     """Run every study of the studies table that the store does not hold yet."""
-    n_run = study_batch.run_studies(load_table(spark, args.data, "studies"), inputs.prices(spark, args.data), args.store)
+    studies = load_table(spark, args.data, "studies")
+    n_run = study_batch.run_studies(studies, inputs.prices(spark, args.data), args.store)
     print(f"{n_run} studies run, {study_batch.read_refused_studies(spark, args.store).count()} refused")
 
 
@@ -155,7 +156,7 @@ def _watch_alerts(spark: SparkSession, args: Namespace) -> None:
     """Keep one alert per holding for the first day on which it hits a sell threshold."""
     feed, holdings = stream_table(spark, args.data, "prices"), inputs.holdings(spark, args.data)
     rule = Rule(args.stop_loss, args.gain_plateau)
-    portfolios.keep_sell_alerts(feed, holdings, args.store, args.start, rule, args.every).awaitTermination()
+    portfolios.keep_sell_alerts(feed, holdings, args.store, args.start, rule, every=args.every).awaitTermination()
 
 
 @_command("watch-values", "data", "store", "every")
@@ -163,13 +164,14 @@ def _watch_values(spark: SparkSession, args: Namespace) -> None:
     """Keep every account's value at the newest prices."""
     holdings, accounts, _ = inputs.portfolios(spark, args.data)
     feed = stream_table(spark, args.data, "prices")
-    portfolios.keep_portfolio_values(feed, holdings, accounts, args.store, args.every).awaitTermination()
+    portfolios.keep_portfolio_values(feed, holdings, accounts, args.store, every=args.every).awaitTermination()
 
 
 @_command("watch-trials", "data", "store", "every", *_STUDY)
 def _watch_trials(spark: SparkSession, args: Namespace) -> None:
     """Carry the trials of a Monte Carlo study forward as prices arrive."""
-    trials.keep_trials(stream_table(spark, args.data, "prices"), args.store, _study(args), args.every).awaitTermination()
+    feed = stream_table(spark, args.data, "prices")
+    trials.keep_trials(feed, args.store, _study(args), args.every).awaitTermination()
 
 
 @_command("watch-runs", "data", "store", "every")
@@ -191,7 +193,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(
-        "foliowalk", description=__doc__, fromfile_prefix_chars="@", epilog="@FILE reads options from a file, one per line."
+        "foliowalk", description=__doc__, fromfile_prefix_chars="@", epilog="@FILE reads options, one per line."
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():

@@ -64,18 +64,17 @@ def upsert_price_store(spark: SparkSession, source: str, root: str, quarantine:
     Readers see the old table until the merge is complete.
     """
     store = Store(spark, root)
-    latest = latest_quotes(_downloaded_prices(spark, source, quarantine))
-    incoming = materialize(latest.select(*PRICE_KEY, F.col("price").alias("new_price")))
 
     def combine(stored: DataFrame, downloads: DataFrame) -> DataFrame:
-        return stored.join(downloads, PRICE_KEY, "full").select(
+        incoming = latest_quotes(downloads).select(*PRICE_KEY, F.col("price").alias("new_price"))
+        return stored.join(incoming, PRICE_KEY, "full").select(
             *PRICE_KEY,
             F.coalesce("new_price", "price").alias("price"),
             F.col("price").alias("old_price"),
             F.when(F.col("new_price").isNotNull(), store.version + 1).alias("merged_in"),
         )
 
-    store.merge(MERGED_PRICES, incoming, combine)
+    store.merge(MERGED_PRICES, _downloaded_prices(spark, source, quarantine), combine)
     store.commit()
     return read_price_store(spark, root)
 

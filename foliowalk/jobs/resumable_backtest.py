@@ -75,4 +75,5 @@ def closing_holdings(spark: SparkSession, root: str) -> DataFrame:
     store = Store(spark, root)
     saved = store.read(PATHS).groupBy("portfolio_id").agg(F.count("*").alias("n_saved_days"))
     running = store.read(ACCOUNTS).where(F.col("cash").isNotNull()).join(saved, "portfolio_id", "left")
-    return lookup(store.read(HOLDINGS).select(HOLDING_COLUMNS), running.fillna(0, ["n_saved_days"]), "portfolio_id", "inner")
+    holdings = store.read(HOLDINGS).select(HOLDING_COLUMNS)
+    return lookup(holdings, running.fillna(0, ["n_saved_days"]), "portfolio_id", "inner")

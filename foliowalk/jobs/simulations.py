@@ -94,6 +94,7 @@ def write_trade_log(
 
 def export_runs(value_paths: DataFrame, target: str) -> DataFrame:
     """Write the finite values of saved runs, once each, as one folder of lines per run, and read them back."""
-    finite = value_paths.where(is_finite("market_value")).groupBy(*POINT_KEY).agg(F.first("market_value").alias("value"))
-    write_paths(finite, target, folder_per="run_id")
+    finite = value_paths.where(is_finite("market_value"))
+    values = finite.groupBy(*POINT_KEY).agg(F.first("market_value").alias("value"))
+    write_paths(values, target, folder_per="run_id")
     return read_run_folders(value_paths.sparkSession, target)

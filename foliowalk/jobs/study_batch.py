@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from foliowalk.operators.prices import filter_period
 from foliowalk.operators.studies import RUNNABLE, opening_holdings, preflight
 from foliowalk.settings import Period
-from foliowalk.storage.store import Store, Table, by_bucket
+from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
 from foliowalk.storage.workspace import literal_table, materialize
 from foliowalk.walks.market import open_market
 from foliowalk.walks.monte_carlo import walk_studies
 
+PATHS = Table("paths", "study_id bigint, trial_id bigint, trade_date date, value double, cash double")
 FINISHED = Table("finished", "study_id bigint, n_rows bigint")
 REFUSED = Table("refused", "study_id bigint, status string")
 
@@ -23,12 +24,11 @@ log = logging.getLogger(__name__)
 
 
 def _paths_table(store: Store) -> Table:
-    schema = "study_id bigint, trial_id bigint, trade_date date, value double, cash double"
-    return Table("paths", schema, by_bucket("study_id", store.notes.get("n_buckets", 1)))
+    return PATHS.bucketed("study_id", store.notes.get("n_buckets", DEFAULT_BUCKETS))
 
 
 def run_studies(
-    studies: DataFrame, prices: DataFrame, root: str, rows_per_wave: int = 10**10, n_buckets: int = 16
+    studies: DataFrame, prices: DataFrame, root: str, rows_per_wave: int = 10**10, n_buckets: int = DEFAULT_BUCKETS
 ) -> int:
     """Run the sound studies that the store does not hold yet, list the others with their reason, and count those run.
 
@@ -41,7 +41,8 @@ def run_studies(
     store.commit(n_buckets=store.notes.get("n_buckets", n_buckets))
 
     pending = checked.where(F.col("status") == RUNNABLE).join(store.read(FINISHED), "study_id", "left_anti")
-    n_studies, n_rows, start, end = pending.agg(F.count("*"), F.sum("n_rows"), F.min("start_date"), F.max("end_date")).first()
+    extent = pending.agg(F.count("*"), F.sum("n_rows"), F.min("start_date"), F.max("end_date"))
+    n_studies, n_rows, start, end = extent.first()
     if not n_studies:
         return 0
     prices = filter_period(prices, Period(start, end))

@@ -33,5 +33,5 @@ def run_rebalance(
     return Rebalanced(
         holdings=save(after.holdings, f"{output}/positions"),
         accounts=save(after.accounts, f"{output}/accounts"),
-        blocked=save_report(after.blocked, f"{output}/blocked", f"holdings without a price on {day} block their accounts"),
+        blocked=save_report(after.blocked, f"{output}/blocked", f"holdings unpriced on {day} block their accounts"),
     )

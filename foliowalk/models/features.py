@@ -11,40 +11,43 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from foliowalk.functions.numbers import clip
 from foliowalk.operators.returns import with_daily_return
 
 SWING_FEATURES = ("swing_short", "swing_medium", "swing_long")
 FEATURES = (*SWING_FEATURES, "momentum", "drift", "off_peak")
 
 # Returns are clipped to this size, so that one bad price does not pass for a volatile stock.
-MAX_MOVE = 0.15
+_MAX_MOVE = 0.15
 # Every average of move sizes starts from one move of this size, so that a new ticker has features too.
 _TYPICAL_MOVE = 0.01
 _MIN_HISTORY = 20
 
 
-def clipped_return() -> Column:
-    """The daily return ``ret``, limited to ``MAX_MOVE`` either way."""
-    return F.when(F.col("ret").isNotNull(), F.greatest(F.lit(-MAX_MOVE), F.least(F.lit(MAX_MOVE), "ret")))
-
-
 def with_features(prices: DataFrame) -> DataFrame:
-    """Add ``ret``, ``n_returns`` so far and the never-null ``FEATURES``. None of them looks past its own day."""
+    """Add ``ret``, the clipped ``move``, ``n_returns`` and the never-null ``FEATURES``. None looks past its day."""
     history = Window.partitionBy("ticker").orderBy("trade_date")
-    short, medium = history.rowsBetween(-9, 0), history.rowsBetween(-39, 0)
-    ever = history.rowsBetween(Window.unboundedPreceding, 0)
-
-    def mean(term: Column, frame: WindowSpec, prior: float = 0.0) -> Column:
-        return (F.coalesce(F.sum(term).over(frame), F.lit(0.0)) + prior) / (F.count("move").over(frame) + 1)
-
-    swings = (F.log(mean(F.abs("move"), frame, _TYPICAL_MOVE)) for frame in (short, medium, ever))
-    features = dict(zip(SWING_FEATURES, swings)) | {
-        "momentum": mean(F.col("move"), medium),
-        "drift": mean(F.col("move"), ever),
-        "off_peak": F.col("price") / F.max("price").over(medium),
-        "n_returns": F.count("move").over(ever),
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    move = F.coalesce("move", F.lit(0.0))
+    totals = {
+        "n_returns": F.count("move").over(so_far),
+        "total_move": F.sum(move).over(so_far),
+        "total_swing": F.sum(F.abs(move)).over(so_far),
+        "off_peak": F.col("price") / F.max("price").over(so_far),
     }
-    return with_daily_return(prices).withColumn("move", clipped_return()).withColumns(features)
+
+    def mean(total: str, n_days: int | None, prior: float = 0.0) -> Column:
+        """The mean over the latest priced days, or over all of them, as a difference of running totals."""
+
+        def recent(name: str) -> Column:
+            return F.col(name) - F.lag(name, n_days, 0).over(history) if n_days else F.col(name)
+
+        return (recent(total) + prior) / (recent("n_returns") + 1)
+
+    swings = (F.log(mean("total_swing", n_days, _TYPICAL_MOVE)) for n_days in (10, 40, None))
+    features = dict(zip(SWING_FEATURES, swings), momentum=mean("total_move", 40), drift=mean("total_move", None))
+    moves = with_daily_return(prices).withColumn("move", clip("ret", _MAX_MOVE))
+    return moves.withColumns(totals).withColumns(features).drop("total_move", "total_swing")
 
 
 def following_days(n_days: int) -> WindowSpec:
@@ -82,7 +85,7 @@ def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
     examples = _examples(rows, features)
     n_examples, n_true = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if 0 < n_true < n_examples:
-        model = LogisticRegression(regParam=1e-3, maxIter=50).fit(examples)
+        model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(examples)
         log_odds = _linear(model.intercept, model.coefficients.toArray(), features)
     else:
         log_odds = F.lit(math.log((n_true + 1) / (n_examples - n_true + 1)))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowalk.functions.numbers import clip
 from foliowalk.functions.rule import simple_return
 from foliowalk.models.features import FEATURES, fit_least_squares, following_days, with_features
 from foliowalk.operators.holdings import with_purchase_price
@@ -30,9 +31,9 @@ def monthly_scores(prices: DataFrame, months: list[Period]) -> DataFrame:
     scores = [literal_table(prices.sparkSession, [], "ticker string, month_start date, score double")]
     if not months:
         return scores[0]
-    gain = simple_return(F.last("price").over(following_days(_HORIZON.days)), "price")
-    label = F.when(gain.isNotNull(), F.greatest(F.lit(-_MAX_LABEL), F.least(F.lit(_MAX_LABEL), gain)))
     features = with_features(prices.where(F.col("trade_date") < months[-1].start))
+    features = features.withColumn("later_price", F.last("price").over(following_days(_HORIZON.days)))
+    label = clip(simple_return("later_price", "price"), _MAX_LABEL)
     history = materialize(features.select("ticker", "trade_date", "n_returns", *FEATURES, label.alias("label")))
     for month in months:
         score = fit_least_squares(history.where(F.col("trade_date") < month.start - _HORIZON), FEATURES, F.col("drift"))
@@ -43,7 +44,8 @@ def monthly_scores(prices: DataFrame, months: list[Period]) -> DataFrame:
 
 def shortlist(prices: DataFrame, scores: DataFrame, share: float) -> DataFrame:
     """Mark as ``drawable`` the best-scored ``share`` of each day's priced tickers, and always at least one."""
-    scored = prices.withColumn("month_start", F.trunc("trade_date", "month")).join(scores, ["ticker", "month_start"], "left")
+    monthly = prices.withColumn("month_start", F.trunc("trade_date", "month"))
+    scored = monthly.join(scores, ["ticker", "month_start"], "left")
     ranked = rank_within(scored, ["trade_date"], [F.desc_nulls_last("score"), "ticker"])
     drawable = (F.col("rank") == 1) | (F.col("rank") <= share * F.col("group_size"))
     return ranked.select(*prices.columns, drawable.alias("drawable"))

@@ -16,6 +16,9 @@ from foliowalk.operators.vectors import return_vectors, to_matrix
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import literal_table, materialize
 
+# A squared distance this small is rounding error.
+_SAME_VECTOR = 1e-24
+
 
 def _unit_vectors(prices: DataFrame) -> tuple[DataFrame, int]:
     days = list_trading_days(prices)
@@ -50,7 +53,9 @@ def return_factors(prices: DataFrame, n_factors: int = 3) -> DataFrame:
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shares = (to_matrix(batch["vector"], width) @ factors) ** 2
-            yield pa.record_batch({"ticker": batch["ticker"], "first_share": shares[:, 0], "common_share": shares.sum(1)})
+            yield pa.record_batch(
+                {"ticker": batch["ticker"], "first_share": shares[:, 0], "common_share": shares.sum(axis=1)}
+            )
 
     return vectors.mapInArrow(explain, "ticker string, first_share double, common_share double")
 
@@ -87,7 +92,8 @@ def ticker_clusters(prices: DataFrame, n_clusters: int = 8, seed: int = Rule.see
     members = model.transform(points).select("ticker", "cluster_id", "vector")
     while True:
         measured, empty = _with_distance(members, width, n_clusters)
-        misfit = measured.where(F.col("distance") > 1e-24).orderBy(F.desc("distance"), "ticker").first() if empty else None
+        misfits = measured.where(F.col("distance") > _SAME_VECTOR).orderBy(F.desc("distance"), "ticker")
+        misfit = misfits.first() if empty else None
         if misfit is None:
             return measured
         moved = F.when(F.col("ticker") == misfit.ticker, empty[0]).otherwise(F.col("cluster_id"))

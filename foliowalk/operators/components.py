@@ -37,7 +37,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node, and all its lower neighbours, to the lowest of them."""
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return lookup(edges, _lowest_roots(edges), "node", "inner").select(node.alias("node"), F.col("lowest").alias("root"))
+    tied = lookup(edges, _lowest_roots(edges), "node", "inner")
+    return tied.select(node.alias("node"), F.col("lowest").alias("root"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

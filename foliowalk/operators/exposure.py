@@ -76,7 +76,8 @@ def days_to_liquidate(signals: DataFrame, quotes: DataFrame, day: date, window:
         .groupBy("ticker")
         .agg(F.avg("volume").alias("mean_volume"))
     )
-    return orders.join(volumes, "ticker", "left").withColumn("days_needed", F.try_divide("shares_to_sell", "mean_volume"))
+    days_needed = F.try_divide("shares_to_sell", "mean_volume")
+    return orders.join(volumes, "ticker", "left").withColumn("days_needed", days_needed)
 
 
 def approx_distinct_holders(positions: DataFrame, log2_entries: int = 14) -> DataFrame:
@@ -89,7 +90,11 @@ def approx_distinct_holders(positions: DataFrame, log2_entries: int = 14) -> Dat
     counts = (
         positions.where(is_positive("shares"))
         .rollup("ticker")
-        .agg((F.grouping("ticker") == 1).alias("overall"), F.count("*").alias("n_rows"), n_portfolios.alias("n_portfolios"))
+        .agg(
+            (F.grouping("ticker") == 1).alias("overall"),
+            F.count("*").alias("n_rows"),
+            n_portfolios.alias("n_portfolios"),
+        )
     )
     return counts.fillna(EVERYTHING, ["ticker"]).select("overall", "ticker", "n_rows", "n_portfolios")
 
@@ -104,7 +109,8 @@ def _log_growth(flows: Column, value: Column, max_steps: int = 60) -> Column:
     def newton(state: Column, _: Column) -> Column:
         def add(sums: Column, flow: Column) -> Column:
             grown = flow["cost"] * F.exp(state["x"] * flow["age"])
-            return F.struct((sums["worth"] + grown).alias("worth"), (sums["slope"] + grown * flow["age"]).alias("slope"))
+            slope = sums["slope"] + grown * flow["age"]
+            return F.struct((sums["worth"] + grown).alias("worth"), slope.alias("slope"))
 
         def advance(sums: Column) -> Column:
             step = (F.log(sums["worth"]) - F.log(value)) * F.try_divide(sums["worth"], sums["slope"])
@@ -131,7 +137,9 @@ def portfolio_irr(holdings: DataFrame, prices: DataFrame, day: date) -> DataFram
         .agg(F.sum(F.col("shares") * F.col("purchase_price")).alias("cost"), F.sum("market_value").alias("value"))
     )
     portfolios = flows.groupBy("portfolio_id").agg(
-        F.sum("cost").alias("cost"), F.sum("value").alias("value"), F.collect_list(F.struct("age", "cost")).alias("flows")
+        F.sum("cost").alias("cost"),
+        F.sum("value").alias("value"),
+        F.collect_list(F.struct("age", "cost")).alias("flows"),
     )
     growth = F.when(F.col("value") == F.col("cost"), 1.0).otherwise(F.exp(_log_growth(F.col("flows"), F.col("value"))))
     return portfolios.select("portfolio_id", "cost", "value", growth.alias("daily_growth"))

@@ -68,7 +68,7 @@ def portfolio_value(holdings: DataFrame, accounts: DataFrame, prices: DataFrame,
 
 
 def audit_positions(positions: DataFrame, accounts: DataFrame, prices: DataFrame, start: date) -> DataFrame:
-    """The position rows that a backtest from ``start`` would drop, never sell or stop on, with the first ``problem``."""
+    """The position rows that a backtest from ``start`` would drop, never sell or stop on, with their ``problem``."""
     latest = positions.where(has_sound_shares()).groupBy(*HOLDING_KEY).agg(F.max("lot_id").alias("latest_lot"))
     tickers = prices.groupBy("ticker").agg(F.bool_or(F.col("trade_date") == start).alias("priced_at_start"))
     rows = lookup(with_purchase_price(positions, prices), tickers, "ticker")

@@ -38,7 +38,8 @@ def with_rank(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
         (F.sum("n_rows").over(group.orderBy(SLICE)) - F.col("last_place")).alias("_shift"),
         F.sum("n_rows").over(group).alias("group_size"),
     )
-    ranked = sliced.join(shifts, [*keys, SLICE]).withColumn("rank", F.col(PLACE) + F.col("_shift"))
+    # Once stored, the shifts have a known size, and Spark can add them without shuffling the rows a second time.
+    ranked = sliced.join(materialize(shifts), [*keys, SLICE]).withColumn("rank", F.col(PLACE) + F.col("_shift"))
     return ranked.drop(SLICE, PLACE, "_shift")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import is_constant
@@ -20,7 +20,8 @@ def with_daily_return(prices: DataFrame) -> DataFrame:
     history = Window.partitionBy("ticker").orderBy("trade_date")
     dated = spread(prices, "ticker").join(F.broadcast(numbered_days(prices)), "trade_date")
     unbroken = F.lag("trade_date").over(history) == F.col("previous_date")
-    return dated.select(*prices.columns, F.when(unbroken, simple_return("price", F.lag("price").over(history))).alias("ret"))
+    ret = F.when(unbroken, simple_return("price", "previous_price"))
+    return dated.withColumn("previous_price", F.lag("price").over(history)).select(*prices.columns, ret.alias("ret"))
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
@@ -81,10 +82,16 @@ def var_exceptions(prices: DataFrame, window: int = 100, worst: int = 5) -> Data
     """Per ticker, how often a return fell below the ``worst``-th smallest of the ``window`` returns before it."""
     series = return_series(daily_returns(prices)).where(F.size("rets") > window)
     tested = series.withColumn("place", F.explode(F.sequence(F.lit(window), F.size("rets") - 1)))
-    limit = F.sort_array(F.slice("rets", F.col("place") - window + 1, window))[worst - 1]
-    exception_day = F.when(F.get("rets", "place") < limit, F.get("days", "place"))
+
+    def few_as_low(n_latest: int) -> Column:
+        latest = F.slice("rets", F.col("place") - n_latest + 1, n_latest)
+        return F.size(F.filter(latest, lambda earlier: earlier <= F.col("ret"))) < worst
+
+    # Counting needs no sort, and for most returns the latest fifth of the window already settles the matter.
+    exception_day = F.when(few_as_low(window // 5) & few_as_low(window), F.get("days", "place"))
     return (
-        tested.select("ticker", exception_day.alias("day"))
+        tested.withColumn("ret", F.get("rets", "place"))
+        .select("ticker", exception_day.alias("day"))
         .groupBy("ticker")
         .agg(
             F.count("*").alias("n_tested"),

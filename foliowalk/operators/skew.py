@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_SETTING = "spark.foliowalk.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 384 * 1024**2
+DEFAULT_BROADCAST_BYTES = 256 * 1024**2
 
 _COPIES_PER_CHUNK = 250
 
@@ -18,14 +18,17 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the whole cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all the cluster's tasks, ahead of a step that costs far more than their bytes suggest.
 
     The partition count is explicit, because adaptive execution would otherwise merge the small partitions.
     """
-    spark = rows.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -64,7 +64,7 @@ def preflight(studies: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def replicate_trials(rows: DataFrame, first_trial: int = 1) -> DataFrame:
-    """Repeat each row of a study ``n_trials`` times, numbered as ``trial_id``. A large study spreads over many tasks."""
+    """Repeat each row of a study ``n_trials`` times, numbered as ``trial_id`` and spread over the cluster."""
     return repeat_rows(rows, "study_id", "n_trials", "trial_id", first_trial)
 
 

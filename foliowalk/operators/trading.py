@@ -153,7 +153,9 @@ def trade_day(
     )
 
 
-def rebalance(holdings: DataFrame, accounts: DataFrame, prices: DataFrame, day: date, rule: Rule = Rule()) -> Rebalanced:
+def rebalance(
+    holdings: DataFrame, accounts: DataFrame, prices: DataFrame, day: date, rule: Rule = Rule()
+) -> Rebalanced:
     """Apply the rule once to every account. Accounts without a signal, and blocked ones, pass through unchanged."""
     judged = materialize(with_sell_reason(position_returns(holdings, prices, day), rule))
     trades = trade_day(judged, accounts, pool_on(prices, day), day, rule.seed)

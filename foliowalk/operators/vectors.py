@@ -10,7 +10,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.skew import broadcast_limit, lookup, spread
@@ -19,6 +19,30 @@ from foliowalk.storage.workspace import materialize
 VECTOR_SCHEMA = "ticker string, vector array<double>"
 
 
+def collect_series(prices: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row per ticker with ``series``, its structs of ``trade_date`` and the given fields, in any order."""
+    return prices.groupBy("ticker").agg(F.collect_list(F.struct("trade_date", *fields)).alias("series"))
+
+
+def to_numpy(array: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """An Arrow column in NumPy, with NaN or NaT for null."""
+    return array.to_numpy(zero_copy_only=False)
+
+
+def to_calendar(days: Sequence[date]) -> np.ndarray:
+    """Days in NumPy."""
+    return np.array(days, dtype="datetime64[D]")
+
+
+def to_grid(series: pa.Array, field: str, calendar: np.ndarray, gap: float = np.nan) -> np.ndarray:
+    """One field of lists of dated structs, with a row per list and a column per day of the calendar."""
+    entries = series.flatten()
+    grid = np.full((len(series), len(calendar)), gap)
+    columns = np.searchsorted(calendar, to_numpy(entries.field("trade_date")))
+    grid[to_numpy(series.value_parent_indices()), columns] = to_numpy(entries.field(field))
+    return grid
+
+
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Arrow lists of one length as the rows of a matrix. A null list gives a row of zeros."""
     values = lists.flatten().to_numpy().reshape(len(lists) - lists.null_count, width)
@@ -41,14 +65,11 @@ def return_vectors(prices: DataFrame, days: Sequence[date], unit: bool = False)
     With ``unit``, vectors are centred and scaled to length 1, so that dot products are correlations. Constant
     vectors have no direction and are then left out.
     """
-    calendar = np.array(days, dtype="datetime64[D]")
+    calendar = to_calendar(days)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tickers, series = batch["ticker"], batch["series"]
-            dates, values = (field.to_numpy(zero_copy_only=False) for field in series.flatten().flatten())
-            grid = np.full((len(series), len(calendar)), np.nan)
-            grid[series.value_parent_indices().to_numpy(), np.searchsorted(calendar, dates)] = values
+            tickers, grid = batch["ticker"], to_grid(batch["series"], "price", calendar)
             returns = np.diff(grid) / grid[:, :-1]
             returns[np.isnan(returns)] = 0.0
             if unit:
@@ -60,7 +81,7 @@ def return_vectors(prices: DataFrame, days: Sequence[date], unit: bool = False)
             yield pa.record_batch({"ticker": tickers, "vector": to_lists(returns)})
 
     covered = prices.where(F.col("trade_date").between(days[0], days[-1])) if len(days) > 1 else prices.limit(0)
-    series = spread(covered, "ticker").groupBy("ticker").agg(F.collect_list(F.struct("trade_date", "price")).alias("series"))
+    series = collect_series(spread(covered, "ticker"), "price")
     return series.mapInArrow(densify, VECTOR_SCHEMA)
 
 
@@ -84,7 +105,8 @@ class VectorTable:
             return
         table = self.rows.toArrow()
         missing = table.num_rows
-        matrix = spark.sparkContext.broadcast(np.vstack([to_matrix(table["vector"].combine_chunks(), width), np.zeros(width)]))
+        stacked = np.vstack([to_matrix(table["vector"].combine_chunks(), width), np.zeros(width)])
+        matrix = spark.sparkContext.broadcast(stacked)
         numbers = pa.table({"ticker": table["ticker"], "vector": np.arange(table.num_rows)})
         self._handles = F.broadcast(spark.createDataFrame(numbers))
         self.read = lambda column: matrix.value[column.fill_null(missing).to_numpy()]

@@ -24,7 +24,8 @@ counted AS (
            min(trade_date) FILTER (reason IS NULL) AS first_date, max(trade_date) FILTER (reason IS NULL) AS last_date
     FROM bodies LEFT JOIN parsed USING (file_id) GROUP BY ALL)
 SELECT file_id,
-       coalesce(fault, CASE WHEN n_valid = 0 THEN 'no_quotes' WHEN n_invalid > 0 THEN 'damaged' ELSE 'ok' END) AS status,
+       CASE WHEN fault IS NOT NULL THEN fault WHEN n_valid = 0 THEN 'no_quotes'
+            WHEN n_invalid > 0 THEN 'damaged' ELSE 'ok' END AS status,
        n_valid, n_invalid, first_date, last_date
 FROM counted"""
 

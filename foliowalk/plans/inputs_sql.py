@@ -79,7 +79,8 @@ newest_quotes AS (
 
 def sell_reason(ret: str) -> str:
     """The default rule's reason to sell at the given return, or null."""
-    return f"CASE WHEN {ret} <= -0.1::DOUBLE THEN 'stop_loss' WHEN {ret} BETWEEN 0 AND 0.1::DOUBLE THEN 'gain_plateau' END"
+    return f"""CASE WHEN {ret} <= -0.1::DOUBLE THEN 'stop_loss'
+                    WHEN {ret} BETWEEN 0 AND 0.1::DOUBLE THEN 'gain_plateau' END"""
 
 
 def draw_number(*coordinates: str) -> str:

@@ -9,7 +9,8 @@ exposed AS (SELECT portfolio_id, ticker, market_value AS exposure FROM marked WH
 _SCENARIOS = f"""{_EXPOSED},
 scenarios AS (
     SELECT trade_date, row_number() OVER (ORDER BY trade_date) - 1 AS scenario
-    FROM (SELECT * FROM calendar WHERE day_index > 0 AND trade_date <= '2018-03-20' ORDER BY trade_date DESC LIMIT 250)),
+    FROM (SELECT * FROM calendar WHERE day_index > 0 AND trade_date <= '2018-03-20'
+          ORDER BY trade_date DESC LIMIT 250)),
 moves AS (
     SELECT ticker, scenario, coalesce(ret, 0) AS ret
     FROM (SELECT * FROM today, scenarios) LEFT JOIN daily USING (ticker, trade_date)),

@@ -90,7 +90,8 @@ FROM paired GROUP BY ticker HAVING count(*) >= 20"""
 VAR_EXCEPTIONS = f"""
 WITH {PRICED},
 tested AS (
-    SELECT *, list(ret) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS past
+    SELECT *,
+           list(ret) OVER (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING) AS past
     FROM daily QUALIFY len(past) = 100),
 judged AS (SELECT ticker, trade_date, ret < list_sort(past)[5] AS below FROM tested)
 SELECT ticker, count(*) AS n_tested, count(*) FILTER (below) AS n_exceptions, avg(below::INT) AS exception_rate,

@@ -4,7 +4,8 @@ from foliowalk.plans.inputs_sql import POINTS
 
 _LOSSES = f"""{POINTS},
 spans AS (SELECT run_id, min(trade_date) AS first_day, max(trade_date) AS last_day FROM points GROUP BY run_id),
-starts AS (SELECT run_id, trial_id, value AS opening FROM points JOIN spans USING (run_id) WHERE trade_date = first_day),
+starts AS (
+    SELECT run_id, trial_id, value AS opening FROM points JOIN spans USING (run_id) WHERE trade_date = first_day),
 losses AS (
     SELECT run_id, trial_id, (opening - value) / opening AS loss
     FROM points JOIN spans USING (run_id) JOIN starts USING (run_id, trial_id) WHERE trade_date = last_day)"""
@@ -37,7 +38,8 @@ TRIAL_DRAWDOWNS = f"""
 WITH {POINTS},
 peaks AS (SELECT *, max(value) OVER (PARTITION BY run_id, trial_id ORDER BY trade_date) AS peak FROM points),
 troughs AS (
-    SELECT run_id, trial_id, peak, (peak - value) / peak AS max_drawdown, if(value < peak, trade_date, NULL) AS trough_date
+    SELECT run_id, trial_id, peak, (peak - value) / peak AS max_drawdown,
+           if(value < peak, trade_date, NULL) AS trough_date
     FROM peaks QUALIFY row_number() OVER (PARTITION BY run_id, trial_id ORDER BY max_drawdown DESC, trade_date) = 1)
 SELECT run_id, trial_id, max_drawdown, min(trade_date) FILTER (value = peak AND max_drawdown > 0) AS peak_date,
        trough_date, min(trade_date) FILTER (trade_date > trough_date AND value >= peak) AS recovery_date
@@ -90,7 +92,8 @@ FROM losses WINDOW so_far AS (PARTITION BY run_id ORDER BY trial_id)"""
 
 LOSS_TAIL_FIT = f"""
 WITH {_LOSSES},
-edges AS (SELECT run_id, count(*) AS n, list(loss ORDER BY loss DESC)[n // 10 + 1] AS threshold FROM losses GROUP BY run_id),
+edges AS (
+    SELECT run_id, count(*) AS n, list(loss ORDER BY loss DESC)[n // 10 + 1] AS threshold FROM losses GROUP BY run_id),
 excesses AS (SELECT *, if(loss > threshold, loss - threshold, NULL) AS excess FROM losses JOIN edges USING (run_id)),
 moments AS (
     SELECT run_id, n, threshold, count(excess) AS n_tail, avg(excess) AS m,

@@ -6,7 +6,8 @@ A walk is a recursive query with one row per day, which carries the holdings as
 from foliowalk.plans.inputs_sql import FUNDS, HOLDINGS, PRICED, QUOTES, draw_number
 
 _RETURN = "(lot.price - lot.paid) / lot.paid"
-_SELLS = f"coalesce(trade_date > start_date AND ({_RETURN} <= stop_loss OR {_RETURN} BETWEEN 0 AND gain_plateau), false)"
+_SIGNAL = f"{_RETURN} <= stop_loss OR {_RETURN} BETWEEN 0 AND gain_plateau"
+_SELLS = f"coalesce(trade_date > start_date AND ({_SIGNAL}), false)"
 
 
 def _walk(accumulate: bool = False) -> str:
@@ -58,7 +59,8 @@ def _backtests(stop_losses: str = "[-0.1]", gain_plateaus: str = "[0.1]", accumu
 grid AS (FROM unnest({stop_losses}::DOUBLE[]) a(stop_loss), unnest({gain_plateaus}::DOUBLE[]) b(gain_plateau)),
 opening AS (
     SELECT portfolio_id, {_lots("purchase_date", "shares")} AS lots
-    FROM holdings LEFT JOIN (SELECT ticker, trade_date AS purchase_date, price FROM priced) USING (ticker, purchase_date)
+    FROM holdings
+    LEFT JOIN (SELECT ticker, trade_date AS purchase_date, price FROM priced) USING (ticker, purchase_date)
     GROUP BY portfolio_id),
 walks AS (
     SELECT 0 AS label, portfolio_id AS id, 42 AS seed, DATE '2018-03-01' AS start_date, DATE '2018-03-31' AS end_date,
@@ -166,7 +168,8 @@ RULE_SWEEP = f"""
 WITH {_backtests("[-0.05, -0.1, -0.2]", "[0.02, 0.05, 0.1]")},
 growths AS (SELECT *, wealth / opening_wealth AS growth FROM outcomes WHERE opening_wealth > 0 AND wealth IS NOT NULL)
 SELECT stop_loss, gain_plateau, count(growth) AS n_accounts, avg(growth) AS mean_growth,
-       list_sort(list(growth))[ceil(count(growth) / 20)::INT] AS p05_growth, coalesce(sum(n_sales), 0)::BIGINT AS n_sales
+       list_sort(list(growth))[ceil(count(growth) / 20)::INT] AS p05_growth,
+       coalesce(sum(n_sales), 0)::BIGINT AS n_sales
 FROM grid LEFT JOIN growths USING (stop_loss, gain_plateau) GROUP BY stop_loss, gain_plateau"""
 
 _PREFLIGHT = f"""{_FILLED_STUDIES},
@@ -202,7 +205,8 @@ STUDY_BATCH_BACKTEST = f"WITH {_STUDIES} SELECT label AS study_id, id AS trial_i
 
 STUDY_VALUE_AT_RISK = f"""
 WITH {_STUDIES},
-losses AS (SELECT label, (opening_wealth - wealth) / opening_wealth AS raw, if(abs(raw) < 1e-9, 0, raw) AS loss FROM outcomes),
+losses AS (
+    SELECT label, (opening_wealth - wealth) / opening_wealth AS raw, if(abs(raw) < 1e-9, 0, raw) AS loss FROM outcomes),
 tails AS (
     SELECT label AS study_id, count(loss) AS n_finished, count(*) - count(loss) AS n_stopped, avg(loss) AS mean_loss,
            list(loss ORDER BY loss DESC NULLS LAST)[1:ceil(count(loss) / 20)::INT] AS tail

@@ -17,7 +17,8 @@ FROM stamped GROUP BY ALL"""
 STREAM_SELL_ALERTS = f"""
 WITH {PRICED}, {HOLDINGS}
 SELECT portfolio_id, h.ticker, later.trade_date AS alert_date,
-       {sell_reason("(later.price - paid.price) / paid.price")} AS reason, (later.price - paid.price) / paid.price AS ret
+       {sell_reason("(later.price - paid.price) / paid.price")} AS reason,
+       (later.price - paid.price) / paid.price AS ret
 FROM holdings h
 JOIN priced paid ON paid.ticker = h.ticker AND paid.trade_date = h.purchase_date
 JOIN priced later ON later.ticker = h.ticker AND later.trade_date > greatest(h.purchase_date, DATE '2018-03-01')

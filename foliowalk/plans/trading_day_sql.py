@@ -24,11 +24,13 @@ slots AS (
     FROM (SELECT *, unnest(range(n_sold)) AS slot FROM sellers)),
 pool AS (SELECT *, row_number() OVER (ORDER BY ticker) - 1 AS pool_index FROM today),
 buy_orders AS (
-    SELECT portfolio_id, slot, ticker, price, if(is_first, budget / price, 0) AS shares, if(is_first, 0, budget) AS unspent
+    SELECT portfolio_id, slot, ticker, price, if(is_first, budget / price, 0) AS shares,
+           if(is_first, 0, budget) AS unspent
     FROM (SELECT *, row_number() OVER (PARTITION BY portfolio_id, ticker ORDER BY slot) = 1 AS is_first
           FROM slots JOIN pool USING (pool_index))),
 purchases AS (
-    SELECT portfolio_id, ticker, DATE '2018-03-20' AS purchase_date, sum(shares) AS shares, price, sum(unspent) AS unspent
+    SELECT portfolio_id, ticker, DATE '2018-03-20' AS purchase_date, sum(shares) AS shares, price,
+           sum(unspent) AS unspent
     FROM buy_orders GROUP BY portfolio_id, ticker, price),
 settled AS (
     SELECT portfolio_id, coalesce(sum(unspent), any_value(cash)) AS cash

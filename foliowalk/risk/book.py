@@ -62,7 +62,7 @@ def _stacks(batch: pa.RecordBatch, read_vectors: Callable[[pa.Array], np.ndarray
 
 
 def map_shared(rows: DataFrame, finish: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
-    """Turn rows of ``portfolio_id, shared`` into ``portfolio_id`` and the columns that ``finish`` makes of ``shared``."""
+    """Replace the column ``shared`` of each portfolio's row by the columns that ``finish`` makes of it."""
 
     def finish_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,8 +131,14 @@ class ScenarioBook:
         self, partial: Callable[[Stack], np.ndarray], finish: Callable[[np.ndarray], Columns], schema: str
     ) -> DataFrame:
         """One row per portfolio: ``finish`` applied to the sum of ``partial`` over its baskets."""
-        rows = self.map(self.whole, lambda stack: {"portfolio_id": stack.portfolio_id, **finish(partial(stack))}, schema)
-        return rows if self.pieces is None else rows.union(map_shared(self.add_up(self.pieces, partial), finish, schema))
+
+        def complete(stack: Stack) -> Columns:
+            return {"portfolio_id": stack.portfolio_id, **finish(partial(stack))}
+
+        rows = self.map(self.whole, complete, schema)
+        if self.pieces is None:
+            return rows
+        return rows.union(map_shared(self.add_up(self.pieces, partial), finish, schema))
 
     def per_holding(
         self, partial: Callable[[Stack], np.ndarray], finish: Callable[[Stack, np.ndarray], Columns], schema: str

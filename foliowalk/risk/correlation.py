@@ -98,7 +98,12 @@ def _tiles(members: DataFrame, tile_size: int, exempt: Column) -> DataFrame:
 
 
 def _compare(
-    tiles: DataFrame, vectors: VectorTable, threshold: float, report: Callable[[Tile], pa.Table], schema: str, *carry: str
+    tiles: DataFrame,
+    vectors: VectorTable,
+    threshold: float,
+    report: Callable[[Tile], pa.Table],
+    schema: str,
+    *carry: str,
 ) -> DataFrame:
     """Correlate the two shards of every tile, and give what ``report`` makes of the pairs that reach the threshold."""
     read_vectors = vectors.read
@@ -184,12 +189,15 @@ def correlation_groups(
     """
     vectors = _unit_vectors(prices, threshold)
     hashing = Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size)
-    members = _bucket_members(vectors, Hashing(1, 0) if vectors.n_tickers <= hashing.n_bands * tile_size else hashing, seed)
+    if vectors.n_tickers <= hashing.n_bands * tile_size:
+        hashing = Hashing(1, 0)
+    members = _bucket_members(vectors, hashing, seed)
     sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("n_shards"))
     members = lookup(members, sizes, _BUCKET, "inner")
 
     def links(rows: DataFrame, exempt: Column) -> DataFrame:
-        return _compare(_tiles(rows, tile_size, exempt), vectors, threshold, _spanning_links, "node string, root string")
+        tiles = _tiles(rows, tile_size, exempt)
+        return _compare(tiles, vectors, threshold, _spanning_links, "node string, root string")
 
     def with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
         found = rows.join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
@@ -199,7 +207,8 @@ def correlation_groups(
     if vectors.n_tickers > tile_size:
         crowded = materialize(with_group(members.where(F.col("n_shards") > 1).select("ticker", *_BUCKET), roots))
         shares = crowded.groupBy(*_BUCKET, "group_ticker").count()
-        largest = shares.groupBy(*_BUCKET).agg(F.max(F.struct("count", "group_ticker"))["group_ticker"].alias("largest"))
+        biggest = F.max(F.struct("count", "group_ticker"))["group_ticker"]
+        largest = shares.groupBy(*_BUCKET).agg(biggest.alias("largest"))
         more = links(lookup(crowded, largest, _BUCKET, "inner"), F.col("group_ticker") == F.col("largest"))
         roots = connected_components(roots.union(more))
 

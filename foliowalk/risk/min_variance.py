@@ -2,10 +2,17 @@
 
 With S the covariance matrix plus a ridge, minimising ``w'Sw`` over weights that add up to 1 comes down to minimising
 ``y'Sy / 2 - sum(y)`` over ``y >= 0``: the weights are ``y / sum(y)`` and the least variance is ``1 / sum(y)``.
+
+That problem has one unknown per holding. For a portfolio with more holdings than there are scenarios its dual is
+solved instead, which has one unknown per scenario and needs nothing but sums over the holdings. Those sums can come
+from many tasks, so no portfolio is too wide.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +23,29 @@ from foliowalk.risk.book import Columns, ScenarioBook, Stack, map_shared
 from foliowalk.storage.workspace import literal_table, materialize
 
 _SCHEMA = "portfolio_id bigint, ticker string, weight double, min_variance double"
+_STATE_SCHEMA = "portfolio_id bigint, shared array<double>"
 _TOLERANCE = 1e-9
 _FULL_SWAPS = 5
-_STEP_SIZES = 0.5 ** np.arange(0, 24, 0.5)
-_MAX_NEWTON_STEPS = 500
+_STEP_SIZES = np.append(1.0, 2 ** np.arange(3, -24, -0.25))
+_MAX_STEPS = 1000
 
 
 def min_variance_weights(book: ScenarioBook, ridge: float = 1e-6) -> DataFrame:
     """One row per exposure with its ``weight`` and the portfolio's ``min_variance``; none below two scenarios."""
     if book.n_scenarios < 2:
         return literal_table(book.exposures.sparkSession, [], _SCHEMA)
+    dual = _Dual(book.n_scenarios, ridge)
 
     def solve(stack: Stack) -> Columns:
         swings = _swings(stack)
-        amounts = _solve_by_pivoting(swings @ swings.mT + ridge * np.eye(swings.shape[1]))
+        if swings.shape[1] > dual.n:
+            amounts = dual.solve(swings)
+        else:
+            amounts = _solve_by_pivoting(swings @ swings.mT + ridge * np.eye(swings.shape[1]))
         return _weights(stack, amounts, amounts.sum(axis=1, keepdims=True))
 
     weights = book.map(book.whole, solve, _SCHEMA)
-    return weights if book.pieces is None else weights.union(_solve_in_pieces(book, ridge))
+    return weights if book.pieces is None else weights.union(_solve_in_pieces(book, dual))
 
 
 def _swings(stack: Stack) -> np.ndarray:
@@ -45,6 +57,10 @@ def _weights(stack: Stack, amounts: np.ndarray, total: np.ndarray) -> Columns:
     return stack.per_holding(weight=amounts / total, min_variance=1 / total)
 
 
+def _unsettled() -> ArithmeticError:
+    return ArithmeticError(f"the least-variance weights did not settle within {_MAX_STEPS} steps")
+
+
 def _solve_by_pivoting(covariances: np.ndarray) -> np.ndarray:
     """Solve a stack of problems by block principal pivoting (Judice and Pires, 1994).
 
@@ -54,76 +70,109 @@ def _solve_by_pivoting(covariances: np.ndarray) -> np.ndarray:
     n_problems, size, _ = covariances.shape
     amounts, in_mix = np.zeros((n_problems, size)), np.ones((n_problems, size), bool)
     fewest_wrong, patience = np.full(n_problems, size + 1), np.zeros(n_problems, int)
-    todo = np.arange(n_problems)
-    while len(todo):
-        matrix, chosen = covariances[todo], in_mix[todo]
+    unsolved = np.arange(n_problems)
+    for _ in range(_MAX_STEPS * size):
+        matrix, chosen = covariances[unsolved], in_mix[unsolved]
         system = np.where(chosen[:, :, None] & chosen[:, None, :], matrix, np.eye(size))
         solution = np.linalg.solve(system, chosen[:, :, None].astype(float))
-        amounts[todo] = solution[:, :, 0]
+        amounts[unsolved] = solution[:, :, 0]
         wrong = np.where(chosen, solution[:, :, 0] < 0, (matrix @ solution)[:, :, 0] < 1 - _TOLERANCE)
 
         n_wrong = wrong.sum(axis=1)
-        patience[todo] = np.where(n_wrong < fewest_wrong[todo], _FULL_SWAPS, patience[todo] - 1)
-        fewest_wrong[todo] = np.minimum(fewest_wrong[todo], n_wrong)
+        patience[unsolved] = np.where(n_wrong < fewest_wrong[unsolved], _FULL_SWAPS, patience[unsolved] - 1)
+        fewest_wrong[unsolved] = np.minimum(fewest_wrong[unsolved], n_wrong)
         is_last = np.cumsum(wrong, axis=1) == n_wrong[:, None]
-        in_mix[todo] ^= wrong & (is_last | (patience[todo, None] > 0))
-        todo = todo[n_wrong > 0]
-    return amounts
+        in_mix[unsolved] ^= wrong & (is_last | (patience[unsolved, None] > 0))
+        unsolved = unsolved[n_wrong > 0]
+        if not len(unsolved):
+            return amounts
+    raise _unsettled()
 
 
-def _solve_in_pieces(book: ScenarioBook, ridge: float) -> DataFrame:
-    """Solve the portfolios that span several tasks, by Newton's method on the dual problem.
+def _along(swings: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    return np.einsum("bhs,bs->bh", swings, vector)
 
-    The dual has one unknown per scenario, however many holdings there are. With x a holding's swings, it minimises
-    ``ridge * |u|^2 + sum(max(0, 1 - x'u)^2)``, and ``y = max(0, 1 - x'u) / ridge``. Every step needs only two sums
-    over the holdings: one for the direction, one to pick the step size.
+
+class _Dual(NamedTuple):
+    """Newton's method for a stack of dual problems.
+
+    With x a holding's swings, each minimises ``ridge * |u|^2 + sum(max(0, 1 - x'u)^2)`` over points u of length ``n``.
+    A step takes two sums over the holdings: :meth:`curvature` for its direction, and :meth:`penalties` for its size.
     """
-    n = book.n_scenarios
 
-    def slack(swings: np.ndarray, point: np.ndarray) -> np.ndarray:
-        return 1 - np.einsum("bhs,bs->bh", swings, point)
+    n: int
+    ridge: float
 
-    def normal_equations(stack: Stack) -> np.ndarray:
-        swings = _swings(stack)
-        active = swings * (slack(swings, stack.shared) > 0)[:, :, None]
-        return np.column_stack([(active.mT @ active).reshape(-1, n * n), active.sum(axis=1)])
+    def amounts(self, swings: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The y that belongs to a point."""
+        return np.maximum(1 - _along(swings, point), 0) / self.ridge
 
-    def aim(sums: np.ndarray) -> Columns:
-        point, gram, pull = np.split(sums, [n, n + n * n], axis=1)
-        target = np.linalg.solve(gram.reshape(-1, n, n) + ridge * np.eye(n), pull[:, :, None])[:, :, 0]
-        return {"shared": to_lists(np.column_stack([point, target - point]))}
+    def curvature(self, swings: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The cross products and sums of the swings of the holdings that are in the mix at a point, flattened."""
+        in_mix = swings * (_along(swings, point) < 1)[:, :, None]
+        return np.column_stack([(in_mix.mT @ in_mix).reshape(len(point), -1), in_mix.sum(axis=1)])
 
-    def shortfalls(stack: Stack) -> np.ndarray:
-        swings, (point, direction) = _swings(stack), np.split(stack.shared, 2, axis=1)
-        along = slack(swings, point)[:, :, None] - np.einsum("bhs,bs->bh", swings, direction)[:, :, None] * _STEP_SIZES
-        return (np.maximum(along, 0) ** 2).sum(axis=1)
+    def direction(self, point: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """The way to the point that would be best if the mix stayed as it is."""
+        matrix = curvature[:, : -self.n].reshape(-1, self.n, self.n) + self.ridge * np.eye(self.n)
+        return np.linalg.solve(matrix, curvature[:, -self.n :, None])[:, :, 0] - point
 
-    def advance(sums: np.ndarray) -> Columns:
-        point, direction, penalties = np.split(sums, [n, 2 * n], axis=1)
+    def penalties(self, swings: np.ndarray, point: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        """The holdings' part of the objective at each of the step sizes."""
+        slack = 1 - _along(swings, point)[:, :, None] - _along(swings, direction)[:, :, None] * _STEP_SIZES
+        return (np.maximum(slack, 0) ** 2).sum(axis=1)
+
+    def advance(self, point: np.ndarray, direction: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The point after the best step, and whether it is the solution."""
         tried = point[:, None, :] + _STEP_SIZES[:, None] * direction[:, None, :]
-        best = np.argmin(ridge * (tried**2).sum(axis=2) + penalties, axis=1)
-        done = np.linalg.norm(direction, axis=1) <= 1e-7 * np.linalg.norm(point, axis=1)
-        return {"shared": to_lists(tried[np.arange(len(best)), np.where(done, 0, best)]), "done": done}
+        objective = self.ridge * (tried**2).sum(axis=2) + penalties
+        # Ties up to rounding go to the full step, which is the first. The last step is all but standing still.
+        as_good_as_any = objective <= objective.min(axis=1, keepdims=True) * (1 + 1e-13)
+        return tried[np.arange(len(point)), as_good_as_any.argmax(axis=1)], as_good_as_any[:, -1]
+
+    def solve(self, swings: np.ndarray) -> np.ndarray:
+        """The y of portfolios whose holdings are all at hand."""
+        point = np.zeros((len(swings), self.n))
+        for _ in range(_MAX_STEPS):
+            direction = self.direction(point, self.curvature(swings, point))
+            point, done = self.advance(point, direction, self.penalties(swings, point, direction))
+            if done.all():
+                return self.amounts(swings, point)
+        raise _unsettled()
+
+
+def _solve_in_pieces(book: ScenarioBook, dual: _Dual) -> DataFrame:
+    """Solve the portfolios that span several baskets. Spark takes the sums, and ``shared`` holds each one's point."""
+    n = dual.n
 
     def informed(state: DataFrame) -> DataFrame:
         return lookup(book.pieces, state.select("portfolio_id", "shared"), "portfolio_id", "inner")
 
-    def extend(state: DataFrame, partial) -> DataFrame:
+    def extend(state: DataFrame, partial: Callable[[Stack], np.ndarray]) -> DataFrame:
         """Append to each portfolio's vector the sum of ``partial`` over its baskets."""
         sums = book.add_up(informed(state), partial).withColumnRenamed("shared", "sums")
         return state.join(sums, "portfolio_id").select("portfolio_id", F.concat("shared", "sums").alias("shared"))
 
+    def aim(sums: np.ndarray) -> Columns:
+        point, curvature = np.split(sums, [n], axis=1)
+        return {"shared": to_lists(np.column_stack([point, dual.direction(point, curvature)]))}
+
+    def advance(sums: np.ndarray) -> Columns:
+        point, done = dual.advance(*np.split(sums, [n, 2 * n], axis=1))
+        return {"shared": to_lists(point), "done": done}
+
     def amounts(stack: Stack) -> np.ndarray:
-        return np.maximum(slack(_swings(stack), stack.shared[:, :n]), 0) / ridge
+        return dual.amounts(_swings(stack), stack.shared[:, :n])
 
     origin = {"shared": F.array_repeat(F.lit(0.0), n), "done": F.lit(False)}
     state = materialize(book.pieces.select("portfolio_id").distinct().withColumns(origin))
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(_MAX_STEPS):
         moving = state.where(~F.col("done"))
         if moving.isEmpty():
             solved = informed(extend(state, lambda stack: amounts(stack).sum(axis=1, keepdims=True)))
             return book.map(solved, lambda stack: _weights(stack, amounts(stack), stack.shared[:, n:]), _SCHEMA)
-        aimed = materialize(map_shared(extend(moving, normal_equations), aim, "portfolio_id bigint, shared array<double>"))
-        moved = map_shared(extend(aimed, shortfalls), advance, "portfolio_id bigint, shared array<double>, done boolean")
-        state = materialize(moved.union(state.where("done")))
-    raise ArithmeticError(f"the least-variance weights did not settle within {_MAX_NEWTON_STEPS} steps")
+        curved = extend(moving, lambda stack: dual.curvature(_swings(stack), stack.shared))
+        aimed = materialize(map_shared(curved, aim, _STATE_SCHEMA))
+        probed = extend(aimed, lambda stack: dual.penalties(_swings(stack), *np.split(stack.shared, 2, axis=1)))
+        state = materialize(map_shared(probed, advance, f"{_STATE_SCHEMA}, done boolean").union(state.where("done")))
+    raise _unsettled()

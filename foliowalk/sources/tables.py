@@ -33,4 +33,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A file stream takes folders and patterns only, so a lone file is given as a pattern that matches it.
         folder, _, file_name = path.rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return spark.readStream.schema(TABLES[name]).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return reader.schema(TABLES[name]).parquet(path)

@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from foliowalk.storage import files
 from foliowalk.storage.workspace import literal_table
 
+DEFAULT_BUCKETS = 16
+
 _PART = "part"
 _WHOLE = "all"
 
@@ -29,11 +31,6 @@ def by_month() -> Column:
     return F.trunc("trade_date", "month")
 
 
-def by_bucket(key: str, n_buckets: int) -> Callable[[], Column]:
-    """Partition by the hash of a key, so that one key's rows are found and rewritten without the rest."""
-    return lambda: F.pmod(F.xxhash64(key), F.lit(n_buckets))
-
-
 @dataclass(frozen=True)
 class Table:
     """A table of a store. ``part`` gives the partition of a row and must have few distinct values."""
@@ -42,6 +39,10 @@ class Table:
     schema: str
     part: Callable[[], Column] | None = None
 
+    def bucketed(self, key: str, n_buckets: int) -> Table:
+        """This table partitioned by the hash of a key, so that one key's rows are found and rewritten alone."""
+        return Table(self.name, self.schema, lambda: F.pmod(F.xxhash64(key), F.lit(n_buckets)))
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the given rows fall into."""
         if self.part is None:
@@ -101,7 +102,9 @@ class Store:
             listed.pop(part, None)
         self.append(table, rows)
 
-    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+    def merge(
+        self, table: Table, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[str]:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``, and name them."""
         touched = table.parts_of(changes)
         if touched:

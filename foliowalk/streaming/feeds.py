@@ -57,7 +57,10 @@ def keep_load_monitor(loads: DataFrame, root: str, every: str | None = None) ->
     """
     hour = F.floor(F.unix_micros("loaded_at") / _MICROS_PER_HOUR)
     stamped = loads.withColumns(
-        {"load_date": F.date_from_unix_date(F.floor(hour / 24).cast("int")), "load_hour": F.pmod(hour, F.lit(24)).cast("int")}
+        {
+            "load_date": F.date_from_unix_date(F.floor(hour / 24).cast("int")),
+            "load_hour": F.pmod(hour, F.lit(24)).cast("int"),
+        }
     )
     delay = F.when(is_usable(), F.datediff("load_date", "trade_date"))
     key = ["load_date", "load_hour"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliowalk.operators.runs import TRIAL_KEY, path_points
-from foliowalk.storage.store import Store, Table, by_bucket
+from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
 from foliowalk.streaming.sink import maintain
 
 PROGRESS = Table(
@@ -15,7 +15,7 @@ PROGRESS = Table(
 )
 
 # The set of days seen is what makes a row that is delivered twice count once. The calendar bounds it.
-_TRIAL_SCHEMA = "run_id bigint, trial_id bigint, days array<date>, first_value double, last_value double"
+_TRIALS = Table("trials", "run_id bigint, trial_id bigint, days array<date>, first_value double, last_value double")
 
 
 def _add_points(trials: DataFrame, points: DataFrame) -> DataFrame:
@@ -46,12 +46,14 @@ def _progress(trials: DataFrame) -> DataFrame:
     )
 
 
-def keep_run_progress(value_paths: DataFrame, root: str, n_buckets: int = 16, every: str | None = None) -> StreamingQuery:
+def keep_run_progress(
+    value_paths: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS, every: str | None = None
+) -> StreamingQuery:
     """Keep ``PROGRESS``: per run, the trials and points seen, and the mean and worst loss so far.
 
     One summary per trial is stored in ``n_buckets`` buckets of runs, and a batch rewrites only those it touches.
     """
-    trials = Table("trials", _TRIAL_SCHEMA, by_bucket("run_id", n_buckets))
+    trials = _TRIALS.bucketed("run_id", n_buckets)
 
     def apply(store: Store, points: DataFrame) -> None:
         buckets = store.merge(trials, points, _add_points)

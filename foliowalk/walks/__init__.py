@@ -1,12 +1,13 @@
 """Walk portfolios through a period under the trading rule.
 
-What a portfolio holds today depends on what it drew yesterday, so days have to be taken in order. Portfolios are
-independent of each other, so the work is spread over them. :func:`foliowalk.walks.market.open_market` measures the
-period's prices and picks one of two ways, which give the same rows:
+What a portfolio holds today depends on what it drew yesterday, so its days have to be taken in order. Portfolios are
+independent of each other, so Spark spreads the work over them, and :mod:`~foliowalk.walks.kernel` takes a batch of
+them through the days. What is left to decide is how prices reach the portfolios.
+:func:`~foliowalk.walks.market.open_market` decides that by measured sizes, and every way gives the same rows:
 
-* Prices within the broadcast limit go to every task, and each task takes its portfolios through all days at once
-  (:mod:`foliowalk.walks.broadcast`).
-* Beyond the limit, holdings are joined to one day's prices at a time (:mod:`foliowalk.walks.joined`).
+* Prices within the broadcast limit go to every task (:mod:`~foliowalk.walks.broadcast`).
+* Beyond the limit, a portfolio is joined to the prices of all that it might hold (:mod:`~foliowalk.walks.joined`).
+* A portfolio too large for one task is traded a day at a time by joins alone (:mod:`~foliowalk.walks.stepwise`).
 
-:mod:`foliowalk.walks.backtests` and :mod:`foliowalk.walks.monte_carlo` build the analyses on top.
+:mod:`~foliowalk.walks.backtests` and :mod:`~foliowalk.walks.monte_carlo` build the analyses on top.
 """

@@ -12,7 +12,7 @@ from foliowalk.functions.numbers import tail_edge
 from foliowalk.functions.rule import SELL_REASONS
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.ordering import rank_within
-from foliowalk.operators.prices import filter_period, trading_days
+from foliowalk.operators.prices import filter_period, list_trading_days
 from foliowalk.operators.skew import lookup
 from foliowalk.settings import Period, Rule
 from foliowalk.storage.workspace import literal_table, materialize
@@ -40,7 +40,10 @@ def trade_log(lots: DataFrame) -> DataFrame:
 
     def event(day: str, action: Column, shares: str, price: str) -> Column:
         return F.struct(
-            F.col(day).alias("trade_date"), action.alias("action"), F.col(shares).alias("shares"), F.col(price).alias("price")
+            F.col(day).alias("trade_date"),
+            action.alias("action"),
+            F.col(shares).alias("shares"),
+            F.col(price).alias("price"),
         )
 
     bought = event("purchase_date", F.lit("buy"), "bought_shares", "purchase_price")
@@ -69,43 +72,49 @@ def realized_gains(lots: DataFrame) -> DataFrame:
 
 
 def _last_known_prices(prices: DataFrame, period: Period, days: Column) -> DataFrame:
-    """Per ticker, ``marks``: its latest price on or before each of the ``days``, and whether that price is stale."""
+    """Per ticker, two arrays over the ``days``: its latest price on or before each (``marks``), and if it is ``stale``.
+
+    The arrays begin with the first day on which there is such a price, and end with the last of the days.
+    """
     # Of all prices up to the start only the last one matters, so older history collapses before the shuffle.
     effective = (
         prices.where(F.col("trade_date") <= period.end)
         .groupBy("ticker", F.greatest("trade_date", F.lit(period.start)))
         .agg(F.max("trade_date").alias("since"), F.max_by("price", "trade_date").alias("price"))
     )
-    spans = effective.withColumns(
-        {"until": F.lead("since").over(Window.partitionBy("ticker").orderBy("since")), "days": days}
-    )
-    covered = F.filter("days", lambda day: (day >= F.col("since")) & (F.col("until").isNull() | (day < F.col("until"))))
+    position = F.greatest(F.array_position(days, F.col("since")), F.lit(1))
+    following = F.coalesce(F.lead(position).over(Window.partitionBy("ticker").orderBy("since")), F.size(days) + 1)
+    spans = effective.withColumn("covered", F.slice(days, position, following - position))
     mark = F.struct("trade_date", "price", (F.col("trade_date") > F.col("since")).alias("stale"))
-    return spans.withColumn("trade_date", F.explode(covered)).groupBy("ticker").agg(F.collect_list(mark).alias("marks"))
+    return (
+        spans.withColumn("trade_date", F.explode("covered"))
+        .groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(mark)).alias("known"))
+        .select("ticker", F.col("known.price").alias("marks"), F.col("known.stale").alias("stale"))
+    )
 
 
 def buy_and_hold(holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period = Period()) -> DataFrame:
     """Value every account on each trading day without trading, each holding at its last known price."""
-    days = trading_days(filter_period(prices, period)).scalar()
-    priced = (
-        lookup(holdings, _last_known_prices(prices, period, days), "ticker", "inner")
-        .select("portfolio_id", "shares", F.inline("marks"))
+    days = F.lit(list_trading_days(filter_period(prices, period))).cast("array<date>")
+    marked = lookup(holdings, _last_known_prices(prices, period, days), "ticker")
+    # Each account adds a row without a holding, so that it gets its days even if it holds nothing.
+    rows = marked.unionByName(accounts.select("portfolio_id"), allowMissingColumns=True)
+    from_end = F.col("place") - F.size(days)
+    price = F.try_element_at("marks", from_end)
+    return (
+        # With a portfolio's rows side by side, its days are summed before the shuffle. The hint splits a huge one.
+        rows.hint("rebalance", "portfolio_id")
+        .select("*", F.posexplode(days).alias("place", "trade_date"))
         .groupBy("portfolio_id", "trade_date")
         .agg(
-            F.sum(F.col("shares") * F.col("price")).alias("value"),
-            F.count_if("stale").alias("n_stale"),
-            F.count("*").alias("n_priced"),
+            F.coalesce(F.sum(F.col("shares") * price), F.lit(0.0)).alias("value"),
+            F.count_if(F.try_element_at("stale", from_end)).cast("int").alias("n_stale"),
+            F.count_if(F.col("shares").isNotNull() & price.isNull()).cast("int").alias("n_unpriced"),
+            F.bool_or(F.col("shares").isNull()).alias("has_account"),
         )
-    )
-    sizes = holdings.groupBy("portfolio_id").agg(F.count("*").alias("n_holdings"))
-    grid = accounts.join(sizes, "portfolio_id", "left").withColumn("days", days)
-    valued = grid.withColumn("trade_date", F.explode("days")).join(priced, ["portfolio_id", "trade_date"], "left")
-    return valued.fillna(0, ["value", "n_stale", "n_priced", "n_holdings"]).select(
-        "portfolio_id",
-        "trade_date",
-        "value",
-        F.col("n_stale").cast("int"),
-        (F.col("n_holdings") - F.col("n_priced")).cast("int").alias("n_unpriced"),
+        .where("has_account")
+        .drop("has_account")
     )
 
 
@@ -155,7 +164,8 @@ def rule_sweep(
     grid = literal_table(accounts.sparkSession, pairs, "copy_id bigint, stop_loss double, gain_plateau double")
     copies = accounts.select("portfolio_id", "cash", F.explode(F.lit(list(range(len(pairs))))).alias("copy_id"))
     walks = plan_walks(copies.join(grid, "copy_id"), period, rule)
-    walked = open_market(filter_period(prices, period)).walk(walks, with_purchase_price(holdings, prices), rule.on_rebuy)
+    market = open_market(filter_period(prices, period))
+    walked = market.walk(walks, with_purchase_price(holdings, prices), rule.on_rebuy)
 
     growths = walked.outcomes.where(F.col("opening_wealth") > 0).select(
         "copy_id", "portfolio_id", "n_sales", (wealth() / F.col("opening_wealth")).alias("growth")

@@ -1,9 +1,10 @@
-"""Walks against prices that fit in every task: Spark deals out the portfolios, and no day needs a shuffle."""
+"""Walks against prices that fit in every task: Spark deals out the portfolios, and prices need no shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -11,41 +12,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.skew import lookup, spread
-from foliowalk.walks.kernel import Board, WalkBatch
-from foliowalk.walks.layout import LOT_SCHEMA, PATH_SCHEMA, Walked
+from foliowalk.operators.vectors import to_calendar, to_grid, to_numpy
+from foliowalk.walks.kernel import VIEWS, Supply, View, WalkBatch, make_lots, number_copies
+from foliowalk.walks.layout import Walked
+
+# A price, and whether the ticker can be drawn.
+BYTES_PER_TICKER_DAY = 9
 
 
 class BroadcastMarket:
     """A market whose size :func:`foliowalk.walks.market.open_market` has found to be within the broadcast limit."""
 
     def __init__(self, tickers: DataFrame, days: list[date]) -> None:
-        spark = tickers.sparkSession
-        board = Board.from_series(tickers.toArrow())
+        spark, calendar = tickers.sparkSession, to_calendar(days)
+        names, series = (column.combine_chunks() for column in tickers.toArrow().sort_by("ticker"))
+        # An extra row without prices stands in for all tickers that the market lacks.
+        prices = np.vstack([to_grid(series, "price", calendar), np.full(len(days), np.nan)])
+        drawable = np.ascontiguousarray(to_grid(series, "drawable", calendar, False).T)
         self.days = days
-        self._board = spark.sparkContext.broadcast(tuple(board))
-        self._codes = spark.createDataFrame(pa.table({"ticker": board.tickers, "code": np.arange(len(board.tickers))}))
+        self._board = spark.sparkContext.broadcast((calendar, names, prices, drawable))
+        self._codes = spark.createDataFrame(pa.table({"ticker": names, "code": np.arange(len(names))}))
 
     def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
         """Run walks from opening holdings. The three views are lazy, and each one runs the walks when it is read."""
-        loaded = spread(lookup(walks, self._pack(holdings), "portfolio_id"), "portfolio_id", "copy_id")
-        # Walks that start together share a batch, which then has few days to go through.
-        ordered = loaded.sortWithinPartitions("start_date")
+        loaded = spread(lookup(walks, self._pack(holdings), "portfolio_id"), "portfolio_id", "draw_id")
+        # Sorted walks share their days with the rest of their batch, and copies of a portfolio share their draws.
+        ordered = loaded.sortWithinPartitions("start_date", "draw_id")
         board = self._board
 
-        def view(rows_of_day: Callable[[WalkBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        def compute(view: View, schema: str) -> DataFrame:
             def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
-                    state = WalkBatch(batch, Board(*board.value), on_rebuy)
-                    for _ in state.days():
-                        yield from rows_of_day(state)
+                    yield from view(WalkBatch(batch, _supply(batch, *board.value), on_rebuy))
 
             return ordered.mapInArrow(walk_batches, schema)
 
-        return Walked(
-            paths=view(WalkBatch.path_rows, PATH_SCHEMA),
-            outcomes=view(WalkBatch.outcome_rows, PATH_SCHEMA),
-            lots=view(WalkBatch.lot_rows, LOT_SCHEMA),
-        )
+        return Walked(*(compute(view, schema) for view, schema in VIEWS))
 
     def _pack(self, holdings: DataFrame) -> DataFrame:
         """One row per portfolio with its lots.
@@ -63,3 +65,32 @@ class BroadcastMarket:
                 F.min(F.when(~known, F.col("ticker"))).alias("unknown_ticker"),
             )
         )
+
+
+def _supply(
+    batch: pa.RecordBatch, calendar: np.ndarray, names: pa.Array, prices: np.ndarray, drawable: np.ndarray
+) -> Supply:
+    held = pa.RecordBatch.from_struct_array(batch["lots"].flatten())
+    known = make_lots(walk=batch["lots"].value_parent_indices(), **dict(zip(held.schema.names, held.columns)))
+    doomed = np.flatnonzero(to_numpy(batch["unknown_ticker"].is_valid()))
+    opening = np.concatenate([known, make_lots(walk=doomed, code=len(names) + doomed)])
+    opening["origin"] = np.minimum(opening["code"], len(names)) * len(calendar)
+
+    prefixes: dict[bytes, int] = {}
+    ids = zip(batch["seed"].to_pylist(), batch["draw_id"].to_pylist())
+    prefix_of = np.array([prefixes.setdefault(b"%d|%d|" % pair, len(prefixes)) for pair in ids])
+    heads = list(prefixes)
+
+    def draw(walks: np.ndarray, slots: np.ndarray, day: int) -> tuple[np.ndarray, np.ndarray]:
+        """Follow :func:`foliowalk.functions.rule.draw_index`, hashing each distinct text once."""
+        n_slots = np.zeros(len(heads), "int64")
+        np.maximum.at(n_slots, prefix_of[walks], slots + 1)
+        tails = [f"{calendar[day]}|{slot}".encode() for slot in range(n_slots.max())]
+        texts = zip(*(numbers.tolist() for numbers in number_copies(n_slots)))
+        digests = b"".join([md5(heads[head] + tails[slot]).digest() for head, slot in texts])
+        numbers = (np.frombuffer(digests, ">u8")[::2] >> 4)[(np.cumsum(n_slots) - n_slots)[prefix_of[walks]] + slots]
+        pool = np.flatnonzero(drawable[day])
+        codes = pool[numbers % len(pool)]
+        return codes, codes * len(calendar)
+
+    return Supply(calendar, pa.concat_arrays([names, batch["unknown_ticker"]]), prices.ravel(), opening, draw)

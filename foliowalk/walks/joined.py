@@ -1,149 +1,205 @@
-"""Walks against prices of any size: holdings are joined to one day's prices at a time.
+"""Walks against prices of any size, in a number of shuffles that does not depend on the number of days.
 
-Each day's state is written to the shared folder, so plans stay short and a lost executor costs one step of one day.
+What a slot draws on a day depends on the walk's id alone, not on its state, and a walk never has more slots than
+opening holdings. So Spark can make every draw that a walk might need beforehand, and join it to the drawn ticker's
+*tape*: its prices from that day until the rule is sure to have sold it. Each block of walks then meets its tapes in
+one task, which needs no other prices.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from foliowalk.functions.rule import sell_reason, simple_return
-from foliowalk.operators.holdings import HOLDING_KEY, mark_positions
+from foliowalk.functions.rule import draw_index
 from foliowalk.operators.prices import daily_pool
-from foliowalk.operators.skew import lookup
-from foliowalk.operators.trading import Trades, merge_positions, trade_day
-from foliowalk.storage.workspace import literal_table, materialize, save, scratch_path
-from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, MERGED, PATH_SCHEMA, STOPPED, Walked
+from foliowalk.operators.skew import lookup, spread, task_count
+from foliowalk.operators.vectors import collect_series, to_calendar, to_grid, to_lists, to_numpy
+from foliowalk.settings import Rule
+from foliowalk.storage.workspace import materialize
+from foliowalk.walks.kernel import VIEWS, Supply, View, WalkBatch, make_lots, number_copies
+from foliowalk.walks.layout import WALK_COLUMNS, Walked
+from foliowalk.walks.stepwise import walk_stepwise
 
-_LOT = ["portfolio_id", "ticker", "purchase_date", "purchase_price", "shares", "bought_shares"]
-_ACCOUNT = ["portfolio_id", "cash", "n_sales", "n_merges", "opening_wealth"]
+BLOCK_SETTING = "spark.foliowalk.maxWalkBytes"
+DEFAULT_BLOCK_BYTES = 128 * 1024**2
 
-
-def _setting(name: str) -> Column:
-    """A setting of the walk. Here ``portfolio_id`` is a struct of all of them.
-
-    The trading operators then take each walk for a portfolio of its own, and no step needs a join to see the rule.
-    """
-    return F.col(f"portfolio_id.{name}")
+_BLOCKS_PER_TASK = 8
+_TICKERS_PER_CUT = 256
 
 
 class JoinedMarket:
-    """A market stored by day, so that each step reads one partition of it."""
+    """A market that stays distributed: its numbered daily pools are a table in the shared folder."""
 
     def __init__(self, prices: DataFrame, days: list[date]) -> None:
         others = prices.where(~F.col("drawable")).drop("drawable")
         numbered = daily_pool(prices.where("drawable")).unionByName(others, allowMissingColumns=True)
         self.days = days
-        self._prices = materialize(numbered.drop("pool_size"), partition_by="trade_date")
+        self._prices = materialize(numbered, partition_by="trade_date")
+        pool_sizes = dict(self._prices.groupBy("trade_date").agg(F.max("pool_size")).collect())
+        self._pool_sizes = [pool_sizes[day] for day in days]
+        entry = F.struct("trade_date", "price", F.coalesce("pool_index", F.lit(-1)).alias("pool_index"))
+        placed = spread(self._prices.fillna(-1, ["pool_index"]), "ticker")
+        self._series = materialize(collect_series(placed, "price", "pool_index"))
 
     def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
-        """Run walks from opening holdings right away. The three views read what the days left behind."""
-        spark = walks.sparkSession
-        entrants, opening = self._entrants(walks, holdings)
-        first, last = entrants.agg(F.min("first_day"), F.max(_setting("last_day"))).first()
-        if first is None:
-            nothing = literal_table(spark, [], PATH_SCHEMA)
-            return Walked(nothing, nothing, literal_table(spark, [], LOT_SCHEMA))
-
-        folder = scratch_path(spark, "walk")
-        accounts, lots = entrants.select(_ACCOUNT).limit(0), opening.select(_LOT).limit(0)
-        for day in (day for day in self.days if first <= day <= last):
-            enters, goes_on = F.col("first_day") == day, _setting("last_day") > day
-            accounts = accounts.union(entrants.where(enters).select(_ACCOUNT))
-            trades = self._trade(lots.union(opening.where(enters).select(_LOT)), accounts, day)
-            ledger = save(_ledger(trades, on_rebuy), f"{folder}/ledger/trade_date={day}")
-            books = save(_close_books(trades.accounts, ledger), f"{folder}/books/trade_date={day}")
-            accounts = books.where(goes_on).select(_ACCOUNT)
-            lots = ledger.where(goes_on & F.col("reason").isNull()).select(_LOT)
-
-        def all_days(name: str, one_day: DataFrame) -> DataFrame:
-            schema = StructType(list(one_day.schema)).add("trade_date", "date")
-            return spark.read.schema(schema).parquet(f"{folder}/{name}")
-
-        return _views(all_days("books", books), all_days("ledger", ledger))
-
-    def _entrants(self, walks: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The opening accounts and lots, stored by the trading day on which their walk begins."""
-        own_days = F.filter(F.lit(self.days).cast("array<date>"), lambda day: day.between(F.col("start_date"), F.col("end_date")))
-        dated = walks.withColumns({"first_day": F.array_min(own_days), "last_day": F.array_max(own_days)})
-        accounts = dated.where(F.col("first_day").isNotNull()).select(
-            F.struct(*dated.drop("cash", "end_date").columns).alias("portfolio_id"),
-            "cash",
-            F.lit(0).cast("bigint").alias("n_sales"),
-            F.lit(0).cast("bigint").alias("n_merges"),
-            F.lit(None).cast("double").alias("opening_wealth"),
-            "first_day",
+        """Run walks from opening holdings. Those whose tapes might not fit in one task go a day at a time instead."""
+        spark, holdings = walks.sparkSession, materialize(holdings)
+        limit = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
+        sized, fits = materialize(self._with_size(walks, holdings)), F.col("max_bytes") <= limit
+        n_bytes, n_large, stop_loss, gain_plateau = sized.agg(
+            F.sum(F.when(fits, F.col("max_bytes"))), F.count_if(~fits), F.min("stop_loss"), F.min("gain_plateau")
+        ).first()
+
+        # Whatever the rule with the lowest thresholds sells, every walk's own rule sells too.
+        most_patient = Rule(stop_loss or 0.0, gain_plateau or 0.0, on_rebuy=on_rebuy)
+        n_blocks = max(math.ceil((n_bytes or 0) / limit), _BLOCKS_PER_TASK * task_count(spark))
+        walked = self._walk_in_blocks(sized.where(fits), holdings, most_patient, n_blocks)
+        if not n_large:
+            return walked
+        stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, self.days, on_rebuy)
+        return Walked(*map(DataFrame.union, walked, stepped))
+
+    def _with_size(self, walks: DataFrame, holdings: DataFrame) -> DataFrame:
+        """The walks that have any day, with an id, their days as numbers, and an upper bound on their tapes' bytes."""
+
+        def n_days_before(day: Column) -> Column:
+            return F.size(F.filter(F.lit(self.days), lambda trading_day: trading_day < day))
+
+        sizes = holdings.groupBy("portfolio_id").agg(F.count("*").alias("n_slots"))
+        n_days = (F.col("end_day") - F.col("first_day")).cast("double")
+        return (
+            lookup(walks, sizes, "portfolio_id")
+            .fillna(0, ["n_slots"])
+            .withColumns(
+                {
+                    "first_day": n_days_before(F.col("start_date")),
+                    "first_trade": n_days_before(F.date_add("start_date", 1)),
+                    "end_day": n_days_before(F.date_add("end_date", 1)),
+                    "walk_id": F.monotonically_increasing_id(),
+                }
+            )
+            .where(n_days > 0)
+            .withColumn("max_bytes", (F.col("n_slots") + 1) * n_days * (64 + 4 * n_days))
         )
-        entrants = materialize(accounts, partition_by="first_day")
-        running = entrants.where(F.col("cash").isNotNull()).select(
-            F.col("portfolio_id").alias("walk"), _setting("portfolio_id"), "first_day"
+
+    def _walk_in_blocks(self, walks: DataFrame, holdings: DataFrame, rule: Rule, n_blocks: int) -> Walked:
+        def by_block(rows: DataFrame, walk_id: str) -> GroupedData:
+            block = F.pmod(F.xxhash64(walk_id), F.lit(n_blocks))
+            return spread(rows.withColumn("block", block), "block").groupBy("block")
+
+        opening, drawn = self._opening_tapes(walks, holdings), self._drawn_tapes(walks, rule)
+        tapes = opening.unionByName(drawn, allowMissingColumns=True).withColumnRenamed("walk_id", "owner")
+        blocks, calendar = by_block(walks, "walk_id").cogroup(by_block(tapes, "owner")), to_calendar(self.days)
+
+        def compute(view: View, schema: str) -> DataFrame:
+            nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+            def walk_block(block_walks: pa.Table, block_tapes: pa.Table) -> pa.Table:
+                (batch,) = block_walks.sort_by("walk_id").combine_chunks().to_batches()
+                rows = list(view(WalkBatch(batch, _supply(batch, block_tapes, calendar), rule.on_rebuy)))
+                return pa.Table.from_batches(rows) if rows else nothing
+
+            return blocks.applyInArrow(walk_block, schema)
+
+        return Walked(*(compute(view, schema) for view, schema in VIEWS))
+
+    def _opening_tapes(self, walks: DataFrame, holdings: DataFrame) -> DataFrame:
+        """Each walk's opening lots, with their ticker's prices on all its days."""
+        calendar = to_calendar(self.days)
+
+        def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tapes = to_lists(to_grid(batch["series"], "price", calendar))
+                yield pa.record_batch({"ticker": batch["ticker"], "tape": tapes})
+
+        lots = lookup(walks, holdings, "portfolio_id", "inner")
+        own_days = F.slice("tape", F.col("first_day") + 1, F.col("end_day") - F.col("first_day"))
+        return lookup(lots, self._series.mapInArrow(densify, "ticker string, tape array<double>"), "ticker").select(
+            "walk_id",
+            F.col("first_day").alias("day"),
+            "ticker",
+            F.coalesce(own_days, F.lit([math.nan])).alias("tape"),
+            F.struct("purchase_date", "purchase_price", "shares").alias("lot"),
         )
-        lots = lookup(running, holdings, "portfolio_id", "inner").withColumns(
-            {"portfolio_id": F.col("walk"), "bought_shares": F.lit(None).cast("double")}
+
+    def _drawn_tapes(self, walks: DataFrame, rule: Rule) -> DataFrame:
+        """For every day and slot of each walk, the ticker that it would draw and that purchase's tape."""
+        calendar = to_calendar(self.days)
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, _TICKERS_PER_CUT):
+                    yield _purchase_tapes(batch.slice(start, _TICKERS_PER_CUT), calendar, rule)
+
+        tapes = self._series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
+        trading = walks.where("n_slots > 0 AND first_trade < end_day AND cash IS NOT NULL")
+        day, pool_size = F.get(F.lit([str(day) for day in self.days]), "day"), F.get(F.lit(self._pool_sizes), "day")
+        draws = (
+            spread(trading, "walk_id")
+            .withColumn("day", F.explode(F.sequence("first_trade", F.col("end_day") - 1)))
+            .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
+            .withColumn("pool_index", draw_index(F.col("seed"), F.col("draw_id"), day, F.col("slot"), pool_size))
         )
-        return entrants, materialize(lots.select(*_LOT, "first_day"), partition_by="first_day")
-
-    def _trade(self, lots: DataFrame, accounts: DataFrame, day: date) -> Trades:
-        reason = sell_reason(simple_return("price", "purchase_price"), _setting("stop_loss"), _setting("gain_plateau"))
-        judged = mark_positions(lots, self._prices, day).withColumn("reason", F.when(_setting("start_date") < day, reason))
-        pool = self._prices.where((F.col("trade_date") == day) & F.col("pool_index").isNotNull())
-        return trade_day(materialize(judged), accounts, pool, day, _setting("seed"), "portfolio_id.draw_id")
-
-
-def _ledger(trades: Trades, on_rebuy: str) -> DataFrame:
-    """Every lot that a day saw, with the day's price and the ``reason`` it left for, or null if it is still held."""
-    blocked = F.col("unpriced_ticker").isNotNull()
-    kept = trades.kept.where(~blocked).select(*_LOT, "price")
-    bought = trades.purchases.withColumns({"purchase_price": F.col("price"), "bought_shares": F.col("shares")})
-    parts = [
-        (merge_positions(kept, bought, on_rebuy), F.lit(None).cast("string")),
-        (trades.sold, F.col("reason")),
-        (kept.join(bought, HOLDING_KEY, "left_semi"), F.lit(DISPLACED_BY[on_rebuy])),
-        (trades.kept.where(blocked), F.lit(STOPPED)),
-    ]
-    return reduce(DataFrame.union, (lots.select(*_LOT, "price", reason.alias("reason")) for lots, reason in parts))
-
-
-def _close_books(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each walk's path row for the day."""
-    held = F.col("reason").isNull()
-    totals = ledger.groupBy("portfolio_id").agg(
-        F.sum(F.when(held, F.col("shares") * F.col("price"))).alias("worth"),
-        F.count_if(held).alias("n_held"),
-        F.count_if(F.col("reason") == MERGED).alias("n_merged"),
-    )
-    value = F.coalesce("worth", F.lit(0.0))
-    measures = {
-        "value": value,
-        "cash": F.col("cash"),
-        "n_holdings": F.coalesce("n_held", F.lit(0)),
-        "n_sales": F.col("n_sales") + F.col("n_sold"),
-        "n_merges": F.col("n_merges") + F.coalesce("n_merged", F.lit(0)),
-        "opening_wealth": F.coalesce("opening_wealth", value + F.col("cash")),
-    }
-    running = F.col("cash").isNotNull() & F.col("unpriced_ticker").isNull()
-    return accounts.join(totals, "portfolio_id", "left").select(
-        "portfolio_id", "unpriced_ticker", *(F.when(running, measure).alias(name) for name, measure in measures.items())
+        own_days = F.slice("tape", 1, F.col("end_day") - F.col("day")).alias("tape")
+        return draws.join(tapes, ["day", "pool_index"], "left").select("walk_id", "day", "slot", "ticker", own_days)
+
+
+def _purchase_tapes(batch: pa.RecordBatch, calendar: np.ndarray, rule: Rule) -> pa.RecordBatch:
+    """For each place in a pool, the prices from that day through the rule's sale, the first gap or the last day."""
+    prices, places = to_grid(batch["series"], "price", calendar), to_grid(batch["series"], "pool_index", calendar, -1)
+    ticker, day = np.nonzero(places >= 0)
+    last, held = day.copy(), np.arange(len(day))
+    while len(held := held[last[held] + 1 < len(calendar)]):
+        last[held] += 1
+        paid = prices[ticker[held], day[held]]
+        ret = (prices[ticker[held], last[held]] - paid) / paid
+        held = held[(ret > rule.stop_loss) & ((ret < 0) | (ret > rule.gain_plateau))]
+    lengths = last - day + 1
+    purchase, step = number_copies(lengths)
+    tapes = pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), prices[ticker[purchase], day[purchase] + step])
+    return pa.record_batch(
+        {
+            "day": day.astype("int32"),
+            "pool_index": places[ticker, day],
+            "ticker": batch["ticker"].take(ticker),
+            "tape": tapes,
+        }
     )
 
 
-def _views(books: DataFrame, ledger: DataFrame) -> Walked:
-    def unpack(rows: DataFrame, schema: str) -> DataFrame:
-        keys = {name: _setting(name) for name in ("portfolio_id", "copy_id")}
-        return rows.withColumns(keys).to(StructType.fromDDL(schema))
+def _supply(walks: pa.RecordBatch, tapes: pa.Table, calendar: np.ndarray) -> Supply:
+    """The market of one block. ``walks`` is sorted by id."""
+    lots, prices, tickers = (tapes[name].combine_chunks() for name in ("lot", "tape", "ticker"))
+    walk_of, day_of = np.searchsorted(to_numpy(walks["walk_id"]), to_numpy(tapes["owner"])), to_numpy(tapes["day"])
+    coded, lengths = tickers.dictionary_encode(), to_numpy(prices.value_lengths())
+    codes, origins = to_numpy(coded.indices), lengths.cumsum() - lengths - day_of
 
-    day, left = F.col("trade_date"), F.col("reason").isNotNull()
-    never_ran = F.col("reason").eqNullSafe(STOPPED) & (day == _setting("first_day"))
-    lots = ledger.where((left | (day == _setting("last_day"))) & ~never_ran).withColumns(
-        {"exit_date": F.when(left, day), "exit_price": F.when(left, F.col("price"))}
-    )
-    return Walked(
-        paths=unpack(books, PATH_SCHEMA),
-        outcomes=unpack(books.where(day == _setting("last_day")), PATH_SCHEMA),
-        lots=unpack(lots, LOT_SCHEMA),
-    )
+    opens = to_numpy(lots.is_valid())
+    held = pa.RecordBatch.from_struct_array(lots.drop_null())
+    fields = dict(zip(held.schema.names, held.columns))
+    opening = make_lots(walk=walk_of[opens], code=codes[opens], origin=origins[opens], **fields)
+
+    n_slots, first_day, end_day = (to_numpy(walks[name]) for name in ("n_slots", "first_day", "end_day"))
+    n_draws = n_slots * (end_day - first_day)
+    starts = n_draws.cumsum() - n_draws
+
+    def place(walk: np.ndarray, slot: np.ndarray, day: np.ndarray | int) -> np.ndarray:
+        return starts[walk] + (day - first_day[walk]) * n_slots[walk] + slot
+
+    row_at = np.zeros(n_draws.sum(), "int64")
+    row_at[place(walk_of[~opens], to_numpy(tapes["slot"].drop_null()), day_of[~opens])] = np.flatnonzero(~opens)
+
+    def draw(walk: np.ndarray, slot: np.ndarray, day: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = row_at[place(walk, slot, day)]
+        return codes[rows], origins[rows]
+
+    return Supply(calendar, coded.dictionary, to_numpy(prices.flatten()), opening, draw)

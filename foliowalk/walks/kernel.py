@@ -1,164 +1,151 @@
-"""The task side of a broadcast walk: one Arrow batch of walks moves through the days together, in NumPy."""
+"""The part of a walk that has to go day by day: a batch of walks moves through the days together, in NumPy."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from hashlib import md5
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from foliowalk.functions.rule import GAIN_PLATEAU, STOP_LOSS
-from foliowalk.walks.layout import DISPLACED_BY, STOPPED
-
-BYTES_PER_PRICE = 13
+from foliowalk.operators.vectors import to_numpy
+from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, PATH_SCHEMA, STOPPED
 
+# A lot's ticker is ``tickers[code]`` of its supply, and its price on the numbered day is ``tape[origin + day]``.
 _LOT = np.dtype(
     [
         ("walk", "int64"),
         ("code", "int64"),
+        ("origin", "int64"),
         ("purchase_date", "datetime64[D]"),
         ("purchase_price", "float64"),
         ("shares", "float64"),
         ("bought_shares", "float64"),
+        ("price", "float64"),
     ]
 )
+_MEASURES = ("value", "cash", "n_holdings", "n_sales", "n_merges", "opening_wealth")
 
 
-def _numpy(array: pa.Array) -> np.ndarray:
-    return array.to_numpy(zero_copy_only=False)
-
+class Supply(NamedTuple):
+    """The market as a batch of walks sees it. ``tape`` is NaN where a price is missing.
 
-class Board(NamedTuple):
-    """Prices sorted by day, then by ticker. A ticker's code is its place in ``tickers``, which is in binary order."""
+    ``draw(walks, slots, day)`` gives the code and origin of the ticker that each of those slots draws.
+    """
 
-    tickers: pa.Array
     days: np.ndarray
-    day_starts: np.ndarray
-    codes: np.ndarray
-    prices: np.ndarray
-    drawable: np.ndarray
-
-    @classmethod
-    def from_series(cls, table: pa.Table) -> Board:
-        """Lay out a table of ``ticker, series``."""
-        table = table.sort_by("ticker")
-        series = table["series"].combine_chunks()
-        dates, prices, drawable = map(_numpy, series.flatten().flatten())
-        by_day = np.argsort(dates, kind="stable")
-        days, starts = np.unique(dates[by_day], return_index=True)
-        codes = _numpy(series.value_parent_indices()).astype("int32")
-        tickers = table["ticker"].combine_chunks()
-        return cls(tickers, days, np.append(starts, len(dates)), codes[by_day], prices[by_day], drawable[by_day])
-
-    def on(self, day: int) -> tuple[np.ndarray, np.ndarray]:
-        """The price of each ticker code on the numbered day, NaN without one, and the codes in that day's pool."""
-        span = slice(self.day_starts[day], self.day_starts[day + 1])
-        prices = np.full(len(self.tickers), np.nan)
-        prices[self.codes[span]] = self.prices[span]
-        return prices, self.codes[span][self.drawable[span]]
+    tickers: pa.Array
+    tape: np.ndarray
+    opening: np.ndarray
+    draw: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
+
+def make_lots(**fields: np.ndarray | pa.Array) -> np.ndarray:
+    """An array of lots with the given fields."""
+    lots = np.zeros(len(fields["walk"]), _LOT)
+    lots["bought_shares"] = np.nan
+    for name, values in fields.items():
+        lots[name] = np.asarray(values)
+    return lots
+
+
+def number_copies(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index repeated by its count, and alongside the number of each copy, from 0."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
 class WalkBatch:
     """The state of a batch of walks: arrays with one element per walk, and one flat array of all their lots."""
 
-    def __init__(self, batch: pa.RecordBatch, board: Board, on_rebuy: str) -> None:
-        self.batch, self.board, self.on_rebuy, self.size = batch, board, on_rebuy, batch.num_rows
-        self.stop_loss, self.gain_plateau = _numpy(batch["stop_loss"]), _numpy(batch["gain_plateau"])
-        self.first_day = np.searchsorted(board.days, _numpy(batch["start_date"]))
-        self.first_trade = np.searchsorted(board.days, _numpy(batch["start_date"]), side="right")
-        self.last_day = np.searchsorted(board.days, _numpy(batch["end_date"]), side="right") - 1
-        ids = zip(_numpy(batch["seed"]).tolist(), _numpy(batch["draw_id"]).tolist())
-        self.draw_prefixes = [b"%d|%d|" % pair for pair in ids]
-
-        self.cash = _numpy(batch["cash"]).copy()
-        self.stopped = _numpy(batch["cash"].is_null()).copy()
-        self.holds_unknown = _numpy(batch["unknown_ticker"].is_valid())
-        self.opening_wealth = np.zeros(self.size)
-        self.n_sales, self.n_merges = np.zeros(self.size, "int64"), np.zeros(self.size, "int32")
+    def __init__(self, walks: pa.RecordBatch, supply: Supply, on_rebuy: str) -> None:
+        self.walks, self.supply, self.on_rebuy, self.size = walks, supply, on_rebuy, walks.num_rows
+        self.stop_loss, self.gain_plateau = to_numpy(walks["stop_loss"]), to_numpy(walks["gain_plateau"])
+        self.first_day = np.searchsorted(supply.days, to_numpy(walks["start_date"]))
+        self.first_trade = np.searchsorted(supply.days, to_numpy(walks["start_date"]), side="right")
+        self.last_day = np.searchsorted(supply.days, to_numpy(walks["end_date"]), side="right") - 1
+
+        self.cash = to_numpy(walks["cash"])
+        self.stopped = to_numpy(walks["cash"].is_null()).copy()
+        self.value, self.opening_wealth = np.zeros((2, self.size))
+        self.n_holdings, self.n_merges = np.zeros((2, self.size), "int32")
+        self.n_sales = np.zeros(self.size, "int64")
         self.lots = np.empty(0, _LOT)
-
-    def days(self) -> Iterator[int]:
-        """Move through the batch's days, pausing after each so that its rows can be taken."""
-        opening = self._opening_lots()
-        opens_on = self.first_day[opening["walk"]]
-        for self.day in range(self.first_day.min(), self.last_day.max() + 1):
-            self.active = (self.first_day <= self.day) & (self.day <= self.last_day)
-            self.prices, self.pool = self.board.on(self.day)
-            self.exits: list[tuple[np.ndarray, str | None]] = []
-            self.lots = np.concatenate([self.lots, opening[opens_on == self.day]])
-            self._stop_unpriced()
-            self._buy(*self._sell())
-            self._value()
-            self._remove(self.last_day[self.lots["walk"]] == self.day, None)
-            yield self.day
-
-    def _opening_lots(self) -> np.ndarray:
-        held = self.batch["lots"]
-        fields = held.flatten()
-        lots = np.empty(len(fields), _LOT)
-        lots["walk"], lots["bought_shares"] = _numpy(held.value_parent_indices()), np.nan
-        for name in ("code", "purchase_date", "purchase_price", "shares"):
-            lots[name] = _numpy(fields.field(name))
-        return lots[(~self.stopped & (self.first_day <= self.last_day))[lots["walk"]]]
-
-    def _per_walk(self, walks: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
-        totals = np.bincount(walks, amounts, self.size)
-        return totals if amounts is None else totals.astype("float64", copy=False)
+        self.exits: dict[str | None, np.ndarray] = {}
+
+    def paths(self) -> Iterator[pa.RecordBatch]:
+        """Run the walks, and give every day's row of each."""
+        for day, active in self._run():
+            yield self._path_rows(day, np.flatnonzero(active))
+
+    def outcomes(self) -> Iterator[pa.RecordBatch]:
+        """Run the walks, and give the last row of each."""
+        for day, active in self._run():
+            if (ending := active & (self.last_day == day)).any():
+                yield self._path_rows(day, np.flatnonzero(ending))
+
+    def lot_history(self) -> Iterator[pa.RecordBatch]:
+        """Run the walks, and give each lot when it leaves or its walk ends."""
+        for day, _ in self._run():
+            for reason, lots in self.exits.items():
+                reported = lots[self.first_day[lots["walk"]] < day] if reason == STOPPED else lots
+                if len(reported):
+                    yield self._lot_rows(day, reported, reason)
+
+    def _run(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Do one day after the other, pausing after each with its number and the walks whose period includes it."""
+        runs = ~self.stopped & (self.first_day <= self.last_day)
+        opens_on = np.where(runs, self.first_day, -1)[self.supply.opening["walk"]]
+        for day in range(self.first_day.min(), self.last_day.max() + 1):
+            active = (self.first_day <= day) & (day <= self.last_day)
+            if not active.any():
+                continue
+            self.lots = np.concatenate([self.lots, self.supply.opening.compress(opens_on == day)])
+            self.lots["price"] = self.supply.tape[self.lots["origin"] + day]
+            self.stopped[self.lots["walk"][np.isnan(self.lots["price"])]] = True
+            self._remove(self.stopped[self.lots["walk"]], STOPPED)
+            sold = self._sell(day)
+            if len(sold):
+                self._buy(day, self._count(sold), self._worth(sold))
+            self.value, self.n_holdings = self._worth(self.lots), self._count(self.lots).astype("int32")
+            self.opening_wealth = np.where(self.first_day == day, self.value + self.cash, self.opening_wealth)
+            self._remove(self.last_day[self.lots["walk"]] == day, None)
+            yield day, active
+            self.exits.clear()
+
+    def _count(self, lots: np.ndarray) -> np.ndarray:
+        return np.bincount(lots["walk"], minlength=self.size)
 
     def _worth(self, lots: np.ndarray) -> np.ndarray:
-        return self._per_walk(lots["walk"], lots["shares"] * self.prices[lots["code"]])
+        return np.bincount(lots["walk"], lots["shares"] * lots["price"], self.size).astype("float64")
 
     def _remove(self, leaving: np.ndarray, reason: str | None) -> np.ndarray:
-        gone = self.lots.compress(leaving)
+        gone = self.exits[reason] = self.lots.compress(leaving)
         if len(gone):
             self.lots = self.lots.compress(~leaving)
-            self.exits.append((gone, reason))
         return gone
 
-    def _stop_unpriced(self) -> None:
-        unpriced = self.lots.compress(np.isnan(self.prices[self.lots["code"]]))
-        self.unpriced_code = np.full(self.size, len(self.prices))
-        np.minimum.at(self.unpriced_code, unpriced["walk"], unpriced["code"])
-        self.stops = self.active & ~self.stopped & ((self.unpriced_code < len(self.prices)) | self.holds_unknown)
-        self.stopped |= self.stops
-        self._remove(self.stops[self.lots["walk"]], STOPPED)
-
-    def _sell(self) -> tuple[np.ndarray, np.ndarray]:
-        """Remove the lots that the rule sells, and give each walk's number of sales and their proceeds."""
+    def _sell(self, day: int) -> np.ndarray:
         walk, paid = self.lots["walk"], self.lots["purchase_price"]
-        ret = np.where(self.first_trade[walk] <= self.day, (self.prices[self.lots["code"]] - paid) / paid, np.nan)
+        ret = np.where(self.first_trade[walk] <= day, (self.lots["price"] - paid) / paid, np.nan)
         at_loss, on_plateau = ret <= self.stop_loss[walk], (ret >= 0) & (ret <= self.gain_plateau[walk])
         sold = np.concatenate([self._remove(at_loss, STOP_LOSS), self._remove(on_plateau[~at_loss], GAIN_PLATEAU)])
-        n_sold = self._per_walk(sold["walk"])
-        self.n_sales += n_sold
-        return n_sold, self._worth(sold)
-
-    def _draw(self, walks: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The ticker code that each slot draws, as :func:`foliowalk.functions.rule.draw_index` defines it."""
-        day = str(self.board.days[self.day])
-        if not len(self.pool):
-            raise ValueError(f"no replacement can be drawn on {day}")
-        heads, tails = self.draw_prefixes, [f"{day}|{slot}".encode() for slot in range(slots.max() + 1)]
-        digests = b"".join([md5(heads[walk] + tails[slot]).digest() for walk, slot in zip(walks.tolist(), slots.tolist())])
-        return self.pool[(np.frombuffer(digests, ">u8")[::2] >> 4) % len(self.pool)]
-
-    def _buy(self, n_sold: np.ndarray, proceeds: np.ndarray) -> None:
-        buyers = np.repeat(np.arange(self.size), n_sold)
-        if not len(buyers):
-            return
-        slots = np.arange(len(buyers)) - (np.cumsum(n_sold) - n_sold)[buyers]
-        n_codes = len(self.prices)
-        keys, n_picks = np.unique(buyers * n_codes + self._draw(buyers, slots), return_counts=True)
+        self.n_sales += self._count(sold)
+        return sold
+
+    def _buy(self, day: int, n_sold: np.ndarray, proceeds: np.ndarray) -> None:
+        buyers, slots = number_copies(n_sold)
+        codes, origins = self.supply.draw(buyers, slots, day)
+        n_codes = len(self.supply.tickers)
+        keys, firsts = np.unique(buyers * n_codes + codes, return_index=True)
+        bought = make_lots(walk=buyers[firsts], code=codes[firsts], origin=origins[firsts])
+        bought["purchase_date"] = self.supply.days[day]
+        bought["purchase_price"] = bought["price"] = self.supply.tape[bought["origin"] + day]
 
         budget = (self.cash + proceeds) / np.maximum(n_sold, 1)
-        bought = np.empty(len(keys), _LOT)
-        bought["walk"], bought["code"] = np.divmod(keys, n_codes)
-        bought["purchase_date"], bought["purchase_price"] = self.board.days[self.day], self.prices[bought["code"]]
-        bought["shares"] = bought["bought_shares"] = budget[bought["walk"]] / bought["purchase_price"]
-        n_spare = self._per_walk(bought["walk"], n_picks - 1)
+        bought["shares"] = bought["bought_shares"] = budget[bought["walk"]] / bought["price"]
+        n_spare = n_sold - self._count(bought)
         self.cash = np.where(n_spare > 0, budget * n_spare, np.where(n_sold > 0, 0.0, self.cash))
 
         held = self.lots["walk"] * n_codes + self.lots["code"]
@@ -167,57 +154,53 @@ class WalkBatch:
         displaced = self._remove(rebought, DISPLACED_BY[self.on_rebuy])
         if self.on_rebuy == "accumulate":
             bought["shares"][match[rebought]] += displaced["shares"]
-            self.n_merges += self._per_walk(displaced["walk"])
+            self.n_merges = self.n_merges + self._count(displaced).astype("int32")
         self.lots = np.concatenate([self.lots, bought])
 
-    def _value(self) -> None:
-        self.value, self.n_holdings = self._worth(self.lots), self._per_walk(self.lots["walk"]).astype("int32")
-        self.opening_wealth = np.where(self.first_day == self.day, self.value + self.cash, self.opening_wealth)
-
-    def path_rows(self) -> Iterator[pa.RecordBatch]:
-        """The current day's row of every walk whose period includes it."""
-        return self._rows_of(np.flatnonzero(self.active))
-
-    def outcome_rows(self) -> Iterator[pa.RecordBatch]:
-        """The current day's row of every walk that ends on it."""
-        return self._rows_of(np.flatnonzero(self.active & (self.last_day == self.day)))
-
-    def _rows_of(self, walks: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if not len(walks):
-            return
-        measures = ("value", "cash", "n_holdings", "n_sales", "n_merges", "opening_wealth")
-        code, goes_on = self.unpriced_code[walks], ~self.stops[walks]
-        unpriced = self.board.tickers.take(pa.array(code, mask=code == len(self.prices)))
-        unknown = self.batch["unknown_ticker"].take(pa.array(walks, mask=goes_on))
-        yield pa.record_batch(
+    def _keys(self, walks: np.ndarray) -> dict[str, pa.Array]:
+        return {name: self.walks[name].take(walks) for name in ("portfolio_id", "copy_id")}
+
+    def _first_unpriced(self, walks: np.ndarray) -> pa.Array:
+        """For the walks that have just stopped, the first ticker in binary order that lacks a price."""
+        unpriced = self.exits[STOPPED][np.isnan(self.exits[STOPPED]["price"])]
+        names = self.supply.tickers.take(unpriced["code"])
+        by_name = np.argsort(to_numpy(names))
+        first = np.full(self.size, len(names))
+        np.minimum.at(first, unpriced["walk"][by_name], np.arange(len(names)))
+        return names.take(by_name).take(pa.array(first[walks], mask=first[walks] == len(names)))
+
+    def _path_rows(self, day: int, walks: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(
             {
                 **self._keys(walks),
-                "trade_date": np.full(len(walks), self.board.days[self.day]),
-                **{name: pa.array(getattr(self, name)[walks], mask=self.stopped[walks]) for name in measures},
-                "unpriced_ticker": pc.min_element_wise(unpriced, unknown),
+                "trade_date": np.full(len(walks), self.supply.days[day]),
+                **{name: pa.array(getattr(self, name)[walks], mask=self.stopped[walks]) for name in _MEASURES},
+                "unpriced_ticker": self._first_unpriced(walks),
             }
         )
 
-    def lot_rows(self) -> Iterator[pa.RecordBatch]:
-        """The lots that left on the current day, and the open ones of walks that end on it."""
-        for lots, reason in self.exits:
-            if reason == STOPPED:
-                lots = lots[self.first_day[lots["walk"]] < self.day]
-            still_open = np.full(len(lots), reason is None)
-            exit_price = self.prices[lots["code"]]
-            yield pa.record_batch(
-                {
-                    **self._keys(lots["walk"]),
-                    "ticker": self.board.tickers.take(lots["code"]),
-                    "purchase_date": np.ascontiguousarray(lots["purchase_date"]),
-                    "purchase_price": pa.array(lots["purchase_price"], from_pandas=True),
-                    "shares": lots["shares"],
-                    "bought_shares": pa.array(lots["bought_shares"], from_pandas=True),
-                    "exit_date": pa.array(np.full(len(lots), self.board.days[self.day]), mask=still_open),
-                    "exit_price": pa.array(exit_price, mask=still_open | np.isnan(exit_price)),
-                    "reason": pa.repeat(pa.scalar(reason, self.board.tickers.type), len(lots)),
-                }
-            )
+    def _lot_rows(self, day: int, lots: np.ndarray, reason: str | None) -> pa.RecordBatch:
+        still_held = np.full(len(lots), reason is None)
+        return pa.record_batch(
+            {
+                **self._keys(lots["walk"]),
+                "ticker": self.supply.tickers.take(lots["code"]),
+                "purchase_date": np.ascontiguousarray(lots["purchase_date"]),
+                "purchase_price": pa.array(lots["purchase_price"], from_pandas=True),
+                "shares": lots["shares"],
+                "bought_shares": pa.array(lots["bought_shares"], from_pandas=True),
+                "exit_date": pa.array(np.full(len(lots), self.supply.days[day]), mask=still_held),
+                "exit_price": pa.array(lots["price"], mask=still_held | np.isnan(lots["price"])),
+                "reason": pa.repeat(pa.scalar(reason, self.supply.tickers.type), len(lots)),
+            }
+        )
 
-    def _keys(self, walks: np.ndarray) -> dict[str, pa.Array]:
-        return {name: self.batch[name].take(walks) for name in ("portfolio_id", "copy_id")}
+
+View = Callable[[WalkBatch], Iterator[pa.RecordBatch]]
+
+# How each field of ``Walked`` is computed, and its schema.
+VIEWS: tuple[tuple[View, str], ...] = (
+    (WalkBatch.paths, PATH_SCHEMA),
+    (WalkBatch.outcomes, PATH_SCHEMA),
+    (WalkBatch.lot_history, LOT_SCHEMA),
+)

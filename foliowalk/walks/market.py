@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.skew import broadcast_limit
+from foliowalk.operators.vectors import collect_series
 from foliowalk.storage.workspace import materialize
-from foliowalk.walks.broadcast import BroadcastMarket
+from foliowalk.walks.broadcast import BYTES_PER_TICKER_DAY, BroadcastMarket
 from foliowalk.walks.joined import JoinedMarket
-from foliowalk.walks.kernel import BYTES_PER_PRICE
 from foliowalk.walks.layout import Market
 
 log = logging.getLogger(__name__)
@@ -23,14 +23,21 @@ def open_market(prices: DataFrame) -> Market:
     Replacements are drawn from all tickers priced on a day. An optional boolean column ``drawable`` narrows that
     pool, and must then be true for at least one ticker on every day.
     """
-    drawable = F.col("drawable") if "drawable" in prices.columns else F.lit(True)
-    entry = F.struct("trade_date", "price", drawable.alias("drawable"))
-    tickers = materialize(prices.groupBy("ticker").agg(F.collect_list(entry).alias("series")))
-
-    name_share = (F.octet_length("ticker") + 4) / F.size("series")
-    sizes = tickers.select((name_share + BYTES_PER_PRICE).alias("n_bytes"), "series").select("n_bytes", F.inline("series"))
-    n_bytes, days = sizes.agg(F.sum("n_bytes"), F.sort_array(F.collect_set("trade_date"))).first()
-    if (n_bytes or 0) <= broadcast_limit(prices.sparkSession):
+    drawable = F.col("drawable").eqNullSafe(True) if "drawable" in prices.columns else F.lit(True)
+    tickers = materialize(collect_series(prices, "price", drawable.alias("drawable")))
+
+    entries = tickers.select("ticker", F.posexplode("series").alias("place", "entry")).select("*", "entry.*")
+    n_tickers, name_bytes, days, pool_days = entries.agg(
+        F.count_if(F.col("place") == 0),
+        F.sum(F.when(F.col("place") == 0, F.octet_length("ticker"))),
+        F.sort_array(F.collect_set("trade_date")),
+        F.collect_set(F.when(F.col("drawable"), F.col("trade_date"))),
+    ).first()
+    if len(pool_days) < len(days):
+        raise ValueError(f"no replacement can be drawn on {min(set(days) - set(pool_days))}")
+
+    n_bytes = n_tickers * len(days) * BYTES_PER_TICKER_DAY + (name_bytes or 0)
+    if not days or n_bytes <= broadcast_limit(prices.sparkSession):
         return BroadcastMarket(tickers, days)
-    log.info("%d bytes of prices exceed the broadcast limit; joining them day by day", n_bytes)
-    return JoinedMarket(tickers.select("ticker", F.inline("series")), days)
+    log.info("%d bytes of prices exceed the broadcast limit and will be joined", n_bytes)
+    return JoinedMarket(entries.drop("place", "entry"), days)

@@ -38,7 +38,8 @@ def walk_studies(
     """
     study, trial = F.col("study_id"), F.col("trial_id")
     seed = F.col("seed") if "seed" in studies.columns else study
-    walks = plan_walks(replicate_trials(studies, first_trial), portfolio_id=study, copy_id=trial, draw_id=trial, seed=seed)
+    trials = replicate_trials(studies, first_trial)
+    walks = plan_walks(trials, portfolio_id=study, copy_id=trial, draw_id=trial, seed=seed)
     walked = market.walk(walks, opening.withColumnRenamed("study_id", "portfolio_id"), on_rebuy)
     return Walked(*(view.withColumnsRenamed({"portfolio_id": "study_id", "copy_id": "trial_id"}) for view in walked))
 
@@ -143,7 +144,8 @@ def trials_until_converged(
         finished = finished.union(materialize(outcomes.select(wealth().alias("wealth"))))
         n_trials += n_new
 
-        n_finished, mean, deviation = finished.agg(F.count("wealth"), F.avg("wealth"), sample_deviation("wealth")).first()
+        moments = finished.agg(F.count("wealth"), F.avg("wealth"), sample_deviation("wealth"))
+        n_finished, mean, deviation = moments.first()
         mean, error = (mean, deviation / n_finished**0.5) if n_finished > 1 else (None, None)
         converged = error is not None and 1.96 * error <= precision * mean
         steps.append((step, n_trials, n_finished, mean, error, converged))

@@ -55,7 +55,8 @@ def _prices(rng, histories):
 
     def loaded_at(day):
         day = day or START
-        return datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(hours=rng.choice([-1, 0, 22.5, 23.99, 24, 90]))
+        hours = rng.choice([-1, 0, 22.5, 23.99, 24, 90])
+        return datetime(day.year, day.month, day.day, tzinfo=UTC) + timedelta(hours=hours)
 
     return [(BIG + 3 * n, *load, loaded_at(load[1])) for n, load in enumerate(loads)]
 
@@ -72,7 +73,8 @@ def _quote_files(rng, histories):
     def body(rows, end="\r\n"):
         return end.join([QUOTE_HEADER, *rows, ""])
 
-    bad_days = ["2018-02-30", "2018-3-05", " 2018-03-05", "2018-03-05T00", "0000-01-01", "２０１８-03-05", "", "2018-03-05\r"]
+    bad_days = ["2018-02-30", "2018-3-05", " 2018-03-05", "2018-03-05T00", "0000-01-01", "２０１８-03-05"]
+    bad_days += ["", "2018-03-05\r"]
     bad_prices = ["x", "NaN", "0", "0.000", "-4.5", "1e3", ".5", "5.", " 5", '"5"', "", "５", "Infinity", "5\r", "+5"]
     damage = [
         *(f"{day},1,1,1,1,1,1,0,1" for day in bad_days),
@@ -96,7 +98,7 @@ def _quote_files(rng, histories):
         ("data/d/QORVA.csv", QUOTE_HEADER),
         ("data/d/XELDU.csv", body(["", ""])),
         ("data/d/ZANTI.csv", QUOTE_HEADER + "\r"),
-        ("data/e/QORVA.csv", "﻿" + body(lines("QORVA", 9))),
+        ("data/e/QORVA.csv", "\ufeff" + body(lines("QORVA", 9))),
         ("data/e/XELDU.CSV", body(lines("XELDU", 9))),
         ("data/e/ZANTI.csv.tmp", None),
     ]
@@ -107,8 +109,9 @@ def _constituents():
     lines = [
         *("QORVA,Qorva Inc,Energy", '"XELDU","Xeldu, Söhne & Co",\t"Health Care" ', " \tZANTI ,Zanti,Energy"),
         *("QORVA,Qorva Inc,Utilities", "BRK.B", "FLAT,Flat,", ",Nameless,Energy", '" PAD ",Padded,*', '"",x,y'),
-        *(None, "", "  ", "qorva,lower,unknown", "MISSING,No Prices,Energy", "MISSING,No Prices,Energy", "😀,\x01Fun\x1f"),
-        *("EDGE,Edge,Energy", "EDGE", " É,Wide Space,Energy", "*,Star,Energy"),
+        *(None, "", "  ", "qorva,lower,unknown", "MISSING,No Prices,Energy", "MISSING,No Prices,Energy"),
+        "😀,\x01Fun\x1f",
+        *("EDGE,Edge,Energy", "EDGE", "\u00a0É,Wide Space,Energy", "*,Star,Energy"),
     ]
     return [(BIG + n, line) for n, line in enumerate(lines)]
 
@@ -121,7 +124,8 @@ def _portfolios(rng):
     choices = (TICKERS + TWINS + ["FLAT", "EDGE"]) * 4 + SPECIAL + ["NEVER", "UNKNOWN"]
     held = [(key, rng.choice(choices)) for key in ids if key not in (3, 4, 5) for _ in range(rng.choice([1, 3, 3, 6]))]
     held += [(4, ticker) for ticker in (TICKERS + TWINS) * 2]
-    positions = [(key, ticker, rng.choice(days), rng.choice(amounts)) for key, ticker in held] + [(5, "FLAT", DAYS[0], 2.0)]
+    positions = [(key, ticker, rng.choice(days), rng.choice(amounts)) for key, ticker in held]
+    positions.append((5, "FLAT", DAYS[0], 2.0))
     return accounts, [(BIG - 500 + n, *position) for n, position in enumerate(positions)]
 
 

@@ -26,4 +26,5 @@ def prices_from_returns(spark, returns):
     """Tickers T000, T001, ... with the given rows of returns, ending on the valuation day."""
     levels = 50 * np.cumprod(np.column_stack([np.ones(len(returns)), 1 + returns]), axis=1)
     days = [VALUATION_DAY - timedelta(back) for back in reversed(range(levels.shape[1]))]
-    return prices_table(spark, [(f"T{n:03d}", *pair) for n, row in enumerate(levels.tolist()) for pair in zip(days, row)])
+    rows = [(f"T{n:03d}", *pair) for n, history in enumerate(levels.tolist()) for pair in zip(days, history)]
+    return prices_table(spark, rows)

@@ -73,7 +73,7 @@ def assert_rows(found, expected):
 
 def assert_tables(found, expected):
     """Assert that two Arrow tables have the same columns, types and rows."""
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names and found.schema.types == expected.schema.types
     assert_rows(zip(*found.to_pydict().values()), zip(*expected.to_pydict().values()))
 
 

@@ -46,14 +46,11 @@ def test_sketched_quantiles_of_a_large_run(spark, many_slices):
 
 def bootstrap_quantile(worst_first, probability):
     """A quantile of the value at risk over all resamples, from the binomial distribution."""
-    n = len(worst_first)
+    n, tail = len(worst_first), math.ceil(len(worst_first) / 20)
 
     def chance_of_at_most(n_worse):
         p = n_worse / n
-        logs = (
-            math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(p) + (n - i) * math.log1p(-p)
-            for i in range(math.ceil(n / 20))
-        )
+        logs = (math.log(math.comb(n, i)) + i * math.log(p) + (n - i) * math.log1p(-p) for i in range(tail))
         return sum(map(math.exp, logs)) if n_worse else 1.0
 
     return worst_first[bisect_left(range(n), True, key=lambda place: chance_of_at_most(place) < probability) - 1]

@@ -43,7 +43,8 @@ def quotes(tmp_path):
 
 
 def test_quote_folder_gives_typed_rows_in_download_order(spark, quotes):
-    rows = rows_of(read_quotes(read_quote_files(spark, quotes)), "file_id", "line_no", "ticker", "close", "adjusted_close")
+    found = read_quotes(read_quote_files(spark, quotes))
+    rows = rows_of(found, "file_id", "line_no", "ticker", "close", "adjusted_close")
     assert rows == [
         (1, 2, "BRK.B", 99.0, 11.0),
         (1, 3, "BRK.B", 99.0, 10.0),
@@ -58,8 +59,12 @@ def test_price_table_is_one_csv_on_request_and_rejects_are_quarantined(spark, qu
     header, *lines = text_lines(target)
     assert header == PRICE_HEADER
     assert sorted(lines) == [f"BRK.B,{MAR1},10.0", f"BRK.B,{MAR2},11.0", f"BRK.B,{MAR2},12.0", f"^IDX 1,{MAR1},500.25"]
-    rejected = {(os.path.basename(row.file_path), row.line_no, row.reason) for row in spark.read.parquet(quarantine).collect()}
-    assert rejected == {("BRK.B.csv", 3, "bad_day"), ("PART.csv.tmp", None, "not_csv"), ("FAILED.csv", None, "bad_header")}
+    rejected = rows_of(spark.read.parquet(quarantine), "file_path", "line_no", "reason")
+    assert [(os.path.basename(path), *fault) for path, *fault in rejected] == [
+        ("BRK.B.csv", 3, "bad_day"),
+        ("FAILED.csv", None, "bad_header"),
+        ("PART.csv.tmp", None, "not_csv"),
+    ]
     with pytest.raises(FileExistsError):
         build_price_table(spark, quotes, target, str(tmp_path / "other"))
 
@@ -98,7 +103,8 @@ def test_member_list_becomes_a_comma_separated_ticker_list(spark, tmp_path):
 
 def test_exported_lines_are_in_order_across_files(spark, awkward_dir, many_slices, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        read_back = export_runs(load_table(spark, awkward_dir, "value_paths"), str(tmp_path / "runs")).where("run_id = 1")
+        runs = load_table(spark, awkward_dir, "value_paths")
+        read_back = export_runs(runs, str(tmp_path / "runs")).where("run_id = 1")
     folder = tmp_path / "runs/run_id=1"
     fields = [line.split(",") for line in text_lines(folder)]
     on_disk = [(int(trial), date.fromisoformat(day), float(value)) for trial, day, value in fields]
@@ -150,7 +156,8 @@ def test_store_publishes_its_tables_together_and_admits_one_writer(spark, tmp_pa
 
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

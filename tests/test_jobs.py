@@ -34,7 +34,8 @@ def value_rows(folder):
 
 def test_monte_carlo_command_with_and_without_preprocessing(spark, quotes, tmp_path, many_slices):
     settings = tmp_path / "settings"
-    settings.write_text("--start=2024-01-02\n--end=2024-01-31\n--trials=30\n--seed=5\n--stop-loss=-0.05\n--tickers\nA\nB\n")
+    options = "--start 2024-01-02 --end 2024-01-31 --trials 30 --seed 5 --stop-loss -0.05 --tickers A B"
+    settings.write_text(options.replace(" ", "\n"))
     command = ["monte-carlo", f"@{settings}", f"--prices={tmp_path}/prices"]
     assert main([*command, f"--quotes={quotes}", f"--output={tmp_path}/first"]) == 0
     assert main([*command, "--skip-preprocessing", f"--output={tmp_path}/second"]) == 0
@@ -51,7 +52,8 @@ def test_monte_carlo_command_with_and_without_preprocessing(spark, quotes, tmp_p
 
 
 def test_commands_fail_with_a_message(spark, quotes, tmp_path, capsys):
-    command = ["monte-carlo", f"--quotes={quotes}", f"--prices={tmp_path}/prices", "--start=2024-01-02", "--end=2024-02-01"]
+    period = ["--start=2024-01-02", "--end=2024-02-01"]
+    command = ["monte-carlo", f"--quotes={quotes}", f"--prices={tmp_path}/prices", *period]
     assert main([*command, f"--output={quotes}"]) == 1
     assert "already exists" in capsys.readouterr().err and not (tmp_path / "prices").exists()
     assert main([*command, f"--output={tmp_path}/output"]) == 1
@@ -69,7 +71,8 @@ def test_query_and_list_commands(spark, awkward_dir, tmp_path, capsys):
 
 def test_backtest_job_writes_ordered_lines_and_names_each_stop(spark, awkward_dir, tmp_path, many_slices):
     holdings, accounts, prices = inputs.portfolios(spark, awkward_dir)
-    paths = sorted(rows_of(run_backtest(holdings, accounts, prices, f"{tmp_path}/out"), "portfolio_id", "trade_date", "value"))
+    stored = run_backtest(holdings, accounts, prices, f"{tmp_path}/out")
+    paths = sorted(rows_of(stored, "portfolio_id", "trade_date", "value"))
     assert value_rows(tmp_path / "out/values") == [row for row in paths if row[2] is not None]
 
     first_null_days = {key: day for key, day, value in reversed(paths) if value is None}

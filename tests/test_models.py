@@ -41,7 +41,8 @@ def test_classifier_does_not_look_ahead(awkward_dir, prices):
         WITH {PRICED}
         SELECT ticker, bool_or((later.price - bought.price) / bought.price <= -0.1::DOUBLE) AS hit
         FROM priced bought JOIN priced later USING (ticker)
-        WHERE bought.trade_date = '2018-03-01' AND later.trade_date BETWEEN '2018-03-01' AND '2018-03-31' GROUP BY ticker"""
+        WHERE bought.trade_date = '2018-03-01' AND later.trade_date BETWEEN '2018-03-01' AND '2018-03-31'
+        GROUP BY ticker"""
     assert_tables(found.select("ticker", "hit").toArrow(), run_sql(awkward_dir, hits))
     blind = stop_loss_classifier(scrambled_after(prices, Period.start))
     assert rows_of(blind, "ticker", "probability") == rows_of(found, "ticker", "probability")
@@ -90,7 +91,8 @@ def test_garch_fits_are_consistent_and_beat_the_grid(prices):
     histories = {ticker: row.dropna().to_numpy() for ticker, row in return_frame(prices).iterrows()}
     grid = np.array([(a / 20, b / 20) for a in range(20) for b in range(20 - a)]).T
     found = garch_volatility(prices).collect()
-    assert {row.ticker for row in found} == {t for t, returns in histories.items() if len(returns) >= 100 and returns.any()}
+    fitted = {ticker for ticker, returns in histories.items() if len(returns) >= 100 and returns.any()}
+    assert {row.ticker for row in found} == fitted
     for ticker, n, alpha, beta, *fit in found:
         assert n == len(histories[ticker]) and alpha >= 0 and beta >= 0 and alpha + beta <= 0.999
         assert fit == pytest.approx(garch_filter(histories[ticker], alpha, beta), rel=1e-10)
@@ -127,7 +129,8 @@ def test_clusters_are_as_tight_as_those_of_plain_k_means(spark, large_dir):
 @pytest.mark.parametrize("n_distinct", [1, 3, 8])
 def test_no_cluster_stays_empty_while_vectors_differ(spark, n_distinct):
     rng = np.random.default_rng(2)
-    distinct = rng.normal(0, 0.01, 12) + rng.normal(size=(n_distinct, 12)) * 0.1 ** np.arange(2, 2 + n_distinct)[:, None]
+    ever_closer = 0.1 ** np.arange(2, 2 + n_distinct)[:, None]
+    distinct = rng.normal(0, 0.01, 12) + rng.normal(size=(n_distinct, 12)) * ever_closer
     found = ticker_clusters(prices_from_returns(spark, np.vstack([distinct, np.tile(distinct[0], (50, 1))])))
     assert found.select("cluster_id").distinct().count() == n_distinct
 

@@ -31,7 +31,7 @@ def test_a_crowded_group_spans_many_slices(sliced):
 
 
 def test_ranks_carry_over_slices(sliced):
-    expected = [(key, value, rank, len(values)) for key, values in GROUPS.items() for rank, value in enumerate(values, 1)]
+    expected = [(key, x, rank, len(values)) for key, values in GROUPS.items() for rank, x in enumerate(values, 1)]
     assert_rows(rows_of(with_rank(sliced, ["key"]), "key", "value", "rank", "group_size"), expected)
 
 

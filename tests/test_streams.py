@@ -84,7 +84,8 @@ def test_trials_wait_for_their_opening_then_move_on_and_rewind(spark, awkward_di
 
     feed, files_after = Feed(spark, tmp_path, "prices"), []
     for number in range(6):
-        trials.keep_trials(feed.deliver([row for row in ROWS["prices"] if batch_of(row) == number]), feed.root).awaitTermination()
+        stream = feed.deliver([row for row in ROWS["prices"] if batch_of(row) == number])
+        trials.keep_trials(stream, feed.root).awaitTermination()
         files_after.append({name for name in feed.read(trials.TRIAL_PATHS).inputFiles() if "2018-03-01" in name})
 
     assert_tables(feed.read(trials.TRIAL_PATHS).toArrow(), run_sql(awkward_dir, streams_sql.STREAM_MONTE_CARLO))

@@ -25,7 +25,8 @@ EVE, DAY = date(2024, 1, 1), date(2024, 1, 2)
 def four_tickers(spark):
     """A and B end exactly on the two sell thresholds, C is kept and D is not held."""
     today = {"A": 90.0, "B": 110.0, "C": 125.0, "D": 50.0}
-    return prices_table(spark, [(t, EVE, 100.0) for t in [*today, "E"]] + [(t, DAY, price) for t, price in today.items()])
+    eve = [(ticker, EVE, 100.0) for ticker in "ABCDE"]
+    return prices_table(spark, eve + [(ticker, DAY, price) for ticker, price in today.items()])
 
 
 @pytest.fixture

@@ -1,7 +1,6 @@
 """Walks through time: against brute force, one way of walking against the other, and their invariants."""
 
 import statistics
-from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,15 +11,16 @@ from foliowalk import Period, Rule, Study
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.prices import filter_period
 from foliowalk.operators.skew import BROADCAST_SETTING
-from foliowalk.plans import inputs
+from foliowalk.plans import inputs, simulations_sql
+from foliowalk.plans.catalog import QUERIES
 from foliowalk.walks.backtests import backtest, trade_log
 from foliowalk.walks.broadcast import BroadcastMarket
-from foliowalk.walks.joined import JoinedMarket
+from foliowalk.walks.joined import BLOCK_SETTING, JoinedMarket
 from foliowalk.walks.layout import plan_walks
 from foliowalk.walks.market import open_market
 from foliowalk.walks.monte_carlo import OpeningPriceError, monte_carlo_backtest, trials_until_converged
 from tests import brute_force
-from tests.support import assert_rows, assert_tables, configured, rows_of
+from tests.support import assert_rows, assert_tables, configured, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -59,15 +59,18 @@ def test_backtest_matches_brute_force(spark, portfolios, market, period, rule):
 
 
 def test_study_with_its_own_settings_matches_brute_force(prices, market):
-    study = Study(("😀", "EDGE", "EDGE", "UNKNOWN"), Period(date(2018, 2, 5), date(2018, 2, 19)), Rule(-0.05, 0.03, 7), 300, 2.5)
+    period = Period(date(2018, 2, 5), date(2018, 2, 19))
+    study = Study(("😀", "EDGE", "EDGE", "UNKNOWN"), period, Rule(-0.05, 0.03, seed=7), n_trials=300, shares=2.5)
     expected = [(number, *step) for number in range(1, 301) for step in brute_force.trial(market, number, study)]
     assert_rows(rows_of(monte_carlo_backtest(prices, study).paths, "trial_id", "trade_date", "value", "cash"), expected)
 
 
 @pytest.mark.parametrize("on_rebuy", ["replace", "accumulate"])
-def test_joining_day_by_day_gives_the_same_rows_as_broadcasting(spark, portfolios, on_rebuy):
+@pytest.mark.parametrize("max_walk_bytes", [10**9, 700], ids=["in_blocks", "partly_stepwise"])
+def test_joining_gives_the_same_rows_as_broadcasting(spark, portfolios, on_rebuy, max_walk_bytes):
     holdings, accounts, prices = portfolios
-    pools = filter_period(prices, Period(date(2018, 3, 13), date(2018, 3, 19))).withColumn("drawable", F.col("ticker") < "T")
+    week = filter_period(prices, Period(date(2018, 3, 13), date(2018, 3, 19)))
+    pools = week.withColumn("drawable", F.col("ticker") < "T")
     copies = accounts.withColumn("copy_id", F.explode(F.lit([0, 1, 2, 3])))
     copy = F.col("copy_id")
     walks = plan_walks(
@@ -86,11 +89,26 @@ def test_joining_day_by_day_gives_the_same_rows_as_broadcasting(spark, portfolio
 
     expected = small.walk(walks, opening, on_rebuy)
     assert expected.lots.select("reason").distinct().count() == 5
-    for joined, broadcast in zip(large.walk(walks, opening, on_rebuy), expected):
+    with configured(spark, {BLOCK_SETTING: max_walk_bytes}):
+        found = large.walk(walks, opening, on_rebuy)
+    for joined, broadcast in zip(found, expected):
         assert_tables(joined.toArrow(), broadcast.toArrow())
 
 
-def test_joined_walk_of_an_empty_period(portfolios, no_broadcast):
+@pytest.mark.parametrize("name", ["study_batch_backtest", "rule_sweep", "trade_log"])
+def test_queries_on_a_joined_market_match_sql(spark, awkward_dir, no_broadcast, name):
+    expected = run_sql(awkward_dir, getattr(simulations_sql, name.upper()))
+    assert_tables(QUERIES[name](spark, awkward_dir).toArrow(), expected)
+
+
+def test_a_day_without_a_drawable_ticker_is_refused(prices):
+    with pytest.raises(ValueError, match="no replacement can be drawn on 2018-03-16"):
+        open_market(filter_period(prices, Period()).withColumn("drawable", F.col("ticker") == "GONE"))
+
+
+def test_joined_walk_without_days_or_accounts(portfolios, no_broadcast):
+    holdings, accounts, prices = portfolios
+    assert all(view.isEmpty() for view in backtest(holdings, accounts.limit(0), prices))
     assert all(view.isEmpty() for view in backtest(*portfolios, Period(date(2030, 1, 1), date(2030, 2, 1))))
 
 
@@ -137,7 +155,8 @@ def test_doubling_the_trials_matches_brute_force(prices, market):
     steps = []
     for step, n_trials in enumerate((150, 300, 600, 1200), 1):
         wealth = [value + cash for _, value, cash in finals[:n_trials] if value is not None]
-        steps.append((step, n_trials, len(wealth), statistics.mean(wealth), statistics.stdev(wealth) / len(wealth) ** 0.5))
+        error = statistics.stdev(wealth) / len(wealth) ** 0.5
+        steps.append((step, n_trials, len(wealth), statistics.mean(wealth), error))
 
     met_in_third_step = 1.01 * 1.96 * steps[2][4] / steps[2][3]
     found = trials_until_converged(prices, study, met_in_third_step, max_steps=4)
