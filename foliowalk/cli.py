@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from foliowalk.jobs import price_tables, resumable_backtest, simulations, study_batch, trading_day
@@ -20,10 +21,10 @@ from foliowalk.sources.tables import load_table, stream_table
 from foliowalk.storage.files import require_absent
 from foliowalk.storage.store import Store
 from foliowalk.streaming import feeds, portfolios, run_progress, trials
-from foliowalk.walks.monte_carlo import OpeningPriceError
 
 _OPTIONS = {
     "data": {"required": True, "help": "folder with the input tables, each named TABLE.parquet"},
+    "portfolios": {"help": "take positions and accounts from this folder, such as the previous day's output"},
     "quotes": {"help": "folder of per-ticker CSV files, or a .parquet archive of them"},
     "members": {"required": True, "help": "index member list with ticker,company,sector lines"},
     "prices": {"required": True, "help": "folder of the three-column price CSV"},
@@ -93,6 +94,12 @@ def _upsert_prices(spark: SparkSession, args: Namespace) -> None:
     price_tables.upsert_price_store(spark, args.quotes, args.store, args.quarantine).groupBy("outcome").count().show()
 
 
+@_command("export-prices", "store", "prices", "single-file")
+def _export_prices(spark: SparkSession, args: Namespace) -> None:
+    """Write the prices that upsert-prices or watch-quotes has stored as a price CSV."""
+    price_tables.export_price_store(spark, args.store, args.prices, args.single_file)
+
+
 @_command("monte-carlo", "quotes", "prices", "output", "skip-preprocessing", *_STUDY)
 def _monte_carlo(spark: SparkSession, args: Namespace) -> None:
     """Build the price CSV from quote files, run a Monte Carlo study on it and save id,date,value lines."""
@@ -108,10 +115,12 @@ def _studies(spark: SparkSession, args: Namespace) -> None:
     print(f"{n_run} studies run, {study_batch.read_refused_studies(spark, args.store).count()} refused")
 
 
-@_command("rebalance", "data", "output", "day", *_RULE)
+@_command("rebalance", "data", "portfolios", "output", "day", *_RULE)
 def _rebalance(spark: SparkSession, args: Namespace) -> None:
     """Trade one day in every account, and store the new positions and accounts."""
-    trading_day.run_rebalance(*inputs.portfolios(spark, args.data), args.day, args.output, _rule(args))
+    folder = args.portfolios or args.data
+    holdings, accounts = inputs.holdings(spark, folder), inputs.accounts(spark, folder)
+    trading_day.run_rebalance(holdings, accounts, inputs.prices(spark, args.data), args.day, args.output, _rule(args))
 
 
 @_command("backtest", "data", "output", *_WALK)
@@ -224,7 +233,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         run(SparkSession.builder.appName(f"foliowalk {args.command}").getOrCreate(), args)
-    except (FileExistsError, FileNotFoundError, OpeningPriceError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError, AnalysisException) as error:
         print(f"foliowalk: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foliowalk.operators.prices import PRICE_KEY
 from foliowalk.operators.quotes import check_lines, latest_quotes, rejects, screen_prices, valid_lines
 from foliowalk.operators.universe import read_universe, restrict_to_universe
-from foliowalk.sources.members import read_member_lines, read_tickers, write_tickers
+from foliowalk.sources.members import read_member_lines, write_tickers
 from foliowalk.sources.price_csv import read_prices, write_prices
 from foliowalk.sources.quote_files import read_quote_files
 from foliowalk.storage.files import require_absent
@@ -93,10 +93,18 @@ def read_price_store(spark: SparkSession, root: str) -> DataFrame:
     return store.read(MERGED_PRICES).select(*PRICE_KEY, "price", old_price.alias("old_price"), outcome.alias("outcome"))
 
 
+def export_price_store(spark: SparkSession, root: str, target: str, single_file: bool = False) -> None:
+    """Write a store's current prices as a price CSV, on which studies can run."""
+    if not Store(spark, root).version:
+        raise FileNotFoundError(f"{root} holds no price store")
+    write_prices(read_price_store(spark, root), target, single_file)
+
+
 def extract_tickers(spark: SparkSession, members: str, target: str, header: bool = False) -> DataFrame:
-    """Write the tickers of a member list as a comma-separated list, and return them as read back."""
-    write_tickers(read_universe(read_member_lines(spark, members, header)), target)
-    return read_tickers(spark, target)
+    """Write the tickers of a member list as a comma-separated list, and return them."""
+    universe = read_universe(read_member_lines(spark, members, header))
+    write_tickers(universe, target)
+    return universe
 
 
 def restrict_price_table(prices: DataFrame, members: str, target: str, header: bool = False) -> DataFrame:

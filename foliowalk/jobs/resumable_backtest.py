@@ -17,9 +17,9 @@ from foliowalk.operators.prices import filter_period
 from foliowalk.operators.skew import lookup
 from foliowalk.settings import Period, Rule
 from foliowalk.storage.store import Store, Table
-from foliowalk.walks.backtests import stopped_walks
 from foliowalk.walks.layout import plan_walks
 from foliowalk.walks.market import open_market
+from foliowalk.walks.reports import stopped_walks
 
 HOLDINGS = Table(
     "holdings", "portfolio_id bigint, ticker string, purchase_date date, shares double, purchase_price double"

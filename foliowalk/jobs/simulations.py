@@ -24,8 +24,9 @@ from foliowalk.sources.price_csv import read_price_loads
 from foliowalk.sources.value_lines import read_paths, read_run_folders, write_paths
 from foliowalk.storage.files import require_absent
 from foliowalk.storage.workspace import save, save_report
-from foliowalk.walks.backtests import backtest, stopped_walks, trade_log
+from foliowalk.walks.backtests import backtest
 from foliowalk.walks.monte_carlo import monte_carlo_backtest
+from foliowalk.walks.reports import stopped_walks, trade_log
 
 
 def _publish(paths: DataFrame, output: str, id_column: str, subject: str) -> DataFrame:

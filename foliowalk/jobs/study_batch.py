@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.operators.prices import filter_period
-from foliowalk.operators.studies import RUNNABLE, opening_holdings, preflight
+from foliowalk.operators.studies import RUNNABLE, checked_opening, preflight
 from foliowalk.settings import Period
 from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
 from foliowalk.storage.workspace import literal_table, materialize
@@ -45,11 +45,10 @@ def run_studies(
     n_studies, n_rows, start, end = extent.first()
     if not n_studies:
         return 0
-    prices = filter_period(prices, Period(start, end))
-    market, n_waves = open_market(prices), math.ceil(n_rows / rows_per_wave)
+    market, n_waves = open_market(filter_period(prices, Period(start, end))), math.ceil(n_rows / rows_per_wave)
     for number in range(n_waves):
         wave = pending.where(F.pmod(F.hash("study_id"), F.lit(n_waves)) == number)
-        paths = walk_studies(market, wave, opening_holdings(wave, prices)).paths
+        paths = walk_studies(market, wave, checked_opening(wave)).paths
         store.append(_paths_table(store), paths, sort_by=["study_id"])
         store.append(FINISHED, wave)
         store.commit()

@@ -11,6 +11,7 @@ from foliowalk.operators.holdings import HOLDING_KEY
 from foliowalk.operators.signals import position_returns
 from foliowalk.operators.trading import Rebalanced, rebalance
 from foliowalk.settings import Rule
+from foliowalk.sources.tables import table_path
 from foliowalk.storage.files import require_absent
 from foliowalk.storage.workspace import save, save_report
 
@@ -27,11 +28,15 @@ def mark_to_market(holdings: DataFrame, prices: DataFrame, day: date, output: st
 def run_rebalance(
     holdings: DataFrame, accounts: DataFrame, prices: DataFrame, day: date, output: str, rule: Rule = Rule()
 ) -> Rebalanced:
-    """Trade one day, store the new ``positions`` and ``accounts``, and report the ``blocked`` accounts' tickers."""
+    """Trade one day, and report under ``blocked`` the unpriced holdings that kept an account from trading.
+
+    The new positions and accounts are stored as in a data folder, so that the next day can start from them.
+    """
     require_absent(holdings.sparkSession, output)
     after = rebalance(holdings, accounts, prices, day, rule)
+    positions = after.holdings.select(F.monotonically_increasing_id().alias("lot_id"), "*")
     return Rebalanced(
-        holdings=save(after.holdings, f"{output}/positions"),
-        accounts=save(after.accounts, f"{output}/accounts"),
+        holdings=save(positions, table_path(output, "positions")).drop("lot_id"),
+        accounts=save(after.accounts, table_path(output, "accounts")),
         blocked=save_report(after.blocked, f"{output}/blocked", f"holdings unpriced on {day} block their accounts"),
     )

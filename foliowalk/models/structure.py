@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from foliowalk.operators.vectors import return_vectors, to_matrix
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import literal_table, materialize
 
+# Random starts waste no cluster on an outlier, and the spread-out start wastes none on a crowd of copies.
+_STARTS = ("random", "random", "random", "k-means||")
 # A squared distance this small is rounding error.
 _SAME_VECTOR = 1e-24
 
@@ -79,6 +83,18 @@ def _with_distance(members: DataFrame, width: int, n_clusters: int) -> tuple[Dat
     return measured, np.flatnonzero(totals[:, -1] == 0).tolist()
 
 
+def _best_k_means(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
+    """The tightest of several fits, run side by side. A single start can settle several percent above the best."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(number: int) -> KMeansModel:
+        settings = {"initMode": _STARTS[number], "seed": seed + number, "maxIter": 100, "tol": 2e-3}
+        return KMeans(k=n_clusters, predictionCol="cluster_id", **settings).fit(points)
+
+    with ThreadPoolExecutor(len(_STARTS)) as threads:
+        return min(threads.map(fit, range(len(_STARTS))), key=lambda model: model.summary.trainingCost)
+
+
 def ticker_clusters(prices: DataFrame, n_clusters: int = 8, seed: int = Rule.seed) -> DataFrame:
     """Cluster the unit return vectors by k-means, with each one's squared ``distance`` from its cluster's mean.
 
@@ -88,8 +104,7 @@ def ticker_clusters(prices: DataFrame, n_clusters: int = 8, seed: int = Rule.see
     if vectors.isEmpty():
         return literal_table(prices.sparkSession, [], "ticker string, cluster_id int, distance double")
     points = vectors.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster_id").fit(points)
-    members = model.transform(points).select("ticker", "cluster_id", "vector")
+    members = _best_k_means(points, n_clusters, seed).transform(points).select("ticker", "cluster_id", "vector")
     while True:
         measured, empty = _with_distance(members, width, n_clusters)
         misfits = measured.where(F.col("distance") > _SAME_VECTOR).orderBy(F.desc("distance"), "ticker")

@@ -1,13 +1,12 @@
-"""Portfolios together with the historical returns of their tickers, for matrix arithmetic inside tasks.
+"""Portfolios together with one vector per ticker, for matrix arithmetic inside tasks.
 
-A portfolio travels as one *basket* of exposures. One that is too wide for a task is cut into several baskets, and
+A portfolio travels as one *basket* of holdings. One that is too wide for a task is cut into several baskets, and
 Spark adds up their partial results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from datetime import date
 from typing import NamedTuple
 
 import numpy as np
@@ -15,29 +14,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.operators.exposure import exposures
-from foliowalk.operators.prices import list_trading_days
 from foliowalk.operators.skew import lookup, spread
-from foliowalk.operators.vectors import VectorTable, return_vectors, to_lists
+from foliowalk.operators.vectors import VectorTable, to_lists
 from foliowalk.storage.workspace import materialize
 
 Columns = dict[str, np.ndarray | pa.Array]
 
+MAX_WIDTH = 2048
+
 _HOLDINGS_PER_STACK = 512
 
 
 class Stack(NamedTuple):
-    """Baskets of one size. Axes run basket, holding, scenario; ``shared`` is a portfolio-wide vector, if given."""
+    """Baskets of one size. Axes run basket, holding, element; ``shared`` is a portfolio-wide vector, if given."""
 
     portfolio_id: np.ndarray
     tickers: pa.Array
-    exposure: np.ndarray
-    returns: np.ndarray
+    amount: np.ndarray
+    vectors: np.ndarray
     shared: np.ndarray | None
 
     def per_holding(self, **columns: np.ndarray) -> Columns:
-        """Output columns with one row per holding, from arrays that broadcast to the shape of ``exposure``."""
-        shape = self.exposure.shape
+        """Output columns with one row per holding, from arrays that broadcast to the shape of ``amount``."""
+        shape = self.amount.shape
         keys = {"portfolio_id": np.repeat(self.portfolio_id, shape[1]), "ticker": self.tickers}
         return keys | {name: np.broadcast_to(values, shape).ravel() for name, values in columns.items()}
 
@@ -49,16 +48,16 @@ def _shared_matrix(batch: pa.RecordBatch) -> np.ndarray:
 def _stacks(batch: pa.RecordBatch, read_vectors: Callable[[pa.Array], np.ndarray]) -> Iterator[Stack]:
     sizes = batch["holdings"].value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    tickers, exposure, vectors = batch["holdings"].flatten().flatten()
-    ids, exposure = batch["portfolio_id"].to_numpy(), exposure.to_numpy()
+    tickers, amount, handles = batch["holdings"].flatten().flatten()
+    ids, amount = batch["portfolio_id"].to_numpy(), amount.to_numpy()
     shared = _shared_matrix(batch) if "shared" in batch.schema.names else None
     for size in np.unique(sizes):
         alike, step = np.flatnonzero(sizes == size), max(1, _HOLDINGS_PER_STACK // size)
         for baskets in np.split(alike, range(step, len(alike), step)):
             places = starts[baskets, None] + np.arange(size)
-            returns = read_vectors(vectors.take(places.ravel())).reshape(*places.shape, -1)
+            vectors = read_vectors(handles.take(places.ravel())).reshape(*places.shape, -1)
             given = None if shared is None else shared[baskets]
-            yield Stack(ids[baskets], tickers.take(places.ravel()), exposure[places], returns, given)
+            yield Stack(ids[baskets], tickers.take(places.ravel()), amount[places], vectors, given)
 
 
 def map_shared(rows: DataFrame, finish: Callable[[np.ndarray], Columns], schema: str) -> DataFrame:
@@ -71,34 +70,28 @@ def map_shared(rows: DataFrame, finish: Callable[[np.ndarray], Columns], schema:
     return rows.mapInArrow(finish_batches, schema)
 
 
-class ScenarioBook:
-    """The exposures on ``day``, and as scenarios the returns of the latest ``lookback`` trading days through it.
+class Baskets:
+    """Rows of ``portfolio_id, ticker, amount``, packed by portfolio and joined to their tickers' vectors.
 
-    ``whole`` has one basket for each portfolio of at most ``max_width`` exposures. ``pieces`` has the baskets of
-    the wider ones, and is None if there are none.
+    ``whole`` has one basket for each portfolio of at most ``max_width`` holdings. ``pieces`` has the baskets of the
+    wider ones, and is None if there are none.
     """
 
-    def __init__(
-        self, holdings: DataFrame, prices: DataFrame, day: date, lookback: int = 250, max_width: int = 2048
-    ) -> None:
-        days = list_trading_days(prices.where(F.col("trade_date") <= day))[-lookback - 1 :]
-        self.n_scenarios = max(len(days) - 1, 0)
-        self.exposures = materialize(exposures(holdings, prices, day))
-        self._vectors = VectorTable(return_vectors(prices, days), self.n_scenarios)
-
+    def __init__(self, amounts: DataFrame, vectors: VectorTable, max_width: int = MAX_WIDTH) -> None:
+        self.amounts, self._vectors = materialize(amounts), vectors
         n_pieces = F.ceil(F.count("*") / max_width).alias("n_pieces")
-        wide = self.exposures.groupBy("portfolio_id").agg(n_pieces).where(F.col("n_pieces") > 1)
+        wide = self.amounts.groupBy("portfolio_id").agg(n_pieces).where(F.col("n_pieces") > 1)
         if wide.isEmpty():
-            self.whole, self.pieces = self._baskets(self.exposures), None
+            self.whole, self.pieces = self._pack(self.amounts), None
         else:
-            cut = lookup(self.exposures, materialize(wide), "portfolio_id")
+            cut = lookup(self.amounts, materialize(wide), "portfolio_id")
             cut = cut.withColumn("piece", F.pmod(F.xxhash64("ticker"), "n_pieces"))
-            self.whole = self._baskets(cut.where(F.col("piece").isNull()))
-            self.pieces = materialize(self._baskets(cut.where(F.col("piece").isNotNull()), "piece"))
+            self.whole = self._pack(cut.where(F.col("piece").isNull()))
+            self.pieces = materialize(self._pack(cut.where(F.col("piece").isNotNull()), "piece"))
 
-    def _baskets(self, exposed: DataFrame, *piece: str) -> DataFrame:
-        dealt = spread(self._vectors.attach(exposed), "portfolio_id", *piece)
-        holdings = F.collect_list(F.struct("ticker", "exposure", "vector")).alias("holdings")
+    def _pack(self, amounts: DataFrame, *piece: str) -> DataFrame:
+        dealt = spread(self._vectors.attach(amounts), "portfolio_id", *piece)
+        holdings = F.collect_list(F.struct("ticker", "amount", "vector")).alias("holdings")
         return dealt.groupBy("portfolio_id", *piece).agg(holdings)
 
     def map(self, baskets: DataFrame, compute: Callable[[Stack], Columns], schema: str) -> DataFrame:
@@ -143,7 +136,7 @@ class ScenarioBook:
     def per_holding(
         self, partial: Callable[[Stack], np.ndarray], finish: Callable[[Stack, np.ndarray], Columns], schema: str
     ) -> DataFrame:
-        """One row per exposure: ``finish`` applied to each basket and the sum of ``partial`` over its portfolio."""
+        """One row per holding: ``finish`` applied to each basket and the sum of ``partial`` over its portfolio."""
         rows = self.map(self.whole, lambda stack: finish(stack, partial(stack)), schema)
         if self.pieces is None:
             return rows

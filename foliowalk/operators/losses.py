@@ -51,6 +51,7 @@ def run_value_at_risk(losses: DataFrame) -> DataFrame:
 def loss_histogram(losses: DataFrame) -> DataFrame:
     """Each run's trials by whole percent of loss, with the share at that loss and the share at it or worse."""
     steps = losses.groupBy("run_id", F.floor(100 * F.col("loss")).alias("loss_pct")).agg(F.count("*").alias("n_trials"))
+    # The window sees one row per percent, not the run's trials.
     run = Window.partitionBy("run_id")
     total, this_or_worse = F.sum("n_trials").over(run), F.sum("n_trials").over(run.orderBy(F.desc("loss_pct")))
     return steps.withColumns({"share": F.col("n_trials") / total, "tail_share": this_or_worse / total})

@@ -63,6 +63,26 @@ def latest_prices(loads: DataFrame) -> DataFrame:
     return latest_loads(loads).drop("row_id")
 
 
+def load_date() -> Column:
+    """The UTC day of ``loaded_at``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+
+
+def price_versions(loads: DataFrame) -> DataFrame:
+    """Per ticker and day, ``versions``: the last usable load of each day of loading. The calendar bounds them."""
+    daily = (
+        loads.where(is_usable())
+        .groupBy(*PRICE_KEY, load_date().alias("load_date"))
+        .agg(F.max("row_id").alias("row_id"), F.max_by("price", "row_id").alias("price"))
+    )
+    return daily.groupBy(*PRICE_KEY).agg(F.collect_list(F.struct("row_id", "load_date", "price")).alias("versions"))
+
+
+def price_as_of(versions: str, day: Column) -> Column:
+    """The price that counted at the end of a day, from an array of :func:`price_versions`; null before the first."""
+    return F.array_max(F.filter(versions, lambda version: version["load_date"] <= day))["price"]
+
+
 def dedupe_prices(loads: DataFrame) -> DataFrame:
     """:func:`latest_loads`, with the number of usable rows behind each price and of distinct prices among them."""
     per_price = (

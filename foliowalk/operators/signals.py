@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.rule import sell_reason, simple_return
 from foliowalk.operators.holdings import HOLDING_COLUMNS, HOLDING_KEY, mark_positions, with_purchase_price
-from foliowalk.operators.prices import price_series
+from foliowalk.operators.prices import price_as_of, price_series, price_versions
 from foliowalk.operators.skew import lookup, spread
-from foliowalk.settings import Rule
+from foliowalk.settings import Period, Rule
+from foliowalk.storage.workspace import materialize
 
 
 class Split(NamedTuple):
@@ -60,6 +61,36 @@ def kept_positions(holdings: DataFrame, signals: DataFrame) -> DataFrame:
     return holdings.join(signals, HOLDING_KEY, "left_anti")
 
 
+def signal_revisions(
+    holdings: DataFrame, loads: DataFrame, period: Period = Period(), rule: Rule = Rule()
+) -> DataFrame:
+    """Each holding and priced day whose signal was different that evening (UTC) than it is with all loads since.
+
+    A backtest sees the final prices, so these are the days on which it knows more than anyone did at the time.
+    Both signals are worked out once per ticker and purchase day, however many portfolios share the two.
+    """
+    key = ["ticker", "purchase_date"]
+    histories = materialize(price_versions(loads.where(F.col("trade_date") <= period.end)))
+    paid = histories.select("ticker", F.col("trade_date").alias("purchase_date"), F.col("versions").alias("paid"))
+    days = (
+        holdings.select(key)
+        .distinct()
+        .join(paid, key)
+        .join(histories.where(F.col("trade_date") > period.start), "ticker")
+        .where(F.col("trade_date") > F.col("purchase_date"))
+    )
+
+    def ret_as_of(day: Column) -> Column:
+        return simple_return(price_as_of("versions", day), price_as_of("paid", day))
+
+    returns = days.withColumns({"ret_then": ret_as_of(F.col("trade_date")), "ret_now": ret_as_of(F.lit(date.max))})
+    judged = returns.withColumns(
+        {f"reason_{when}": sell_reason(f"ret_{when}", rule.stop_loss, rule.gain_plateau) for when in ("then", "now")}
+    )
+    revised = lookup(holdings, judged.where(~F.col("reason_then").eqNullSafe(F.col("reason_now"))), key, "inner")
+    return revised.select(*HOLDING_KEY, "trade_date", "ret_then", "reason_then", "ret_now", "reason_now")
+
+
 def _first_signal(series: Column, position: Column, purchase_price: Column, rule: Rule) -> Column:
     """The first entry of a price series, from ``position`` (counted from 1) on, that raises a sell signal.
 

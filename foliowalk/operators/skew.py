@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliowalk.storage.workspace import is_local
+
 BROADCAST_SETTING = "spark.foliowalk.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024**2
 
@@ -19,8 +21,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks keep the whole cluster busy. Spark's default of 200 is not imposed on a single machine."""
+    setting = "spark.sql.shuffle.partitions"
+    n_partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
+    return max(spark.sparkContext.defaultParallelism, int(n_partitions))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -36,11 +40,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution broadcasts ``table`` if its measured size is small and otherwise splits the crowded
     partitions of ``rows``. It splits only if both sides are shuffled for the join itself, which a table fresh from
-    an aggregation on the same key is not. Adding the key's hash to the join key forces that shuffle.
+    an aggregation on the same key is not. Leading the join key with its hash forces that shuffle, and lets the
+    join's sort compare one number instead of strings.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    tag = {"_key_hash": F.hash(*keys)}
-    return rows.withColumns(tag).join(table.withColumns(tag), [*keys, *tag], how).drop(*tag)
+    tag = {"_key_hash": F.xxhash64(*keys)}
+    return rows.withColumns(tag).join(table.withColumns(tag), [*tag, *keys], how).drop(*tag)
 
 
 def repeat_rows(rows: DataFrame, key: str, count: str, number: str, first: int = 0) -> DataFrame:

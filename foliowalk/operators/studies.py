@@ -36,11 +36,18 @@ def opening_holdings(studies: DataFrame, prices: DataFrame, shares: float = Stud
 
 
 def preflight(studies: DataFrame, prices: DataFrame) -> DataFrame:
-    """The studies, defaults filled in, with a ``status`` and the size of their opening portfolio and output."""
+    """The studies, defaults filled in, with a ``status`` and the size of their opening portfolio and output.
+
+    ``opening`` lists a study's opening holdings, and is no longer than its own list of tickers.
+    """
     opening = (
         opening_holdings(studies, prices)
         .groupBy("study_id")
-        .agg(F.count("*").cast("int").alias("n_opening"), F.sum("purchase_price").alias("opening_value"))
+        .agg(
+            F.count("*").cast("int").alias("n_opening"),
+            F.sum("purchase_price").alias("opening_value"),
+            F.collect_list(F.struct("ticker", "purchase_date", "shares", "purchase_price")).alias("opening"),
+        )
     )
     own_days = F.filter("days", lambda day: day.between(F.col("start_date"), F.col("end_date")))
     status = (
@@ -63,6 +70,11 @@ def preflight(studies: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def checked_opening(checked: DataFrame) -> DataFrame:
+    """The opening holdings that :func:`preflight` has found, without another pass over the prices."""
+    return checked.select("study_id", F.inline("opening"))
+
+
 def replicate_trials(rows: DataFrame, first_trial: int = 1) -> DataFrame:
     """Repeat each row of a study ``n_trials`` times, numbered as ``trial_id`` and spread over the cluster."""
     return repeat_rows(rows, "study_id", "n_trials", "trial_id", first_trial)

@@ -91,6 +91,7 @@ def draw_replacements(
 
 def size_orders(picks: DataFrame) -> DataFrame:
     """Each pick as a buy order. Only the lowest slot that picked a ticker buys it; the others stay ``unspent``."""
+    # A portfolio sells no more tickers than the pool has, so even the largest picks each one about once.
     first = F.col("slot") == F.min("slot").over(Window.partitionBy(*HOLDING_KEY))
     return picks.select(
         "portfolio_id",

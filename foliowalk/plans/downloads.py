@@ -68,7 +68,7 @@ def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the tickers of the member list into a ticker list, and read it back."""
+    """Extract the tickers of the member list, and save them as a ticker list."""
     return price_tables.extract_tickers(spark, table_path(data_dir, "constituents"), scratch_path(spark, "tickers"))
 
 

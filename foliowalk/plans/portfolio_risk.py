@@ -9,7 +9,7 @@ from foliowalk.operators.quotes import latest_quotes
 from foliowalk.operators.universe import sectors
 from foliowalk.plans import inputs, trading_day
 from foliowalk.risk import correlation, min_variance, scenarios
-from foliowalk.risk.book import ScenarioBook
+from foliowalk.risk.scenarios import ScenarioBook
 from foliowalk.settings import VALUATION_DAY
 from foliowalk.sources.tables import load_table
 
@@ -63,6 +63,11 @@ def resampled_var(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.resampled_var(_book(spark, data_dir))
 
 
+def worst_stretch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten consecutive days of the past year that would hurt each portfolio the most, and the loss."""
+    return scenarios.worst_stretch(_book(spark, data_dir))
+
+
 def risk_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its portfolio's daily volatility each holding accounts for."""
     return scenarios.risk_contributions(_book(spark, data_dir))

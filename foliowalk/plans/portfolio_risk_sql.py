@@ -73,6 +73,16 @@ losses AS (
 tails AS (SELECT portfolio_id, max(loss, 50) AS tail FROM losses GROUP BY portfolio_id)
 SELECT portfolio_id, tail[50] AS var95, tail[10] AS var99, list_avg(tail) AS es95 FROM tails"""
 
+WORST_STRETCH = f"""
+WITH {_SCENARIOS},
+growths AS (
+    SELECT ticker, min(trade_date) AS first_date, max(trade_date) AS last_date, product(1 + ret) AS growth
+    FROM moves JOIN scenarios USING (scenario), range(10) steps(step)
+    GROUP BY ticker, scenario - step HAVING count(*) = 10)
+SELECT portfolio_id, first_date, last_date, sum(exposure * (1 - growth)) AS loss
+FROM exposed JOIN growths USING (ticker) GROUP BY portfolio_id, first_date, last_date
+QUALIFY row_number() OVER (PARTITION BY portfolio_id ORDER BY loss::FLOAT DESC, first_date) = 1"""
+
 RISK_CONTRIBUTIONS = f"""
 WITH {_SCENARIOS}
 SELECT portfolio_id, ticker, exposure, stddev_samp(gain) AS volatility,

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from foliowalk.jobs import resumable_backtest, simulations, study_batch
 from foliowalk.operators import studies
+from foliowalk.operators.buy_and_hold import buy_and_hold
+from foliowalk.operators.prices import filter_period
+from foliowalk.operators.quotes import latest_quotes, project_prices
+from foliowalk.operators.returns import equal_weight_index
 from foliowalk.plans import inputs
-from foliowalk.settings import Rule
+from foliowalk.settings import Period, Rule
 from foliowalk.sources.tables import load_table, table_path
 from foliowalk.storage.workspace import scratch_path
-from foliowalk.walks import backtests, monte_carlo
+from foliowalk.walks import backtests, monte_carlo, reports
 
 MID_PERIOD = date(2018, 3, 14)
 
@@ -47,6 +51,12 @@ def backtest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     return walked.paths.select("portfolio_id", "trade_date", "value", "cash", "n_merges")
 
 
+def backtest_over_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest with last known prices standing in for missing ones, so that gaps stop no account."""
+    walked = backtests.backtest_over_gaps(*inputs.portfolios(spark, data_dir))
+    return walked.paths.select("portfolio_id", "trade_date", "value", "cash", "n_holdings")
+
+
 def backtest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the backtest in two legs, the second from the saved state of the first, and give the closing holdings."""
     holdings, accounts, prices = inputs.portfolios(spark, data_dir)
@@ -64,12 +74,32 @@ def trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest's realised gains and losses, by ticker and by the reason for selling."""
-    return backtests.realized_gains(backtests.backtest(*inputs.portfolios(spark, data_dir)).lots)
+    return reports.realized_gains(backtests.backtest(*inputs.portfolios(spark, data_dir)).lots)
+
+
+def stop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing prices that stop accounts in the backtest, and whether the downloads could supply them."""
+    downloaded = project_prices(latest_quotes(inputs.quotes(spark, data_dir)))
+    return reports.stop_causes(backtests.backtest(*inputs.portfolios(spark, data_dir)).paths, downloaded)
+
+
+def wealth_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's change in wealth, split into opening holdings, replacements and overwritten value."""
+    holdings, accounts, prices = inputs.portfolios(spark, data_dir)
+    lots = backtests.backtest(holdings, accounts, prices).lots
+    return reports.wealth_attribution(lots, filter_period(prices, Period()))
+
+
+def backtest_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's return, volatility, deepest drawdown and market beta under the rule."""
+    holdings, accounts, prices = inputs.portfolios(spark, data_dir)
+    paths = backtests.backtest(holdings, accounts, prices).paths
+    return reports.performance(paths, equal_weight_index(filter_period(prices, Period())))
 
 
 def buy_and_hold_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's daily value had it never traded, at last known prices."""
-    return backtests.buy_and_hold(*inputs.portfolios(spark, data_dir))
+    return buy_and_hold(*inputs.portfolios(spark, data_dir))
 
 
 def rule_vs_hold(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,16 +8,23 @@ from foliowalk.plans.inputs_sql import FUNDS, HOLDINGS, PRICED, QUOTES, draw_num
 _RETURN = "(lot.price - lot.paid) / lot.paid"
 _SIGNAL = f"{_RETURN} <= stop_loss OR {_RETURN} BETWEEN 0 AND gain_plateau"
 _SELLS = f"coalesce(trade_date > start_date AND ({_SIGNAL}), false)"
+_DRAW = draw_number("seed", "id", "trade_date", "slot")
+_REAL_PRICES = "SELECT *, true AS drawable FROM priced"
+_FILLED_PRICES = """
+    SELECT grid.ticker, grid.trade_date, price, priced.trade_date = grid.trade_date AS drawable
+    FROM (FROM (SELECT DISTINCT ticker FROM priced), calendar) grid
+    ASOF JOIN priced ON priced.ticker = grid.ticker AND priced.trade_date <= grid.trade_date"""
 
 
-def _walk(accumulate: bool = False) -> str:
+def _walk(accumulate: bool = False, marks: str = _REAL_PRICES) -> str:
     """From ``priced`` and ``walks`` (settings, ``cash`` and opening ``lots``), define ``steps`` and ``paths``."""
     carried = "coalesce(list_sum([lot.shares FOR lot IN kept IF lot.ticker = tickers[pick]]), 0)" if accumulate else "0"
     return f"""
 market AS MATERIALIZED (
     SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS day_no,
-           list(ticker ORDER BY ticker) AS tickers, list(price ORDER BY ticker) AS quoted
-    FROM priced GROUP BY trade_date),
+           list(ticker ORDER BY ticker) AS tickers, list(price ORDER BY ticker) AS quoted,
+           list(ticker ORDER BY ticker) FILTER (drawable) AS pool
+    FROM ({marks}) GROUP BY trade_date),
 steps AS (
     SELECT label, id, seed, start_date, end_date, stop_loss, gain_plateau,
            (SELECT count(*) FROM market WHERE trade_date < start_date) AS day_no, NULL::DATE AS walked_on,
@@ -33,11 +40,11 @@ steps AS (
                               shares := budget / quoted[pick] + {carried}, price := quoted[pick])
                   FOR pick IN picks] AS buying
     FROM (SELECT *, (cash + list_sum([lot.shares * lot.price FOR lot IN selling])) / len(selling) AS budget,
-                 list_distinct([1 + {draw_number("seed", "id", "trade_date", "slot")} % len(tickers)
+                 list_distinct([list_position(tickers, pool[1 + {_DRAW} % len(pool)])
                                 FOR slot IN range(len(selling))]) AS picks
     FROM (SELECT *, [lot FOR lot IN now IF {_SELLS}] AS selling, [lot FOR lot IN now IF NOT {_SELLS}] AS kept
     FROM (SELECT *, CASE WHEN len([lot FOR lot IN marked IF lot.price IS NULL]) = 0 THEN marked END AS now
-    FROM (SELECT steps.*, trade_date, tickers, quoted,
+    FROM (SELECT steps.*, trade_date, tickers, quoted, pool,
                  [struct_update(lot, price := quoted[list_position(tickers, lot.ticker)]) FOR lot IN lots] AS marked
           FROM steps JOIN market ON market.day_no = steps.day_no + 1 AND trade_date <= end_date)))))),
 paths AS (
@@ -54,7 +61,7 @@ def _lots(since: str, shares: str) -> str:
     return f"list(struct_pack(ticker := ticker, since := {since}, paid := price, shares := {shares}, price := price))"
 
 
-def _backtests(stop_losses: str = "[-0.1]", gain_plateaus: str = "[0.1]", accumulate: bool = False) -> str:
+def _backtests(stop_losses: str = "[-0.1]", gain_plateaus: str = "[0.1]", walk: str = _walk()) -> str:
     return f"""RECURSIVE {PRICED}, {HOLDINGS}, {FUNDS},
 grid AS (FROM unnest({stop_losses}::DOUBLE[]) a(stop_loss), unnest({gain_plateaus}::DOUBLE[]) b(gain_plateau)),
 opening AS (
@@ -66,7 +73,7 @@ walks AS (
     SELECT 0 AS label, portfolio_id AS id, 42 AS seed, DATE '2018-03-01' AS start_date, DATE '2018-03-31' AS end_date,
            stop_loss, gain_plateau, cash, coalesce(lots, []) AS lots
     FROM funds LEFT JOIN opening USING (portfolio_id), grid),
-{_walk(accumulate)}"""
+{walk}"""
 
 
 # From ``priced`` and one row of ``settings`` per study.
@@ -107,11 +114,15 @@ BACKTEST = f"""
 WITH {_backtests()} SELECT id AS portfolio_id, trade_date, value, cash, len(lots)::INT AS n_holdings FROM paths"""
 
 BACKTEST_ACCUMULATE = f"""
-WITH {_backtests(accumulate=True)}
+WITH {_backtests(walk=_walk(accumulate=True))}
 SELECT id AS portfolio_id, trade_date, value, cash,
        if(value IS NULL, NULL, sum(len(displaced)) OVER (PARTITION BY id ORDER BY trade_date))::INT AS n_merges
 FROM paths"""
 
+BACKTEST_OVER_GAPS = f"""
+WITH {_backtests(walk=_walk(marks=_FILLED_PRICES))}
+SELECT id AS portfolio_id, trade_date, value, cash, len(lots)::INT AS n_holdings FROM paths"""
+
 BACKTEST_RESUME = f"""
 WITH {_backtests()},
 closing AS (
@@ -142,6 +153,44 @@ SELECT lot.ticker, reason, count(*) AS n_sales, sum(lot.shares * lot.paid) AS co
        avg(trade_date - lot.since) AS mean_days_held
 FROM sales GROUP BY ALL"""
 
+STOP_CAUSES = f"""
+WITH {_backtests()}, {QUOTES},
+stops AS (
+    SELECT list_min([lot.ticker FOR lot IN lots IF NOT list_contains(tickers, lot.ticker)]) AS ticker, trade_date
+    FROM steps JOIN market ON market.day_no = steps.day_no + 1 AND trade_date <= end_date)
+SELECT ticker, trade_date, count(*) AS n_stopped, adjusted_close AS downloaded_price
+FROM stops LEFT JOIN newest_quotes USING (ticker, trade_date) WHERE ticker IS NOT NULL GROUP BY ALL"""
+
+WEALTH_ATTRIBUTION = f"""
+WITH {_backtests()},
+first_buys AS (
+    SELECT id, lot.ticker, min(trade_date) AS bought_on FROM (SELECT *, unnest(bought) AS lot FROM paths) GROUP BY ALL),
+overnight AS (
+    SELECT held.id, lot.shares * (quoted[list_position(tickers, lot.ticker)] - lot.price) AS gain,
+           coalesce(bought_on <= held.trade_date, false) AS was_bought
+    FROM (SELECT *, unnest(lots) AS lot FROM paths) held
+    JOIN market ON market.day_no = held.day_no + 1 AND market.trade_date <= end_date
+    LEFT JOIN first_buys ON first_buys.id = held.id AND first_buys.ticker = lot.ticker),
+traded AS (
+    SELECT id, coalesce(sum(list_sum([lot.shares * lot.price FOR lot IN displaced])), 0) AS overwritten,
+           coalesce(sum(list_sum([lot.shares * lot.price FOR lot IN sold])), 0) AS turnover
+    FROM paths GROUP BY id HAVING count(value) = count(*) AND max(len(lots)) > 0)
+SELECT id AS portfolio_id, coalesce(sum(gain) FILTER (NOT was_bought), 0) AS opening_gain,
+       coalesce(sum(gain) FILTER (was_bought), 0) AS replacement_gain, overwritten, turnover
+FROM traded LEFT JOIN overnight USING (id) GROUP BY ALL"""
+
+BACKTEST_PERFORMANCE = f"""
+WITH {_backtests()},
+moves AS (
+    SELECT id, trade_date, value + cash AS wealth, max(value + cash) OVER history AS peak,
+           (wealth - lag(value + cash) OVER history) / nullif(lag(value + cash) OVER history, 0) AS ret
+    FROM paths WINDOW history AS (PARTITION BY id ORDER BY trade_date))
+SELECT id AS portfolio_id, arg_max(wealth, trade_date) / arg_min(wealth, trade_date) - 1 AS total_return,
+       sqrt(252) * stddev_samp(ret) AS volatility, max(1 - wealth / peak) AS max_drawdown,
+       nullif(regr_slope(ret, mean), 'NaN') AS beta
+FROM moves LEFT JOIN (SELECT trade_date, avg(ret) AS mean FROM daily GROUP BY trade_date) USING (trade_date)
+GROUP BY id HAVING count(wealth) = count(*) AND min(wealth) > 0"""
+
 _HELD = """
 account_days AS (SELECT * FROM funds, calendar WHERE trade_date BETWEEN '2018-03-01' AND '2018-03-31'),
 held AS (

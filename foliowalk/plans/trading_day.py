@@ -62,6 +62,12 @@ def sell_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.sell_signals(_returns(spark, data_dir))
 
 
+def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sell signals of the default period that prices loaded after their day have created, changed or removed."""
+    loads = load_table(spark, data_dir, "prices")
+    return signals.signal_revisions(inputs.holdings(spark, data_dir), loads)
+
+
 def sold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that have a sell signal."""
     return signals.sold_positions(inputs.holdings(spark, data_dir), sell_signals(spark, data_dir))

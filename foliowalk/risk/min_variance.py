@@ -17,9 +17,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowalk.operators.baskets import Columns, Stack, map_shared
 from foliowalk.operators.skew import lookup
 from foliowalk.operators.vectors import to_lists
-from foliowalk.risk.book import Columns, ScenarioBook, Stack, map_shared
+from foliowalk.risk.scenarios import ScenarioBook
 from foliowalk.storage.workspace import literal_table, materialize
 
 _SCHEMA = "portfolio_id bigint, ticker string, weight double, min_variance double"
@@ -33,7 +34,7 @@ _MAX_STEPS = 1000
 def min_variance_weights(book: ScenarioBook, ridge: float = 1e-6) -> DataFrame:
     """One row per exposure with its ``weight`` and the portfolio's ``min_variance``; none below two scenarios."""
     if book.n_scenarios < 2:
-        return literal_table(book.exposures.sparkSession, [], _SCHEMA)
+        return literal_table(book.amounts.sparkSession, [], _SCHEMA)
     dual = _Dual(book.n_scenarios, ridge)
 
     def solve(stack: Stack) -> Columns:
@@ -50,7 +51,7 @@ def min_variance_weights(book: ScenarioBook, ridge: float = 1e-6) -> DataFrame:
 
 def _swings(stack: Stack) -> np.ndarray:
     """Returns centred and scaled so that their dot products are sample covariances."""
-    return (stack.returns - stack.returns.mean(axis=2, keepdims=True)) / np.sqrt(stack.returns.shape[2] - 1)
+    return (stack.vectors - stack.vectors.mean(axis=2, keepdims=True)) / np.sqrt(stack.vectors.shape[2] - 1)
 
 
 def _weights(stack: Stack, amounts: np.ndarray, total: np.ndarray) -> Columns:

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.functions.rule import draw_number
-from foliowalk.risk.book import Columns, ScenarioBook, Stack
+from foliowalk.operators.baskets import MAX_WIDTH, Baskets, Columns, Stack
+from foliowalk.operators.exposure import exposures
+from foliowalk.operators.prices import list_trading_days
+from foliowalk.operators.vectors import VectorTable, return_vectors, to_calendar
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import literal_table
 
 
+class ScenarioBook(Baskets):
+    """The exposures on ``day``, and as scenarios the returns of the latest ``lookback`` trading days through it."""
+
+    def __init__(
+        self, holdings: DataFrame, prices: DataFrame, day: date, lookback: int = 250, max_width: int = MAX_WIDTH
+    ) -> None:
+        days = list_trading_days(prices.where(F.col("trade_date") <= day))[-lookback - 1 :]
+        self.scenario_days, self.n_scenarios = days[1:], len(days[1:])
+        amounts = exposures(holdings, prices, day).withColumnRenamed("exposure", "amount")
+        super().__init__(amounts, VectorTable(return_vectors(prices, days), self.n_scenarios), max_width)
+
+
 def _weighted_sum(exposure: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Per basket and scenario, the sum over holdings of exposure times move."""
     return np.einsum("bh,bhs->bs", exposure, moves)
@@ -29,10 +45,10 @@ def historical_var(book: ScenarioBook) -> DataFrame:
     """Each portfolio's one-day 95% value at risk, expected shortfall and worst loss over the scenarios, in money."""
     schema = "portfolio_id bigint, exposure double, var95 double, es95 double, worst_loss double"
     if not book.n_scenarios:
-        return literal_table(book.exposures.sparkSession, [], schema)
+        return literal_table(book.amounts.sparkSession, [], schema)
 
     def exposure_and_losses(stack: Stack) -> np.ndarray:
-        return np.column_stack([stack.exposure.sum(axis=1), 0.0 - _weighted_sum(stack.exposure, stack.returns)])
+        return np.column_stack([stack.amount.sum(axis=1), 0.0 - _weighted_sum(stack.amount, stack.vectors)])
 
     def measures(totals: np.ndarray) -> Columns:
         tail = _worst(totals[:, 1:], 20)
@@ -53,17 +69,17 @@ def resampled_var(book: ScenarioBook, horizon: int = 10, n_trials: int = 1000, s
 
     All tickers share the drawn days, which keeps the way they move together.
     """
-    spark, schema = book.exposures.sparkSession, "portfolio_id bigint, var95 double, var99 double, es95 double"
+    spark, schema = book.amounts.sparkSession, "portfolio_id bigint, var95 double, var99 double, es95 double"
     if not book.n_scenarios:
         return literal_table(spark, [], schema)
     draws = _scenario_draws(spark, seed, n_trials, horizon, book.n_scenarios)
 
     def losses(stack: Stack) -> np.ndarray:
-        factors = np.ascontiguousarray(1.0 + stack.returns.T)
+        factors = np.ascontiguousarray(1.0 + stack.vectors.T)
         growth = factors[draws[0]]
         for step in draws[1:]:
             growth *= factors[step]
-        return np.ascontiguousarray(((1.0 - growth) * stack.exposure.T).sum(axis=1).T)
+        return np.ascontiguousarray(((1.0 - growth) * stack.amount.T).sum(axis=1).T)
 
     def measures(totals: np.ndarray) -> Columns:
         tail = _worst(totals, 20)
@@ -72,6 +88,28 @@ def resampled_var(book: ScenarioBook, horizon: int = 10, n_trials: int = 1000, s
     return book.per_portfolio(losses, measures, schema)
 
 
+def worst_stretch(book: ScenarioBook, horizon: int = 10) -> DataFrame:
+    """For each portfolio, the ``horizon`` consecutive scenario days that would cost it the most; ties to the earliest.
+
+    Unlike resampled days, real stretches keep the runs of bad days that make up a sell-off.
+    """
+    schema = "portfolio_id bigint, first_date date, last_date date, loss double"
+    n_stretches, days = book.n_scenarios - horizon + 1, to_calendar(book.scenario_days)
+    if n_stretches < 1:
+        return literal_table(book.amounts.sparkSession, [], schema)
+
+    def losses(stack: Stack) -> np.ndarray:
+        factors = 1.0 + stack.vectors
+        growth = math.prod(factors[:, :, step : step + n_stretches] for step in range(horizon))
+        return _weighted_sum(stack.amount, 1.0 - growth)
+
+    def worst(totals: np.ndarray) -> Columns:
+        start = totals.argmax(axis=1)
+        return {"first_date": days[start], "last_date": days[start + horizon - 1], "loss": totals.max(axis=1)}
+
+    return book.per_portfolio(losses, worst, schema)
+
+
 def risk_contributions(book: ScenarioBook) -> DataFrame:
     """Split each portfolio's daily ``volatility`` into one ``contribution`` per holding.
 
@@ -79,7 +117,8 @@ def risk_contributions(book: ScenarioBook) -> DataFrame:
     pass over the holdings and no matrix of pairs.
     """
     if book.n_scenarios < 2:
-        return book.exposures.withColumns(dict.fromkeys(("volatility", "contribution"), F.lit(None).cast("double")))
+        unknown = dict.fromkeys(("volatility", "contribution"), F.lit(None).cast("double"))
+        return book.amounts.withColumnRenamed("amount", "exposure").withColumns(unknown)
     degrees = book.n_scenarios - 1
 
     def apportion(stack: Stack, gains: np.ndarray) -> Columns:
@@ -87,10 +126,10 @@ def risk_contributions(book: ScenarioBook) -> DataFrame:
         swings = gains - gains[:, :1]
         swings -= swings.mean(axis=1, keepdims=True)
         volatility = np.sqrt((swings * swings).sum(axis=1, keepdims=True) / degrees)
-        covariance = stack.exposure * np.einsum("bhs,bs->bh", stack.returns, swings) / degrees
+        covariance = stack.amount * np.einsum("bhs,bs->bh", stack.vectors, swings) / degrees
         contribution = covariance / np.where(volatility > 0, volatility, np.nan)
-        columns = stack.per_holding(exposure=stack.exposure, volatility=volatility, contribution=contribution)
+        columns = stack.per_holding(exposure=stack.amount, volatility=volatility, contribution=contribution)
         return columns | {"contribution": np.ma.masked_invalid(columns["contribution"])}
 
     schema = "portfolio_id bigint, ticker string, exposure double, volatility double, contribution double"
-    return book.per_holding(lambda stack: _weighted_sum(stack.exposure, stack.returns), apportion, schema)
+    return book.per_holding(lambda stack: _weighted_sum(stack.amount, stack.vectors), apportion, schema)

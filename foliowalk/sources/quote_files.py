@@ -29,7 +29,7 @@ def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read all files under a folder or pattern. ``file_id`` numbers them by the time saved, then by path."""
     found = spark.read.load(folder, format="binaryFile", schema=_WHOLE_FILES, recursiveFileLookup=True)
     numbered = rank_within(found.select("path", "modificationTime"), [], ["modificationTime", "path"])
-    return _as_quote_files(found.join(numbered.select("path", "rank"), "path"), F.col("rank"))
+    return _as_quote_files(found.join(materialize(numbered.select("path", "rank")), "path"), F.col("rank"))
 
 
 def stream_quote_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

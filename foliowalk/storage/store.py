@@ -121,6 +121,20 @@ class Store:
         files.publish_text(self.spark, f"{self.root}/commits/{manifest['version']:012d}.json", json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that this version does not use: replaced data, and output of attempts that died.
+
+        Housekeeping may remove them while no writer is running and no reader is still on an older version.
+        """
+        parts = (folders for table in self._folders.values() for folders in table.values())
+        used = {tuple(folder.split("/")[:2]) for folders in parts for folder in folders}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in self._folders
+            for name in files.list_names(self.spark, f"{self.root}/{table}")
+            if (table, name) not in used
+        ]
+
     def pin_settings(self, settings: str) -> None:
         """Record the settings that the stored state was computed with, and refuse to go on under other ones."""
         if self.notes.setdefault("settings", settings) != settings:

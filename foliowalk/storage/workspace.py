@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import logging
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,9 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foliowalk.storage.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 log = logging.getLogger(__name__)
+_temporary_steps: ContextVar[list[str] | None] = ContextVar("temporary_steps", default=None)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process instead of on a cluster."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="foliowalk-"))
     return context.getCheckpointDir()
@@ -45,7 +56,28 @@ def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFra
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor, and go on from there."""
-    return save(rows, scratch_path(rows.sparkSession, "step"), partition_by)
+    path = scratch_path(rows.sparkSession, "step")
+    stored = save(rows, path, partition_by)
+    if (steps := _temporary_steps.get()) is not None:
+        steps.append(path)
+    return stored
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialize` has itself created during it, and nothing else.
+
+    A stream wraps each batch in this, so that the shared folder does not grow for as long as the stream runs.
+    """
+    steps: list[str] = []
+    token = _temporary_steps.set(steps)
+    try:
+        yield
+    finally:
+        _temporary_steps.reset(token)
+        for step in steps:
+            system, location = locate(spark, step)
+            system.delete(location, True)
 
 
 def save_report(rows: DataFrame, path: str, subject: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foliowalk.operators.prices import PRICE_KEY, is_usable, latest_loads
+from foliowalk.operators.prices import PRICE_KEY, is_usable, latest_loads, load_date
 from foliowalk.operators.quotes import latest_quotes, rejects, screen_prices, valid_lines
 from foliowalk.storage.store import Store, Table, by_month
 from foliowalk.streaming.sink import maintain
@@ -18,8 +18,6 @@ LOAD_HOURS = Table(
     "load_hours", "load_date date, load_hour int, n_rows bigint, n_unusable bigint, n_late bigint, max_delay_days int"
 )
 
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def keep_price_table(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Upsert arriving quote files into ``QUOTED_PRICES``, and add their unusable parts to ``QUARANTINE``.
@@ -31,7 +29,8 @@ def keep_price_table(files: DataFrame, root: str, every: str | None = None) -> S
         return latest_quotes(stored.union(arrived.select(stored.columns)))
 
     def apply(store: Store, screened: DataFrame) -> None:
-        store.append(QUARANTINE, rejects(screened))
+        if not rejects(screened).isEmpty():
+            store.append(QUARANTINE, rejects(screened))
         store.merge(QUOTED_PRICES, valid_lines(screened), newest)
 
     return maintain(screen_prices(files), root, apply, every)
@@ -55,13 +54,8 @@ def keep_load_monitor(loads: DataFrame, root: str, every: str | None = None) ->
 
     The state is one row per hour, so it needs no watermark, which would drop late rows.
     """
-    hour = F.floor(F.unix_micros("loaded_at") / _MICROS_PER_HOUR)
-    stamped = loads.withColumns(
-        {
-            "load_date": F.date_from_unix_date(F.floor(hour / 24).cast("int")),
-            "load_hour": F.pmod(hour, F.lit(24)).cast("int"),
-        }
-    )
+    load_hour = F.floor(F.pmod(F.unix_seconds("loaded_at"), F.lit(86_400)) / 3600).cast("int")
+    stamped = loads.withColumns({"load_date": load_date(), "load_hour": load_hour})
     delay = F.when(is_usable(), F.datediff("load_date", "trade_date"))
     key = ["load_date", "load_hour"]
     hours = stamped.groupBy(*key).agg(

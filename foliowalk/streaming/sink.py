@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from foliowalk.storage.store import Store
-from foliowalk.storage.workspace import materialize
+from foliowalk.storage.workspace import materialize, temporary_steps
 
 
 def maintain(
@@ -27,13 +27,14 @@ def maintain(
     Store(stream.sparkSession, root).pin_settings(settings)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        # Even a replayed batch is computed, because stateful operators save their state only when they run.
-        rows = materialize(batch)
-        store = Store(batch.sparkSession, root)
-        if batch_id > store.notes.get("batch_id", -1):
-            store.pin_settings(settings)
-            apply(store, rows)
-            store.commit(batch_id=batch_id)
+        with temporary_steps(batch.sparkSession):
+            # Even a replayed batch is computed, because stateful operators save their state only when they run.
+            rows = materialize(batch)
+            store = Store(batch.sparkSession, root)
+            if batch_id > store.notes.get("batch_id", -1):
+                store.pin_settings(settings)
+                apply(store, rows)
+                store.commit(batch_id=batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -9,5 +9,6 @@ them through the days. What is left to decide is how prices reach the portfolios
 * Beyond the limit, a portfolio is joined to the prices of all that it might hold (:mod:`~foliowalk.walks.joined`).
 * A portfolio too large for one task is traded a day at a time by joins alone (:mod:`~foliowalk.walks.stepwise`).
 
-:mod:`~foliowalk.walks.backtests` and :mod:`~foliowalk.walks.monte_carlo` build the analyses on top.
+:mod:`~foliowalk.walks.backtests`, :mod:`~foliowalk.walks.monte_carlo` and :mod:`~foliowalk.walks.reports` build the
+analyses on top.
 """

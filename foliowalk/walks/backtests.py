@@ -1,121 +1,51 @@
-"""Backtests of stored portfolios, and the reports that explain and compare them."""
+"""Backtests of stored portfolios, and comparisons of the rule with other ones and with not trading."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import tail_edge
-from foliowalk.functions.rule import SELL_REASONS
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.ordering import rank_within
-from foliowalk.operators.prices import filter_period, list_trading_days
+from foliowalk.operators.price_quality import forward_fill
+from foliowalk.operators.prices import filter_period
 from foliowalk.operators.skew import lookup
 from foliowalk.settings import Period, Rule
 from foliowalk.storage.workspace import literal_table, materialize
-from foliowalk.walks.layout import OVERWRITTEN, Walked, plan_walks, wealth
+from foliowalk.walks.layout import Market, Walked, plan_walks, wealth
 from foliowalk.walks.market import open_market
 
 
-def backtest(
-    holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period = Period(), rule: Rule = Rule()
+def walk_accounts(
+    market: Market, holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period, rule: Rule
 ) -> Walked:
-    """Walk every account through the period. Purchase prices are looked up in all of ``prices``, however old."""
-    market = open_market(filter_period(prices, period))
+    """Walk every account through a market. Purchase prices are looked up in all of ``prices``, however old."""
     walks = plan_walks(accounts.select("portfolio_id", "cash"), period, rule)
     return market.walk(walks, with_purchase_price(holdings, prices), rule.on_rebuy)
 
 
-def stopped_walks(paths: DataFrame, *keys: str) -> DataFrame:
-    """Each walk that met a missing price, with the day and the first ``ticker`` that lacked one."""
-    stops = paths.where(F.col("unpriced_ticker").isNotNull())
-    return stops.select(*keys, "trade_date", F.col("unpriced_ticker").alias("ticker"))
-
-
-def trade_log(lots: DataFrame) -> DataFrame:
-    """One row per purchase, sale and overwritten holding. Each lot gives up to two: its entry and its exit."""
-
-    def event(day: str, action: Column, shares: str, price: str) -> Column:
-        return F.struct(
-            F.col(day).alias("trade_date"),
-            action.alias("action"),
-            F.col(shares).alias("shares"),
-            F.col(price).alias("price"),
-        )
-
-    bought = event("purchase_date", F.lit("buy"), "bought_shares", "purchase_price")
-    left = event("exit_date", F.col("reason"), "shares", "exit_price")
-    events = lots.select("portfolio_id", "ticker", F.inline(F.array(bought, left))).where(
-        F.col("shares").isNotNull() & F.col("action").isin("buy", OVERWRITTEN, *SELL_REASONS)
-    )
-    amount = (F.col("shares") * F.col("price")).alias("amount")
-    return events.select("portfolio_id", "trade_date", "ticker", "action", "shares", "price", amount)
-
-
-def realized_gains(lots: DataFrame) -> DataFrame:
-    """Cost, proceeds, gain and mean holding time of all sales, by ticker and reason."""
-    shares, paid, received = F.col("shares"), F.col("purchase_price"), F.col("exit_price")
-    return (
-        lots.where(F.col("reason").isin(*SELL_REASONS))
-        .groupBy("ticker", "reason")
-        .agg(
-            F.count("*").alias("n_sales"),
-            F.sum(shares * paid).alias("cost"),
-            F.sum(shares * received).alias("proceeds"),
-            F.sum(shares * (received - paid)).alias("gain"),
-            F.avg(F.datediff("exit_date", "purchase_date")).alias("mean_days_held"),
-        )
-    )
+def backtest(
+    holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period = Period(), rule: Rule = Rule()
+) -> Walked:
+    """Walk every account through the period, from its holdings and cash on the first day."""
+    return walk_accounts(open_market(filter_period(prices, period)), holdings, accounts, prices, period, rule)
 
 
-def _last_known_prices(prices: DataFrame, period: Period, days: Column) -> DataFrame:
-    """Per ticker, two arrays over the ``days``: its latest price on or before each (``marks``), and if it is ``stale``.
+def backtest_over_gaps(
+    holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period = Period(), rule: Rule = Rule()
+) -> Walked:
+    """A backtest that a missing quote does not stop: the holding is valued, and may be sold, at its last price.
 
-    The arrays begin with the first day on which there is such a price, and end with the last of the days.
+    Replacements are still drawn from the tickers with a real price, so accounts that meet no gap walk as they do in
+    :func:`backtest`. Only a ticker that has never had a price stops an account.
     """
-    # Of all prices up to the start only the last one matters, so older history collapses before the shuffle.
-    effective = (
-        prices.where(F.col("trade_date") <= period.end)
-        .groupBy("ticker", F.greatest("trade_date", F.lit(period.start)))
-        .agg(F.max("trade_date").alias("since"), F.max_by("price", "trade_date").alias("price"))
-    )
-    position = F.greatest(F.array_position(days, F.col("since")), F.lit(1))
-    following = F.coalesce(F.lead(position).over(Window.partitionBy("ticker").orderBy("since")), F.size(days) + 1)
-    spans = effective.withColumn("covered", F.slice(days, position, following - position))
-    mark = F.struct("trade_date", "price", (F.col("trade_date") > F.col("since")).alias("stale"))
-    return (
-        spans.withColumn("trade_date", F.explode("covered"))
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(mark)).alias("known"))
-        .select("ticker", F.col("known.price").alias("marks"), F.col("known.stale").alias("stale"))
-    )
-
-
-def buy_and_hold(holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period = Period()) -> DataFrame:
-    """Value every account on each trading day without trading, each holding at its last known price."""
-    days = F.lit(list_trading_days(filter_period(prices, period))).cast("array<date>")
-    marked = lookup(holdings, _last_known_prices(prices, period, days), "ticker")
-    # Each account adds a row without a holding, so that it gets its days even if it holds nothing.
-    rows = marked.unionByName(accounts.select("portfolio_id"), allowMissingColumns=True)
-    from_end = F.col("place") - F.size(days)
-    price = F.try_element_at("marks", from_end)
-    return (
-        # With a portfolio's rows side by side, its days are summed before the shuffle. The hint splits a huge one.
-        rows.hint("rebalance", "portfolio_id")
-        .select("*", F.posexplode(days).alias("place", "trade_date"))
-        .groupBy("portfolio_id", "trade_date")
-        .agg(
-            F.coalesce(F.sum(F.col("shares") * price), F.lit(0.0)).alias("value"),
-            F.count_if(F.try_element_at("stale", from_end)).cast("int").alias("n_stale"),
-            F.count_if(F.col("shares").isNotNull() & price.isNull()).cast("int").alias("n_unpriced"),
-            F.bool_or(F.col("shares").isNull()).alias("has_account"),
-        )
-        .where("has_account")
-        .drop("has_account")
-    )
+    filled = filter_period(forward_fill(prices.where(F.col("trade_date") <= period.end)), period)
+    market = open_market(filled.withColumn("drawable", F.col("age_days") == 0))
+    return walk_accounts(market, holdings, accounts, prices, period, rule)
 
 
 def rule_vs_hold(

@@ -32,7 +32,8 @@ from foliowalk.walks.stepwise import walk_stepwise
 BLOCK_SETTING = "spark.foliowalk.maxWalkBytes"
 DEFAULT_BLOCK_BYTES = 128 * 1024**2
 
-_BLOCKS_PER_TASK = 8
+_BYTES_PER_DRAW = 96
+_BLOCKS_PER_TASK = 16
 _TICKERS_PER_CUT = 256
 
 
@@ -42,31 +43,37 @@ class JoinedMarket:
     def __init__(self, prices: DataFrame, days: list[date]) -> None:
         others = prices.where(~F.col("drawable")).drop("drawable")
         numbered = daily_pool(prices.where("drawable")).unionByName(others, allowMissingColumns=True)
-        self.days = days
+        self.days, self._calendar = days, to_calendar(days)
         self._prices = materialize(numbered, partition_by="trade_date")
         pool_sizes = dict(self._prices.groupBy("trade_date").agg(F.max("pool_size")).collect())
         self._pool_sizes = [pool_sizes[day] for day in days]
-        entry = F.struct("trade_date", "price", F.coalesce("pool_index", F.lit(-1)).alias("pool_index"))
-        placed = spread(self._prices.fillna(-1, ["pool_index"]), "ticker")
-        self._series = materialize(collect_series(placed, "price", "pool_index"))
 
     def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
         """Run walks from opening holdings. Those whose tapes might not fit in one task go a day at a time instead."""
         spark, holdings = walks.sparkSession, materialize(holdings)
         limit = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
         sized, fits = materialize(self._with_size(walks, holdings)), F.col("max_bytes") <= limit
-        n_bytes, n_large, stop_loss, gain_plateau = sized.agg(
-            F.sum(F.when(fits, F.col("max_bytes"))), F.count_if(~fits), F.min("stop_loss"), F.min("gain_plateau")
-        ).first()
+        extent = sized.agg(
+            F.sum(F.when(fits, F.col("max_bytes"))).alias("n_bytes"),
+            F.sum(F.col("n_slots") * (F.col("end_day") - F.col("first_day"))).alias("n_draws"),
+            F.count_if(~fits).alias("n_large"),
+            *(F.min(threshold).alias(threshold) for threshold in ("stop_loss", "gain_plateau")),
+        )
+        n_bytes, n_draws, n_large, stop_loss, gain_plateau = extent.fillna(0).first()
 
+        small = sized.where(fits)
+        draws = self._draws(small)
+        prices = self._reachable(draws, holdings) if n_draws < max(self._pool_sizes) else self._prices
+        series = materialize(collect_series(spread(prices.fillna(-1, ["pool_index"]), "ticker"), "price", "pool_index"))
         # Whatever the rule with the lowest thresholds sells, every walk's own rule sells too.
-        most_patient = Rule(stop_loss or 0.0, gain_plateau or 0.0, on_rebuy=on_rebuy)
-        n_blocks = max(math.ceil((n_bytes or 0) / limit), _BLOCKS_PER_TASK * task_count(spark))
-        walked = self._walk_in_blocks(sized.where(fits), holdings, most_patient, n_blocks)
+        drawn = _drawn_tapes(draws, series, self._calendar, Rule(stop_loss, gain_plateau))
+        tapes = _opening_tapes(small, holdings, series, self._calendar).unionByName(drawn, allowMissingColumns=True)
+        n_blocks = max(math.ceil(n_bytes / limit), _BLOCKS_PER_TASK * task_count(spark))
+        walked = _walk_in_blocks(small, tapes, self._calendar, n_blocks, on_rebuy)
         if not n_large:
             return walked
         stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, self.days, on_rebuy)
-        return Walked(*map(DataFrame.union, walked, stepped))
+        return Walked(*(view.union(more) for view, more in zip(walked, stepped)))
 
     def _with_size(self, walks: DataFrame, holdings: DataFrame) -> DataFrame:
         """The walks that have any day, with an id, their days as numbers, and an upper bound on their tapes' bytes."""
@@ -88,69 +95,80 @@ class JoinedMarket:
                 }
             )
             .where(n_days > 0)
-            .withColumn("max_bytes", (F.col("n_slots") + 1) * n_days * (64 + 4 * n_days))
+            .withColumn("max_bytes", (F.col("n_slots") + 1) * n_days * (_BYTES_PER_DRAW + 8 * n_days / 2))
+        )
+
+    def _draws(self, walks: DataFrame) -> DataFrame:
+        """One row for every trading day and slot of each walk, with the ``pool_index`` that it would draw."""
+        day, pool_size = F.col("trade_date"), F.get(F.lit(self._pool_sizes), "day")
+        return (
+            spread(walks.where("n_slots > 0 AND first_trade < end_day AND cash IS NOT NULL"), "walk_id")
+            .withColumn("day", F.explode(F.sequence("first_trade", F.col("end_day") - 1)))
+            .withColumn("trade_date", F.get(F.lit(self.days), "day"))
+            .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
+            .withColumn("pool_index", draw_index(F.col("seed"), F.col("draw_id"), day, F.col("slot"), pool_size))
         )
 
-    def _walk_in_blocks(self, walks: DataFrame, holdings: DataFrame, rule: Rule, n_blocks: int) -> Walked:
-        def by_block(rows: DataFrame, walk_id: str) -> GroupedData:
-            block = F.pmod(F.xxhash64(walk_id), F.lit(n_blocks))
-            return spread(rows.withColumn("block", block), "block").groupBy("block")
+    def _reachable(self, draws: DataFrame, holdings: DataFrame) -> DataFrame:
+        """The prices of just the tickers that are held or drawn. A few walks then shuffle little of a large market."""
+        key = ["trade_date", "pool_index"]
+        drawn = self._prices.join(materialize(draws.select(key)), key, "left_semi")
+        tickers = materialize(drawn.select("ticker").union(holdings.select("ticker")).distinct())
+        return self._prices.join(tickers, "ticker", "left_semi")
+
+
+def _opening_tapes(walks: DataFrame, holdings: DataFrame, series: DataFrame, calendar: np.ndarray) -> DataFrame:
+    """Each walk's opening lots, with their ticker's prices on all its days."""
+
+    def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grid = to_grid(batch["series"], "price", calendar)
+            yield pa.record_batch({"ticker": batch["ticker"], "tape": to_lists(grid)})
+
+    lots = lookup(walks, holdings, "portfolio_id", "inner")
+    own_days = F.slice("tape", F.col("first_day") + 1, F.col("end_day") - F.col("first_day"))
+    return lookup(lots, series.mapInArrow(densify, "ticker string, tape array<double>"), "ticker").select(
+        F.col("walk_id").alias("owner"),
+        F.col("first_day").alias("day"),
+        "ticker",
+        F.coalesce(own_days, F.lit([math.nan])).alias("tape"),
+        F.struct("purchase_date", "purchase_price", "shares").alias("lot"),
+    )
 
-        opening, drawn = self._opening_tapes(walks, holdings), self._drawn_tapes(walks, rule)
-        tapes = opening.unionByName(drawn, allowMissingColumns=True).withColumnRenamed("walk_id", "owner")
-        blocks, calendar = by_block(walks, "walk_id").cogroup(by_block(tapes, "owner")), to_calendar(self.days)
 
-        def compute(view: View, schema: str) -> DataFrame:
-            nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+def _drawn_tapes(draws: DataFrame, series: DataFrame, calendar: np.ndarray, rule: Rule) -> DataFrame:
+    """Each draw's ticker, with the tape of a purchase that ``rule`` would sell."""
 
-            def walk_block(block_walks: pa.Table, block_tapes: pa.Table) -> pa.Table:
-                (batch,) = block_walks.sort_by("walk_id").combine_chunks().to_batches()
-                rows = list(view(WalkBatch(batch, _supply(batch, block_tapes, calendar), rule.on_rebuy)))
-                return pa.Table.from_batches(rows) if rows else nothing
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _TICKERS_PER_CUT):
+                yield _purchase_tapes(batch.slice(start, _TICKERS_PER_CUT), calendar, rule)
 
-            return blocks.applyInArrow(walk_block, schema)
+    tapes = series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
+    own_days = F.slice("tape", 1, F.col("end_day") - F.col("day"))
+    return draws.join(tapes, ["day", "pool_index"], "left").select(
+        F.col("walk_id").alias("owner"), "day", "slot", "ticker", own_days.alias("tape")
+    )
 
-        return Walked(*(compute(view, schema) for view, schema in VIEWS))
 
-    def _opening_tapes(self, walks: DataFrame, holdings: DataFrame) -> DataFrame:
-        """Each walk's opening lots, with their ticker's prices on all its days."""
-        calendar = to_calendar(self.days)
+def _walk_in_blocks(walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, n_blocks: int, on_rebuy: str) -> Walked:
+    def by_block(rows: DataFrame, walk_id: str) -> GroupedData:
+        block = F.pmod(F.xxhash64(walk_id), F.lit(n_blocks))
+        return spread(rows.withColumn("block", block), "block").groupBy("block")
 
-        def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                tapes = to_lists(to_grid(batch["series"], "price", calendar))
-                yield pa.record_batch({"ticker": batch["ticker"], "tape": tapes})
+    blocks = by_block(walks, "walk_id").cogroup(by_block(tapes, "owner"))
 
-        lots = lookup(walks, holdings, "portfolio_id", "inner")
-        own_days = F.slice("tape", F.col("first_day") + 1, F.col("end_day") - F.col("first_day"))
-        return lookup(lots, self._series.mapInArrow(densify, "ticker string, tape array<double>"), "ticker").select(
-            "walk_id",
-            F.col("first_day").alias("day"),
-            "ticker",
-            F.coalesce(own_days, F.lit([math.nan])).alias("tape"),
-            F.struct("purchase_date", "purchase_price", "shares").alias("lot"),
-        )
+    def compute(view: View, schema: str) -> DataFrame:
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def _drawn_tapes(self, walks: DataFrame, rule: Rule) -> DataFrame:
-        """For every day and slot of each walk, the ticker that it would draw and that purchase's tape."""
-        calendar = to_calendar(self.days)
+        def walk_block(block_walks: pa.Table, block_tapes: pa.Table) -> pa.Table:
+            (batch,) = block_walks.sort_by("walk_id").combine_chunks().to_batches()
+            rows = list(view(WalkBatch(batch, _supply(batch, block_tapes, calendar), on_rebuy)))
+            return pa.Table.from_batches(rows) if rows else nothing
 
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, _TICKERS_PER_CUT):
-                    yield _purchase_tapes(batch.slice(start, _TICKERS_PER_CUT), calendar, rule)
+        return blocks.applyInArrow(walk_block, schema)
 
-        tapes = self._series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
-        trading = walks.where("n_slots > 0 AND first_trade < end_day AND cash IS NOT NULL")
-        day, pool_size = F.get(F.lit([str(day) for day in self.days]), "day"), F.get(F.lit(self._pool_sizes), "day")
-        draws = (
-            spread(trading, "walk_id")
-            .withColumn("day", F.explode(F.sequence("first_trade", F.col("end_day") - 1)))
-            .withColumn("slot", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)))
-            .withColumn("pool_index", draw_index(F.col("seed"), F.col("draw_id"), day, F.col("slot"), pool_size))
-        )
-        own_days = F.slice("tape", 1, F.col("end_day") - F.col("day")).alias("tape")
-        return draws.join(tapes, ["day", "pool_index"], "left").select("walk_id", "day", "slot", "ticker", own_days)
+    return Walked(*(compute(view, schema) for view, schema in VIEWS))
 
 
 def _purchase_tapes(batch: pa.RecordBatch, calendar: np.ndarray, rule: Rule) -> pa.RecordBatch:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliowalk.functions.numbers import sample_deviation, tail_edge, tail_mean
 from foliowalk.operators.ordering import rank_within
 from foliowalk.operators.prices import filter_period, monthly_periods
-from foliowalk.operators.studies import RUNNABLE, opening_holdings, preflight, replicate_trials
+from foliowalk.operators.studies import RUNNABLE, checked_opening, opening_holdings, preflight, replicate_trials
 from foliowalk.settings import Period, Rule, Study
 from foliowalk.storage.workspace import literal_table, materialize
 from foliowalk.walks.layout import Market, Walked, plan_walks, wealth
@@ -107,7 +107,7 @@ def study_value_at_risk(studies: DataFrame, prices: DataFrame, noise: float = 1e
     Losses smaller than ``noise`` count as 0.
     """
     runnable = materialize(preflight(studies, prices).where(F.col("status") == RUNNABLE))
-    outcomes = walk_studies(open_market(prices), runnable, opening_holdings(runnable, prices)).outcomes
+    outcomes = walk_studies(open_market(prices), runnable, checked_opening(runnable)).outcomes
     loss = (F.col("opening_wealth") - wealth()) / F.col("opening_wealth")
     losses = outcomes.where(F.col("value").isNotNull()).select(
         "study_id", "trial_id", F.when(F.abs(loss) < noise, 0.0).otherwise(loss).alias("loss")

@@ -18,12 +18,13 @@ from foliowalk.jobs.price_tables import (
 from foliowalk.jobs.simulations import export_runs
 from foliowalk.operators.prices import latest_prices
 from foliowalk.operators.quotes import read_quotes
-from foliowalk.sources.members import read_member_lines
+from foliowalk.sources.members import read_member_lines, read_tickers
 from foliowalk.sources.price_csv import read_price_loads, read_prices
 from foliowalk.sources.quote_files import read_quote_files
 from foliowalk.sources.tables import load_table
+from foliowalk.storage.files import exists
 from foliowalk.storage.store import Store, Table, by_month
-from foliowalk.storage.workspace import literal_table, shared_folder
+from foliowalk.storage.workspace import literal_table, materialize, shared_folder, temporary_steps
 from tests.support import assert_rows, configured, prices_table, rows_of, text_lines, write_quote_file
 
 FEB, MAR1, MAR2 = date(2018, 2, 28), date(2018, 3, 1), date(2018, 3, 2)
@@ -97,7 +98,7 @@ def test_member_list_becomes_a_comma_separated_ticker_list(spark, tmp_path):
     members.write_bytes(b'Symbol,Name\r\n "BRK.B" ,"Holding, Inc",Finance\r\n\r\nAB\r\nAB,Again\r\n')
     assert rows_of(read_member_lines(spark, str(members)))[2:4] == [(3, ""), (4, "AB")]
     tickers = extract_tickers(spark, str(members), str(tmp_path / "tickers"), header=True)
-    assert rows_of(tickers) == [("AB",), ("AB",), ("BRK.B",)]
+    assert rows_of(tickers) == rows_of(read_tickers(spark, f"{tmp_path}/tickers")) == [("AB",), ("AB",), ("BRK.B",)]
     assert text_lines(tmp_path / "tickers") == ["BRK.B,AB,AB,"]
 
 
@@ -135,6 +136,8 @@ def test_an_upsert_that_dies_leaves_the_old_table(spark, quotes, tmp_path, dying
     with dying_commit():
         upsert_price_store(spark, quotes, root, str(tmp_path / "quarantine"))
     assert rows_of(read_price_store(spark, root), "ticker", "price") == [("BRK.B", 1.0)]
+    (leftover,) = Store(spark, root).unused_folders()
+    assert not any(leftover in name for name in read_price_store(spark, root).inputFiles())
 
 
 def test_store_publishes_its_tables_together_and_admits_one_writer(spark, tmp_path):
@@ -154,6 +157,14 @@ def test_store_publishes_its_tables_together_and_admits_one_writer(spark, tmp_pa
     assert rows_of(Store(spark, str(tmp_path)).read(days)) == [(MAR1,)]
 
 
+def test_only_the_steps_of_a_temporary_block_are_removed(spark):
+    before = materialize(spark.range(1))
+    with temporary_steps(spark):
+        within = materialize(before)
+    after = materialize(before)
+    assert [exists(spark, step.inputFiles()[0]) for step in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from foliowalk import Period, Rule, Study
@@ -12,7 +13,8 @@ from foliowalk.plans import inputs, simulations_sql
 from foliowalk.plans.catalog import QUERIES
 from foliowalk.sources.tables import load_table
 from foliowalk.storage.store import Store
-from foliowalk.walks.backtests import backtest, stopped_walks
+from foliowalk.walks.backtests import backtest
+from foliowalk.walks.reports import stopped_walks
 from tests import brute_force
 from tests.support import assert_rows, assert_tables, rows_of, run_sql, text_lines, write_quote_file
 
@@ -58,10 +60,36 @@ def test_commands_fail_with_a_message(spark, quotes, tmp_path, capsys):
     assert "already exists" in capsys.readouterr().err and not (tmp_path / "prices").exists()
     assert main([*command, f"--output={tmp_path}/output"]) == 1
     assert "none of the opening tickers" in capsys.readouterr().err
+    assert main([*command, f"--output={tmp_path}/other", "--trials=0"]) == 1
+    assert "at least one trial" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         main(["monte-carlo", "--prices=p", "--output=o"])
 
 
+@pytest.mark.parametrize("command", ["upsert-prices --quarantine={tmp}/quarantine", "watch-quotes"])
+def test_stored_prices_can_be_exported_for_a_study(spark, quotes, tmp_path, command):
+    assert main([*command.format(tmp=tmp_path).split(), f"--quotes={quotes}", f"--store={tmp_path}/store"]) == 0
+    assert main(["export-prices", f"--store={tmp_path}/store", f"--prices={tmp_path}/prices", "--single-file"]) == 0
+    assert len(text_lines(tmp_path / "prices")) == 1 + sum(map(len, HISTORIES.values()))
+
+
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["rebalance --output={tmp}/first", "rebalance --portfolios={tmp}/first --day=2018-03-22 --output={tmp}/out"],
+        ["start-backtest --store={tmp}/out --end=2018-03-05", "advance-backtest --store={tmp}/out"],
+        *([f"{name} --output={{tmp}}/out --end=2018-03-05"] for name in ("backtest", "trade-log")),
+        *([f"watch-{name} --store={{tmp}}/out"] for name in ("loads", "alerts", "values", "trials", "runs")),
+        ["studies --store={tmp}/out"],
+    ],
+    ids=lambda commands: commands[0].split()[0],
+)
+def test_commands_on_a_data_folder_leave_rows(spark, awkward_dir, tmp_path, commands):
+    for command in commands:
+        assert main([*command.format(tmp=tmp_path).split(), f"--data={awkward_dir}"]) == 0
+    assert any(pq.read_metadata(part).num_rows for part in (tmp_path / "out").rglob("part-*.parquet"))
+
+
 def test_query_and_list_commands(spark, awkward_dir, tmp_path, capsys):
     assert main(["query", "top_holders", f"--data={awkward_dir}", f"--output={tmp_path}/top"]) == 0
     assert_rows(rows_of(spark.read.parquet(f"{tmp_path}/top")), rows_of(QUERIES["top_holders"](spark, awkward_dir)))

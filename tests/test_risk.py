@@ -7,10 +7,9 @@ import pytest
 
 from foliowalk.operators.skew import BROADCAST_SETTING
 from foliowalk.plans import inputs
-from foliowalk.risk.book import ScenarioBook
 from foliowalk.risk.correlation import Hashing, correlated_pairs, correlation_groups
 from foliowalk.risk.min_variance import min_variance_weights
-from foliowalk.risk.scenarios import historical_var, resampled_var, risk_contributions
+from foliowalk.risk.scenarios import ScenarioBook, historical_var, resampled_var, risk_contributions, worst_stretch
 from foliowalk.settings import VALUATION_DAY
 from tests.matrices import prices_from_returns, return_frame, unit_frame
 from tests.support import assert_rows, assert_tables, configured, holdings_table, rows_of
@@ -25,7 +24,7 @@ def books(spark, awkward_dir):
     return ScenarioBook(holdings, prices, VALUATION_DAY), cut
 
 
-@pytest.mark.parametrize("measure", [historical_var, resampled_var, risk_contributions])
+@pytest.mark.parametrize("measure", [historical_var, resampled_var, worst_stretch, risk_contributions])
 def test_wide_portfolios_and_large_markets_give_the_same_risk(books, measure):
     usual, cut = books
     assert usual.pieces is None and not cut.pieces.isEmpty() and not cut.whole.isEmpty()
@@ -39,14 +38,14 @@ def test_too_few_scenarios(spark, n_scenarios):
     assert rows_of(historical_var(book)) == [(1, 50.0, 25.0, 25.0, 25.0)] * n_scenarios
     assert resampled_var(book).count() == n_scenarios
     assert rows_of(risk_contributions(book), "volatility", "contribution") == [(None, None)]
-    assert min_variance_weights(book).isEmpty()
+    assert min_variance_weights(book).isEmpty() and worst_stretch(book).isEmpty()
 
 
 def check_least_variance(book, prices):
     """Weights are optimal if no holding has a lower covariance with the mix than the mix has with itself."""
     returns = return_frame(prices).loc[:, :VALUATION_DAY].iloc[:, -250:].fillna(0.0)
     found = min_variance_weights(book).toPandas()
-    assert len(found) == book.exposures.count()
+    assert len(found) == book.amounts.count()
     for _, rows in found.groupby("portfolio_id"):
         weights = rows["weight"].to_numpy()
         with_mix = (np.cov(returns.loc[rows["ticker"]]) + 1e-6 * np.eye(len(rows))) @ weights

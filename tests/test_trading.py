@@ -86,8 +86,9 @@ def test_rebalance_job_stores_untouched_empty_and_blocked_accounts(spark, four_t
     accounts = accounts_table(spark, [(1, 5.0), (2, 6.0), (3, 7.0)])
     output = str(tmp_path / "day")
     run_rebalance(holdings, accounts, four_tickers, DAY, output)
-    assert rows_of(spark.read.parquet(f"{output}/positions")) == held
-    assert rows_of(spark.read.parquet(f"{output}/accounts")) == [(1, 5.0, False), (2, 6.0, False), (3, 7.0, True)]
+    assert rows_of(inputs.holdings(spark, output)) == held
+    stored_accounts = rows_of(spark.read.parquet(f"{output}/accounts.parquet"))
+    assert stored_accounts == [(1, 5.0, False), (2, 6.0, False), (3, 7.0, True)]
     assert rows_of(spark.read.parquet(f"{output}/blocked")) == [(3, "E", DAY)]
     with pytest.raises(FileExistsError):
         run_rebalance(holdings, accounts, four_tickers, DAY, output)

@@ -8,17 +8,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foliowalk import Period, Rule, Study
+from foliowalk.operators.buy_and_hold import buy_and_hold
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.prices import filter_period
 from foliowalk.operators.skew import BROADCAST_SETTING
 from foliowalk.plans import inputs, simulations_sql
 from foliowalk.plans.catalog import QUERIES
-from foliowalk.walks.backtests import backtest, trade_log
+from foliowalk.walks.backtests import backtest, backtest_over_gaps
 from foliowalk.walks.broadcast import BroadcastMarket
 from foliowalk.walks.joined import BLOCK_SETTING, JoinedMarket
 from foliowalk.walks.layout import plan_walks
 from foliowalk.walks.market import open_market
 from foliowalk.walks.monte_carlo import OpeningPriceError, monte_carlo_backtest, trials_until_converged
+from foliowalk.walks.reports import trade_log, wealth_attribution
 from tests import brute_force
 from tests.support import assert_rows, assert_tables, configured, rows_of, run_sql
 
@@ -66,7 +68,7 @@ def test_study_with_its_own_settings_matches_brute_force(prices, market):
 
 
 @pytest.mark.parametrize("on_rebuy", ["replace", "accumulate"])
-@pytest.mark.parametrize("max_walk_bytes", [10**9, 700], ids=["in_blocks", "partly_stepwise"])
+@pytest.mark.parametrize("max_walk_bytes", [10**9, 1000], ids=["in_blocks", "partly_stepwise"])
 def test_joining_gives_the_same_rows_as_broadcasting(spark, portfolios, on_rebuy, max_walk_bytes):
     holdings, accounts, prices = portfolios
     week = filter_period(prices, Period(date(2018, 3, 13), date(2018, 3, 19)))
@@ -101,6 +103,12 @@ def test_queries_on_a_joined_market_match_sql(spark, awkward_dir, no_broadcast,
     assert_tables(QUERIES[name](spark, awkward_dir).toArrow(), expected)
 
 
+def test_a_few_trials_in_a_large_joined_market_match_brute_force(prices, market, no_broadcast):
+    study = Study(("EDGE", "FLAT"), Period(end=date(2018, 3, 7)), Rule(-0.01, 0.1), n_trials=2)
+    expected = [(number, *step) for number in (1, 2) for step in brute_force.trial(market, number, study)]
+    assert_rows(rows_of(monte_carlo_backtest(prices, study).paths, "trial_id", "trade_date", "value", "cash"), expected)
+
+
 def test_a_day_without_a_drawable_ticker_is_refused(prices):
     with pytest.raises(ValueError, match="no replacement can be drawn on 2018-03-16"):
         open_market(filter_period(prices, Period()).withColumn("drawable", F.col("ticker") == "GONE"))
@@ -119,6 +127,25 @@ def test_trials_depend_on_neither_their_number_nor_partitioning(spark, prices):
     assert few == many
 
 
+def test_attributed_gains_add_up_to_the_change_in_wealth(portfolios, prices):
+    for rule in (Rule(), Rule(on_rebuy="accumulate")):
+        walked = backtest(*portfolios, rule=rule)
+        parts = wealth_attribution(walked.lots, filter_period(prices, Period())).join(walked.outcomes, "portfolio_id")
+        rest = F.expr("value + cash - opening_wealth - (opening_gain + replacement_gain - overwritten)")
+        assert parts.agg(F.max(F.abs(rest))).first()[0] < 1e-7
+
+
+def test_filling_gaps_only_carries_on_the_accounts_that_would_stop(portfolios):
+    plain = rows_of(backtest(*portfolios).paths.where("value IS NOT NULL"))
+    filled = rows_of(backtest_over_gaps(*portfolios).paths.where("value IS NOT NULL"))
+    assert set(plain) < set(filled)
+
+
+def test_holding_on_in_pieces_and_without_a_broadcast(awkward_dir, portfolios, no_broadcast):
+    expected = run_sql(awkward_dir, simulations_sql.BUY_AND_HOLD_PATHS)
+    assert_tables(buy_and_hold(*portfolios, max_width=2).toArrow(), expected)
+
+
 def test_the_number_of_holdings_never_rises(portfolios):
     before = F.lag("n_holdings").over(Window.partitionBy("portfolio_id").orderBy("trade_date"))
     changes = backtest(*portfolios).paths.select((F.col("n_holdings") - before).alias("change"))
