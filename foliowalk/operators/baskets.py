@@ -100,8 +100,8 @@ class Baskets:
 
         def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                results = [pa.record_batch(compute(stack)) for stack in _stacks(batch, read_vectors)]
-                yield from pa.Table.from_batches(results).combine_chunks().to_batches()
+                for stack in _stacks(batch, read_vectors):
+                    yield pa.record_batch(compute(stack))
 
         return baskets.mapInArrow(map_batches, schema)
 

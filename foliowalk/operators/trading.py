@@ -85,7 +85,8 @@ def draw_replacements(
 
     Tickers that are held or were just sold are in the pool too, and a ticker can be picked more than once.
     """
-    picks = draw_slots(proceeds, pool, day, seed, draw_id).join(pool, "pool_index")
+    # Spark takes the slots to be as few as the accounts. A left join keeps it from ever broadcasting them.
+    picks = draw_slots(proceeds, pool, day, seed, draw_id).join(pool, "pool_index", "left")
     return picks.select("portfolio_id", "slot", "ticker", "price", "budget")
 
 

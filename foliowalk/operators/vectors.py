@@ -49,7 +49,7 @@ def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
     if not lists.null_count:
         return values
     matrix = np.zeros((len(lists), width))
-    matrix[lists.is_valid().to_numpy(zero_copy_only=False)] = values
+    matrix[to_numpy(lists.is_valid())] = values
     return matrix
 
 

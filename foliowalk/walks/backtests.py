@@ -69,11 +69,8 @@ def rule_vs_hold(
         holding.select("portfolio_id", wealth().alias("hold_wealth")), "portfolio_id"
     )
     by_rule, by_hold = F.col("rule_wealth"), F.col("hold_wealth")
-    winner = (
-        F.when(F.abs(by_rule - by_hold) <= tolerance * F.greatest(F.abs(by_rule), F.abs(by_hold)), "tie")
-        .when(by_rule > by_hold, "rule")
-        .otherwise("hold")
-    )
+    close = F.abs(by_rule - by_hold) <= tolerance * F.greatest(F.abs(by_rule), F.abs(by_hold))
+    winner = F.when(close | (F.col("n_sales") == 0), "tie").when(by_rule > by_hold, "rule").otherwise("hold")
     return both.select("portfolio_id", "rule_wealth", "hold_wealth", "n_sales", winner.alias("winner"))
 
 

@@ -18,6 +18,8 @@ from foliowalk.walks.layout import Walked
 
 # A price, and whether the ticker can be drawn.
 BYTES_PER_TICKER_DAY = 9
+# Its code, and a lot of it in the widest possible portfolio.
+BYTES_PER_TICKER = 64
 
 
 class BroadcastMarket:

@@ -146,7 +146,8 @@ def _drawn_tapes(draws: DataFrame, series: DataFrame, calendar: np.ndarray, rule
 
     tapes = series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
     own_days = F.slice("tape", 1, F.col("end_day") - F.col("day"))
-    return draws.join(tapes, ["day", "pool_index"], "left").select(
+    # Spark takes the tapes to be as small as the series, so the hint keeps it from broadcasting them on that guess.
+    return lookup(draws, tapes.hint("merge"), ["day", "pool_index"]).select(
         F.col("walk_id").alias("owner"), "day", "slot", "ticker", own_days.alias("tape")
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliowalk.operators.skew import broadcast_limit
 from foliowalk.operators.vectors import collect_series
 from foliowalk.storage.workspace import materialize
-from foliowalk.walks.broadcast import BYTES_PER_TICKER_DAY, BroadcastMarket
+from foliowalk.walks.broadcast import BYTES_PER_TICKER, BYTES_PER_TICKER_DAY, BroadcastMarket
 from foliowalk.walks.joined import JoinedMarket
 from foliowalk.walks.layout import Market
 
@@ -36,7 +36,7 @@ def open_market(prices: DataFrame) -> Market:
     if len(pool_days) < len(days):
         raise ValueError(f"no replacement can be drawn on {min(set(days) - set(pool_days))}")
 
-    n_bytes = n_tickers * len(days) * BYTES_PER_TICKER_DAY + (name_bytes or 0)
+    n_bytes = n_tickers * (BYTES_PER_TICKER + len(days) * BYTES_PER_TICKER_DAY) + (name_bytes or 0)
     if not days or n_bytes <= broadcast_limit(prices.sparkSession):
         return BroadcastMarket(tickers, days)
     log.info("%d bytes of prices exceed the broadcast limit and will be joined", n_bytes)

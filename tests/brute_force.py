@@ -15,6 +15,11 @@ def by_day(price_rows):
     return market
 
 
+def lots_of(key, holding_rows):
+    """One portfolio's ``{ticker: (purchase day, shares)}``."""
+    return {ticker: (day, shares) for owner, ticker, day, shares in holding_rows if owner == key}
+
+
 def walk(market, key, holdings, cash, period, rule):
     """``(day, value, cash)`` for each trading day. ``holdings`` maps tickers to purchase day and shares."""
     shares = {ticker: amount for ticker, (_, amount) in holdings.items()}

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from foliowalk.operators.skew import BROADCAST_SETTING
 from foliowalk.storage.store import Store
 from tests import awkward
-from tests.support import configured, write_tables
+from tests.support import MANY_SLICES, configured, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +51,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep small shuffles in many partitions, so that groups span tasks as they do on large data."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with configured(spark, MANY_SLICES):
         yield
 
 

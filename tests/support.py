@@ -13,6 +13,9 @@ from foliowalk.operators.quotes import QUOTE_HEADER
 from foliowalk.schemas import TABLES
 from foliowalk.storage.workspace import literal_table
 
+# Keeps small shuffles in many partitions, so that groups span tasks as they do on large data.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foliowalk import Period
+from foliowalk import Period, Rule
 from foliowalk.models.forecasts import stop_loss_classifier, volatility_forecast
 from foliowalk.models.garch import garch_volatility
 from foliowalk.models.picker import learned_replacement_backtest, monthly_scores
@@ -14,6 +14,7 @@ from foliowalk.models.structure import return_factors, ticker_clusters
 from foliowalk.plans import inputs
 from foliowalk.plans.inputs_sql import PRICED
 from foliowalk.settings import VALUATION_DAY
+from tests import brute_force
 from tests.matrices import prices_from_returns, return_frame, unit_frame
 from tests.support import accounts_table, assert_rows, assert_tables, holdings_table, rows_of, run_sql
 
@@ -64,8 +65,9 @@ def test_volatility_forecast_does_not_look_ahead(awkward_dir, prices):
     found = volatility_forecast(prices)
     realized = f"""
         WITH {PRICED}
-        SELECT ticker, sqrt(avg(ret * ret) FILTER (month(trade_date) = 3)) AS realized FROM daily GROUP BY ticker
-        HAVING count(*) FILTER (trade_date < '2018-03-01') >= 40 AND count(*) FILTER (month(trade_date) = 3) >= 10"""
+        SELECT ticker, sqrt(avg(ret * ret) FILTER (in_march)) AS realized
+        FROM (SELECT *, trade_date >= '2018-03-01' AS in_march FROM daily WHERE trade_date <= '2018-03-31')
+        GROUP BY ticker HAVING count(*) FILTER (NOT in_march) >= 40 AND count(*) FILTER (in_march) >= 10"""
     assert_tables(found.select("ticker", "realized").toArrow(), run_sql(awkward_dir, realized))
     forecasts = rows_of(found, "ticker", "forecast")
     blind = rows_of(volatility_forecast(scrambled_after(prices, date(2018, 2, 28))), "ticker", "forecast")
@@ -143,6 +145,20 @@ def test_picker_scores_do_not_look_ahead(prices):
     assert rows_of(scores.where(~february)) != rows_of(blind.where(~february))
 
 
+def test_both_sides_of_the_picker_backtest_match_brute_force_with_everything_shortlisted(spark, awkward_dir):
+    holdings, accounts, prices = inputs.portfolios(spark, awkward_dir)
+    market, held = brute_force.by_day(prices.collect()), holdings.collect()
+    period, rule = Period(end=date.max), Rule(on_rebuy="accumulate")
+    expected = [
+        (key, day, *[None if value is None else value + left] * 2)
+        for key, cash in accounts.collect()
+        for day, value, left in brute_force.walk(market, key, brute_force.lots_of(key, held), cash, period, rule)
+        if day in (date(2018, 3, 29), max(market))
+    ]
+    found = learned_replacement_backtest(holdings, accounts, prices, shortlist_share=1.0)
+    assert_rows(rows_of(found, "portfolio_id", "trade_date", "learned_wealth", "random_wealth"), expected)
+
+
 def test_picker_beats_random_draws_where_trends_last(spark):
     rng = np.random.default_rng(4)
     prices = prices_from_returns(spark, rng.normal(np.linspace(-0.004, 0.004, 40)[:, None], 0.005, (40, 200)))

@@ -1,41 +1,64 @@
 """Every query whose result SQL can state is compared with DuckDB, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from foliowalk.plans.catalog import QUERIES
-from tests.support import assert_tables, run_sql
+from tests.support import MANY_SLICES, assert_tables, configured, run_sql
 
 
-def _sql_of(name):
+def sql_of(name):
     module = f"{QUERIES[name].__module__}_sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in QUERIES if _sql_of(name)]
+STATED = [name for name in QUERIES if sql_of(name)]
 
 
-def _check(spark, name, data_dir):
-    found = QUERIES[name](spark, data_dir).toArrow()
-    assert_tables(found, run_sql(data_dir, _sql_of(name)))
-    return found
+def run_selected(request, spark, data_dir):
+    """Run, a few at a time, the queries of the selected tests that use the calling fixture."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with configured(spark, MANY_SLICES):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_dir, name):
-    assert _check(spark, name, sample_dir).num_rows
+def test_sample_tables(on_sample, sample_dir, name):
+    found = on_sample[name].result()
+    assert_tables(found, run_sql(sample_dir, sql_of(name)))
+    assert found.num_rows
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, many_slices, name):
-    assert _check(spark, name, awkward_dir).num_rows
+def test_awkward_tables(on_awkward, awkward_dir, name):
+    found = on_awkward[name].result()
+    assert_tables(found, run_sql(awkward_dir, sql_of(name)))
+    assert found.num_rows
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(on_empty, empty_dir, name):
+    found = on_empty[name].result()
     if name in STATED:
-        _check(spark, name, empty_dir)
+        assert_tables(found, run_sql(empty_dir, sql_of(name)))
     else:
-        assert QUERIES[name](spark, empty_dir).count() == (8 if name == "trials_until_converged" else 0)
+        assert found.num_rows == (8 if name == "trials_until_converged" else 0)

@@ -53,7 +53,7 @@ def test_backtest_matches_brute_force(spark, portfolios, market, period, rule):
     expected = [
         (key, *step)
         for key, cash in accounts.collect()
-        for step in brute_force.walk(market, key, {h[1]: h[2:] for h in held if h[0] == key}, cash, period, rule)
+        for step in brute_force.walk(market, key, brute_force.lots_of(key, held), cash, period, rule)
     ]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         paths = rows_of(backtest(*portfolios, period, rule).paths, "portfolio_id", "trade_date", "value", "cash")
