@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foliowalk.operators.skew import task_count
 from foliowalk.storage.workspace import materialize
 
 SLICE = "_slice"
@@ -48,11 +49,16 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return with_rank(slice_in_order(rows, keys, order), keys)
 
 
+def _by_slice(sliced: DataFrame) -> DataFrame:
+    """Deal the slices out in turn. Hashing them for a window would put several on one task and none on another."""
+    return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)
+
+
 def with_previous(sliced: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the value that a never-null column has in the group's previous row; null in the first row."""
     ends = sliced.groupBy(*keys, SLICE).agg(F.max_by(column, PLACE).alias("last"))
     carried = ends.select(*keys, SLICE, F.lag("last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carried"))
-    within = sliced.withColumn(name, F.lag(column).over(Window.partitionBy(*keys, SLICE).orderBy(PLACE)))
+    within = _by_slice(sliced).withColumn(name, F.lag(column).over(Window.partitionBy(*keys, SLICE).orderBy(PLACE)))
     joined = within.join(carried.where(F.col("_carried").isNotNull()), [*keys, SLICE], "left")
     return joined.withColumn(name, F.coalesce(name, "_carried")).drop(SLICE, PLACE, "_carried")
 
@@ -63,7 +69,7 @@ def with_running_sums(sliced: DataFrame, keys: Sequence[str], terms: Mapping[str
     so_far = Window.partitionBy(*keys, SLICE).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
     totals = sliced.groupBy(*keys, SLICE).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
     before = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms))
-    within = sliced.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    within = _by_slice(sliced).withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
     joined = within.join(totals.select(*keys, SLICE, before.alias("_before")), [*keys, SLICE])
     summed = joined.withColumns({name: F.col(name) + F.col("_before")[name] for name in terms})
     return summed.drop(SLICE, PLACE, "_before")

@@ -138,10 +138,9 @@ def first_alerts(holdings: DataFrame, prices: DataFrame, after: date, rule: Rule
 
     The search runs once per ticker and purchase day, however many portfolios share the two.
     """
-    bought = F.get(F.filter("series", lambda entry: entry["trade_date"] == F.col("purchase_date")), 0)
-    watched_after = F.greatest("purchase_date", F.lit(after))
-    n_passed = F.size(F.filter("series", lambda entry: entry["trade_date"] <= watched_after))
-    purchases = holdings.select("ticker", "purchase_date").distinct().join(price_series(prices), "ticker")
-    signals = _with_signal(purchases.withColumn("purchase_price", bought["price"]), n_passed + 1, rule)
+    purchases = with_purchase_price(holdings.select("ticker", "purchase_date").distinct(), prices)
+    watched = purchases.join(price_series(prices.where(F.col("trade_date") > after)), "ticker")
+    n_passed = F.size(F.filter("series", lambda entry: entry["trade_date"] <= F.col("purchase_date")))
+    signals = _with_signal(watched, n_passed + 1, rule)
     alerts = lookup(holdings, signals.where(F.col("reason").isNotNull()), ["ticker", "purchase_date"], "inner")
     return alerts.select(*HOLDING_KEY, F.col("signal_date").alias("alert_date"), "reason", "ret")

@@ -12,6 +12,7 @@ from foliowalk.storage.workspace import is_local
 BROADCAST_SETTING = "spark.foliowalk.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 * 1024**2
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _COPIES_PER_CHUNK = 250
 
 
@@ -22,9 +23,10 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the whole cluster busy. Spark's default of 200 is not imposed on a single machine."""
-    setting = "spark.sql.shuffle.partitions"
-    n_partitions = spark.conf.get(setting, "1") if is_local(spark) else spark.conf.get(setting)
-    return max(spark.sparkContext.defaultParallelism, int(n_partitions))
+    n_cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return n_cores
+    return max(n_cores, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

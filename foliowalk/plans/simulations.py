@@ -13,6 +13,7 @@ from foliowalk.operators.buy_and_hold import buy_and_hold
 from foliowalk.operators.prices import filter_period
 from foliowalk.operators.quotes import latest_quotes, project_prices
 from foliowalk.operators.returns import equal_weight_index
+from foliowalk.operators.universe import read_universe
 from foliowalk.plans import inputs
 from foliowalk.settings import Period, Rule
 from foliowalk.sources.tables import load_table, table_path
@@ -21,6 +22,8 @@ from foliowalk.walks import backtests, monte_carlo, reports
 
 MID_PERIOD = date(2018, 3, 14)
 
+_DAILY_STATE = ["portfolio_id", "trade_date", "value", "cash", "n_holdings"]
+
 
 def _studies_and_prices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "studies"), inputs.prices(spark, data_dir)
@@ -42,7 +45,7 @@ def quote_files_to_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk every account through the default period, save its value lines, and give its daily state."""
     paths = simulations.run_backtest(*inputs.portfolios(spark, data_dir), scratch_path(spark, "backtest"))
-    return paths.select("portfolio_id", "trade_date", "value", "cash", "n_holdings")
+    return paths.select(_DAILY_STATE)
 
 
 def backtest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,13 @@ def backtest_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_over_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest with last known prices standing in for missing ones, so that gaps stop no account."""
     walked = backtests.backtest_over_gaps(*inputs.portfolios(spark, data_dir))
-    return walked.paths.select("portfolio_id", "trade_date", "value", "cash", "n_holdings")
+    return walked.paths.select(_DAILY_STATE)
+
+
+def index_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtest with replacements drawn from the index members only."""
+    members = read_universe(load_table(spark, data_dir, "constituents"))
+    return backtests.index_backtest(*inputs.portfolios(spark, data_dir), members).paths.select(_DAILY_STATE)
 
 
 def backtest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +86,13 @@ def realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.realized_gains(backtests.backtest(*inputs.portfolios(spark, data_dir)).lots)
 
 
+def holding_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the rule keeps what it buys: the share of replacements still unsold after each number of days."""
+    holdings, accounts, prices = inputs.portfolios(spark, data_dir)
+    lots = backtests.backtest(holdings, accounts, prices).lots
+    return reports.holding_survival(lots, filter_period(prices, Period()))
+
+
 def stop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing prices that stop accounts in the backtest, and whether the downloads could supply them."""
     downloaded = project_prices(latest_quotes(inputs.quotes(spark, data_dir)))

@@ -3,13 +3,14 @@
 A walk is a recursive query with one row per day, which carries the holdings as a list.
 """
 
-from foliowalk.plans.inputs_sql import FUNDS, HOLDINGS, PRICED, QUOTES, draw_number
+from foliowalk.plans.inputs_sql import FUNDS, HOLDINGS, MEMBERS, PRICED, QUOTES, draw_number
 
 _RETURN = "(lot.price - lot.paid) / lot.paid"
 _SIGNAL = f"{_RETURN} <= stop_loss OR {_RETURN} BETWEEN 0 AND gain_plateau"
 _SELLS = f"coalesce(trade_date > start_date AND ({_SIGNAL}), false)"
 _DRAW = draw_number("seed", "id", "trade_date", "slot")
 _REAL_PRICES = "SELECT *, true AS drawable FROM priced"
+_MEMBER_PRICES = f"WITH {MEMBERS} SELECT *, ticker IN (SELECT ticker FROM members) AS drawable FROM priced"
 _FILLED_PRICES = """
     SELECT grid.ticker, grid.trade_date, price, priced.trade_date = grid.trade_date AS drawable
     FROM (FROM (SELECT DISTINCT ticker FROM priced), calendar) grid
@@ -123,6 +124,10 @@ BACKTEST_OVER_GAPS = f"""
 WITH {_backtests(walk=_walk(marks=_FILLED_PRICES))}
 SELECT id AS portfolio_id, trade_date, value, cash, len(lots)::INT AS n_holdings FROM paths"""
 
+INDEX_BACKTEST = f"""
+WITH {_backtests(walk=_walk(marks=_MEMBER_PRICES))}
+SELECT id AS portfolio_id, trade_date, value, cash, len(lots)::INT AS n_holdings FROM paths"""
+
 BACKTEST_RESUME = f"""
 WITH {_backtests()},
 closing AS (
@@ -153,6 +158,25 @@ SELECT lot.ticker, reason, count(*) AS n_sales, sum(lot.shares * lot.paid) AS co
        avg(trade_date - lot.since) AS mean_days_held
 FROM sales GROUP BY ALL"""
 
+HOLDING_SURVIVAL = f"""
+WITH {_backtests()},
+endings AS (
+    SELECT id, trade_date, unnest(sold) AS lot, true AS is_sale FROM paths
+    UNION ALL SELECT id, trade_date, unnest(displaced), false FROM paths),
+horizons AS (
+    SELECT id, coalesce(min(trade_date) FILTER (value IS NULL), max(trade_date)) AS last_seen FROM paths GROUP BY id),
+lives AS (
+    SELECT (coalesce(min(e.trade_date), last_seen) - b.trade_date)::INT AS days_held,
+           coalesce(arg_min(is_sale, e.trade_date), false) AS was_sold
+    FROM (SELECT id, trade_date, unnest(bought) AS lot FROM paths) b JOIN horizons USING (id)
+    LEFT JOIN endings e ON e.id = b.id AND e.lot.ticker = b.lot.ticker AND e.trade_date > b.trade_date
+    GROUP BY b.id, b.trade_date, b.lot.ticker, last_seen),
+ages AS (
+    SELECT days_held, (SELECT count(*) FROM lives older WHERE older.days_held >= lives.days_held) AS n_held,
+           count(*) FILTER (was_sold) AS n_sold, count(*) FILTER (NOT was_sold) AS n_censored
+    FROM lives GROUP BY days_held)
+SELECT *, product(1 - n_sold / n_held) OVER (ORDER BY days_held) AS survival FROM ages"""
+
 STOP_CAUSES = f"""
 WITH {_backtests()}, {QUOTES},
 stops AS (

@@ -48,6 +48,23 @@ def backtest_over_gaps(
     return walk_accounts(market, holdings, accounts, prices, period, rule)
 
 
+def index_backtest(
+    holdings: DataFrame,
+    accounts: DataFrame,
+    prices: DataFrame,
+    universe: DataFrame,
+    period: Period = Period(),
+    rule: Rule = Rule(),
+) -> Walked:
+    """A backtest that buys index members only.
+
+    Other tickers keep their prices, so an account can go on holding them. On a restricted price table it would stop.
+    """
+    members = universe.select("ticker", F.lit(True).alias("drawable")).distinct()
+    market = open_market(filter_period(prices, period).join(members, "ticker", "left"))
+    return walk_accounts(market, holdings, accounts, prices, period, rule)
+
+
 def rule_vs_hold(
     holdings: DataFrame,
     accounts: DataFrame,

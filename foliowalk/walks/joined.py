@@ -33,7 +33,6 @@ BLOCK_SETTING = "spark.foliowalk.maxWalkBytes"
 DEFAULT_BLOCK_BYTES = 128 * 1024**2
 
 _BYTES_PER_DRAW = 96
-_BLOCKS_PER_TASK = 16
 _TICKERS_PER_CUT = 256
 
 
@@ -66,10 +65,10 @@ class JoinedMarket:
         prices = self._reachable(draws, holdings) if n_draws < max(self._pool_sizes) else self._prices
         series = materialize(collect_series(spread(prices.fillna(-1, ["pool_index"]), "ticker"), "price", "pool_index"))
         # Whatever the rule with the lowest thresholds sells, every walk's own rule sells too.
-        drawn = _drawn_tapes(draws, series, self._calendar, Rule(stop_loss, gain_plateau))
+        offered = _offered_tapes(series, self._calendar, Rule(stop_loss, gain_plateau))
+        drawn = _drawn_tapes(draws, offered, len(self.days))
         tapes = _opening_tapes(small, holdings, series, self._calendar).unionByName(drawn, allowMissingColumns=True)
-        n_blocks = max(math.ceil(n_bytes / limit), _BLOCKS_PER_TASK * task_count(spark))
-        walked = _walk_in_blocks(small, tapes, self._calendar, n_blocks, on_rebuy)
+        walked = _walk_in_blocks(small, tapes, self._calendar, int(n_bytes // limit) + 1, on_rebuy)
         if not n_large:
             return walked
         stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, self.days, on_rebuy)
@@ -83,6 +82,8 @@ class JoinedMarket:
 
         sizes = holdings.groupBy("portfolio_id").agg(F.count("*").alias("n_slots"))
         n_days = (F.col("end_day") - F.col("first_day")).cast("double")
+        # Even if nothing is ever sold, the average tape covers only half of the days.
+        draw_bytes = _BYTES_PER_DRAW + 8 * n_days / 2
         return (
             lookup(walks, sizes, "portfolio_id")
             .fillna(0, ["n_slots"])
@@ -95,7 +96,7 @@ class JoinedMarket:
                 }
             )
             .where(n_days > 0)
-            .withColumn("max_bytes", (F.col("n_slots") + 1) * n_days * (_BYTES_PER_DRAW + 8 * n_days / 2))
+            .withColumn("max_bytes", (F.col("n_slots") + 1) * n_days * draw_bytes)
         )
 
     def _draws(self, walks: DataFrame) -> DataFrame:
@@ -136,26 +137,36 @@ def _opening_tapes(walks: DataFrame, holdings: DataFrame, series: DataFrame, cal
     )
 
 
-def _drawn_tapes(draws: DataFrame, series: DataFrame, calendar: np.ndarray, rule: Rule) -> DataFrame:
-    """Each draw's ticker, with the tape of a purchase that ``rule`` would sell."""
+def _offered_tapes(series: DataFrame, calendar: np.ndarray, rule: Rule) -> DataFrame:
+    """For each day and place in its pool, the ticker and the tape of a purchase that ``rule`` would sell."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _TICKERS_PER_CUT):
                 yield _purchase_tapes(batch.slice(start, _TICKERS_PER_CUT), calendar, rule)
 
-    tapes = series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
+    return series.mapInArrow(cut, "day int, pool_index bigint, ticker string, tape array<double>")
+
+
+def _drawn_tapes(draws: DataFrame, offered: DataFrame, n_days: int) -> DataFrame:
+    """Each draw's ticker and tape, which ends with its walk at the latest."""
+    # This is the largest join. With one number for a key, its rows are narrow and sort by radix.
+    key = (F.col("pool_index") * n_days + F.col("day")).alias("key")
+    wanted = draws.select(key, F.col("walk_id").alias("owner"), "slot", "end_day")
+    # Spark takes the tapes to be as small as the prices, so the hint keeps it from broadcasting them on that guess.
+    found = wanted.join(offered.select(key, "day", "ticker", "tape").hint("merge"), "key", "left")
     own_days = F.slice("tape", 1, F.col("end_day") - F.col("day"))
-    # Spark takes the tapes to be as small as the series, so the hint keeps it from broadcasting them on that guess.
-    return lookup(draws, tapes.hint("merge"), ["day", "pool_index"]).select(
-        F.col("walk_id").alias("owner"), "day", "slot", "ticker", own_days.alias("tape")
-    )
+    return found.select("owner", "day", "slot", "ticker", own_days.alias("tape"))
+
 
+def _walk_in_blocks(walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, min_blocks: int, on_rebuy: str) -> Walked:
+    """Bring blocks of walks together with their tapes, the same number of blocks in every task."""
+    n_tasks = task_count(walks.sparkSession)
+    n_blocks = n_tasks * math.ceil(min_blocks / n_tasks)
 
-def _walk_in_blocks(walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, n_blocks: int, on_rebuy: str) -> Walked:
     def by_block(rows: DataFrame, walk_id: str) -> GroupedData:
-        block = F.pmod(F.xxhash64(walk_id), F.lit(n_blocks))
-        return spread(rows.withColumn("block", block), "block").groupBy("block")
+        block = F.pmod(F.xxhash64(walk_id), F.lit(n_blocks)).cast("int")
+        return rows.withColumn("block", block).repartitionById(n_tasks, "block").groupBy("block")
 
     blocks = by_block(walks, "walk_id").cogroup(by_block(tapes, "owner"))
 

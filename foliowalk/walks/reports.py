@@ -57,6 +57,27 @@ def realized_gains(lots: DataFrame) -> DataFrame:
     )
 
 
+def holding_survival(lots: DataFrame, prices: DataFrame) -> DataFrame:
+    """By calendar days since purchase, the chance that the rule has not yet sold a replacement (Kaplan and Meier).
+
+    A lot that is overwritten, stranded or still held on the last day of ``prices`` is *censored*: it counts for as
+    long as it was watched. A mean over the sold lots alone would leave out the longest holdings.
+    """
+    last_day = prices.agg(F.max("trade_date")).scalar()
+    days_held = F.datediff(F.coalesce("exit_date", "last_day"), "purchase_date")
+    ages = (
+        lots.where(F.col("bought_shares").isNotNull())
+        .withColumn("last_day", last_day)
+        .groupBy(days_held.alias("days_held"))
+        .agg(F.count("*").alias("n_ended"), F.count_if(F.col("reason").isin(*SELL_REASONS)).alias("n_sold"))
+    )
+    # These windows have no partition, but see only one row per day of the period.
+    watched = ages.withColumn("n_held", F.sum("n_ended").over(Window.orderBy(F.desc("days_held"))))
+    survival = F.product(1 - F.col("n_sold") / F.col("n_held")).over(Window.orderBy("days_held"))
+    n_censored = (F.col("n_ended") - F.col("n_sold")).alias("n_censored")
+    return watched.select("days_held", "n_held", "n_sold", n_censored, survival.alias("survival"))
+
+
 def stop_causes(paths: DataFrame, downloaded: DataFrame) -> DataFrame:
     """The missing prices that stopped accounts, with how many they stopped and the price that downloads offer for them.
 
