@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -22,6 +23,8 @@ _MAX_MOVE = 0.15
 # Every average of move sizes starts from one move of this size, so that a new ticker has features too.
 _TYPICAL_MOVE = 0.01
 _MIN_HISTORY = 20
+_RIDGE = 1e-4
+_NO_VARIANCE = 1e-12
 
 
 def with_features(prices: DataFrame) -> DataFrame:
@@ -55,9 +58,13 @@ def following_days(n_days: int) -> WindowSpec:
     return Window.partitionBy("ticker").orderBy(F.unix_date("trade_date")).rangeBetween(1, n_days)
 
 
+def _is_example() -> Column:
+    return (F.col("n_returns") >= _MIN_HISTORY) & F.col("label").isNotNull()
+
+
 def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    seasoned = rows.where((F.col("n_returns") >= _MIN_HISTORY) & F.col("label").isNotNull())
-    return seasoned.select(F.col("label").cast("double"), array_to_vector(F.array(*features)).alias("features"))
+    vector = array_to_vector(F.array(*features))
+    return rows.where(_is_example()).select(F.col("label").cast("double"), vector.alias("features"))
 
 
 def _linear(intercept: float, weights: Sequence[float], features: Sequence[str]) -> Column:
@@ -73,10 +80,40 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], fallback: Column
     examples = _examples(rows, features)
     if examples.isEmpty():
         return fallback
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(examples)
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
     return _linear(model.intercept, model.coefficients.toArray(), features)
 
 
+def fit_growing_least_squares(
+    rows: DataFrame, features: Sequence[str], first_model: Column, n_models: int, fallback: Column
+) -> list[Column]:
+    """Fit a series of ridge regressions in one pass. An example counts for the models from its ``first_model`` on.
+
+    Spark sums the cross products of each model's new examples, and running totals of those small matrices are the
+    models' normal equations.
+    """
+    terms = [F.lit(1.0), *map(F.col, features), F.col("label")]
+    upper = np.triu_indices(len(terms))
+    products = F.array(*(F.sum(terms[i] * terms[j]) for i, j in zip(*upper)))
+    sums = dict(rows.where(_is_example()).groupBy(first_model).agg(products).collect())
+
+    models, total = [], np.zeros((len(terms), len(terms)))
+    for number in range(n_models):
+        total[upper] += sums.get(number, 0.0)
+        models.append(_solve_ridge(total + np.triu(total, 1).T, features) if total[0, 0] else fallback)
+    return models
+
+
+def _solve_ridge(products: np.ndarray, features: Sequence[str]) -> Column:
+    """The model for the cross products of a constant 1, the features and the label, in that order."""
+    means = products[0, 1:] / products[0, 0]
+    covariance = products[1:, 1:] / products[0, 0] - np.outer(means, means)
+    among_features = covariance[:-1, :-1]
+    penalty = np.diag(_RIDGE * among_features.diagonal() + _NO_VARIANCE)
+    weights = np.linalg.solve(among_features + penalty, covariance[:-1, -1])
+    return _linear(means[-1] - weights @ means[:-1], weights, features)
+
+
 def fit_probability(rows: DataFrame, features: Sequence[str]) -> Column:
     """Fit a boolean ``label`` by logistic regression and give its probability as a column.
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-from functools import reduce
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import clip
 from foliowalk.functions.rule import simple_return
-from foliowalk.models.features import FEATURES, fit_least_squares, following_days, with_features
+from foliowalk.models.features import FEATURES, fit_growing_least_squares, following_days, with_features
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.ordering import rank_within
 from foliowalk.operators.prices import filter_period, list_trading_days, monthly_periods
@@ -19,7 +18,7 @@ from foliowalk.storage.workspace import literal_table, materialize
 from foliowalk.walks.layout import plan_walks, wealth
 from foliowalk.walks.market import open_market
 
-_HORIZON = timedelta(days=30)
+_HORIZON_DAYS = 30
 _MAX_LABEL = 0.5
 
 
@@ -28,18 +27,32 @@ def monthly_scores(prices: DataFrame, months: list[Period]) -> DataFrame:
 
     Each month has a model of its own, trained on the purchases whose 30 days were over before that month began.
     """
-    scores = [literal_table(prices.sparkSession, [], "ticker string, month_start date, score double")]
     if not months:
-        return scores[0]
-    features = with_features(prices.where(F.col("trade_date") < months[-1].start))
-    features = features.withColumn("later_price", F.last("price").over(following_days(_HORIZON.days)))
-    label = clip(simple_return("later_price", "price"), _MAX_LABEL)
-    history = materialize(features.select("ticker", "trade_date", "n_returns", *FEATURES, label.alias("label")))
-    for month in months:
-        score = fit_least_squares(history.where(F.col("trade_date") < month.start - _HORIZON), FEATURES, F.col("drift"))
-        eve = history.where(F.col("trade_date") < month.start).groupBy("ticker", F.lit(month.start.replace(day=1)))
-        scores.append(eve.agg(F.max_by(score, "trade_date")))
-    return reduce(DataFrame.union, scores)
+        return literal_table(prices.sparkSession, [], "ticker string, month_start date, score double")
+
+    def n_begun(day: Column) -> Column:
+        return F.size(F.filter(F.lit([month.start for month in months]), lambda start: start <= day))
+
+    day, next_day = F.col("trade_date"), F.lead("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    history = materialize(
+        with_features(prices.where(day < months[-1].start))
+        .withColumn("next_day", F.coalesce(next_day, F.lit(date.max)))
+        .withColumn("later_price", F.last("price").over(following_days(_HORIZON_DAYS)))
+        .withColumn("label", clip(simple_return("later_price", "price"), _MAX_LABEL))
+        .select("ticker", "trade_date", "next_day", "n_returns", *FEATURES, "label")
+    )
+    first_model = n_begun(F.date_add(day, _HORIZON_DAYS))
+    models = fit_growing_least_squares(history, FEATURES, first_model, len(months), fallback=F.col("drift"))
+
+    # A row is a ticker's latest on the eve of every month that begins after it and no later than its next row.
+    first, end = n_begun(day), n_begun(F.col("next_day"))
+    eves = history.where(first < end).withColumn("month", F.explode(F.sequence(first, end - 1)))
+    month_start = F.get(F.lit([month.start.replace(day=1) for month in months]), "month")
+    return eves.select("ticker", month_start.alias("month_start"), F.get(F.array(*models), "month").alias("score"))
+
+
+def _is_shortlisted(share: float) -> Column:
+    return (F.col("rank") == 1) | (F.col("rank") <= share * F.col("group_size"))
 
 
 def shortlist(prices: DataFrame, scores: DataFrame, share: float) -> DataFrame:
@@ -47,8 +60,29 @@ def shortlist(prices: DataFrame, scores: DataFrame, share: float) -> DataFrame:
     monthly = prices.withColumn("month_start", F.trunc("trade_date", "month"))
     scored = monthly.join(scores, ["ticker", "month_start"], "left")
     ranked = rank_within(scored, ["trade_date"], [F.desc_nulls_last("score"), "ticker"])
-    drawable = (F.col("rank") == 1) | (F.col("rank") <= share * F.col("group_size"))
-    return ranked.select(*prices.columns, drawable.alias("drawable"))
+    return ranked.select(*prices.columns, _is_shortlisted(share).alias("drawable"))
+
+
+def picker_accuracy(prices: DataFrame, shortlist_share: float = 0.2, warm_up_months: int = 3) -> DataFrame:
+    """For each month after the first few, how the picker's scores fared against the returns that followed.
+
+    A return runs from a ticker's first to its last price in the month. ``correlation`` is that of score and return,
+    and the picker has earned its keep where ``shortlist_return`` exceeds ``market_return``.
+    """
+    scores = monthly_scores(prices, monthly_periods(list_trading_days(prices))[warm_up_months:])
+    ret = simple_return(F.max_by("price", "trade_date"), F.min_by("price", "trade_date"))
+    returns = prices.groupBy("ticker", F.trunc("trade_date", "month").alias("month_start")).agg(ret.alias("ret"))
+    outcomes = materialize(returns.join(scores, ["ticker", "month_start"]))
+    return (
+        rank_within(outcomes, ["month_start"], [F.desc("score"), "ticker"])
+        .groupBy("month_start")
+        .agg(
+            F.count("*").alias("n_tickers"),
+            F.try_divide(F.covar_pop("score", "ret"), F.stddev_pop("score") * F.stddev_pop("ret")).alias("correlation"),
+            F.avg(F.when(_is_shortlisted(shortlist_share), F.col("ret"))).alias("shortlist_return"),
+            F.avg("ret").alias("market_return"),
+        )
+    )
 
 
 def learned_replacement_backtest(

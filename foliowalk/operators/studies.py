@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import is_finite
 from foliowalk.operators.holdings import with_purchase_price
-from foliowalk.operators.prices import trading_days
+from foliowalk.operators.prices import PRICE_KEY, trading_days
 from foliowalk.operators.skew import repeat_rows
 from foliowalk.settings import Rule, Study
 
@@ -24,15 +24,18 @@ def _has_sound_settings() -> Column:
     return (F.col("n_trials") >= 1) & is_finite("stop_loss") & is_finite("gain_plateau")
 
 
-def opening_holdings(studies: DataFrame, prices: DataFrame, shares: float = Study.shares) -> DataFrame:
-    """What each study opens with: ``shares`` of every distinct listed ticker that is priced on its start day."""
+def opening_holdings(studies: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each study opens with: one share of every distinct listed ticker that is priced on its start day."""
     wanted = studies.select(
         "study_id",
         F.explode(F.array_distinct("tickers")).alias("ticker"),
         F.col("start_date").alias("purchase_date"),
-        F.lit(float(shares)).alias("shares"),
+        F.lit(Study.shares).alias("shares"),
     )
-    return with_purchase_price(wanted, prices).where(F.col("purchase_price").isNotNull())
+    # Studies need few of the prices, and Spark can move a semi join ahead of the aggregation that cleans them.
+    keys = wanted.select("ticker", F.col("purchase_date").alias("trade_date")).distinct()
+    needed = prices.join(keys, PRICE_KEY, "left_semi")
+    return with_purchase_price(wanted, needed).where(F.col("purchase_price").isNotNull())
 
 
 def preflight(studies: DataFrame, prices: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def return_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.return_factors(inputs.prices(spark, data_dir))
 
 
+def picker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month through the history, how well the retrained picker foresaw the returns that followed."""
+    return picker.picker_accuracy(inputs.prices(spark, data_dir))
+
+
 def learned_replacement_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's month-end wealth with replacements from a monthly retrained picker, and with random ones."""
     return picker.learned_replacement_backtest(*inputs.portfolios(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foliowalk.functions.numbers import sample_deviation, tail_edge, tail_mean
 from foliowalk.operators.ordering import rank_within
 from foliowalk.operators.prices import filter_period, monthly_periods
-from foliowalk.operators.studies import RUNNABLE, checked_opening, opening_holdings, preflight, replicate_trials
+from foliowalk.operators.studies import RUNNABLE, checked_opening, preflight, replicate_trials
 from foliowalk.settings import Period, Rule, Study
 from foliowalk.storage.workspace import literal_table, materialize
 from foliowalk.walks.layout import Market, Walked, plan_walks, wealth
@@ -55,7 +55,16 @@ def _settings(spark: SparkSession, study: Study, periods: Iterable[Period]) -> D
 
 
 def _opening(settings: DataFrame, prices: DataFrame, study: Study) -> DataFrame:
-    return materialize(opening_holdings(settings, prices.where(F.col("ticker").isin(*study.tickers)), study.shares))
+    """The opening holdings of each period. The tickers are known here, so they filter the scan of the prices."""
+    quoted = prices.where(F.col("ticker").isin(*study.tickers))
+    opening = quoted.join(settings, F.col("trade_date") == F.col("start_date")).select(
+        "study_id",
+        "ticker",
+        F.col("trade_date").alias("purchase_date"),
+        F.lit(float(study.shares)).alias("shares"),
+        F.col("price").alias("purchase_price"),
+    )
+    return materialize(opening)
 
 
 def _prepare(prices: DataFrame, study: Study) -> tuple[Market, DataFrame, DataFrame]:

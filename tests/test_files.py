@@ -165,6 +165,14 @@ def test_only_the_steps_of_a_temporary_block_are_removed(spark):
     assert [exists(spark, step.inputFiles()[0]) for step in (before, within, after)] == [True, False, True]
 
 
+def test_a_local_session_without_the_setting_keeps_one_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == str(next(tmp_path.iterdir()))
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

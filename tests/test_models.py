@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliowalk import Period, Rule
+from foliowalk.models.features import fit_growing_least_squares
 from foliowalk.models.forecasts import stop_loss_classifier, volatility_forecast
 from foliowalk.models.garch import garch_volatility
-from foliowalk.models.picker import learned_replacement_backtest, monthly_scores
+from foliowalk.models.picker import learned_replacement_backtest, monthly_scores, picker_accuracy
 from foliowalk.models.structure import return_factors, ticker_clusters
 from foliowalk.plans import inputs
 from foliowalk.plans.inputs_sql import PRICED
 from foliowalk.settings import VALUATION_DAY
+from foliowalk.storage.workspace import literal_table
 from tests import brute_force
 from tests.matrices import prices_from_returns, return_frame, unit_frame
 from tests.support import accounts_table, assert_rows, assert_tables, holdings_table, rows_of, run_sql
@@ -137,6 +139,20 @@ def test_no_cluster_stays_empty_while_vectors_differ(spark, n_distinct):
     assert found.select("cluster_id").distinct().count() == n_distinct
 
 
+def test_models_fitted_in_one_pass_match_separate_least_squares(spark):
+    rng = np.random.default_rng(8)
+    x, first_model = rng.normal(3, 1, (300, 2)), rng.integers(1, 4, 300)
+    label = x @ [2, -1] * first_model + rng.normal(size=300)
+    schema = "a double, b double, label double, first_model int"
+    rows = literal_table(spark, zip(*x.T, label, first_model), schema).withColumn("n_returns", F.lit(99))
+    models = fit_growing_least_squares(rows, ["a", "b"], F.col("first_model"), 3, fallback=F.lit(0.0))
+    found, design = np.array(rows.select(*models).collect()).T, np.column_stack([np.ones(300), x])
+    assert not found[0].any()
+    for number in (1, 2):
+        known = first_model <= number
+        assert found[number] == pytest.approx(design @ np.linalg.lstsq(design[known], label[known])[0], abs=5e-3)
+
+
 def test_picker_scores_do_not_look_ahead(prices):
     months = [Period(date(2018, 2, 1), date(2018, 2, 28)), Period()]
     scores, blind = monthly_scores(prices, months), monthly_scores(scrambled_after(prices, date(2018, 1, 31)), months)
@@ -159,6 +175,16 @@ def test_both_sides_of_the_picker_backtest_match_brute_force_with_everything_sho
     assert_rows(rows_of(found, "portfolio_id", "trade_date", "learned_wealth", "random_wealth"), expected)
 
 
+def test_picker_accuracy_matches_pandas(prices):
+    march = prices.where(F.month("trade_date") == 3).toPandas().sort_values("trade_date").groupby("ticker")["price"]
+    table = monthly_scores(prices, [Period()]).toPandas().set_index("ticker")
+    table = table.assign(ret=march.last() / march.first() - 1).dropna().sort_values("score", ascending=False)
+    best, everything = table["ret"].head(len(table) // 5).mean(), table["ret"].mean()
+    found = sorted(picker_accuracy(prices).collect())
+    assert [row.month_start.month for row in found] == [12, 1, 2, 3, 4]
+    assert found[3][1:] == pytest.approx((len(table), table["score"].corr(table["ret"]), best, everything))
+
+
 def test_picker_beats_random_draws_where_trends_last(spark):
     rng = np.random.default_rng(4)
     prices = prices_from_returns(spark, rng.normal(np.linspace(-0.004, 0.004, 40)[:, None], 0.005, (40, 200)))
