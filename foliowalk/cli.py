@@ -115,6 +115,13 @@ def _studies(spark: SparkSession, args: Namespace) -> None:
     print(f"{n_run} studies run, {study_batch.read_refused_studies(spark, args.store).count()} refused")
 
 
+@_command("signals", "data", "output", "day", "stop-loss", "gain-plateau")
+def _signals(spark: SparkSession, args: Namespace) -> None:
+    """Store the holdings to sell on a day apart from those to keep."""
+    holdings, _, prices = inputs.portfolios(spark, args.data)
+    trading_day.screen_holdings(holdings, prices, args.day, args.output, Rule(args.stop_loss, args.gain_plateau))
+
+
 @_command("rebalance", "data", "portfolios", "output", "day", *_RULE)
 def _rebalance(spark: SparkSession, args: Namespace) -> None:
     """Trade one day in every account, and store the new positions and accounts."""

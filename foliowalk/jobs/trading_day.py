@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.operators.holdings import HOLDING_KEY
-from foliowalk.operators.signals import position_returns
+from foliowalk.operators.holdings import HOLDING_COLUMNS, HOLDING_KEY
+from foliowalk.operators.signals import Split, position_returns, split_holdings, with_sell_reason
 from foliowalk.operators.trading import Rebalanced, rebalance
 from foliowalk.settings import Rule
 from foliowalk.sources.tables import table_path
@@ -25,6 +25,14 @@ def mark_to_market(holdings: DataFrame, prices: DataFrame, day: date, output: st
     return returns
 
 
+def screen_holdings(holdings: DataFrame, prices: DataFrame, day: date, output: str, rule: Rule = Rule()) -> Split:
+    """Store each holding with its return and sell reason, under either ``side=sell`` or ``side=keep``."""
+    require_absent(holdings.sparkSession, output)
+    judged = with_sell_reason(position_returns(holdings, prices, day), rule).select(*HOLDING_COLUMNS, "ret", "reason")
+    side = F.when(F.col("reason").isNull(), "keep").otherwise("sell")
+    return split_holdings(save(judged.withColumn("side", side), output, partition_by="side"))
+
+
 def run_rebalance(
     holdings: DataFrame, accounts: DataFrame, prices: DataFrame, day: date, output: str, rule: Rule = Rule()
 ) -> Rebalanced:

@@ -14,5 +14,5 @@ The tables that operators pass to each other:
     One row per portfolio: ``portfolio_id, cash``.
 
 Any ticker, day, portfolio or run may hold a large share of a table. The only groups that operators gather in one
-task are those that the calendar bounds, such as one ticker's prices or one trial's values.
+task are bounded: by the calendar, as one ticker's prices are, by the size of one file, or by a fixed width.
 """

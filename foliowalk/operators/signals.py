@@ -37,9 +37,8 @@ def with_sell_reason(returns: DataFrame, rule: Rule = Rule()) -> DataFrame:
     return returns.withColumn("reason", sell_reason("ret", rule.stop_loss, rule.gain_plateau))
 
 
-def split_holdings(returns: DataFrame, rule: Rule = Rule()) -> Split:
-    """Split holdings with returns into those to sell in full, with the reason, and those to keep."""
-    judged = with_sell_reason(returns, rule)
+def split_holdings(judged: DataFrame) -> Split:
+    """Split holdings into those with a ``reason`` to sell them in full, and those to keep."""
     return Split(
         sell=judged.where(F.col("reason").isNotNull()).select(*HOLDING_KEY, "shares", "reason"),
         keep=judged.where(F.col("reason").isNull()).select(*HOLDING_COLUMNS),
@@ -48,7 +47,7 @@ def split_holdings(returns: DataFrame, rule: Rule = Rule()) -> Split:
 
 def sell_signals(returns: DataFrame, rule: Rule = Rule()) -> DataFrame:
     """``portfolio_id, ticker, shares, reason`` of the holdings to sell."""
-    return split_holdings(returns, rule).sell
+    return split_holdings(with_sell_reason(returns, rule)).sell
 
 
 def sold_positions(holdings: DataFrame, signals: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from foliowalk.operators.holdings import clean_accounts, current_holdings
 from foliowalk.operators.prices import latest_prices
 from foliowalk.operators.quotes import read_quotes
 from foliowalk.operators.runs import path_points
+from foliowalk.operators.signals import position_returns
+from foliowalk.settings import VALUATION_DAY
 from foliowalk.sources.quote_files import read_quote_files
 from foliowalk.sources.tables import load_table, table_path
 
@@ -32,6 +34,11 @@ def portfolios(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return holdings(spark, data_dir), accounts(spark, data_dir), prices(spark, data_dir)
 
 
+def returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdings with their prices and returns on the valuation day."""
+    return position_returns(holdings(spark, data_dir), prices(spark, data_dir), VALUATION_DAY)
+
+
 def quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per downloaded file."""
     return read_quote_files(spark, table_path(data_dir, "quote_files"))

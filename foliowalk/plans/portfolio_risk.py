@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foliowalk.operators import exposure
 from foliowalk.operators.quotes import latest_quotes
+from foliowalk.operators.signals import sell_signals
 from foliowalk.operators.universe import sectors
-from foliowalk.plans import inputs, trading_day
+from foliowalk.plans import inputs
 from foliowalk.risk import correlation, min_variance, scenarios
 from foliowalk.risk.scenarios import ScenarioBook
 from foliowalk.settings import VALUATION_DAY
@@ -45,7 +46,7 @@ def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_to_liquidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's sell orders measured in days of usual trading volume, to find those too large for the market."""
     quotes = latest_quotes(inputs.quotes(spark, data_dir))
-    return exposure.days_to_liquidate(trading_day.sell_signals(spark, data_dir), quotes, VALUATION_DAY)
+    return exposure.days_to_liquidate(sell_signals(inputs.returns(spark, data_dir)), quotes, VALUATION_DAY)
 
 
 def portfolio_irr(spark: SparkSession, data_dir: str) -> DataFrame:

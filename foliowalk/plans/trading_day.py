@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foliowalk.functions import rule
-from foliowalk.jobs.trading_day import mark_to_market, run_rebalance
+from foliowalk.jobs.trading_day import mark_to_market, run_rebalance, screen_holdings
 from foliowalk.operators import holdings, signals, trading
 from foliowalk.operators.holdings import HOLDING_KEY
 from foliowalk.operators.prices import prices_on
@@ -16,10 +16,6 @@ from foliowalk.sources.tables import load_table
 from foliowalk.storage.workspace import scratch_path
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.position_returns(inputs.holdings(spark, data_dir), inputs.prices(spark, data_dir), VALUATION_DAY)
-
-
 def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
     pool = trading.pool_on(inputs.prices(spark, data_dir), VALUATION_DAY)
     return trading.draw_replacements(sale_proceeds(spark, data_dir), pool, VALUATION_DAY)
@@ -49,17 +45,18 @@ def position_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def is_stop_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding's return, and whether it has reached the stop-loss."""
-    return _returns(spark, data_dir).select(*HOLDING_KEY, "ret", rule.is_stop_loss("ret").alias("at_stop_loss"))
+    return inputs.returns(spark, data_dir).select(*HOLDING_KEY, "ret", rule.is_stop_loss("ret").alias("at_stop_loss"))
 
 
 def is_gain_plateau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding's return, and whether it lies on the gain plateau."""
-    return _returns(spark, data_dir).select(*HOLDING_KEY, "ret", rule.is_gain_plateau("ret").alias("on_plateau"))
+    return inputs.returns(spark, data_dir).select(*HOLDING_KEY, "ret", rule.is_gain_plateau("ret").alias("on_plateau"))
 
 
 def sell_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdings that the rule sells on the valuation day, with the reason."""
-    return signals.sell_signals(_returns(spark, data_dir))
+    """Store the holdings to sell on the valuation day apart from those to keep, and give the sales with the reason."""
+    held, prices = inputs.holdings(spark, data_dir), inputs.prices(spark, data_dir)
+    return screen_holdings(held, prices, VALUATION_DAY, scratch_path(spark, "screened")).sell
 
 
 def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,17 +67,20 @@ def signal_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sold_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that have a sell signal."""
-    return signals.sold_positions(inputs.holdings(spark, data_dir), sell_signals(spark, data_dir))
+    sales = signals.sell_signals(inputs.returns(spark, data_dir))
+    return signals.sold_positions(inputs.holdings(spark, data_dir), sales)
 
 
 def kept_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that have no sell signal."""
-    return signals.kept_positions(inputs.holdings(spark, data_dir), sell_signals(spark, data_dir))
+    sales = signals.sell_signals(inputs.returns(spark, data_dir))
+    return signals.kept_positions(inputs.holdings(spark, data_dir), sales)
 
 
 def sale_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each selling account has to spend, in all and per replacement."""
-    tally = trading.tally_sales(signals.with_sell_reason(_returns(spark, data_dir)), inputs.accounts(spark, data_dir))
+    judged = signals.with_sell_reason(inputs.returns(spark, data_dir))
+    tally = trading.tally_sales(judged, inputs.accounts(spark, data_dir))
     return trading.sale_proceeds(tally).select("portfolio_id", "n_sold", "proceeds", "available", "budget")
 
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from foliowalk.operators.prices import parse_prices
 from foliowalk.schemas import PRICE_LOADS
 from foliowalk.sources.tables import is_parquet
+from foliowalk.storage.files import exists, publish_text
 
 # Days and prices are read as text and parsed strictly afterwards; Spark's own CSV parsing is more lenient.
 PRICE_CSV_SCHEMA = "ticker string, timestamp string, adjusted_close string"
 
 # Tickers are compared exactly, so spaces around them have to survive the trip.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Marks a table in which a ticker holds a line break. Only such a table has to be read without splitting its files.
+_MULTILINE_MARK = "_MULTILINE"
 
 
 def write_prices(prices: DataFrame, path: str, single_file: bool = False) -> None:
@@ -23,10 +26,15 @@ def write_prices(prices: DataFrame, path: str, single_file: bool = False) -> Non
     """
     table = prices.select("ticker", F.col("trade_date").alias("timestamp"), F.col("price").alias("adjusted_close"))
     (table.repartition(1) if single_file else table).write.csv(path, mode="error", **_DIALECT)
+    if not prices.where(F.col("ticker").contains("\n") | F.col("ticker").contains("\r")).isEmpty():
+        publish_text(prices.sparkSession, f"{path}/{_MULTILINE_MARK}", "")
 
 
 def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
-    lines = spark.read.csv(path, schema=PRICE_CSV_SCHEMA, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    reader = spark.read
+    if exists(spark, f"{path}/{_MULTILINE_MARK}"):
+        reader = reader.options(multiLine=True, lineSep="\n")
+    lines = reader.csv(path, schema=PRICE_CSV_SCHEMA, enforceSchema=False, mode="FAILFAST", **_DIALECT)
     return parse_prices(
         lines.select(
             *extra,

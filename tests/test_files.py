@@ -19,7 +19,7 @@ from foliowalk.jobs.simulations import export_runs
 from foliowalk.operators.prices import latest_prices
 from foliowalk.operators.quotes import read_quotes
 from foliowalk.sources.members import read_member_lines, read_tickers
-from foliowalk.sources.price_csv import read_price_loads, read_prices
+from foliowalk.sources.price_csv import read_price_loads, read_prices, write_prices
 from foliowalk.sources.quote_files import read_quote_files
 from foliowalk.sources.tables import load_table
 from foliowalk.storage.files import exists
@@ -70,11 +70,20 @@ def test_price_table_is_one_csv_on_request_and_rejects_are_quarantined(spark, qu
         build_price_table(spark, quotes, target, str(tmp_path / "other"))
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+@pytest.mark.parametrize("tickers", [[], ["A\nB", "A\rB", "A\r\n", '"\n,', "A\0", "A"]], ids=["none", "line_breaks"])
+def test_any_ticker_survives_the_price_csv(spark, tmp_path, tickers, single_file):
+    prices = [(ticker, MAR1, 1e-7) for ticker in tickers]
+    write_prices(prices_table(spark, prices), f"{tmp_path}/prices", single_file)
+    assert_rows(rows_of(read_prices(spark, f"{tmp_path}/prices")), prices)
+
+
 def test_the_last_line_of_a_price_csv_wins(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{PRICE_HEADER}\nA,{MAR1},11\nA,{MAR1},10\nB,{MAR1},1\n")
     (tmp_path / "b.csv").write_text(PRICE_HEADER + "\n" + f"B,{MAR1},3\n" * 50 + f"B,{MAR1},2\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
         assert rows_of(latest_prices(read_price_loads(spark, str(tmp_path)))) == [("A", MAR1, 10.0), ("B", MAR1, 2.0)]
+    assert [read_prices(spark, f"{tmp_path}/{name}").count() for name in ("a.csv", "*.csv")] == [3, 54]
 
 
 # The damage in these files is made up for the test.

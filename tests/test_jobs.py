@@ -80,6 +80,7 @@ def test_stored_prices_can_be_exported_for_a_study(spark, quotes, tmp_path, comm
         ["start-backtest --store={tmp}/out --end=2018-03-05", "advance-backtest --store={tmp}/out"],
         *([f"{name} --output={{tmp}}/out --end=2018-03-05"] for name in ("backtest", "trade-log")),
         *([f"watch-{name} --store={{tmp}}/out"] for name in ("loads", "alerts", "values", "trials", "runs")),
+        ["signals --output={tmp}/out --day=2018-03-05"],
         ["studies --store={tmp}/out"],
     ],
     ids=lambda commands: commands[0].split()[0],

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from foliowalk import Period, Rule
 from foliowalk.functions.text import csv_line
-from foliowalk.jobs.trading_day import mark_to_market, run_rebalance
+from foliowalk.jobs.trading_day import mark_to_market, run_rebalance, screen_holdings
 from foliowalk.operators.holdings import mark_positions, portfolio_value
-from foliowalk.operators.signals import position_returns, split_holdings
+from foliowalk.operators.signals import position_returns
 from foliowalk.operators.trading import rebalance
 from foliowalk.plans import inputs
 from foliowalk.settings import VALUATION_DAY
@@ -103,9 +103,9 @@ def test_unpriced_holding_is_reported_or_fails_on_request(spark, four_tickers, t
         mark_positions(holdings, four_tickers, DAY, strict=True).agg(F.sum("market_value")).collect()
 
 
-def test_every_holding_is_either_sold_or_kept(spark, awkward_dir):
+def test_every_holding_is_either_sold_or_kept(spark, awkward_dir, tmp_path):
     holdings, _, prices = inputs.portfolios(spark, awkward_dir)
-    split = split_holdings(position_returns(holdings, prices, date(2018, 3, 9)), Rule(-0.03, 0.02))
+    split = screen_holdings(holdings, prices, date(2018, 3, 9), f"{tmp_path}/screened", Rule(-0.03, 0.02))
     sell, keep = (rows_of(side, "portfolio_id", "ticker", "shares") for side in split)
-    assert sell and keep
+    assert sell and keep and spark.read.parquet(f"{tmp_path}/screened/side=keep").count() == len(keep)
     assert_rows(sell + keep, rows_of(holdings, "portfolio_id", "ticker", "shares"))
