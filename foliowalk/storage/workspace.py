@@ -51,7 +51,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new Parquet table and return them as read back from it."""
     rows.write.parquet(path, mode="error", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
