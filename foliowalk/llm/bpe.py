@@ -9,7 +9,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +28,15 @@ from foliowalk.llm.batches import (
     slices,
     with_computed,
 )
+from foliowalk.llm.bpe_merges import Merger
 from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.transducer import MAX_WORD_BYTES, Transducer
-from foliowalk.operators.skew import spread
 from foliowalk.storage.files import publish_bytes
 from foliowalk.storage.workspace import scratch_path
 
-# How many distinct chunks a task counts, or remembers the ids of, before it starts afresh.
+# How much text a task counts before it hands the counts on.
+_COUNTED_BYTES = 16 * 1024**2
+# How many distinct chunks a task remembers the ids of before it starts afresh.
 _CHUNKS_PER_TASK = 400_000
 
 
@@ -46,38 +48,36 @@ class Lexicon:
     path: str
 
 
-def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 200_000) -> Lexicon:
+def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000) -> Lexicon:
     """Compile the most frequent words of the column ``text``.
 
     Chunks are counted over all documents, first within each task. The ``max_words`` most frequent ones are split into
-    words and merged in tasks, and at most ``max_words`` short words with their ids are collected. Ties go to the
+    words and merged in a task, and at most ``max_words`` short words with their ids are collected. Ties go to the
     smaller bytes. A table without words gives an empty lexicon, which still encodes every text.
     """
 
     def count_chunks(batches: Batches) -> Batches:
-        chunks, counts = model.chunker(), Counter()
-        for part in slices(batches, "text"):
-            for text in byte_strings(part["text"]):
-                counts.update([chunk for chunk in chunks(text) if len(chunk) <= MAX_WORD_BYTES])
-            if len(counts) > _CHUNKS_PER_TASK:
-                yield _count_rows(counts)
-                counts.clear()
-        yield _count_rows(counts)
+        chunks = model.chunker()
+        for part in slices(batches, "text", _COUNTED_BYTES):
+            found = pa.chunked_array([pa.array(chunks(text), pa.binary()) for text in byte_strings(part["text"])])
+            items, counts = found.combine_chunks().value_counts().flatten()
+            yield pa.record_batch({"item": items, "n": counts}).filter(pc.binary_length(items).to_numpy() <= MAX_WORD_BYTES)
 
     def merge_words(batches: Batches) -> Batches:
+        split, merge = model.splitter(), Merger(model)
         for batch in batches:
             counts = Counter()
             for chunk, count in zip(*batch.to_pydict().values(), strict=True):
-                for word in model.words(chunk):
+                for word in split(chunk):
                     counts[word.encode()] += count
-            ids = pa.array([model.merge(word.decode()) for word in counts], pa.list_(pa.int32()))
-            yield _count_rows(counts).append_column("ids", ids)
+            ids, offsets = merge([word.decode() for word in counts])
+            yield _count_rows(counts).append_column("ids", list_rows(ids.astype(np.int32), offsets))
 
     def most_frequent(counts: DataFrame, *keys: str) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "item").limit(max_words)
 
     chunks = most_frequent(docs.select("text").mapInArrow(count_chunks, "item binary, n bigint"), "item")
-    words = spread(chunks).mapInArrow(merge_words, "item binary, n bigint, ids array<int>")
+    words = chunks.mapInArrow(merge_words, "item binary, n bigint, ids array<int>")
     entries = most_frequent(words.where(F.length("item") <= MAX_WORD_BYTES), "item", "ids").toArrow()
     transducer = Transducer.compile(dict(zip(entries["item"].to_pylist(), entries["ids"].to_pylist(), strict=True)))
 
@@ -132,7 +132,8 @@ class _Encoder:
     """Encodes slices of texts. The ids of a chunk are kept as packed 32-bit numbers, so that a text is one join."""
 
     def __init__(self, model: BpeModel, transducer: Transducer) -> None:
-        self.model, self.transducer, self.chunks = model, transducer, model.chunker()
+        self.model, self.transducer = model, transducer
+        self.chunks, self.words, self.merge = model.chunker(), model.splitter(), Merger(model)
         self._forget()
 
     def _forget(self) -> None:
@@ -143,7 +144,7 @@ class _Encoder:
         if len(self.packed) > _CHUNKS_PER_TASK or self.n_bytes > 32 * _CHUNKS_PER_TASK:
             self._forget()
         chunked = [self.chunks(text) for text in byte_strings(texts)]
-        new = {chunk: self.model.words(chunk) for chunk in set(chain.from_iterable(chunked)).difference(self.packed)}
+        new = {chunk: self.words(chunk) for chunk in set(chain.from_iterable(chunked)).difference(self.packed)}
         by_word = self._encode_words(list(set(chain.from_iterable(new.values()))))
         self.packed.update((chunk, b"".join(map(by_word.get, words))) for chunk, words in new.items())
         self.n_bytes += sum(map(len, new))
@@ -153,8 +154,12 @@ class _Encoder:
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         known, ids, offsets = self.transducer.look_up([word.encode() for word in words])
-        found = binary_rows(ids.astype(np.int32), offsets).to_pylist()
-        return {
-            word: packed if is_known else array("i", self.model.merge(word)).tobytes()
-            for word, is_known, packed in zip(words, known.tolist(), found, strict=True)
-        }
+        unseen = list(compress(words, ~known))
+        packed = dict(zip(words, _packed(ids, offsets), strict=True))
+        packed.update(zip(unseen, _packed(*self.merge(unseen)), strict=True))
+        return packed
+
+
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    content = ids.astype(np.int32).tobytes()
+    return [content[start:end] for start, end in pairwise((4 * offsets).tolist())]

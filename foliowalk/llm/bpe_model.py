@@ -1,4 +1,4 @@
-"""A BPE tokenizer file: how it splits text into words, merges a word into ids, and spells ids out again."""
+"""A BPE tokenizer file: how it splits text into words, which pairs it merges, and how it spells ids out again."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from functools import lru_cache
 from pathlib import Path
 
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -16,6 +15,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Where white space is kept, a word still never goes on from a visible ASCII character into a space or line break.
 _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?=[ \n])")
+# Latin and Cyrillic letters, which never combine with their neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x250), *range(0x400, 0x460)))))
 
 
 @dataclass(frozen=True)
@@ -89,28 +90,22 @@ class BpeModel:
             text = self.normalizer.normalize_str(text)
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def merge(self, word: str) -> list[int]:
-        """The ids of a word: always merge the pair of lowest rank, the leftmost first. Takes n log n steps."""
-        merges = self.merges
-        spelled = map(self.vocabulary.get, [*word[:-1], word[-1] + self.word_suffix])
-        # The None at the end is the neighbour of the last symbol and, at index -1, of the first.
-        symbols = [*(symbol for symbol in spelled if symbol is not None), None]
-        following, preceding = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue = [(merge, left) for left, merge in enumerate(map(merges.get, pairwise(symbols))) if merge]
-        heapify(queue)
-        while queue:
-            merge, left = heappop(queue)
-            right = following[left]
-            if merges.get((symbols[left], symbols[right])) is not merge:
-                continue
-            symbols[left], symbols[right] = merge[1], None
-            before, after = preceding[left], following[right]
-            following[left], preceding[after] = after, left
-            if onward := merges.get((symbols[before], merge[1])):
-                heappush(queue, (onward, before))
-            if onward := merges.get((merge[1], symbols[after])):
-                heappush(queue, (onward, left))
-        return [symbol for symbol in symbols if symbol is not None]
+    def splitter(self) -> Callable[[bytes], list[str]]:
+        """A faster :meth:`words`. Most chunks are plain letters and some punctuation, and the library spells those
+        letter by letter, so it is asked only once about each. A model that does otherwise gets no short cut.
+        """
+        letters = "".join(letter for letter in _PLAIN_LETTERS if len(self.words(letter.encode())) == 1)
+        spelled = {ord(letter): self.words(letter.encode())[0] for letter in letters}
+        plain = re.compile(f"([{letters}]+)([.,;:!?]*)").fullmatch
+        ending = lru_cache(1024)(lambda marks: self.words(marks.encode()))
+
+        def words(chunk: bytes) -> list[str]:
+            if match := plain(chunk.decode(errors="replace")):
+                return [match[1].translate(spelled), *ending(match[2])]
+            return self.words(chunk)
+
+        probe = f"{letters}?!".encode()
+        return words if words(probe) == self.words(probe) else self.words
 
     def spellings(self) -> list[bytes | None]:
         """What each id decodes to; None for an id that is not in use."""

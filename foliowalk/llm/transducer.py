@@ -43,12 +43,21 @@ class Transducer:
             raise ValueError(f"a word of the lexicon is longer than {MAX_WORD_BYTES} bytes")
         states: dict[tuple[_Arc, ...], int] = {(): 0}
 
+        def path_of(ending: bytes, ids: tuple[int, ...]) -> int:
+            """The state from which one ending is left. Its ids are certain at once."""
+            state = 0
+            for byte in ending[:0:-1]:
+                state = states.setdefault(((byte, (), state),), len(states))
+            return states.setdefault(((ending[0], ids, state),), len(states))
+
         def state_of(entries: list[tuple[bytes, tuple[int, ...]]], depth: int, n_given: int) -> int:
             """The state after the ``depth`` bytes and ``n_given`` ids that the entries share."""
+            if len(entries) == 1:
+                return path_of(entries[0][0][depth:], entries[0][1][n_given:])
             arcs = []
             for byte, group in groupby(entries, lambda entry: entry[0][depth]):
                 below = list(group)
-                certain = commonprefix([ids for _, ids in below]) if len(below) > 1 else below[0][1]
+                certain = commonprefix([ids for _, ids in below])
                 arcs.append((byte, certain[n_given:], 0 if byte == _END[0] else state_of(below, depth + 1, len(certain))))
             return states.setdefault(tuple(arcs), len(states))
 

@@ -28,7 +28,8 @@ def looked_up(transducer, words):
 @pytest.mark.parametrize("name", [BPE_FILE, "byte_bpe_50k.json"])
 def test_known_and_unseen_words_match_the_library(spark, name):
     library, model = Tokenizer.from_file(tokenizer_path(name)), BpeModel.load(tokenizer_path(name))
-    texts = [*ODD_TEXTS * 2, *SPECIAL_TEXTS, *random_texts(2000), prose(1, 100_000), "ab" * 30_000, "a" * 1001]
+    texts = [*ODD_TEXTS * 2, *SPECIAL_TEXTS, *random_texts(2000), prose(1, 100_000), "ab" * 30_000]
+    texts += [" ".join("a" * n for n in range(80)), " ".join(f"x{chr(point) * 2}y!," for point in range(0x460))]
     docs = with_clashing_columns(texts_table(spark, [(None, text) for text in texts]), "ids", "decoded")
     result = decode(encode(docs, compile_lexicon(docs, model, max_words=300)), model)
     assert_carried(result)
@@ -61,7 +62,7 @@ def test_the_lexicon_holds_the_most_frequent_words(spark):
     model = BpeModel.load(tokenizer_path(BPE_FILE))
     lexicon = compile_lexicon(texts_table(spark, [(1, "often Often twice"), (2, "twice often once")]), model, 2)
     found = looked_up(Transducer.open(lexicon.path.removeprefix("file:")), [b"often", b"twice", b"once"])
-    assert found == [model.merge("often"), model.merge("twice"), None]
+    assert found == [[model.vocabulary["often</w>"]], [model.vocabulary["twice</w>"]], None]
 
 
 def test_settings_that_would_change_ids_are_refused(tmp_path):
