@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.baskets import MAX_WIDTH, Baskets, Columns, Stack
-from foliowalk.operators.prices import filter_period, list_trading_days
+from foliowalk.operators.prices import filter_period, list_trading_days, with_earlier_on_eve
 from foliowalk.operators.vectors import VECTOR_SCHEMA, VectorTable, collect_series, to_calendar, to_grid, to_lists
 from foliowalk.settings import Period
 from foliowalk.storage.workspace import literal_table
@@ -23,13 +23,7 @@ def _mark_vectors(prices: DataFrame, days: list[date]) -> DataFrame:
     """Per ticker, three runs over the days: its last known price or 0, whether that is stale, whether there is one."""
     eve = days[0] - timedelta(days=1)
     calendar = to_calendar([eve, *days])
-    # Of all earlier prices only the last one matters, so older history collapses onto the eve before the shuffle.
-    recent = (
-        prices.where(F.col("trade_date") <= days[-1])
-        .withColumnRenamed("trade_date", "priced_on")
-        .groupBy("ticker", F.greatest("priced_on", F.lit(eve)).alias("trade_date"))
-        .agg(F.max_by("price", "priced_on").alias("price"))
-    )
+    recent = with_earlier_on_eve(prices, Period(days[0], days[-1]))
 
     def carry_forward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -34,9 +34,15 @@ def clean_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def with_purchase_price(holdings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``purchase_price``, the price on exactly the purchase day, or null."""
+    """Add ``purchase_price``, the price on exactly the purchase day, or null.
+
+    The prices that were paid are picked out first. That join has no crowded key, so it can use the partitioning that
+    cleaning the prices left, and the whole history is not shuffled again.
+    """
+    key = ["ticker", "purchase_date"]
     paid = prices.select("ticker", F.col("trade_date").alias("purchase_date"), F.col("price").alias("purchase_price"))
-    return lookup(holdings, paid, ["ticker", "purchase_date"]).select(*holdings.columns, "purchase_price")
+    needed = paid.join(holdings.select(key).distinct(), key, "left_semi")
+    return lookup(holdings, needed, key).select(*holdings.columns, "purchase_price")
 
 
 def mark_positions(holdings: DataFrame, prices: DataFrame, day: date, strict: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ over to the next.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,6 +50,17 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return with_rank(slice_in_order(rows, keys, order), keys)
 
 
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows of a table from 0. Without groups, one collected count per slice takes the place of a join."""
+    sliced = slice_in_order(rows, [], order)
+    slices = sorted(sliced.groupBy(SLICE).agg(F.min(PLACE), F.count("*")).collect())
+    shifts, n_before = [0] * (slices[-1][SLICE] + 1 if slices else 0), 0
+    for number, first_place, n_rows in slices:
+        shifts[number], n_before = n_before - first_place, n_before + n_rows
+    by_slice = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")
+    return sliced.withColumn(name, F.col(PLACE) + by_slice[F.col(SLICE)]).drop(SLICE, PLACE)
+
+
 def _by_slice(sliced: DataFrame) -> DataFrame:
     """Deal the slices out in turn. Hashing them for a window would put several on one task and none on another."""
     return sliced.repartitionById(task_count(sliced.sparkSession), SLICE)

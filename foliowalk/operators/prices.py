@@ -44,6 +44,16 @@ def filter_period(rows: DataFrame, period: Period) -> DataFrame:
     return rows.where(F.col("trade_date").between(period.start, period.end))
 
 
+def with_earlier_on_eve(prices: DataFrame, period: Period) -> DataFrame:
+    """The prices of a period, and each ticker's last earlier price, dated the day before the period starts."""
+    return (
+        prices.where(F.col("trade_date") <= period.end)
+        .withColumnRenamed("trade_date", "priced_on")
+        .groupBy("ticker", F.greatest("priced_on", F.date_sub(F.lit(period.start), 1)).alias("trade_date"))
+        .agg(F.max_by("price", "priced_on").alias("price"))
+    )
+
+
 def prices_on(prices: DataFrame, day: date) -> DataFrame:
     """``ticker, price`` on exactly that day."""
     return prices.where(F.col("trade_date") == day).select("ticker", "price")

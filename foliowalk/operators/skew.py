@@ -50,7 +50,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.withColumns(tag).join(table.withColumns(tag), [*tag, *keys], how).drop(*tag)
 
 
-def repeat_rows(rows: DataFrame, key: str, count: str, number: str, first: int = 0) -> DataFrame:
+def among(rows: DataFrame, others: DataFrame, key: str, max_listed: int = 1000) -> DataFrame:
+    """The rows whose key occurs in ``others``. A few keys become a filter, with which a scan skips sorted pages."""
+    listed = [value for (value,) in others.select(key).distinct().take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        return rows.where(F.col(key).isin(listed))
+    return lookup(rows, others.select(key).distinct(), key, "left_semi").select(*rows.columns)
+
+
+def repeat_rows(rows: DataFrame, key: str, count: str, number: str, first: Column | int = 0) -> DataFrame:
     """Repeat each row ``count`` times and number the copies from ``first``.
 
     Rows are cut into chunks of copies and shuffled before they are multiplied, so that a row with a huge count

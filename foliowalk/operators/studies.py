@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import is_finite
 from foliowalk.operators.holdings import with_purchase_price
-from foliowalk.operators.prices import PRICE_KEY, trading_days
+from foliowalk.operators.prices import trading_days
 from foliowalk.operators.skew import repeat_rows
 from foliowalk.settings import Rule, Study
 
@@ -32,10 +32,7 @@ def opening_holdings(studies: DataFrame, prices: DataFrame) -> DataFrame:
         F.col("start_date").alias("purchase_date"),
         F.lit(Study.shares).alias("shares"),
     )
-    # Studies need few of the prices, and Spark can move a semi join ahead of the aggregation that cleans them.
-    keys = wanted.select("ticker", F.col("purchase_date").alias("trade_date")).distinct()
-    needed = prices.join(keys, PRICE_KEY, "left_semi")
-    return with_purchase_price(wanted, needed).where(F.col("purchase_price").isNotNull())
+    return with_purchase_price(wanted, prices).where(F.col("purchase_price").isNotNull())
 
 
 def preflight(studies: DataFrame, prices: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def checked_opening(checked: DataFrame) -> DataFrame:
     return checked.select("study_id", F.inline("opening"))
 
 
-def replicate_trials(rows: DataFrame, first_trial: int = 1) -> DataFrame:
+def replicate_trials(rows: DataFrame, first_trial: Column | int = 1) -> DataFrame:
     """Repeat each row of a study ``n_trials`` times, numbered as ``trial_id`` and spread over the cluster."""
     return repeat_rows(rows, "study_id", "n_trials", "trial_id", first_trial)
 

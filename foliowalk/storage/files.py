@@ -26,6 +26,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files at or under the path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def expand(spark: SparkSession, pattern: str) -> tuple[str, list[str]]:
+    """The address of a file system, and the paths in it that a path or pattern names. There must be one."""
+    system, location = locate(spark, pattern)
+    if not (matches := system.globStatus(location)):
+        raise FileNotFoundError(f"nothing lies at {pattern}")
+    address = system.makeQualified(locate(spark, "/")[1]).toUri().toString()
+    return address, [status.getPath().toUri().getPath() for status in matches]
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Refuse output paths that exist, before any work is spent on filling them."""
     for path in paths:

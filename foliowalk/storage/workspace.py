@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -83,9 +84,9 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
 
 def save_report(rows: DataFrame, path: str, subject: str) -> DataFrame:
     """Save rows that need somebody's attention, and log a warning if there are any."""
-    report = save(rows, path)
-    n_rows = report.count()
-    if n_rows:
+    written = Observation()
+    report = save(rows.observe(written, F.count("*").alias("n_rows")), path)
+    if n_rows := written.get["n_rows"]:
         log.warning("%d %s; see %s", n_rows, subject, path)
     return report
 

@@ -3,6 +3,7 @@
 import math
 import os
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -103,6 +104,16 @@ def prices_table(spark, rows):
     return literal_table(spark, rows, "ticker string, trade_date date, price double")
 
 
+def march(day):
+    return date(2018, 3, day)
+
+
+def histories(spark, **prices):
+    """Each ticker's prices on the days from the first of March 2018 on. None leaves a gap."""
+    days = ((ticker, day, price) for ticker, series in prices.items() for day, price in enumerate(series, 1))
+    return prices_table(spark, [(ticker, march(day), float(price)) for ticker, day, price in days if price is not None])
+
+
 def holdings_table(spark, rows):
     return literal_table(spark, rows, "portfolio_id bigint, ticker string, purchase_date date, shares double")
 

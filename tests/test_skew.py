@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from foliowalk.operators.components import connected_components
+from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.ordering import SLICE, slice_in_order, with_previous, with_rank, with_running_sums
 from foliowalk.operators.skew import lookup, repeat_rows
+from foliowalk.plans import inputs
 from foliowalk.plans.catalog import QUERIES
 from foliowalk.storage.workspace import literal_table
 from tests.support import assert_rows, configured, executed_plan, rows_of
@@ -79,6 +81,14 @@ def test_the_period_and_the_columns_reach_the_scan(spark, awkward_dir):
     assert "loaded_at" not in plan
 
 
+def test_the_price_history_crosses_one_exchange_on_its_way_to_purchase_prices(spark, awkward_dir):
+    holdings, _, prices = inputs.portfolios(spark, awkward_dir)
+    with configured(spark, NO_AUTO_BROADCAST):
+        plan = executed_plan(with_purchase_price(holdings, prices))
+    before_narrowing = plan.partition("LeftSemi")[2].partition("FileScan")[0]
+    assert "max_by(price" in before_narrowing and before_narrowing.count("Exchange") == 1
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(3).sample(range(100, 160), 60)
     links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(20, 50)), (1, 2), (2, 3), (3, 1), (2, 1), (9, 9)]
