@@ -61,7 +61,8 @@ def advance_backtest(prices: DataFrame, root: str, until: date = date.max) -> li
     if not market.days:
         return []
 
-    walked = market.walk(plan_walks(store.read(ACCOUNTS), period, rule), store.read(HOLDINGS), rule.on_rebuy)
+    walks = plan_walks(store.read(ACCOUNTS), period, rule)
+    walked = market.walk(walks, store.read(HOLDINGS), rule.on_rebuy, stored=True)
     paths = store.append(PATHS, walked.paths)
     store.append(STOPPED, stopped_walks(paths, "portfolio_id"))
     store.replace(ACCOUNTS, paths.where(F.col("trade_date") == market.days[-1]))

@@ -6,6 +6,7 @@ limited by what one task can hold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.rule import draw_index
 from foliowalk.operators.holdings import HOLDING_COLUMNS, HOLDING_KEY
-from foliowalk.operators.prices import daily_pool
+from foliowalk.operators.ordering import number_rows
+from foliowalk.operators.prices import prices_on
 from foliowalk.operators.signals import position_returns, with_sell_reason
 from foliowalk.operators.skew import lookup, repeat_rows
 from foliowalk.settings import Rule
@@ -41,16 +43,29 @@ class Rebalanced(NamedTuple):
     blocked: DataFrame
 
 
-def tally_sales(judged: DataFrame, accounts: DataFrame) -> DataFrame:
+def sum_in_order(amount: Column, order: Sequence[Column]) -> Column:
+    """On each holding with an amount, its portfolio's total, added in a fixed order so that no digit ever varies.
+
+    A portfolio's amounts stream through one sort that can spill. They are no more than the tickers priced on a day;
+    holdings without an amount are kept apart.
+    """
+    holdings = Window.partitionBy("portfolio_id", F.when(amount.isNull(), F.col("ticker"))).orderBy(*order)
+    return F.sum(amount).over(holdings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def tally_sales(judged: DataFrame, accounts: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     """Add ``n_sold`` and ``proceeds`` to each account, from holdings with a ``price`` and a sell ``reason``.
 
     An account with an unpriced holding is blocked: it names the first one as ``unpriced_ticker`` and sells nothing.
+    Sales are added in the given ``order``, if there is one.
     """
     sells = F.col("reason").isNotNull()
-    totals = judged.groupBy("portfolio_id").agg(
+    amount = F.when(sells, F.col("market_value"))
+    sales = judged.withColumn("sales", sum_in_order(amount, order) if order else amount)
+    totals = sales.groupBy("portfolio_id").agg(
         F.min(F.when(F.col("price").isNull(), F.col("ticker"))).alias("unpriced_ticker"),
         F.count_if(sells).alias("n_sold"),
-        F.sum(F.when(sells, F.col("market_value"))).alias("proceeds"),
+        (F.max("sales") if order else F.sum("sales")).alias("proceeds"),
     )
     trades = F.col("unpriced_ticker").isNull() & (F.col("n_sold") > 0)
     return accounts.join(totals, "portfolio_id", "left").withColumns(
@@ -65,8 +80,8 @@ def sale_proceeds(tally: DataFrame) -> DataFrame:
 
 
 def pool_on(prices: DataFrame, day: date) -> DataFrame:
-    """The numbered pool of a single day."""
-    return daily_pool(prices.where(F.col("trade_date") == day))
+    """``ticker, price, pool_index`` of a single day, numbered from 0 in binary order."""
+    return number_rows(prices_on(prices, day), ["ticker"], "pool_index")
 
 
 def draw_slots(
@@ -105,7 +120,7 @@ def size_orders(picks: DataFrame) -> DataFrame:
 
 
 def size_purchases(picks: DataFrame, day: date) -> DataFrame:
-    """The new holdings, dated ``day``, with their ``price`` and the budgets that repeated picks left ``unspent``."""
+    """The new holdings, dated ``day``, with their ``price``, their ``budget`` and the ``n_spare`` repeated picks."""
     return (
         picks.groupBy(*HOLDING_KEY)
         .agg(F.first("price").alias("price"), F.first("budget").alias("budget"), F.count("*").alias("n_picks"))
@@ -114,14 +129,20 @@ def size_purchases(picks: DataFrame, day: date) -> DataFrame:
             F.lit(day).alias("purchase_date"),
             (F.col("budget") / F.col("price")).alias("shares"),
             "price",
-            F.when(F.col("n_picks") > 1, F.col("budget") * (F.col("n_picks") - 1)).otherwise(0.0).alias("unspent"),
+            "budget",
+            (F.col("n_picks") - 1).alias("n_spare"),
         )
     )
 
 
+def unspent(budget: Column, n_spare: Column) -> Column:
+    """The money that spare budgets leave: exactly 0 if there are none."""
+    return F.when(n_spare > 0, budget * n_spare).otherwise(0.0)
+
+
 def settle_cash(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Set the cash of accounts that traded to their unspent budgets, which leaves no rounding dust."""
-    left = purchases.groupBy("portfolio_id").agg(F.sum("unspent").alias("unspent"))
+    left = purchases.groupBy("portfolio_id").agg(unspent(F.first("budget"), F.sum("n_spare")).alias("unspent"))
     return accounts.join(left, "portfolio_id", "left").withColumn("cash", F.coalesce("unspent", "cash")).drop("unspent")
 
 
@@ -141,9 +162,10 @@ def trade_day(
     day: date,
     seed: Column | int = Rule.seed,
     draw_id: str = "portfolio_id",
+    sale_order: Sequence[Column] = (),
 ) -> Trades:
     """Carry out the sales in ``judged``, which is read several times. Holdings without an account are left out."""
-    tally = materialize(tally_sales(judged, accounts))
+    tally = materialize(tally_sales(judged, accounts, sale_order))
     purchases = materialize(size_purchases(draw_replacements(sale_proceeds(tally), pool, day, seed, draw_id), day))
     owned = lookup(judged, tally.select("portfolio_id", "unpriced_ticker"), "portfolio_id", "inner")
     sells = F.col("reason").isNotNull() & F.col("unpriced_ticker").isNull()
@@ -161,8 +183,9 @@ def rebalance(
     """Apply the rule once to every account. Accounts without a signal, and blocked ones, pass through unchanged."""
     judged = materialize(with_sell_reason(position_returns(holdings, prices, day), rule))
     trades = trade_day(judged, accounts, pool_on(prices, day), day, rule.seed)
+    unpriced = judged.where(F.col("price").isNull()).select(*HOLDING_KEY, F.lit(day).alias("trade_date"))
     return Rebalanced(
         holdings=merge_positions(trades.kept.select(*HOLDING_COLUMNS), trades.purchases, rule.on_rebuy),
         accounts=trades.accounts.select("portfolio_id", "cash", F.col("unpriced_ticker").isNotNull().alias("blocked")),
-        blocked=trades.kept.where(F.col("price").isNull()).select(*HOLDING_KEY, F.lit(day).alias("trade_date")),
+        blocked=lookup(unpriced, accounts.select("portfolio_id"), "portfolio_id", "left_semi"),
     )

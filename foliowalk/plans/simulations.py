@@ -96,14 +96,16 @@ def holding_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing prices that stop accounts in the backtest, and whether the downloads could supply them."""
     downloaded = project_prices(latest_quotes(inputs.quotes(spark, data_dir)))
-    return reports.stop_causes(backtests.backtest(*inputs.portfolios(spark, data_dir)).paths, downloaded)
+    holdings, accounts, prices = inputs.portfolios(spark, data_dir)
+    lots = backtests.backtest(holdings, accounts, prices).lots
+    return reports.stop_causes(lots, holdings, accounts, filter_period(prices, Period()), downloaded)
 
 
 def wealth_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's change in wealth, split into opening holdings, replacements and overwritten value."""
     holdings, accounts, prices = inputs.portfolios(spark, data_dir)
     lots = backtests.backtest(holdings, accounts, prices).lots
-    return reports.wealth_attribution(lots, filter_period(prices, Period()))
+    return reports.wealth_attribution(lots, holdings, accounts, filter_period(prices, Period()))
 
 
 def backtest_performance(spark: SparkSession, data_dir: str) -> DataFrame:

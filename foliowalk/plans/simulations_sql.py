@@ -10,7 +10,9 @@ _SIGNAL = f"{_RETURN} <= stop_loss OR {_RETURN} BETWEEN 0 AND gain_plateau"
 _SELLS = f"coalesce(trade_date > start_date AND ({_SIGNAL}), false)"
 _DRAW = draw_number("seed", "id", "trade_date", "slot")
 _REAL_PRICES = "SELECT *, true AS drawable FROM priced"
-_MEMBER_PRICES = f"WITH {MEMBERS} SELECT *, ticker IN (SELECT ticker FROM members) AS drawable FROM priced"
+_MEMBER_PRICES = f"""
+    WITH {MEMBERS} FROM (SELECT *, ticker IN (SELECT ticker FROM members) AS drawable FROM priced)
+    QUALIFY bool_or(drawable) OVER (PARTITION BY trade_date)"""
 _FILLED_PRICES = """
     SELECT grid.ticker, grid.trade_date, price, priced.trade_date = grid.trade_date AS drawable
     FROM (FROM (SELECT DISTINCT ticker FROM priced), calendar) grid
@@ -180,10 +182,10 @@ SELECT *, product(1 - n_sold / n_held) OVER (ORDER BY days_held) AS survival FRO
 STOP_CAUSES = f"""
 WITH {_backtests()}, {QUOTES},
 stops AS (
-    SELECT list_min([lot.ticker FOR lot IN lots IF NOT list_contains(tickers, lot.ticker)]) AS ticker, trade_date
+    SELECT unnest([lot.ticker FOR lot IN lots IF NOT list_contains(tickers, lot.ticker)]) AS ticker, trade_date
     FROM steps JOIN market ON market.day_no = steps.day_no + 1 AND trade_date <= end_date)
 SELECT ticker, trade_date, count(*) AS n_stopped, adjusted_close AS downloaded_price
-FROM stops LEFT JOIN newest_quotes USING (ticker, trade_date) WHERE ticker IS NOT NULL GROUP BY ALL"""
+FROM stops LEFT JOIN newest_quotes USING (ticker, trade_date) GROUP BY ALL"""
 
 WEALTH_ATTRIBUTION = f"""
 WITH {_backtests()},
@@ -198,22 +200,31 @@ overnight AS (
 traded AS (
     SELECT id, coalesce(sum(list_sum([lot.shares * lot.price FOR lot IN displaced])), 0) AS overwritten,
            coalesce(sum(list_sum([lot.shares * lot.price FOR lot IN sold])), 0) AS turnover
-    FROM paths GROUP BY id HAVING count(value) = count(*) AND max(len(lots)) > 0)
-SELECT id AS portfolio_id, coalesce(sum(gain) FILTER (NOT was_bought), 0) AS opening_gain,
-       coalesce(sum(gain) FILTER (was_bought), 0) AS replacement_gain, overwritten, turnover
-FROM traded LEFT JOIN overnight USING (id) GROUP BY ALL"""
+    FROM paths GROUP BY id HAVING count(value) = count(*)),
+parts AS (
+    SELECT id, coalesce(sum(gain) FILTER (NOT was_bought), 0) AS opening_gain,
+           coalesce(sum(gain) FILTER (was_bought), 0) AS replacement_gain, overwritten, turnover
+    FROM traded LEFT JOIN overnight USING (id) GROUP BY ALL)
+SELECT portfolio_id, if(id IS NULL, 'stopped', 'finished') AS status, parts.* EXCLUDE (id)
+FROM funds LEFT JOIN parts ON id = portfolio_id"""
 
 BACKTEST_PERFORMANCE = f"""
 WITH {_backtests()},
 moves AS (
     SELECT id, trade_date, value + cash AS wealth, max(value + cash) OVER history AS peak,
            (wealth - lag(value + cash) OVER history) / nullif(lag(value + cash) OVER history, 0) AS ret
-    FROM paths WINDOW history AS (PARTITION BY id ORDER BY trade_date))
-SELECT id AS portfolio_id, arg_max(wealth, trade_date) / arg_min(wealth, trade_date) - 1 AS total_return,
-       sqrt(252) * stddev_samp(ret) AS volatility, max(1 - wealth / peak) AS max_drawdown,
-       nullif(regr_slope(ret, mean), 'NaN') AS beta
-FROM moves LEFT JOIN (SELECT trade_date, avg(ret) AS mean FROM daily GROUP BY trade_date) USING (trade_date)
-GROUP BY id HAVING count(wealth) = count(*) AND min(wealth) > 0"""
+    FROM paths WINDOW history AS (PARTITION BY id ORDER BY trade_date)),
+statuses AS (
+    SELECT id, CASE WHEN bool_or(wealth IS NULL) THEN 'stopped' WHEN bool_or(wealth <= 0) THEN 'no_wealth'
+                    ELSE 'finished' END AS status
+    FROM moves GROUP BY id),
+measures AS (
+    SELECT id, arg_max(wealth, trade_date) / arg_min(wealth, trade_date) - 1 AS total_return,
+           sqrt(252) * stddev_samp(ret) AS volatility, max(1 - wealth / peak) AS max_drawdown,
+           nullif(regr_slope(ret, mean), 'NaN') AS beta
+    FROM moves LEFT JOIN (SELECT trade_date, avg(ret) AS mean FROM daily GROUP BY trade_date) USING (trade_date)
+    WHERE id IN (SELECT id FROM statuses WHERE status = 'finished') GROUP BY id)
+SELECT id AS portfolio_id, * EXCLUDE (id) FROM statuses LEFT JOIN measures USING (id)"""
 
 _HELD = """
 account_days AS (SELECT * FROM funds, calendar WHERE trade_date BETWEEN '2018-03-01' AND '2018-03-31'),

@@ -21,6 +21,10 @@ def _picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.draw_replacements(sale_proceeds(spark, data_dir), pool, VALUATION_DAY)
 
 
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trading.size_purchases(_picks(spark, data_dir), VALUATION_DAY)
+
+
 def position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position rows that a backtest would drop, never sell or stop on, each with its problem."""
     positions, accounts = (load_table(spark, data_dir, name) for name in ("positions", "accounts"))
@@ -98,12 +102,13 @@ def draw_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdings that the day's buy orders create; a ticker that is drawn twice is bought once."""
-    return trading.size_purchases(_picks(spark, data_dir), VALUATION_DAY)
+    bought = _purchases(spark, data_dir)
+    return bought.withColumn("unspent", trading.unspent(bought["budget"], bought["n_spare"])).drop("budget", "n_spare")
 
 
 def settle_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's cash after the day's trades."""
-    return trading.settle_cash(inputs.accounts(spark, data_dir), size_purchases(spark, data_dir))
+    return trading.settle_cash(inputs.accounts(spark, data_dir), _purchases(spark, data_dir))
 
 
 def merge_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from itertools import product
 
@@ -12,13 +13,15 @@ from foliowalk.functions.numbers import tail_edge
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.ordering import rank_within
 from foliowalk.operators.price_quality import forward_fill
-from foliowalk.operators.prices import filter_period
+from foliowalk.operators.prices import filter_period, with_earlier_on_eve
 from foliowalk.operators.skew import lookup
 from foliowalk.settings import Period, Rule
 from foliowalk.storage.workspace import literal_table, materialize
 from foliowalk.walks.layout import Market, Walked, plan_walks, wealth
 from foliowalk.walks.market import open_market
 
+log = logging.getLogger(__name__)
+
 
 def walk_accounts(
     market: Market, holdings: DataFrame, accounts: DataFrame, prices: DataFrame, period: Period, rule: Rule
@@ -43,7 +46,7 @@ def backtest_over_gaps(
     Replacements are still drawn from the tickers with a real price, so accounts that meet no gap walk as they do in
     :func:`backtest`. Only a ticker that has never had a price stops an account.
     """
-    filled = filter_period(forward_fill(prices.where(F.col("trade_date") <= period.end)), period)
+    filled = filter_period(forward_fill(with_earlier_on_eve(prices, period)), period)
     market = open_market(filled.withColumn("drawable", F.col("age_days") == 0))
     return walk_accounts(market, holdings, accounts, prices, period, rule)
 
@@ -59,9 +62,14 @@ def index_backtest(
     """A backtest that buys index members only.
 
     Other tickers keep their prices, so an account can go on holding them. On a restricted price table it would stop.
+    A day on which no member has a price is no trading day of the index. It gets no rows, and is logged as a warning.
     """
     members = universe.select("ticker", F.lit(True).alias("drawable")).distinct()
-    market = open_market(filter_period(prices, period).join(members, "ticker", "left"))
+    marked = materialize(filter_period(prices, period).join(members, "ticker", "left"))
+    closed = sorted(day for day, is_open in marked.groupBy("trade_date").agg(F.max("drawable")).collect() if not is_open)
+    if closed:
+        log.warning("skipping the days on which no index member has a price: %s", ", ".join(map(str, closed)))
+    market = open_market(marked.where(~F.col("trade_date").isin(closed)))
     return walk_accounts(market, holdings, accounts, prices, period, rule)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.operators.vectors import to_calendar, to_grid, to_numpy
-from foliowalk.walks.kernel import VIEWS, Supply, View, WalkBatch, make_lots, number_copies
+from foliowalk.walks.kernel import Supply, View, WalkBatch, build_views, make_lots, number_copies
 from foliowalk.walks.layout import Walked
 
 # A price, and whether the ticker can be drawn.
@@ -35,9 +35,9 @@ class BroadcastMarket:
         self._board = spark.sparkContext.broadcast((calendar, names, prices, drawable))
         self._codes = spark.createDataFrame(pa.table({"ticker": names, "code": np.arange(len(names))}))
 
-    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
-        """Run walks from opening holdings. The three views are lazy, and each one runs the walks when it is read."""
-        loaded = spread(lookup(walks, self._pack(holdings), "portfolio_id"), "portfolio_id", "draw_id")
+    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str, stored: bool = False) -> Walked:
+        """Run walks from opening holdings. Trials are dealt out sixteen at a time, so a small study meets few tasks."""
+        loaded = spread(lookup(walks, self._pack(holdings), "portfolio_id"), "portfolio_id", F.shiftright("draw_id", 4))
         # Sorted walks share their days with the rest of their batch, and copies of a portfolio share their draws.
         ordered = loaded.sortWithinPartitions("start_date", "draw_id")
         board = self._board
@@ -49,7 +49,7 @@ class BroadcastMarket:
 
             return ordered.mapInArrow(walk_batches, schema)
 
-        return Walked(*(compute(view, schema) for view, schema in VIEWS))
+        return build_views(compute, stored)
 
     def _pack(self, holdings: DataFrame) -> DataFrame:
         """One row per portfolio with its lots.
@@ -63,7 +63,7 @@ class BroadcastMarket:
             holdings.join(F.broadcast(self._codes), "ticker", "left")
             .groupBy("portfolio_id")
             .agg(
-                F.sort_array(F.collect_list(F.when(known, lot))).alias("lots"),
+                F.collect_list(F.when(known, lot)).alias("lots"),
                 F.min(F.when(~known, F.col("ticker"))).alias("unknown_ticker"),
             )
         )

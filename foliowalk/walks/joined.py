@@ -14,6 +14,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,7 +26,7 @@ from foliowalk.operators.skew import lookup, spread, task_count
 from foliowalk.operators.vectors import collect_series, to_calendar, to_grid, to_lists, to_numpy
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import materialize
-from foliowalk.walks.kernel import VIEWS, Supply, View, WalkBatch, make_lots, number_copies
+from foliowalk.walks.kernel import Supply, View, WalkBatch, build_views, make_lots, number_copies
 from foliowalk.walks.layout import WALK_COLUMNS, Walked
 from foliowalk.walks.stepwise import walk_stepwise
 
@@ -47,7 +48,7 @@ class JoinedMarket:
         pool_sizes = dict(self._prices.groupBy("trade_date").agg(F.max("pool_size")).collect())
         self._pool_sizes = [pool_sizes[day] for day in days]
 
-    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
+    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str, stored: bool = False) -> Walked:
         """Run walks from opening holdings. Those whose tapes might not fit in one task go a day at a time instead."""
         spark, holdings = walks.sparkSession, materialize(holdings)
         limit = int(spark.conf.get(BLOCK_SETTING, str(DEFAULT_BLOCK_BYTES)))
@@ -68,7 +69,7 @@ class JoinedMarket:
         offered = _offered_tapes(series, self._calendar, Rule(stop_loss, gain_plateau))
         drawn = _drawn_tapes(draws, offered, len(self.days))
         tapes = _opening_tapes(small, holdings, series, self._calendar).unionByName(drawn, allowMissingColumns=True)
-        walked = _walk_in_blocks(small, tapes, self._calendar, int(n_bytes // limit) + 1, on_rebuy)
+        walked = _walk_in_blocks(small, tapes, self._calendar, int(n_bytes // limit) + 1, on_rebuy, stored)
         if not n_large:
             return walked
         stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, self.days, on_rebuy)
@@ -159,7 +160,9 @@ def _drawn_tapes(draws: DataFrame, offered: DataFrame, n_days: int) -> DataFrame
     return found.select("owner", "day", "slot", "ticker", own_days.alias("tape"))
 
 
-def _walk_in_blocks(walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, min_blocks: int, on_rebuy: str) -> Walked:
+def _walk_in_blocks(
+    walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, min_blocks: int, on_rebuy: str, stored: bool
+) -> Walked:
     """Bring blocks of walks together with their tapes, the same number of blocks in every task."""
     n_tasks = task_count(walks.sparkSession)
     n_blocks = n_tasks * math.ceil(min_blocks / n_tasks)
@@ -180,7 +183,7 @@ def _walk_in_blocks(walks: DataFrame, tapes: DataFrame, calendar: np.ndarray, mi
 
         return blocks.applyInArrow(walk_block, schema)
 
-    return Walked(*(compute(view, schema) for view, schema in VIEWS))
+    return build_views(compute, stored)
 
 
 def _purchase_tapes(batch: pa.RecordBatch, calendar: np.ndarray, rule: Rule) -> pa.RecordBatch:
@@ -210,8 +213,8 @@ def _supply(walks: pa.RecordBatch, tapes: pa.Table, calendar: np.ndarray) -> Sup
     """The market of one block. ``walks`` is sorted by id."""
     lots, prices, tickers = (tapes[name].combine_chunks() for name in ("lot", "tape", "ticker"))
     walk_of, day_of = np.searchsorted(to_numpy(walks["walk_id"]), to_numpy(tapes["owner"])), to_numpy(tapes["day"])
-    coded, lengths = tickers.dictionary_encode(), to_numpy(prices.value_lengths())
-    codes, origins = to_numpy(coded.indices), lengths.cumsum() - lengths - day_of
+    names, lengths = tickers.unique().sort(), to_numpy(prices.value_lengths())
+    codes, origins = to_numpy(pc.index_in(tickers, names)), lengths.cumsum() - lengths - day_of
 
     opens = to_numpy(lots.is_valid())
     held = pa.RecordBatch.from_struct_array(lots.drop_null())
@@ -232,4 +235,4 @@ def _supply(walks: pa.RecordBatch, tapes: pa.Table, calendar: np.ndarray) -> Sup
         rows = row_at[place(walk, slot, day)]
         return codes[rows], origins[rows]
 
-    return Supply(calendar, coded.dictionary, to_numpy(prices.flatten()), opening, draw)
+    return Supply(calendar, names, to_numpy(prices.flatten()), opening, draw)

@@ -7,10 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from foliowalk.functions.rule import GAIN_PLATEAU, STOP_LOSS
 from foliowalk.operators.vectors import to_numpy
-from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, PATH_SCHEMA, STOPPED
+from foliowalk.storage.workspace import materialize
+from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, PATH_SCHEMA, STOPPED, Walked
 
 # A lot's ticker is ``tickers[code]`` of its supply, and its price on the numbered day is ``tape[origin + day]``.
 _LOT = np.dtype(
@@ -31,6 +33,7 @@ _MEASURES = ("value", "cash", "n_holdings", "n_sales", "n_merges", "opening_weal
 class Supply(NamedTuple):
     """The market as a batch of walks sees it. ``tape`` is NaN where a price is missing.
 
+    The codes of priced tickers follow their binary order.
     ``draw(walks, slots, day)`` gives the code and origin of the ticker that each of those slots draws.
     """
 
@@ -88,20 +91,36 @@ class WalkBatch:
     def lot_history(self) -> Iterator[pa.RecordBatch]:
         """Run the walks, and give each lot when it leaves or its walk ends."""
         for day, _ in self._run():
-            for reason, lots in self.exits.items():
-                reported = lots[self.first_day[lots["walk"]] < day] if reason == STOPPED else lots
-                if len(reported):
-                    yield self._lot_rows(day, reported, reason)
+            yield from self._exit_rows(day)
+
+    def journal(self) -> Iterator[pa.RecordBatch]:
+        """Run the walks, and give the rows of all views. Each row has either a ``path`` or a ``lot``."""
+        for day, active in self._run():
+            walks = np.flatnonzero(active)
+            path = self._path_rows(day, walks).to_struct_array()
+            no_lot = pa.nulls(len(walks), pa.struct(self._lot_rows(day, self.lots[:0], None).schema))
+            yield pa.record_batch({"path": path, "lot": no_lot, "is_outcome": self.last_day[walks] == day})
+            for lots in self._exit_rows(day):
+                no_path, never = pa.nulls(len(lots), path.type), np.zeros(len(lots), bool)
+                yield pa.record_batch({"path": no_path, "lot": lots.to_struct_array(), "is_outcome": never})
+
+    def _exit_rows(self, day: int) -> Iterator[pa.RecordBatch]:
+        for reason, lots in self.exits.items():
+            reported = lots[self.first_day[lots["walk"]] < day] if reason == STOPPED else lots
+            if len(reported):
+                yield self._lot_rows(day, reported, reason)
 
     def _run(self) -> Iterator[tuple[int, np.ndarray]]:
         """Do one day after the other, pausing after each with its number and the walks whose period includes it."""
         runs = ~self.stopped & (self.first_day <= self.last_day)
-        opens_on = np.where(runs, self.first_day, -1)[self.supply.opening["walk"]]
+        opening = self.supply.opening
+        opening = opening.take(np.lexsort((opening["code"], opening["purchase_date"].astype("int64"), opening["walk"])))
+        opens_on = np.where(runs, self.first_day, -1)[opening["walk"]]
         for day in range(self.first_day.min(), self.last_day.max() + 1):
             active = (self.first_day <= day) & (day <= self.last_day)
             if not active.any():
                 continue
-            self.lots = np.concatenate([self.lots, self.supply.opening.compress(opens_on == day)])
+            self.lots = np.concatenate([self.lots, opening.compress(opens_on == day)])
             self.lots["price"] = self.supply.tape[self.lots["origin"] + day]
             self.stopped[self.lots["walk"][np.isnan(self.lots["price"])]] = True
             self._remove(self.stopped[self.lots["walk"]], STOPPED)
@@ -198,9 +217,16 @@ class WalkBatch:
 
 View = Callable[[WalkBatch], Iterator[pa.RecordBatch]]
 
-# How each field of ``Walked`` is computed, and its schema.
-VIEWS: tuple[tuple[View, str], ...] = (
-    (WalkBatch.paths, PATH_SCHEMA),
-    (WalkBatch.outcomes, PATH_SCHEMA),
-    (WalkBatch.lot_history, LOT_SCHEMA),
-)
+
+def build_views(compute: Callable[[View, str], DataFrame], stored: bool) -> Walked:
+    """The views of some walks, given a function that runs them for one view with its schema."""
+    if not stored:
+        paths, outcomes = compute(WalkBatch.paths, PATH_SCHEMA), compute(WalkBatch.outcomes, PATH_SCHEMA)
+        return Walked(paths, outcomes, compute(WalkBatch.lot_history, LOT_SCHEMA))
+    schema = f"path struct<{PATH_SCHEMA}>, lot struct<{LOT_SCHEMA}>, is_outcome boolean"
+    journal = materialize(compute(WalkBatch.journal, schema))
+    return Walked(
+        paths=journal.where("path IS NOT NULL").select("path.*"),
+        outcomes=journal.where("is_outcome").select("path.*"),
+        lots=journal.where("lot IS NOT NULL").select("lot.*"),
+    )

@@ -6,6 +6,9 @@ holdings, and ``copy_id`` tells apart the walks that share them, such as the tri
 A walk is valued on every trading day from ``start_date`` through ``end_date`` and trades on those after
 ``start_date``. It *stops* on the first day on which one of its holdings has no price. A walk whose ``cash`` is null
 counts as stopped from the outset, which is how one is carried over from an earlier period.
+
+Values are saved unrounded, so every way of walking adds lots in one order: opening lots before bought ones, then by
+purchase day, null first, then by ticker. Proceeds add the stop-loss sales in that order, and then the others.
 """
 
 from __future__ import annotations
@@ -69,8 +72,11 @@ class Market(Protocol):
 
     days: list[date]
 
-    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str) -> Walked:
-        """Run walks from opening ``holdings``, which come with their ``purchase_price``."""
+    def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str, stored: bool = False) -> Walked:
+        """Run walks from opening ``holdings``, which come with their ``purchase_price``.
+
+        Each view runs the walks when it is read. With ``stored`` they run once, right away, for all three.
+        """
 
 
 def plan_walks(rows: DataFrame, period: Period = Period(), rule: Rule = Rule(), **columns: Column) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import sample_deviation, tail_edge, tail_mean
@@ -30,7 +30,12 @@ class OpeningPriceError(ValueError):
 
 
 def walk_studies(
-    market: Market, studies: DataFrame, opening: DataFrame, on_rebuy: str = Rule.on_rebuy, first_trial: int = 1
+    market: Market,
+    studies: DataFrame,
+    opening: DataFrame,
+    on_rebuy: str = Rule.on_rebuy,
+    first_trial: Column | int = 1,
+    stored: bool = False,
 ) -> Walked:
     """Run ``n_trials`` trials of each runnable study. The views are keyed by ``study_id`` and ``trial_id``.
 
@@ -40,7 +45,7 @@ def walk_studies(
     seed = F.col("seed") if "seed" in studies.columns else study
     trials = replicate_trials(studies, first_trial)
     walks = plan_walks(trials, portfolio_id=study, copy_id=trial, draw_id=trial, seed=seed)
-    walked = market.walk(walks, opening.withColumnRenamed("study_id", "portfolio_id"), on_rebuy)
+    walked = market.walk(walks, opening.withColumnRenamed("study_id", "portfolio_id"), on_rebuy, stored)
     return Walked(*(view.withColumnsRenamed({"portfolio_id": "study_id", "copy_id": "trial_id"}) for view in walked))
 
 
@@ -77,9 +82,10 @@ def _prepare(prices: DataFrame, study: Study) -> tuple[Market, DataFrame, DataFr
     return market, settings, opening
 
 
-def monte_carlo_backtest(prices: DataFrame, study: Study = Study()) -> Walked:
+def monte_carlo_backtest(prices: DataFrame, study: Study = Study(), stored: bool = False) -> Walked:
     """Run one study. The views are keyed by ``trial_id``, and are empty if the period has no prices."""
-    return Walked(*(view.drop("study_id") for view in walk_studies(*_prepare(prices, study), study.rule.on_rebuy)))
+    walked = walk_studies(*_prepare(prices, study), study.rule.on_rebuy, stored=stored)
+    return Walked(*(view.drop("study_id") for view in walked))
 
 
 def monthly_monte_carlo(prices: DataFrame, study: Study = Study()) -> DataFrame:
@@ -116,7 +122,9 @@ def study_value_at_risk(studies: DataFrame, prices: DataFrame, noise: float = 1e
     Losses smaller than ``noise`` count as 0.
     """
     runnable = materialize(preflight(studies, prices).where(F.col("status") == RUNNABLE))
-    outcomes = walk_studies(open_market(prices), runnable, checked_opening(runnable)).outcomes
+    span = runnable.agg(F.min("start_date"), F.max("end_date")).first()
+    market = open_market(prices.where(F.col("trade_date").between(*span)))
+    outcomes = walk_studies(market, runnable, checked_opening(runnable)).outcomes
     loss = (F.col("opening_wealth") - wealth()) / F.col("opening_wealth")
     losses = outcomes.where(F.col("value").isNotNull()).select(
         "study_id", "trial_id", F.when(F.abs(loss) < noise, 0.0).otherwise(loss).alias("loss")

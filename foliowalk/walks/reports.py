@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import sample_deviation
 from foliowalk.functions.rule import SELL_REASONS, simple_return
-from foliowalk.operators.prices import PRICE_KEY
+from foliowalk.operators.holdings import mark_positions
+from foliowalk.operators.prices import PRICE_KEY, list_trading_days
 from foliowalk.operators.returns import TRADING_DAYS_PER_YEAR
 from foliowalk.operators.skew import lookup
 from foliowalk.walks.layout import OVERWRITTEN, STOPPED, wealth
 
+FINISHED = "finished"
+
 
 def stopped_walks(paths: DataFrame, *keys: str) -> DataFrame:
     """Each walk that met a missing price, with the day and the first ``ticker`` that lacked one."""
@@ -78,20 +81,30 @@ def holding_survival(lots: DataFrame, prices: DataFrame) -> DataFrame:
     return watched.select("days_held", "n_held", "n_sold", n_censored, survival.alias("survival"))
 
 
-def stop_causes(paths: DataFrame, downloaded: DataFrame) -> DataFrame:
+def stop_causes(
+    lots: DataFrame, holdings: DataFrame, accounts: DataFrame, prices: DataFrame, downloaded: DataFrame
+) -> DataFrame:
     """The missing prices that stopped accounts, with how many they stopped and the price that downloads offer for them.
 
-    An account is charged to the first ticker that it lacked. ``downloaded`` has one price per ticker and day.
+    An account counts for every price that it lacked on the day it stopped. ``prices`` are those of the walk, and
+    ``downloaded`` has one price per ticker and day.
     """
-    causes = stopped_walks(paths).groupBy(*PRICE_KEY).agg(F.count("*").alias("n_stopped"))
+    stranded = lots.where((F.col("reason") == STOPPED) & F.col("exit_price").isNull())
+    lacking = stranded.select("ticker", F.col("exit_date").alias("trade_date"))
+    # A walk that stops on its first day has no lots, so its opening holdings tell what it lacked.
+    for first_day in list_trading_days(prices)[:1]:
+        unpriced = mark_positions(holdings, prices, first_day).where(F.col("price").isNull())
+        lacking = lacking.union(lookup(unpriced, accounts, "portfolio_id", "left_semi").select("ticker", F.lit(first_day)))
+    causes = lacking.groupBy(*PRICE_KEY).agg(F.count("*").alias("n_stopped"))
     return causes.join(downloaded.select(*PRICE_KEY, F.col("price").alias("downloaded_price")), PRICE_KEY, "left")
 
 
-def wealth_attribution(lots: DataFrame, prices: DataFrame) -> DataFrame:
-    """Split the change in wealth of each account that holds something and finishes its walk through ``prices``.
+def wealth_attribution(lots: DataFrame, holdings: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Split each account's change in wealth over its walk through ``prices``.
 
     The change equals ``opening_gain`` on the lots it started with, from the first day on, plus ``replacement_gain``
-    on those it bought, less the ``overwritten`` value. ``turnover`` is what all its sales brought in.
+    on those it bought, less the ``overwritten`` value. ``turnover`` is what all its sales brought in. An account
+    that holds only cash has zeros. One whose ``status`` is ``stopped`` has no final wealth, and so has nulls.
     """
     ends = prices.groupBy("ticker").agg(
         F.min_by("price", "trade_date").alias("first_price"), F.max_by("price", "trade_date").alias("last_price")
@@ -102,24 +115,27 @@ def wealth_attribution(lots: DataFrame, prices: DataFrame) -> DataFrame:
     def total(condition: Column, per_share: Column) -> Column:
         return F.sum(F.when(condition, shares * per_share).otherwise(0.0))
 
-    return (
-        lookup(lots, ends, "ticker", "inner")
-        .groupBy("portfolio_id")
-        .agg(
-            total(~was_bought, final_price - F.col("first_price")).alias("opening_gain"),
-            total(was_bought, final_price - F.col("purchase_price")).alias("replacement_gain"),
-            total(reason == OVERWRITTEN, final_price).alias("overwritten"),
-            total(reason.isin(*SELL_REASONS), final_price).alias("turnover"),
-            F.count_if(reason == STOPPED).alias("n_stranded"),
-        )
-        .where(F.col("n_stranded") == 0)
-        .drop("n_stranded")
-    )
+    parts = {
+        "opening_gain": total(~was_bought, final_price - F.col("first_price")),
+        "replacement_gain": total(was_bought, final_price - F.col("purchase_price")),
+        "overwritten": total(reason == OVERWRITTEN, final_price),
+        "turnover": total(reason.isin(*SELL_REASONS), final_price),
+    }
+    n_stranded = F.count_if(reason == STOPPED).alias("n_stranded")
+    totals = lookup(lots, ends, "ticker", "inner").groupBy("portfolio_id").agg(n_stranded, *_named(parts))
+    holders = holdings.select("portfolio_id", F.lit(True).alias("holds")).distinct()
+    rows = accounts.select("portfolio_id").join(totals, "portfolio_id", "left").join(holders, "portfolio_id", "left")
+    # An account with holdings but without lots stopped on its first day.
+    finished = F.coalesce(F.col("n_stranded") == 0, F.col("holds").isNull())
+    known = {name: F.when(finished, F.coalesce(name, F.lit(0.0))) for name in parts}
+    return rows.select("portfolio_id", F.when(finished, FINISHED).otherwise(STOPPED).alias("status"), *_named(known))
 
 
 def performance(paths: DataFrame, index: DataFrame) -> DataFrame:
-    """Return, annualised volatility, deepest drawdown and beta of each account whose wealth stays positive throughout.
+    """Return, annualised volatility, deepest drawdown and beta of each account that has a path.
 
+    They are null unless its ``status`` is ``finished``. It is ``stopped`` if the account met a missing price, and
+    ``no_wealth`` if its wealth was 0 or less on some day, so that returns mean nothing.
     ``index`` has the market's ``mean_return`` for each trading day, and so is small enough to broadcast.
     """
     history = Window.partitionBy("portfolio_id").orderBy("trade_date")
@@ -129,15 +145,16 @@ def performance(paths: DataFrame, index: DataFrame) -> DataFrame:
         .withColumns({"before": F.lag("wealth").over(history), "peak": F.max("wealth").over(history)})
         .withColumn("ret", simple_return("wealth", "before"))
     )
-    return (
-        daily.groupBy("portfolio_id")
-        .agg(
-            simple_return(F.max_by("wealth", "trade_date"), F.min_by("wealth", "trade_date")).alias("total_return"),
-            (math.sqrt(TRADING_DAYS_PER_YEAR) * sample_deviation("ret")).alias("volatility"),
-            F.max(F.try_divide(F.col("peak") - F.col("wealth"), "peak")).alias("max_drawdown"),
-            F.regr_slope("ret", "mean_return").alias("beta"),
-            (F.count_if(F.col("wealth") > 0) == F.count("*")).alias("solvent"),
-        )
-        .where("solvent")
-        .drop("solvent")
-    )
+    status = F.when(F.count("wealth") < F.count("*"), STOPPED).when(F.min("wealth") > 0, FINISHED).otherwise("no_wealth")
+    measures = {
+        "total_return": simple_return(F.max_by("wealth", "trade_date"), F.min_by("wealth", "trade_date")),
+        "volatility": math.sqrt(TRADING_DAYS_PER_YEAR) * sample_deviation("ret"),
+        "max_drawdown": F.max(F.try_divide(F.col("peak") - F.col("wealth"), "peak")),
+        "beta": F.regr_slope("ret", "mean_return"),
+    }
+    known = {name: F.when(status == FINISHED, measure) for name, measure in measures.items()}
+    return daily.groupBy("portfolio_id").agg(status.alias("status"), *_named(known))
+
+
+def _named(columns: dict[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]

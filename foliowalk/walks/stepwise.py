@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from foliowalk.functions.rule import sell_reason, simple_return
+from foliowalk.functions.rule import STOP_LOSS, sell_reason, simple_return
 from foliowalk.operators.holdings import HOLDING_KEY, mark_positions
 from foliowalk.operators.skew import lookup
-from foliowalk.operators.trading import Trades, merge_positions, trade_day
+from foliowalk.operators.trading import Trades, merge_positions, sum_in_order, trade_day
 from foliowalk.storage.workspace import materialize, save, scratch_path
 from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, MERGED, PATH_SCHEMA, STOPPED, Walked
 
@@ -31,6 +31,11 @@ def _setting(name: str) -> Column:
     return F.col(f"portfolio_id.{name}")
 
 
+def _lot_order() -> list[Column]:
+    """The order in which every way of walking adds up lots."""
+    return [F.col("bought_shares").isNotNull(), F.col("purchase_date"), F.col("ticker")]
+
+
 def walk_stepwise(walks: DataFrame, holdings: DataFrame, prices: DataFrame, days: list[date], on_rebuy: str) -> Walked:
     """Run walks right away, each of which has at least one of the trading ``days``.
 
@@ -84,7 +89,8 @@ def _trade(lots: DataFrame, accounts: DataFrame, prices: DataFrame, day: date) -
     reason = sell_reason(simple_return("price", "purchase_price"), _setting("stop_loss"), _setting("gain_plateau"))
     judged = mark_positions(lots, prices, day).withColumn("reason", F.when(_setting("start_date") < day, reason))
     pool = prices.where((F.col("trade_date") == day) & F.col("pool_index").isNotNull())
-    return trade_day(materialize(judged), accounts, pool, day, _setting("seed"), "portfolio_id.draw_id")
+    sale_order = [F.col("reason") != STOP_LOSS, *_lot_order()]
+    return trade_day(materialize(judged), accounts, pool, day, _setting("seed"), "portfolio_id.draw_id", sale_order)
 
 
 def _ledger(trades: Trades, on_rebuy: str) -> DataFrame:
@@ -104,8 +110,9 @@ def _ledger(trades: Trades, on_rebuy: str) -> DataFrame:
 def _close_books(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each walk's path row for the day."""
     held = F.col("reason").isNull()
-    totals = ledger.groupBy("portfolio_id").agg(
-        F.sum(F.when(held, F.col("shares") * F.col("price"))).alias("worth"),
+    valued = ledger.withColumn("worth", sum_in_order(F.when(held, F.col("shares") * F.col("price")), _lot_order()))
+    totals = valued.groupBy("portfolio_id").agg(
+        F.max("worth").alias("worth"),
         F.count_if(held).alias("n_held"),
         F.count_if(F.col("reason") == MERGED).alias("n_merged"),
     )

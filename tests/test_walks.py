@@ -1,6 +1,8 @@
 """Walks through time: against brute force, one way of walking against the other, and their invariants."""
 
+import random
 import statistics
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foliowalk import Period, Rule, Study
+from foliowalk.functions.text import csv_line
 from foliowalk.operators.buy_and_hold import buy_and_hold
 from foliowalk.operators.holdings import with_purchase_price
 from foliowalk.operators.prices import filter_period
@@ -22,7 +25,18 @@ from foliowalk.walks.market import open_market
 from foliowalk.walks.monte_carlo import OpeningPriceError, monte_carlo_backtest, trials_until_converged
 from foliowalk.walks.reports import trade_log, wealth_attribution
 from tests import brute_force
-from tests.support import assert_rows, assert_tables, configured, rows_of, run_sql
+from tests.support import (
+    MANY_SLICES,
+    accounts_table,
+    assert_rows,
+    assert_tables,
+    configured,
+    executed_plan,
+    holdings_table,
+    prices_table,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture(scope="module")
@@ -92,9 +106,34 @@ def test_joining_gives_the_same_rows_as_broadcasting(spark, portfolios, on_rebuy
     expected = small.walk(walks, opening, on_rebuy)
     assert expected.lots.select("reason").distinct().count() == 5
     with configured(spark, {BLOCK_SETTING: max_walk_bytes}):
-        found = large.walk(walks, opening, on_rebuy)
+        found = large.walk(walks, opening, on_rebuy, stored=on_rebuy == "replace")
     for joined, broadcast in zip(found, expected):
-        assert_tables(joined.toArrow(), broadcast.toArrow())
+        assert joined.dtypes == broadcast.dtypes and Counter(joined.collect()) == Counter(broadcast.collect())
+
+
+def test_value_lines_are_identical_on_every_route_and_partitioning(spark):
+    generator, days = random.Random(0), [date(2018, 3, day) for day in (1, 2, 5)]
+    tickers = [f"{letter}{number}" for letter in "Aé😀" for number in range(20)]
+    prices = prices_table(spark, [(ticker, day, generator.uniform(80, 120)) for ticker in tickers for day in days])
+    held = [(key, ticker) for key in range(12) for ticker in generator.sample(tickers, 40)]
+    holdings = holdings_table(spark, [(*lot, generator.choice([None, *days]), generator.random()) for lot in held])
+    accounts = accounts_table(spark, [(key, 0.1 * key) for key in range(12)])
+
+    def lines(n_partitions, settings):
+        with configured(spark, {"spark.sql.shuffle.partitions": n_partitions, **MANY_SLICES, **settings}):
+            paths = backtest(holdings.repartition(n_partitions), accounts, prices).paths
+            return rows_of(paths.select(csv_line("portfolio_id", "trade_date", "value"), "cash"))
+
+    joined, stepwise = {BROADCAST_SETTING: 0}, {BROADCAST_SETTING: 0, BLOCK_SETTING: 1}
+    assert lines(4, {}) == lines(7, {}) == lines(4, joined) == lines(7, joined) == lines(3, stepwise)
+
+
+def test_stored_views_come_from_one_pass_and_equal_the_lazy_ones(portfolios):
+    holdings, accounts, prices = portfolios
+    job = plan_walks(accounts), with_purchase_price(holdings, prices), "replace"
+    market = open_market(filter_period(prices, Period()))
+    for stored, lazy in zip(market.walk(*job, stored=True), market.walk(*job)):
+        assert Counter(stored.collect()) == Counter(lazy.collect()) and "Arrow" not in executed_plan(stored)
 
 
 @pytest.mark.parametrize("name", ["study_batch_backtest", "rule_sweep", "trade_log"])
@@ -130,7 +169,8 @@ def test_trials_depend_on_neither_their_number_nor_partitioning(spark, prices):
 def test_attributed_gains_add_up_to_the_change_in_wealth(portfolios, prices):
     for rule in (Rule(), Rule(on_rebuy="accumulate")):
         walked = backtest(*portfolios, rule=rule)
-        parts = wealth_attribution(walked.lots, filter_period(prices, Period())).join(walked.outcomes, "portfolio_id")
+        attributed = wealth_attribution(walked.lots, *portfolios[:2], filter_period(prices, Period()))
+        parts = attributed.join(walked.outcomes, "portfolio_id")
         rest = F.expr("value + cash - opening_wealth - (opening_gain + replacement_gain - overwritten)")
         assert parts.agg(F.max(F.abs(rest))).first()[0] < 1e-7
 
