@@ -81,22 +81,22 @@ def ticker_beta(prices: DataFrame, min_returns: int = 20) -> DataFrame:
 def var_exceptions(prices: DataFrame, window: int = 100, worst: int = 5) -> DataFrame:
     """Per ticker, how often a return fell below the ``worst``-th smallest of the ``window`` returns before it."""
     series = return_series(daily_returns(prices)).where(F.size("rets") > window)
-    tested = series.withColumn("place", F.explode(F.sequence(F.lit(window), F.size("rets") - 1)))
 
-    def few_as_low(n_latest: int) -> Column:
-        latest = F.slice("rets", F.col("place") - n_latest + 1, n_latest)
-        return F.size(F.filter(latest, lambda earlier: earlier <= F.col("ret"))) < worst
-
-    # Counting needs no sort, and for most returns the latest fifth of the window already settles the matter.
-    exception_day = F.when(few_as_low(window // 5) & few_as_low(window), F.get("days", "place"))
-    return (
-        tested.withColumn("ret", F.get("rets", "place"))
-        .select("ticker", exception_day.alias("day"))
-        .groupBy("ticker")
-        .agg(
-            F.count("*").alias("n_tested"),
-            F.count("day").alias("n_exceptions"),
-            (F.count("day") / F.count("*")).alias("exception_rate"),
-            F.max("day").alias("last_exception"),
-        )
+    def is_exception(place: Column) -> Column:
+        def few_as_low(n_latest: int) -> Column:
+            latest = F.slice("rets", place - n_latest + 1, n_latest)
+            return F.size(F.filter(latest, lambda earlier: earlier <= F.get("rets", place))) < worst
+
+        # Counting needs no sort, and for most returns the latest fifth of the window already settles the matter.
+        return few_as_low(window // 5) & few_as_low(window)
+
+    # The search runs inside the ticker's one row. The generator makes Spark do it once for all three uses.
+    places = F.filter(F.sequence(F.lit(window), F.size("rets") - 1), is_exception)
+    n_tested, n_exceptions = (F.size("rets") - window).cast("bigint"), F.size("places").cast("bigint")
+    return series.withColumn("places", F.explode(F.array(places))).select(
+        "ticker",
+        n_tested.alias("n_tested"),
+        n_exceptions.alias("n_exceptions"),
+        (n_exceptions / n_tested).alias("exception_rate"),
+        F.get("days", F.array_max("places")).alias("last_exception"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.rule import sell_reason, simple_return
 from foliowalk.operators.holdings import HOLDING_COLUMNS, HOLDING_KEY, mark_positions, with_purchase_price
-from foliowalk.operators.prices import price_as_of, price_series, price_versions
+from foliowalk.operators.prices import PRICE_KEY, list_trading_days, price_as_of, price_series, price_versions
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.settings import Period, Rule
 from foliowalk.storage.workspace import materialize
@@ -63,24 +63,28 @@ def kept_positions(holdings: DataFrame, signals: DataFrame) -> DataFrame:
 def signal_revisions(
     holdings: DataFrame, loads: DataFrame, period: Period = Period(), rule: Rule = Rule()
 ) -> DataFrame:
-    """Each holding and priced day whose signal was different that evening (UTC) than it is with all loads since.
+    """Each holding and trading day whose signal was different that evening (UTC) than it is with all loads since.
 
     A backtest sees the final prices, so these are the days on which it knows more than anyone did at the time.
-    Both signals are worked out once per ticker and purchase day, however many portfolios share the two.
+    Both follow :func:`sell_signals`: a missing purchase price gives no signal, and a missing price of the day is a
+    return of -1, and so a stop-loss. They are worked out once per ticker and purchase day.
     """
     key = ["ticker", "purchase_date"]
     histories = materialize(price_versions(loads.where(F.col("trade_date") <= period.end)))
     paid = histories.select("ticker", F.col("trade_date").alias("purchase_date"), F.col("versions").alias("paid"))
+    later = histories.where(F.col("trade_date") > period.start)
+    calendar = list_trading_days(later)
     days = (
         holdings.select(key)
         .distinct()
         .join(paid, key)
-        .join(histories.where(F.col("trade_date") > period.start), "ticker")
+        .withColumn("trade_date", F.explode(F.lit(calendar).cast("array<date>")))
         .where(F.col("trade_date") > F.col("purchase_date"))
+        .join(later, PRICE_KEY, "left")
     )
 
     def ret_as_of(day: Column) -> Column:
-        return simple_return(price_as_of("versions", day), price_as_of("paid", day))
+        return simple_return(F.coalesce(price_as_of("versions", day), F.lit(0.0)), price_as_of("paid", day))
 
     returns = days.withColumns({"ret_then": ret_as_of(F.col("trade_date")), "ret_now": ret_as_of(F.lit(date.max))})
     judged = returns.withColumns(
@@ -100,29 +104,30 @@ def _first_signal(series: Column, position: Column, purchase_price: Column, rule
     def sells(entry: Column) -> Column:
         return sell_reason(simple_return(entry["price"], purchase_price), rule.stop_loss, rule.gain_plateau).isNotNull()
 
-    steps = [(0, F.lit(4)), (4, F.lit(28)), (32, F.size(series))]
+    steps = [(0, F.lit(4)), (4, F.lit(28)), (32, F.lit(224)), (256, F.size(series))]
     return F.coalesce(*(F.get(F.filter(F.slice(series, position + skip, n), sells), 0) for skip, n in steps))
 
 
-def _with_signal(rows: DataFrame, position: Column, rule: Rule) -> DataFrame:
-    """Replace ``series`` by the ``signal_date``, ``ret`` and ``reason`` of its first signal, all null without one."""
-    found = _first_signal(F.col("series"), position, F.col("purchase_price"), rule)
-    # The generator makes Spark search once, however often the result is used afterwards.
-    searched = rows.withColumn("signal", F.explode(F.array(found))).drop("series")
-    returns = searched.withColumns(
+def _with_signal(rows: DataFrame, rule: Rule) -> DataFrame:
+    """Replace ``signal``, an entry of a price series or null, by its ``signal_date``, ``ret`` and ``reason``."""
+    returns = rows.withColumns(
         {"signal_date": F.col("signal.trade_date"), "ret": simple_return("signal.price", "purchase_price")}
     )
     return with_sell_reason(returns.drop("signal"), rule)
 
 
 def first_exit(prices: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """For a purchase at each price, the first later priced day on which the rule sells it; reason ``open`` if none."""
-    purchases = (
-        price_series(spread(prices, "ticker"))
-        .select("ticker", "series", F.posexplode("series").alias("place", "entry"))
-        .withColumns({"purchase_date": F.col("entry.trade_date"), "purchase_price": F.col("entry.price")})
-    )
-    return _with_signal(purchases, F.col("place") + 2, rule).select(
+    """For a purchase at each price, the first later priced day on which the rule sells it; reason ``open`` if none.
+
+    A ticker's history is searched inside its one row, and only the results become rows.
+    """
+
+    def purchase(entry: Column, place: Column) -> Column:
+        signal = _first_signal(F.col("series"), place + 2, entry["price"], rule).alias("signal")
+        return F.struct(entry["trade_date"].alias("purchase_date"), entry["price"].alias("purchase_price"), signal)
+
+    purchases = price_series(spread(prices, "ticker")).select("ticker", F.inline(F.transform("series", purchase)))
+    return _with_signal(purchases, rule).select(
         "ticker",
         "purchase_date",
         F.col("signal_date").alias("exit_date"),
@@ -138,8 +143,15 @@ def first_alerts(holdings: DataFrame, prices: DataFrame, after: date, rule: Rule
     The search runs once per ticker and purchase day, however many portfolios share the two.
     """
     purchases = with_purchase_price(holdings.select("ticker", "purchase_date").distinct(), prices)
-    watched = purchases.join(price_series(prices.where(F.col("trade_date") > after)), "ticker")
-    n_passed = F.size(F.filter("series", lambda entry: entry["trade_date"] <= F.col("purchase_date")))
-    signals = _with_signal(watched, n_passed + 1, rule)
+    paid = F.collect_list(F.struct("purchase_date", "purchase_price")).alias("purchases")
+    per_ticker = purchases.where(F.col("purchase_price").isNotNull()).groupBy("ticker").agg(paid)
+    watched = per_ticker.join(price_series(prices.where(F.col("trade_date") > after)), "ticker")
+
+    def search(purchase: Column) -> Column:
+        n_passed = F.size(F.filter("series", lambda entry: entry["trade_date"] <= purchase["purchase_date"]))
+        signal = _first_signal(F.col("series"), n_passed + 1, purchase["purchase_price"], rule)
+        return purchase.withField("signal", signal)
+
+    signals = _with_signal(watched.select("ticker", F.inline(F.transform("purchases", search))), rule)
     alerts = lookup(holdings, signals.where(F.col("reason").isNotNull()), ["ticker", "purchase_date"], "inner")
     return alerts.select(*HOLDING_KEY, F.col("signal_date").alias("alert_date"), "reason", "ret")

@@ -77,10 +77,10 @@ SIGNAL_REVISIONS = f"""
 WITH {PRICED}, {HOLDINGS},
 loads AS (SELECT *, make_timestamp(epoch_us(loaded_at))::DATE AS load_date FROM usable),
 watched AS (
-    SELECT ticker, purchase_date, trade_date, (price - paid) / paid AS ret_now
+    SELECT ticker, purchase_date, trade_date, (coalesce(price, 0) - paid) / paid AS ret_now
     FROM (SELECT DISTINCT ticker, purchase_date FROM holdings)
     JOIN (SELECT ticker, trade_date AS purchase_date, price AS paid FROM priced) USING (ticker, purchase_date)
-    JOIN priced USING (ticker)
+    CROSS JOIN calendar LEFT JOIN priced USING (ticker, trade_date)
     WHERE trade_date > greatest(purchase_date, DATE '2018-03-01') AND trade_date <= '2018-03-31'),
 evenings AS (
     SELECT w.*, arg_max(price, row_id) FILTER (loads.trade_date = w.trade_date) AS quoted,
@@ -88,7 +88,8 @@ evenings AS (
     FROM watched w LEFT JOIN loads
     ON loads.ticker = w.ticker AND loads.trade_date IN (w.trade_date, w.purchase_date) AND load_date <= w.trade_date
     GROUP BY ALL)
-SELECT portfolio_id, ticker, trade_date, (quoted - paid) / paid AS ret_then, {sell_reason("ret_then")} AS reason_then,
+SELECT portfolio_id, ticker, trade_date,
+       (coalesce(quoted, 0) - paid) / paid AS ret_then, {sell_reason("ret_then")} AS reason_then,
        ret_now, {sell_reason("ret_now")} AS reason_now
 FROM holdings JOIN evenings USING (ticker, purchase_date) WHERE reason_then IS DISTINCT FROM reason_now"""
 
