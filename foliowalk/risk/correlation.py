@@ -1,9 +1,9 @@
-"""Tickers that move almost alike, found without comparing every ticker with every other.
+"""Tickers that move almost alike. Their unit return vectors are compared in *tiles*, one matrix product each.
 
-Random hyperplanes (Charikar, 2002) sort the unit return vectors into buckets, several times over. Highly correlated
-tickers share a bucket in at least one of these *bands* with a known probability, and the buckets get finer as the
-market grows. A bucket is compared in *tiles* of bounded size, one matrix product each, so that a crowded bucket
-spreads over many tasks. Only pairs whose exact correlation reaches the threshold leave a task.
+For pairs, where a rare miss is allowed, random hyperplanes (Charikar, 2002) sort the vectors into buckets, several
+times over. Highly correlated tickers share a bucket in at least one of these *bands* with a known probability, and
+the buckets get finer as the market grows. For groups no link may be missed, so tiles are skipped only where the
+triangle inequality proves them empty. Tiles have a bounded size, so a crowd spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.components import connected_components
+from foliowalk.operators.ordering import number_rows
 from foliowalk.operators.prices import list_trading_days
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.operators.vectors import VectorTable, return_vectors, to_lists, to_matrix
@@ -26,6 +27,8 @@ from foliowalk.storage.workspace import materialize
 _BUCKET = ["band", "bucket"]
 # Unrelated stocks still follow the market, so a hyperplane leaves two of them on one side more often than not.
 _CHANCE_AGREEMENT = 0.6
+# More than rounding can add to an angle, in radians.
+_ANGLE_SLACK = 1e-6
 
 
 class Hashing(NamedTuple):
@@ -75,25 +78,14 @@ def _bucket_members(vectors: VectorTable, hashing: Hashing, seed: int) -> DataFr
     return signed.select("*", F.posexplode("signature").alias(*_BUCKET))
 
 
-def _tiles(members: DataFrame, tile_size: int, exempt: Column) -> DataFrame:
-    """Cut each bucket into shards, and send each member to the tiles that pair its shard with another or itself.
-
-    ``exempt`` members need no comparison with each other. They get shards of their own, which meet only the rest.
-    """
-    members = members.withColumn("exempt", exempt)
-    sizes = members.groupBy(*_BUCKET).agg(
-        F.count("*").alias("n_members"),
-        F.ceil(F.count_if(~F.col("exempt")) / tile_size).alias("n_open"),
-        F.ceil(F.count_if("exempt") / tile_size).alias("n_exempt"),
-    )
-    n_open, n_exempt, ticket = F.col("n_open"), F.col("n_exempt"), F.xxhash64("ticker", "band")
-    shard = F.when(F.col("exempt"), n_open + F.pmod(ticket, n_exempt)).otherwise(F.pmod(ticket, n_open))
-    n_partners = F.when(F.col("exempt"), n_open).otherwise(n_open + n_exempt)
+def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Cut each bucket into shards, and send each member to the tiles that pair its shard with another or itself."""
+    sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
+    n_shards = F.ceil(F.col("n_members") / tile_size)
     return (
-        lookup(members, sizes.where((F.col("n_members") > 1) & (n_open > 0)), _BUCKET, "inner")
-        .withColumn("shard", shard)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")})
+        lookup(members, sizes, _BUCKET, "inner")
+        .withColumn("shard", F.pmod(F.xxhash64("ticker", "band"), n_shards))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     )
 
 
@@ -118,8 +110,9 @@ def _compare(
         ends = rows[i], columns[j]
         return report(Tile(members, np.minimum(*ends), np.maximum(*ends), np.minimum(products[i, j], 1.0)))
 
-    key = [*_BUCKET, "first_shard", "second_shard"]
-    dealt = spread(vectors.attach(tiles.select(*key, "shard", "ticker", *carry)), *key)
+    shards = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
+    key = [*(name for name in _BUCKET if name in tiles.columns), *shards]
+    dealt = spread(vectors.attach(tiles.withColumns(shards).select(*key, "shard", "ticker", *carry)), *key)
     return dealt.groupBy(*key).applyInArrow(compare, schema)
 
 
@@ -167,51 +160,66 @@ def correlated_pairs(
     vectors = _unit_vectors(prices, threshold)
     members = _bucket_members(vectors, Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size), seed)
     schema = "ticker_a string, ticker_b string, correlation double"
-    return _compare(_tiles(members, tile_size, F.lit(False)), vectors, threshold, _new_pairs, schema, "signature")
+    return _compare(_tiles(members, tile_size), vectors, threshold, _new_pairs, schema, "signature")
 
 
-def correlation_groups(
-    prices: DataFrame,
-    threshold: float = 0.9,
-    miss_rate: float = 1e-12,
-    bucket_size: int = 256,
-    tile_size: int = 2048,
-    seed: int = 0,
-) -> DataFrame:
-    """Group the tickers that chains of correlations of ``threshold`` or more connect, under their first ticker.
+def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> DataFrame:
+    """Each ticker's ``angles`` to some tickers picked by hash, and its ``pivot``: the first linked one, else the nearest."""
+    pivots, width = vectors.rows.orderBy(F.xxhash64("ticker"), "ticker").limit(n_pivots).toArrow(), vectors.width
+    names, directions = pivots["ticker"].combine_chunks(), to_matrix(pivots["vector"].combine_chunks(), width)
 
-    While one bucket's tiles take fewer copies of a vector than the bands would, no hyperplanes are used and no link
-    can be missed. In a larger market a link right at the threshold is missed with probability ``miss_rate``.
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            correlations = np.clip(to_matrix(batch["vector"], width) @ directions.T, -1, 1)
+            own = np.minimum(correlations, threshold).argmax(axis=1)
+            yield pa.record_batch(
+                {
+                    "ticker": batch["ticker"],
+                    "pivot": names.take(own),
+                    "closeness": correlations[np.arange(len(own)), own],
+                    "angles": to_lists(np.arccos(correlations)),
+                }
+            )
+
+    schema = "ticker string, pivot string, closeness double, angles array<double>"
+    return materialize(vectors.rows.mapInArrow(locate, schema))
+
+
+def _open_tiles(members: DataFrame, threshold: float, n_shards: int, n_pivots: int) -> DataFrame:
+    """``shard, partner``, both ways round, for the pairs of shards that may hold a link that is not yet known."""
+    is_crowd = (F.min("closeness") >= threshold) & (F.min("pivot") == F.max("pivot"))
+    lowest, highest = (F.array(*(edge(F.get("angles", n)) for n in range(n_pivots))) for edge in (F.min, F.max))
+    outline = F.struct(lowest.alias("lowest"), highest.alias("highest"), F.when(is_crowd, F.min("pivot")).alias("crowd"))
+    shards = members.groupBy("shard").agg(outline.alias("own"))
+    pairs = spread(shards, "shard").withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+
+    def gap(inner: str, outer: str) -> Column:
+        return F.array_max(F.zip_with(f"{outer}.lowest", f"{inner}.highest", lambda far, near: far - near))
+
+    within_reach = F.greatest(gap("own", "other"), gap("other", "own")) <= math.acos(threshold) + _ANGLE_SLACK
+    connected = F.coalesce(F.col("own.crowd") == F.col("other.crowd"), F.lit(False))
+    outlined = pairs.join(shards.toDF("partner", "other"), "partner", "left")
+    return outlined.where(within_reach & ~connected).select("shard", "partner")
+
+
+def correlation_groups(prices: DataFrame, threshold: float = 0.9, tile_size: int = 2048, n_pivots: int = 32) -> DataFrame:
+    """Group the tickers that chains of correlations of ``threshold`` or more connect, under their first ticker.
 
-    A crowd of look-alikes is not compared pair by pair. A first pass compares each bucket with one shard of itself,
-    which is enough to connect such a crowd. A second pass makes all remaining comparisons, but for those within a
-    bucket's largest group, which could add nothing.
+    The result is exact at every size. Tickers are lined up by their pivot and cut into shards. Two shards are not
+    compared if their angles to some pivot differ by more than a link allows, or if all their members are linked to
+    the same pivot already, as in a crowd of look-alikes. In a market without such structure all pairs of shards remain.
     """
     vectors = _unit_vectors(prices, threshold)
-    hashing = Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size)
-    if vectors.n_tickers <= hashing.n_bands * tile_size:
-        hashing = Hashing(1, 0)
-    members = _bucket_members(vectors, hashing, seed)
-    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / tile_size).alias("n_shards"))
-    members = lookup(members, sizes, _BUCKET, "inner")
-
-    def links(rows: DataFrame, exempt: Column) -> DataFrame:
-        tiles = _tiles(rows, tile_size, exempt)
-        return _compare(tiles, vectors, threshold, _spanning_links, "node string, root string")
-
-    def with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-        found = rows.join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
-        return found.withColumn("group_ticker", F.coalesce("root", "ticker")).drop("root")
-
-    roots = connected_components(links(members, F.pmod(F.xxhash64("ticker"), "n_shards") > 0))
-    if vectors.n_tickers > tile_size:
-        crowded = materialize(with_group(members.where(F.col("n_shards") > 1).select("ticker", *_BUCKET), roots))
-        shares = crowded.groupBy(*_BUCKET, "group_ticker").count()
-        biggest = F.max(F.struct("count", "group_ticker"))["group_ticker"]
-        largest = shares.groupBy(*_BUCKET).agg(biggest.alias("largest"))
-        more = links(lookup(crowded, largest, _BUCKET, "inner"), F.col("group_ticker") == F.col("largest"))
-        roots = connected_components(roots.union(more))
-
-    grouped = with_group(vectors.rows.select("ticker"), roots)
+    is_linked = F.col("closeness") >= threshold
+    lined_up = number_rows(_around_pivots(vectors, threshold, n_pivots), [is_linked, "pivot", "closeness", "ticker"], "place")
+    members = lined_up.withColumn("shard", F.floor(F.col("place") / tile_size))
+
+    open_tiles = _open_tiles(members, threshold, math.ceil(vectors.n_tickers / tile_size), n_pivots)
+    tiles = members.select("ticker", "shard").join(open_tiles, "shard")
+    links = _compare(tiles, vectors, threshold, _spanning_links, "node string, root string")
+    roots = connected_components(links.union(members.where(is_linked).select("ticker", "pivot")))
+
+    found = members.select("ticker").join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
+    grouped = found.withColumn("group_ticker", F.coalesce("root", "ticker"))
     group_sizes = grouped.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
     return lookup(grouped, group_sizes, "group_ticker", "inner").select("ticker", "group_ticker", "group_size")

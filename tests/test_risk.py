@@ -7,6 +7,7 @@ import pytest
 
 from foliowalk.operators.skew import BROADCAST_SETTING
 from foliowalk.plans import inputs
+from foliowalk.risk import correlation
 from foliowalk.risk.correlation import Hashing, correlated_pairs, correlation_groups
 from foliowalk.risk.min_variance import min_variance_weights
 from foliowalk.risk.scenarios import ScenarioBook, historical_var, resampled_var, risk_contributions, worst_stretch
@@ -98,7 +99,7 @@ def test_pairs_found_by_hashing_are_true_and_listed_once(look_alikes, no_broadca
     check_pairs(rows_of(correlated_pairs(prices, bucket_size=20, tile_size=32)), correlations)
 
 
-@pytest.mark.parametrize("settings", [{"tile_size": 32}, {"tile_size": 8, "bucket_size": 100}], ids=["whole", "hashed"])
+@pytest.mark.parametrize("settings", [{"tile_size": 32}, {"tile_size": 8, "n_pivots": 3}], ids=["coarse", "fine"])
 def test_groups_follow_chains_across_tiles(look_alikes, settings):
     prices, correlations = look_alikes
     reach = (correlations.to_numpy() >= 0.9).astype(float)
@@ -110,6 +111,16 @@ def test_groups_follow_chains_across_tiles(look_alikes, settings):
     assert_rows(rows_of(correlation_groups(prices, **settings)), expected)
 
 
+def test_separate_crowds_are_grouped_without_comparing_their_members(spark, monkeypatch):
+    rng, opened = np.random.default_rng(2), []
+    returns = np.repeat(rng.normal(size=(3, 60)), 40, axis=0) + rng.normal(size=(120, 60)) / 20
+    open_tiles = correlation._open_tiles
+    monkeypatch.setattr(correlation, "_open_tiles", lambda *args: opened.append(open_tiles(*args)) or opened[0])
+    groups = correlation_groups(prices_from_returns(spark, returns / 100), tile_size=10)
+    assert rows_of(groups.drop("ticker").distinct()) == [("T000", 40), ("T040", 40), ("T080", 40)]
+    assert opened[0].isEmpty()
+
+
 def test_comparisons_per_ticker_grow_far_slower_than_the_market():
     small, large = (Hashing.plan(n, 0.9, 0.001, 256) for n in (10**4, 10**8))
     assert large.n_planes > small.n_planes and large.n_bands < 25 * small.n_bands
