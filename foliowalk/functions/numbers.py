@@ -25,12 +25,6 @@ def is_positive(number: Column | str) -> Column:
     return (number > 0.0) & (number < math.inf)
 
 
-def clip(number: Column | str, limit: float) -> Column:
-    """The number, limited to ``limit`` either way; null for null."""
-    number = as_column(number)
-    return F.when(number > limit, limit).when(number < -limit, -limit).otherwise(number)
-
-
 def is_constant(number: Column | str) -> Column:
     """Aggregate: whether all values of the group are equal, which a variance tells only up to rounding."""
     return F.min(number) == F.max(number)

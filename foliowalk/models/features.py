@@ -12,23 +12,21 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foliowalk.functions.numbers import clip
 from foliowalk.operators.returns import with_daily_return
 
 SWING_FEATURES = ("swing_short", "swing_medium", "swing_long")
 FEATURES = (*SWING_FEATURES, "momentum", "drift", "off_peak")
 
-# Returns are clipped to this size, so that one bad price does not pass for a volatile stock.
-_MAX_MOVE = 0.15
+# Beyond this size a move grows only with the logarithm of its return, so that one bad price is no volatile stock.
+_LARGE_MOVE = 0.05
 # Every average of move sizes starts from one move of this size, so that a new ticker has features too.
 _TYPICAL_MOVE = 0.01
-_MIN_HISTORY = 20
 _RIDGE = 1e-4
 _NO_VARIANCE = 1e-12
 
 
 def with_features(prices: DataFrame) -> DataFrame:
-    """Add ``ret``, the clipped ``move``, ``n_returns`` and the never-null ``FEATURES``. None looks past its day."""
+    """Add ``ret``, the damped ``move``, ``n_returns`` and the never-null ``FEATURES``. None looks past its day."""
     history = Window.partitionBy("ticker").orderBy("trade_date")
     so_far = history.rowsBetween(Window.unboundedPreceding, 0)
     move = F.coalesce("move", F.lit(0.0))
@@ -49,7 +47,7 @@ def with_features(prices: DataFrame) -> DataFrame:
 
     swings = (F.log(mean("total_swing", n_days, _TYPICAL_MOVE)) for n_days in (10, 40, None))
     features = dict(zip(SWING_FEATURES, swings), momentum=mean("total_move", 40), drift=mean("total_move", None))
-    moves = with_daily_return(prices).withColumn("move", clip("ret", _MAX_MOVE))
+    moves = with_daily_return(prices).withColumn("move", _LARGE_MOVE * F.asinh(F.col("ret") / _LARGE_MOVE))
     return moves.withColumns(totals).withColumns(features).drop("total_move", "total_swing")
 
 
@@ -59,7 +57,7 @@ def following_days(n_days: int) -> WindowSpec:
 
 
 def _is_example() -> Column:
-    return (F.col("n_returns") >= _MIN_HISTORY) & F.col("label").isNotNull()
+    return F.col("label").isNotNull()
 
 
 def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:

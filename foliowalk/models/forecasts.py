@@ -54,14 +54,14 @@ def volatility_forecast(
     """
     horizon = period.end - period.start + timedelta(days=1)
     ahead = following_days(horizon.days)
-    log_size_ahead = F.log(F.avg(F.col("move") * F.col("move")).over(ahead)) / 2
+    log_size_ahead = F.log(F.avg(F.col("ret") * F.col("ret")).over(ahead)) / 2
     history = materialize(
         with_features(prices.where(F.col("trade_date") < period.start)).select(
             "ticker",
             "trade_date",
             "n_returns",
             *SWING_FEATURES,
-            F.when(F.count("move").over(ahead) >= min_within, log_size_ahead).alias("label"),
+            F.when(F.count("ret").over(ahead) >= min_within, log_size_ahead).alias("label"),
         )
     )
     known = history.where(F.col("trade_date") < period.start - horizon)

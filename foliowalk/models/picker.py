@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foliowalk.functions.numbers import clip
 from foliowalk.functions.rule import simple_return
 from foliowalk.models.features import FEATURES, fit_growing_least_squares, following_days, with_features
 from foliowalk.operators.holdings import with_purchase_price
@@ -19,13 +18,13 @@ from foliowalk.walks.layout import plan_walks, wealth
 from foliowalk.walks.market import open_market
 
 _HORIZON_DAYS = 30
-_MAX_LABEL = 0.5
 
 
 def monthly_scores(prices: DataFrame, months: list[Period]) -> DataFrame:
-    """Per ticker and month, the ``score``: its return over the next 30 days, as predicted on the eve of the month.
+    """Per ticker and month, the ``score``: its log return over 30 days, as predicted on the eve of the month.
 
     Each month has a model of its own, trained on the purchases whose 30 days were over before that month began.
+    Until there are any, the score is the ticker's mean move so far.
     """
     if not months:
         return literal_table(prices.sparkSession, [], "ticker string, month_start date, score double")
@@ -38,7 +37,7 @@ def monthly_scores(prices: DataFrame, months: list[Period]) -> DataFrame:
         with_features(prices.where(day < months[-1].start))
         .withColumn("next_day", F.coalesce(next_day, F.lit(date.max)))
         .withColumn("later_price", F.last("price").over(following_days(_HORIZON_DAYS)))
-        .withColumn("label", clip(simple_return("later_price", "price"), _MAX_LABEL))
+        .withColumn("label", F.log("later_price") - F.log("price"))
         .select("ticker", "trade_date", "next_day", "n_returns", *FEATURES, "label")
     )
     first_model = n_begun(F.date_add(day, _HORIZON_DAYS))
@@ -63,17 +62,19 @@ def shortlist(prices: DataFrame, scores: DataFrame, share: float) -> DataFrame:
     return ranked.select(*prices.columns, _is_shortlisted(share).alias("drawable"))
 
 
-def picker_accuracy(prices: DataFrame, shortlist_share: float = 0.2, warm_up_months: int = 3) -> DataFrame:
-    """For each month after the first few, how the picker's scores fared against the returns that followed.
+def picker_accuracy(prices: DataFrame, shortlist_share: float = 0.2) -> DataFrame:
+    """For every month of the history, how the picker's scores fared against the returns that followed.
 
     A return runs from a ticker's first to its last price in the month. ``correlation`` is that of score and return,
-    and the picker has earned its keep where ``shortlist_return`` exceeds ``market_return``.
+    and the picker has earned its keep where ``shortlist_return`` exceeds ``market_return``. All three are over the
+    ``n_tickers`` that had a price before the month, and are null if there are none, as in the first month.
     """
-    scores = monthly_scores(prices, monthly_periods(list_trading_days(prices))[warm_up_months:])
+    months = monthly_periods(list_trading_days(prices))
+    scores = monthly_scores(prices, months)
     ret = simple_return(F.max_by("price", "trade_date"), F.min_by("price", "trade_date"))
     returns = prices.groupBy("ticker", F.trunc("trade_date", "month").alias("month_start")).agg(ret.alias("ret"))
     outcomes = materialize(returns.join(scores, ["ticker", "month_start"]))
-    return (
+    measured = (
         rank_within(outcomes, ["month_start"], [F.desc("score"), "ticker"])
         .groupBy("month_start")
         .agg(
@@ -83,6 +84,8 @@ def picker_accuracy(prices: DataFrame, shortlist_share: float = 0.2, warm_up_mon
             F.avg("ret").alias("market_return"),
         )
     )
+    starts = literal_table(prices.sparkSession, [(month.start.replace(day=1),) for month in months], "month_start date")
+    return starts.join(measured, "month_start", "left").fillna(0, ["n_tickers"])
 
 
 def learned_replacement_backtest(

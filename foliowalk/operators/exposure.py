@@ -99,7 +99,7 @@ def approx_distinct_holders(positions: DataFrame, log2_entries: int = 14) -> Dat
     return counts.fillna(EVERYTHING, ["ticker"]).select("overall", "ticker", "n_rows", "n_portfolios")
 
 
-def _log_growth(flows: Column, value: Column, max_steps: int = 60) -> Column:
+def _log_growth(flows: Column, value: Column, max_steps: int = 60, tolerance: float = 1e-12) -> Column:
     """The x for which ``cost * exp(x * age)``, summed over the flows, equals the value.
 
     The logarithm of that sum is convex and rising in x, so Newton's method descends to the root from any point
@@ -117,11 +117,16 @@ def _log_growth(flows: Column, value: Column, max_steps: int = 60) -> Column:
             return F.struct((state["x"] - step).alias("x"), step.alias("step"))
 
         zero = F.struct(F.lit(0.0).alias("worth"), F.lit(0.0).alias("slope"))
-        return F.when(state["step"] > 1e-12, F.aggregate(flows, zero, add, advance)).otherwise(state)
+        return F.when(state["step"] > tolerance, F.aggregate(flows, zero, add, advance)).otherwise(state)
 
     above = F.array_min(F.transform(flows, lambda flow: (F.log(value) - F.log(flow["cost"])) / flow["age"]))
     start = F.struct(above.alias("x"), F.lit(1.0).alias("step"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), start, newton)["x"]
+    unsettled = F.raise_error(f"the rate of return has not converged after {max_steps} steps")
+
+    def settled(state: Column) -> Column:
+        return F.when(state["step"] > tolerance, unsettled).otherwise(state["x"])
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(max_steps)), start, newton, settled)
 
 
 def portfolio_irr(holdings: DataFrame, prices: DataFrame, day: date) -> DataFrame:

@@ -181,8 +181,9 @@ def test_picker_accuracy_matches_pandas(prices):
     table = table.assign(ret=march.last() / march.first() - 1).dropna().sort_values("score", ascending=False)
     best, everything = table["ret"].head(len(table) // 5).mean(), table["ret"].mean()
     found = sorted(picker_accuracy(prices).collect())
-    assert [row.month_start.month for row in found] == [12, 1, 2, 3, 4]
-    assert found[3][1:] == pytest.approx((len(table), table["score"].corr(table["ret"]), best, everything))
+    assert [row.month_start.month for row in found] == [9, 10, 11, 12, 1, 2, 3, 4]
+    assert found[0][1:] == (0, None, None, None) and all(row.n_tickers for row in found[1:])
+    assert found[6][1:] == pytest.approx((len(table), table["score"].corr(table["ret"]), best, everything))
 
 
 def test_picker_beats_random_draws_where_trends_last(spark):
