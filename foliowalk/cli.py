@@ -16,7 +16,6 @@ from foliowalk.jobs import price_tables, resumable_backtest, simulations, study_
 from foliowalk.plans import inputs
 from foliowalk.plans.catalog import QUERIES
 from foliowalk.settings import REBUY_POLICIES, VALUATION_DAY, Period, Rule, Study
-from foliowalk.sources.quote_files import stream_quote_folder
 from foliowalk.sources.tables import load_table, stream_table
 from foliowalk.storage.files import require_absent
 from foliowalk.storage.store import Store
@@ -158,7 +157,7 @@ def _advance_backtest(spark: SparkSession, args: Namespace) -> None:
 @_command("watch-quotes", "quotes", "store", "every")
 def _watch_quotes(spark: SparkSession, args: Namespace) -> None:
     """Keep a price table current as quote files arrive in a folder."""
-    feeds.keep_price_table(stream_quote_folder(spark, args.quotes), args.store, args.every).awaitTermination()
+    feeds.watch_quote_folder(spark, args.quotes, args.store, args.every).awaitTermination()
 
 
 @_command("watch-loads", "data", "store", "every")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import is_finite
 from foliowalk.jobs.price_tables import build_price_table
-from foliowalk.operators.prices import filter_period, latest_prices
+from foliowalk.operators.prices import latest_prices
 from foliowalk.operators.runs import POINT_KEY
 from foliowalk.settings import Period, Rule, Study
 from foliowalk.sources.price_csv import read_price_loads
@@ -37,7 +37,7 @@ def _publish(paths: DataFrame, output: str, id_column: str, subject: str) -> Dat
 
 
 def _run_study(spark: SparkSession, price_table: str, output: str, study: Study) -> DataFrame:
-    prices = latest_prices(filter_period(read_price_loads(spark, price_table), study.period))
+    prices = latest_prices(read_price_loads(spark, price_table, study.period))
     return _publish(monte_carlo_backtest(prices, study).paths, output, "trial_id", "trials")
 
 

@@ -9,61 +9,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.operators.prices import filter_period
+from foliowalk.operators.skew import lookup
 from foliowalk.operators.studies import RUNNABLE, checked_opening, preflight
 from foliowalk.settings import Period
-from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
-from foliowalk.storage.workspace import literal_table, materialize
+from foliowalk.storage.store import Store, Table
+from foliowalk.storage.workspace import materialize
 from foliowalk.walks.market import open_market
 from foliowalk.walks.monte_carlo import walk_studies
 
-PATHS = Table("paths", "study_id bigint, trial_id bigint, trade_date date, value double, cash double")
-FINISHED = Table("finished", "study_id bigint, n_rows bigint")
+PATHS = Table("paths", "study_id bigint, wave bigint, trial_id bigint, trade_date date, value double, cash double")
+# One row per study and wave: the trials stored by then, and the files that the wave wrote them to. ``settings`` is a
+# hash of what decides the paths: the study's days, thresholds and opening holdings.
+FINISHED = Table("finished", "study_id bigint, wave bigint, settings bigint, n_trials int, files array<string>")
+# What the latest run of each study asked for.
+WANTED = Table("wanted", "study_id bigint, settings bigint, n_wanted int")
 REFUSED = Table("refused", "study_id bigint, status string")
 
-log = logging.getLogger(__name__)
-
+_VERSION = ["study_id", "settings"]
 
-def _paths_table(store: Store) -> Table:
-    return PATHS.bucketed("study_id", store.notes.get("n_buckets", DEFAULT_BUCKETS))
+log = logging.getLogger(__name__)
 
 
-def run_studies(
-    studies: DataFrame, prices: DataFrame, root: str, rows_per_wave: int = 10**10, n_buckets: int = DEFAULT_BUCKETS
-) -> int:
-    """Run the sound studies that the store does not hold yet, list the others with their reason, and count those run.
+def run_studies(studies: DataFrame, prices: DataFrame, root: str, rows_per_wave: int = 10**10) -> int:
+    """Run what the store lacks of the sound studies, list the others with their reason, and count the studies run.
 
-    Studies run together in waves of about ``rows_per_wave`` path rows. Each wave is committed whole, so a stop
-    costs at most one wave. A new store spreads the studies over ``n_buckets`` folders.
+    A study that asks for more trials than before gets only the added ones. One whose period, number of trading days,
+    thresholds or opening holdings have changed is run anew, and its old paths are no longer returned. Studies run
+    together in waves of about ``rows_per_wave`` path rows. Each wave is committed whole, so a stop costs at most one.
     """
     store = Store(studies.sparkSession, root)
-    checked = materialize(preflight(studies, prices))
-    store.replace(REFUSED, checked.where(F.col("status") != RUNNABLE))
-    store.commit(n_buckets=store.notes.get("n_buckets", n_buckets))
-
-    pending = checked.where(F.col("status") == RUNNABLE).join(store.read(FINISHED), "study_id", "left_anti")
-    extent = pending.agg(F.count("*"), F.sum("n_rows"), F.min("start_date"), F.max("end_date"))
-    n_studies, n_rows, start, end = extent.first()
+    settings = F.xxhash64("start_date", "end_date", "n_days", "stop_loss", "gain_plateau", F.sort_array("opening"))
+    checked = materialize(preflight(studies, prices).withColumn("settings", settings))
+    runnable = F.col("status") == RUNNABLE
+    store.replace(REFUSED, checked.where(~runnable))
+    store.upsert(WANTED, checked.withColumn("n_wanted", F.when(runnable, F.col("n_trials")).otherwise(0)), ["study_id"])
+    store.commit()
+
+    finished = store.read(FINISHED).groupBy(*_VERSION).agg(F.max("n_trials").alias("n_stored"))
+    known = checked.where(runnable).join(finished, _VERSION, "left").fillna(0, ["n_stored"])
+    n_missing = F.col("n_trials") - F.col("n_stored")
+    pending = known.where(n_missing > 0)
+    n_new_rows = F.sum(n_missing.cast("bigint") * F.col("n_days"))
+    n_studies, n_rows, start, end = pending.agg(F.count("*"), n_new_rows, F.min("start_date"), F.max("end_date")).first()
     if not n_studies:
         return 0
     market, n_waves = open_market(filter_period(prices, Period(start, end))), math.ceil(n_rows / rows_per_wave)
     for number in range(n_waves):
         wave = pending.where(F.pmod(F.hash("study_id"), F.lit(n_waves)) == number)
-        paths = walk_studies(market, wave, checked_opening(wave)).paths
-        store.append(_paths_table(store), paths, sort_by=["study_id"])
-        store.append(FINISHED, wave)
+        added = wave.withColumn("n_trials", n_missing)
+        paths = walk_studies(market, added, checked_opening(wave), first_trial=F.col("n_stored") + 1).paths
+        stored = store.append(PATHS, paths.withColumn("wave", F.lit(store.version)), sort_by=["study_id"])
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+        files = stored.select("study_id", file).distinct().groupBy("study_id").agg(F.collect_list("file").alias("files"))
+        store.append(FINISHED, wave.join(files, "study_id").withColumn("wave", F.lit(store.version)))
         store.commit()
         log.info("stored wave %d of %d", number + 1, n_waves)
     return n_studies
 
 
 def read_study_paths(spark: SparkSession, root: str, study_id: int | None = None) -> DataFrame:
-    """The stored paths of all studies, or of one, for which only that study's bucket is opened."""
+    """The stored paths that the latest run of each study asked for. For one study, only its own files are opened."""
     store = Store(spark, root)
-    table = _paths_table(store)
+    waves = store.read(FINISHED).join(store.read(WANTED), _VERSION, "left").fillna(0, ["n_wanted"])
     if study_id is None:
-        return store.read(table)
-    bucket = table.parts_of(literal_table(spark, [(study_id,)], "study_id bigint"))
-    return store.read(table, bucket).where(F.col("study_id") == study_id)
+        paths = store.read(PATHS)
+    else:
+        waves = waves.where(F.col("study_id") == study_id)
+        files = [file for wave in waves.where(F.col("n_wanted") > 0).collect() for file in wave.files]
+        paths = store.read_files(PATHS, files).where(F.col("study_id") == study_id)
+    surplus = waves.where(F.col("n_trials") > F.col("n_wanted")).select("study_id", "wave", "n_wanted")
+    if not surplus.isEmpty():
+        paths = lookup(paths, surplus, ["study_id", "wave"]).where("n_wanted IS NULL OR trial_id <= n_wanted")
+    return paths.select("study_id", "trial_id", "trade_date", "value", "cash")
 
 
 def read_refused_studies(spark: SparkSession, root: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from foliowalk.operators.prices import parse_prices
+from foliowalk.operators.prices import filter_period, parse_prices
 from foliowalk.schemas import PRICE_LOADS
+from foliowalk.settings import Period
 from foliowalk.sources.tables import is_parquet
 from foliowalk.storage.files import exists, publish_text
+from foliowalk.storage.workspace import literal_table
 
 # Days and prices are read as text and parsed strictly afterwards; Spark's own CSV parsing is more lenient.
 PRICE_CSV_SCHEMA = "ticker string, timestamp string, adjusted_close string"
@@ -17,6 +21,10 @@ PRICE_CSV_SCHEMA = "ticker string, timestamp string, adjusted_close string"
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Marks a table in which a ticker holds a line break. Only such a table has to be read without splitting its files.
 _MULTILINE_MARK = "_MULTILINE"
+# Spark spells a file's address with one slash or with three after the scheme.
+_SCHEME = "^[^/]*/+"
+# What a file and a task's share of lines stay below.
+_MAX_FILE_BYTES, _MAX_LINES = 2**46, 2**33
 
 
 def write_prices(prices: DataFrame, path: str, single_file: bool = False) -> None:
@@ -25,34 +33,51 @@ def write_prices(prices: DataFrame, path: str, single_file: bool = False) -> Non
     ``single_file`` is for tools that take only one file. One task then writes everything.
     """
     table = prices.select("ticker", F.col("trade_date").alias("timestamp"), F.col("price").alias("adjusted_close"))
-    (table.repartition(1) if single_file else table).write.csv(path, mode="error", **_DIALECT)
-    if not prices.where(F.col("ticker").contains("\n") | F.col("ticker").contains("\r")).isEmpty():
+    written, has_break = Observation(), F.col("ticker").contains("\n") | F.col("ticker").contains("\r")
+    watched = (table.repartition(1) if single_file else table).observe(written, F.count_if(has_break).alias("n_breaks"))
+    watched.write.csv(path, mode="error", **_DIALECT)
+    if written.get["n_breaks"]:
         publish_text(prices.sparkSession, f"{path}/{_MULTILINE_MARK}", "")
 
 
-def _scan(spark: SparkSession, path: str, *extra: Column) -> DataFrame:
+def _scan(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read
     if exists(spark, f"{path}/{_MULTILINE_MARK}"):
         reader = reader.options(multiLine=True, lineSep="\n")
-    lines = reader.csv(path, schema=PRICE_CSV_SCHEMA, enforceSchema=False, mode="FAILFAST", **_DIALECT)
-    return parse_prices(
-        lines.select(
-            *extra,
-            F.coalesce("ticker", F.lit("")).alias("ticker"),
-            F.col("timestamp").alias("trade_date"),
-            F.col("adjusted_close").alias("price"),
-        )
-    )
+    return reader.csv(path, schema=PRICE_CSV_SCHEMA, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    named = lines.withColumnsRenamed({"timestamp": "trade_date", "adjusted_close": "price"})
+    return parse_prices(named.fillna("", ["ticker"]))
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:
     """Read a price CSV as ``ticker, trade_date, price``. A wrong header, day or price is an error."""
-    return _scan(spark, path)
+    return _parsed(_scan(spark, path))
 
 
-def read_price_loads(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``.parquet`` table of price loads, or else a price CSV, whose ``row_id`` sorts by file name and line."""
+def read_price_loads(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
+    """Read a ``.parquet`` table of price loads, or else a price CSV, whose ``row_id`` sorts by file name and line.
+
+    A ``period`` is applied in the scan. ISO days sort as text, so lines outside it are neither parsed nor checked.
+    """
     if is_parquet(path):
-        return spark.read.schema(PRICE_LOADS).parquet(path)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    return _scan(spark, path, place.alias("row_id"))
+        loads = spark.read.schema(PRICE_LOADS).parquet(path)
+        return filter_period(loads, period) if period else loads
+
+    lines = _scan(spark, path)
+    names = sorted(re.sub(_SCHEME, "", name) for name in lines.inputFiles())
+    files = literal_table(spark, enumerate(names), "file_number bigint, file_name string")
+    if period:
+        lines = lines.where(F.col("timestamp").between(period.start.isoformat(), period.end.isoformat()))
+    place = {
+        "file_name": F.regexp_replace("_metadata.file_path", _SCHEME, ""),
+        "block_start": F.col("_metadata.file_block_start"),
+        "line": F.monotonically_increasing_id() % _MAX_LINES,
+    }
+    # One number instead of a struct lets Spark pick the last line by hashing, without sorting.
+    file_number = F.coalesce("file_number", F.raise_error(F.concat(F.lit("unlisted price file "), "file_name")))
+    row_id = (file_number.cast("decimal(10, 0)") * _MAX_FILE_BYTES + F.col("block_start")) * _MAX_LINES + F.col("line")
+    numbered = lines.withColumns(place).join(files, "file_name", "left")
+    return _parsed(numbered.select(row_id.alias("row_id"), *lines.columns))

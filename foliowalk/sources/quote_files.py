@@ -1,22 +1,35 @@
 """Downloaded quote files, one per ticker and download, as rows of ``file_id, file_path, fetched_at, body``.
 
 Files are read whole, because a download is saved unchecked and only its first line tells whether it holds quotes.
-:mod:`foliowalk.operators.quotes` checks and parses the bodies. Spark does not list files of length zero or with a
-name that starts with a dot or an underscore, so these never become rows.
+:mod:`foliowalk.operators.quotes` checks and parses the bodies.
+
+Spark's own listing passes over empty files and names that start with a dot or an underscore. But an empty file is a
+usual failed download, and ``.DJI`` is a usual ticker. So folders are listed and read in tasks, through Arrow's file
+systems, which cover shared local folders, HDFS and the common object stores.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foliowalk.operators.ordering import rank_within
+from foliowalk.operators.ordering import number_rows
+from foliowalk.operators.skew import spread
 from foliowalk.schemas import QUOTE_FILES
 from foliowalk.sources.tables import ANY_FILE_AGE, is_parquet
-from foliowalk.storage.workspace import materialize
+from foliowalk.storage.files import expand
+from foliowalk.storage.workspace import literal_table, materialize
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# ``system`` is the address of the file system, and ``top`` the folder in it at which the listing began.
+_ENTRIES = "system string, top string, path string, is_folder boolean, size bigint, saved_ms bigint"
 _PATH_HASH_BITS = 20
+_FILES_PER_BATCH = 64
 
 
 def read_quote_files(spark: SparkSession, source: str) -> DataFrame:
@@ -27,24 +40,89 @@ def read_quote_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all files under a folder or pattern. ``file_id`` numbers them by the time saved, then by path."""
-    found = spark.read.load(folder, format="binaryFile", schema=_WHOLE_FILES, recursiveFileLookup=True)
-    numbered = rank_within(found.select("path", "modificationTime"), [], ["modificationTime", "path"])
-    return _as_quote_files(found.join(materialize(numbered.select("path", "rank")), "path"), F.col("rank"))
+    """Read all files under a folder or pattern. ``file_id`` numbers them by the time saved, then by path.
+
+    The names are numbered and dealt out first, so that no body is ever shuffled.
+    """
+    numbered = number_rows(materialize(_list_files(spark, folder)), ["fetched_at", "path"], "file_id")
+    return read_bodies(numbered.withColumn("file_id", F.col("file_id") + 1))
+
+
+def list_overlooked(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that :func:`stream_quote_folder` passes over, with the ids that it would give them."""
+    below_top = F.substring("path", F.length("top") + 1, F.length("path"))
+    overlooked = _list_files(spark, folder).where((F.col("size") == 0) | below_top.rlike(r"/(\.|_[^/=]*(/|\z))"))
+    return overlooked.withColumn("file_id", _id_by_time())
+
+
+def read_bodies(listed: DataFrame) -> DataFrame:
+    """Read files that this module has listed and numbered."""
+    kept = ["file_id", "file_path", "fetched_at"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            system, _ = FileSystem.from_uri(batch["system"][0].as_py())
+            for first in range(0, batch.num_rows, _FILES_PER_BATCH):
+                part = batch.slice(first, _FILES_PER_BATCH)
+                bodies = [_read_file(system, path) for path in part["path"].to_pylist()]
+                yield part.select(kept).append_column("body", pa.array(bodies, pa.binary()))
+
+    files = spread(listed, "file_id").mapInArrow(read, QUOTE_FILES.replace("body string", "body binary"))
+    return files.withColumn("body", _as_text("body"))
 
 
 def stream_quote_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """Read files as they arrive under a folder. ``file_id`` grows with the time saved, across restarts too."""
+    """Read the files that Spark lists as they arrive. ``file_id`` grows with the time saved, across restarts too."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     found = reader.load(folder, format="binaryFile", schema=_WHOLE_FILES)
-    saved = F.shiftleft(F.unix_millis("modificationTime"), _PATH_HASH_BITS)
-    return _as_quote_files(found, saved + F.pmod(F.xxhash64("path"), F.lit(1 << _PATH_HASH_BITS)))
+    files = found.withColumnsRenamed({"path": "file_path", "modificationTime": "fetched_at"})
+    return files.select(_id_by_time().alias("file_id"), "file_path", "fetched_at", _as_text("content").alias("body"))
+
+
+def _list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder or pattern. One task lists the top level, and the subfolders are dealt out."""
+
+    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_file = pc.invert(batch["is_folder"]).fill_null(False)
+                yield batch.filter(is_file)
+                for entry in batch.filter(pc.invert(is_file)).to_pylist():
+                    yield pa.RecordBatch.from_pylist(_entries_under(entry, recursive), batch.schema)
+
+        return spread(entries, "path").mapInArrow(list_entries, _ENTRIES)
+
+    system, tops = expand(spark, folder)
+    named = literal_table(spark, [(system, top, top, None, None, None) for top in tops], _ENTRIES)
+    files = open_folders(open_folders(named, recursive=False), recursive=True).where(~F.col("is_folder"))
+    file_path = F.concat(F.lit(system.rstrip("/")), F.col("path"))
+    return files.withColumns({"file_path": file_path, "fetched_at": F.timestamp_millis("saved_ms")})
+
+
+def _entries_under(entry: dict, recursive: bool) -> list[dict]:
+    """What a folder holds. If the entry turns out to be a file, that file."""
+    system, _ = FileSystem.from_uri(entry["system"])
+    own = system.get_file_info(entry["path"])
+    found = [own] if own.is_file else system.get_file_info(FileSelector(own.path, recursive=recursive))
+    return [
+        entry | {"path": info.path, "is_folder": not info.is_file, "size": info.size, "saved_ms": _saved_ms(info)}
+        for info in found
+    ]
+
+
+def _saved_ms(info: FileInfo) -> int:
+    return (info.mtime_ns or 0) // 10**6
+
+
+def _read_file(system: FileSystem, path: str) -> bytes:
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _id_by_time() -> Column:
+    saved = F.shiftleft(F.unix_millis("fetched_at"), _PATH_HASH_BITS)
+    return saved + F.pmod(F.xxhash64("file_path"), F.lit(1 << _PATH_HASH_BITS))
 
 
-def _as_quote_files(found: DataFrame, file_id: Column) -> DataFrame:
-    return found.select(
-        file_id.alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+def _as_text(content: str) -> Column:
+    return F.make_valid_utf8(F.col(content).cast("string"))

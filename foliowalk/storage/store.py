@@ -4,26 +4,30 @@ Upserts, resumable jobs and streams all need the same thing: a stop at any momen
 readable. A :class:`Store` writes new data to new folders and then publishes one small JSON manifest that lists the
 folders which count. Output of an attempt that never published is ignored, and nothing is deleted or overwritten.
 A store has one writer at a time and any number of readers.
+
+An upsert writes only its own rows, as a new *layer*, and readers take each key from the newest layer that has it.
+Layers of like size are merged now and then, so a row is rewritten a number of times that grows only logarithmically.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliowalk.storage import files
 from foliowalk.storage.workspace import literal_table
 
-DEFAULT_BUCKETS = 16
+MAX_LAYERS = 8
 
 _PART = "part"
 _WHOLE = "all"
+_LAYER_COLUMNS = "_layer bigint, _deleted boolean"
 
 
 def by_month() -> Column:
@@ -39,9 +43,9 @@ class Table:
     schema: str
     part: Callable[[], Column] | None = None
 
-    def bucketed(self, key: str, n_buckets: int) -> Table:
-        """This table partitioned by the hash of a key, so that one key's rows are found and rewritten alone."""
-        return Table(self.name, self.schema, lambda: F.pmod(F.xxhash64(key), F.lit(n_buckets)))
+    def layered(self) -> Table:
+        """This table as its layers store it."""
+        return Table(self.name, f"{self.schema}, {_LAYER_COLUMNS}", self.part)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that the given rows fall into."""
@@ -60,6 +64,8 @@ class Store:
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
         self._folders: dict[str, dict[str, list[str]]] = manifest.get("folders", {})
+        self._keys: dict[str, list[str]] = manifest.get("keys", {})
+        self._n_layers: int = manifest.get("n_layers", 0)
 
     def parts(self, table: Table) -> list[str]:
         """The partitions that the table has, in order."""
@@ -68,21 +74,35 @@ class Store:
     def read(self, table: Table, parts: Iterable[str] | None = None) -> DataFrame:
         """The table, or the named partitions of it. A table that was never written is empty."""
         listed = self._folders.get(table.name, {})
-        wanted = listed if parts is None else parts
-        return self._read_folders(table, [folder for part in wanted for folder in listed.get(part, ())])
-
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
+        stacks = [listed[part] for part in (listed if parts is None else parts) if listed.get(part)]
+        if table.name not in self._keys:
+            return self.read_files(table, [folder for stack in stacks for folder in stack])
+        return self._newest(table, stacks).where("_deleted IS NOT TRUE").drop("_layer", "_deleted")
+
+    def _newest(self, table: Table, stacks: list[list[str]]) -> DataFrame:
+        """Each key's newest row in some stacks of layers. The large bottom layers are only filtered, not sorted."""
+        keys, layered = self._keys[table.name], table.layered()
+        bottom = self.read_files(layered, [stack[0] for stack in stacks])
+        if all(len(stack) == 1 for stack in stacks):
+            return bottom
+        above = self.read_files(layered, [folder for stack in stacks for folder in stack[1:]])
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_layer")))
+        newest = above.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+        return newest.unionByName(bottom.join(above, keys, "left_anti"))
+
+    def read_files(self, table: Table, paths: list[str]) -> DataFrame:
+        """The rows in some of a table's files or folders, named relative to the root."""
+        if not paths:
             return literal_table(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
-    def append(self, table: Table, rows: DataFrame, sort_by: Iterable[str] = ()) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
         """Add rows, and return them as stored. ``sort_by`` lets Parquet statistics find a key within a partition."""
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self.root}/{folder}"
         rows = rows.to(StructType.fromDDL(table.schema))
         if table.part is None:
-            rows.write.parquet(path)
+            (rows.sortWithinPartitions(*sort_by) if sort_by else rows).write.parquet(path)
             written = {_WHOLE: folder}
         else:
             # The rebalance hint merges small partitions into few files and splits large ones over many tasks.
@@ -93,7 +113,7 @@ class Store:
         listed = self._folders.setdefault(table.name, {})
         for part, part_folder in written.items():
             listed.setdefault(part, []).append(part_folder)
-        return self._read_folders(table, list(written.values()))
+        return self.read_files(table, list(written.values()))
 
     def replace(self, table: Table, rows: DataFrame, parts: Iterable[str] | None = None) -> None:
         """Put rows in the place of the whole table, or of the named partitions."""
@@ -111,13 +131,33 @@ class Store:
             self.replace(table, combine(self.read(table, touched), changes), touched)
         return touched
 
-    def upsert(self, table: Table, changes: DataFrame, keys: list[str]) -> None:
-        """Insert rows, replacing stored ones with the same key."""
-        self.merge(table, changes, lambda stored, new: stored.join(new, keys, "left_anti").unionByName(new))
+    def upsert(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
+        """Insert rows, replacing stored ones with the same key. Keys are distinct, never null, and decide the part."""
+        self._add_layer(table, rows.withColumn("_deleted", F.lit(False)), keys)
+
+    def revise(self, table: Table, before: DataFrame, after: DataFrame, keys: list[str]) -> None:
+        """Put ``after`` in the place of the stored rows ``before``, and write only the keys at which they differ."""
+        columns = StructType.fromDDL(table.schema)
+        old, new = (rows.to(columns).select(*keys, F.struct("*")) for rows in (before, after))
+        both = old.toDF(*keys, "_old").join(new.toDF(*keys, "_new"), keys, "full")
+        changed = both.where(~F.col("_old").eqNullSafe(F.col("_new"))).withColumn("_row", F.coalesce("_new", "_old"))
+        self._add_layer(table, changed.select("_row.*", F.col("_new").isNull().alias("_deleted")), keys)
+
+    def _add_layer(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
+        self._keys[table.name], self._n_layers = keys, self._n_layers + 1
+        self.append(table.layered(), rows.withColumn("_layer", F.lit(self._n_layers)), keys)
+        for stack in [stack for stack in self._folders[table.name].values() if len(stack) > MAX_LAYERS]:
+            sizes = [files.size_of(self.spark, f"{self.root}/{folder}") for folder in stack]
+            first = next((n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :])), len(stack) - 2)
+            merged = self._newest(table, [stack[first:]])
+            del stack[first:]
+            # A deletion has to be remembered for as long as there are older layers below it.
+            self.append(table.layered(), merged if first else merged.where("_deleted IS NOT TRUE"), keys)
 
     def commit(self, **notes: object) -> None:
         """Publish all changes at once, along with notes for whoever opens the store next."""
         manifest = {"version": self.version + 1, "notes": self.notes | notes, "folders": self._folders}
+        manifest |= {"keys": self._keys, "n_layers": self._n_layers}
         files.publish_text(self.spark, f"{self.root}/commits/{manifest['version']:012d}.json", json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliowalk.operators.prices import PRICE_KEY, is_usable, latest_loads, load_date
 from foliowalk.operators.quotes import latest_quotes, rejects, screen_prices, valid_lines
+from foliowalk.operators.skew import among
+from foliowalk.sources.quote_files import list_overlooked, read_bodies, stream_quote_folder
 from foliowalk.storage.store import Store, Table, by_month
+from foliowalk.storage.workspace import materialize, temporary_steps
 from foliowalk.streaming.sink import maintain
 
 QUOTED_PRICES = Table("prices", "ticker string, trade_date date, price double, file_id bigint, line_no int", by_month)
@@ -18,22 +21,53 @@ LOAD_HOURS = Table(
     "load_hours", "load_date date, load_hour int, n_rows bigint, n_unusable bigint, n_late bigint, max_delay_days int"
 )
 
+_SWEPT = Table("swept", "file_id bigint, file_path string")
+_FILE_KEY = ["file_id", "file_path"]
+
 
 def keep_price_table(files: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Upsert arriving quote files into ``QUOTED_PRICES``, and add their unusable parts to ``QUARANTINE``.
 
     Each price remembers its file, so a file that arrives late never overwrites a newer download.
     """
+    return maintain(screen_prices(files), root, _take_in, every)
+
+
+def watch_quote_folder(spark: SparkSession, folder: str, root: str, every: str | None = None) -> StreamingQuery:
+    """:func:`keep_price_table` on a folder, including the files that Spark's file streams pass over.
+
+    Those are empty files and names that start with a dot or an underscore. They are looked for at the start and
+    along with every batch.
+    """
 
-    def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_quotes(stored.union(arrived.select(stored.columns)))
+    def sweep(store: Store) -> None:
+        unseen = materialize(list_overlooked(spark, folder).join(store.read(_SWEPT), _FILE_KEY, "left_anti"))
+        if not unseen.isEmpty():
+            _take_in(store, materialize(screen_prices(read_bodies(unseen))))
+            store.upsert(_SWEPT, unseen, _FILE_KEY)
 
     def apply(store: Store, screened: DataFrame) -> None:
-        if not rejects(screened).isEmpty():
-            store.append(QUARANTINE, rejects(screened))
-        store.merge(QUOTED_PRICES, valid_lines(screened), newest)
+        _take_in(store, screened)
+        sweep(store)
+
+    with temporary_steps(spark):
+        sweep(opened := Store(spark, root))
+        opened.commit()
+    return maintain(screen_prices(stream_quote_folder(spark, folder)), root, apply, every)
+
+
+def _take_in(store: Store, screened: DataFrame) -> None:
+    if not rejects(screened).isEmpty():
+        store.append(QUARANTINE, rejects(screened))
+    origin, lines = F.struct("file_id", "line_no"), valid_lines(screened)
+    stored = _stored_beside(store, QUOTED_PRICES, lines).select(*PRICE_KEY, origin.alias("stored"))
+    arrived = latest_quotes(lines).join(stored, PRICE_KEY, "left")
+    store.upsert(QUOTED_PRICES, arrived.where(F.col("stored").isNull() | (origin > F.col("stored"))), PRICE_KEY)
+
 
-    return maintain(screen_prices(files), root, apply, every)
+def _stored_beside(store: Store, table: Table, arrived: DataFrame) -> DataFrame:
+    """The stored prices of the months and tickers that have arrived."""
+    return among(store.read(table, table.parts_of(arrived)), arrived, "ticker")
 
 
 def usable_loads(loads: DataFrame) -> DataFrame:
@@ -43,10 +77,11 @@ def usable_loads(loads: DataFrame) -> DataFrame:
 
 def merge_loads(store: Store, loads: DataFrame) -> DataFrame:
     """Upsert usable loads into ``LOADED_PRICES``, and give the prices that are new or different afterwards."""
-    months = LOADED_PRICES.parts_of(loads)
-    before = store.read(LOADED_PRICES, months)
-    store.replace(LOADED_PRICES, latest_loads(before.unionByName(loads)), months)
-    return store.read(LOADED_PRICES, months).join(before, [*PRICE_KEY, "price"], "left_anti")
+    stored = _stored_beside(store, LOADED_PRICES, loads).toDF(*PRICE_KEY, "old_price", "old_row_id")
+    is_newer = F.col("old_row_id").isNull() | (F.col("row_id") > F.col("old_row_id"))
+    newer = materialize(latest_loads(loads).join(stored, PRICE_KEY, "left").where(is_newer))
+    store.upsert(LOADED_PRICES, newer, PRICE_KEY)
+    return newer.where(~F.col("price").eqNullSafe(F.col("old_price"))).drop("old_price", "old_row_id")
 
 
 def keep_load_monitor(loads: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliowalk.operators.signals import first_alerts
-from foliowalk.operators.skew import lookup
+from foliowalk.operators.skew import among, lookup
 from foliowalk.settings import Period, Rule
-from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
+from foliowalk.storage.store import Store, Table
 from foliowalk.storage.workspace import materialize
 from foliowalk.streaming.feeds import LOADED_PRICES, merge_loads, usable_loads
 from foliowalk.streaming.sink import maintain
@@ -27,25 +27,23 @@ def keep_sell_alerts(
     root: str,
     after: date = Period.start,
     rule: Rule = Rule(),
-    n_buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``ALERTS``: for each holding, the first day after ``after`` on which its return hits a sell threshold.
 
     A late or corrected price can move or withdraw an alert, so the alerts of each ticker whose prices changed are
-    worked out again from its stored history. Of the ``n_buckets`` buckets of tickers, only theirs are rewritten.
+    worked out again from its stored history. Only the alerts that come out differently are written.
     """
-    holdings, alerts = materialize(holdings), ALERTS.bucketed("ticker", n_buckets)
+    holdings = materialize(holdings.sortWithinPartitions("ticker"))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        changed = materialize(merge_loads(store, batch).select("ticker").distinct())
-        history = store.read(LOADED_PRICES).join(changed, "ticker", "left_semi")
-        renewed = first_alerts(lookup(holdings, changed, "ticker", "left_semi"), history, after, rule)
-        buckets = alerts.parts_of(changed)
-        standing = lookup(store.read(alerts, buckets), changed, "ticker", "left_anti")
-        store.replace(alerts, standing.unionByName(renewed), buckets)
+        changed = merge_loads(store, batch)
+        held, history, standing = (
+            among(rows, changed, "ticker") for rows in (holdings, store.read(LOADED_PRICES), store.read(ALERTS))
+        )
+        store.revise(ALERTS, standing, first_alerts(held, history, after, rule), ["ticker", "portfolio_id"])
 
-    return maintain(usable_loads(loads), root, apply, every, settings=f"{rule} after {after} in {n_buckets} buckets")
+    return maintain(usable_loads(loads), root, apply, every, settings=f"{rule} after {after}")
 
 
 def keep_portfolio_values(
@@ -53,13 +51,12 @@ def keep_portfolio_values(
     holdings: DataFrame,
     accounts: DataFrame,
     root: str,
-    n_buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``VALUATIONS``: every account's holdings at each ticker's newest price, without cash.
 
     A streaming aggregation holds the newest price per ticker. Each batch values again only the accounts that hold
-    a ticker it touched, and rewrites only their buckets.
+    a ticker it touched, and writes only those.
     """
     holdings, accounts = materialize(holdings), accounts.select("portfolio_id")
     newest = usable_loads(loads).groupBy("ticker").agg(F.max(F.struct("trade_date", "row_id", "price")).alias("newest"))
@@ -81,6 +78,6 @@ def keep_portfolio_values(
             )
         )
         valued = due.join(totals, "portfolio_id", "left").fillna(0, ["value", "n_unpriced"])
-        store.upsert(VALUATIONS.bucketed("portfolio_id", n_buckets), materialize(valued), ["portfolio_id"])
+        store.upsert(VALUATIONS, valued, ["portfolio_id"])
 
-    return maintain(newest.select("ticker", "newest.*"), root, apply, every, settings=f"{n_buckets} buckets")
+    return maintain(newest.select("ticker", "newest.*"), root, apply, every)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foliowalk.operators.runs import TRIAL_KEY, path_points
-from foliowalk.storage.store import DEFAULT_BUCKETS, Store, Table
+from foliowalk.operators.skew import among
+from foliowalk.storage.store import Store, Table
 from foliowalk.streaming.sink import maintain
 
 PROGRESS = Table(
@@ -46,17 +47,15 @@ def _progress(trials: DataFrame) -> DataFrame:
     )
 
 
-def keep_run_progress(
-    value_paths: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS, every: str | None = None
-) -> StreamingQuery:
+def keep_run_progress(value_paths: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep ``PROGRESS``: per run, the trials and points seen, and the mean and worst loss so far.
 
-    One summary per trial is stored in ``n_buckets`` buckets of runs, and a batch rewrites only those it touches.
+    One summary per trial is stored. A batch writes those of its own trials, and one row for each of their runs.
     """
-    trials = _TRIALS.bucketed("run_id", n_buckets)
 
     def apply(store: Store, points: DataFrame) -> None:
-        buckets = store.merge(trials, points, _add_points)
-        store.upsert(PROGRESS, _progress(store.read(trials, buckets)), ["run_id"])
+        touched = among(store.read(_TRIALS), points, "run_id").join(points.select(TRIAL_KEY).distinct(), TRIAL_KEY)
+        store.upsert(_TRIALS, _add_points(touched, points), TRIAL_KEY)
+        store.upsert(PROGRESS, _progress(among(store.read(_TRIALS), points, "run_id")), ["run_id"])
 
-    return maintain(path_points(value_paths), root, apply, every, settings=f"{n_buckets} buckets")
+    return maintain(path_points(value_paths), root, apply, every)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,18 +25,17 @@ from foliowalk.walks.monte_carlo import OpeningPriceError, monte_carlo_backtest
 
 log = logging.getLogger(__name__)
 
-
-def _held_until() -> Column:
-    return F.coalesce("exit_date", F.lit(date.max))
-
-
 TRIAL_PATHS = Table("paths", "trial_id bigint, trade_date date, value double, cash double", by_month)
+# A lot that is still held is ``held_until`` the last possible day.
 TRIAL_LOTS = Table(
     "lots",
-    "trial_id bigint, ticker string, purchase_date date, purchase_price double, shares double, exit_date date",
-    lambda: F.trunc(_held_until(), "month"),
+    "trial_id bigint, ticker string, purchase_date date, purchase_price double, shares double, held_until date",
+    lambda: F.trunc("held_until", "month"),
 )
 
+_PATH_KEY = ["trade_date", "trial_id"]
+_LOT_KEY = ["held_until", "trial_id", "ticker", "purchase_date"]
+
 
 def keep_trials(
     loads: DataFrame, root: str, study: Study = Study(period=Period(end=date.max)), every: str | None = None
@@ -58,39 +57,43 @@ def keep_trials(
 
 def _open(store: Store, study: Study) -> None:
     try:
-        walked = monte_carlo_backtest(store.read(LOADED_PRICES), study)
+        walked = monte_carlo_backtest(store.read(LOADED_PRICES), study, stored=True)
     except OpeningPriceError as error:
         log.warning("the trials are waiting: %s", error)
         return
-    store.replace(TRIAL_PATHS, walked.paths)
-    store.replace(TRIAL_LOTS, walked.lots)
+    _revise(store, study.period.start, walked.paths, _stored_lots(walked.lots))
 
 
 def _rewind_and_walk(store: Store, study: Study, since: date) -> None:
-    """Replace everything from ``since`` on. Months that ended before it are not rewritten."""
-    first_month = since.replace(day=1).isoformat()
-
-    def from_first_month(table: Table) -> list[str]:
-        return [month for month in store.parts(table) if month >= first_month]
-
     day = F.col("trade_date")
-    (eve,) = store.read(TRIAL_PATHS).where(day < since).agg(F.max(day)).first()
-    cash = store.read(TRIAL_PATHS).where(day == eve).select(F.col("trial_id").alias("portfolio_id"), "cash")
-    lots = store.read(TRIAL_LOTS, from_first_month(TRIAL_LOTS))
-    held = lots.where((F.col("purchase_date") < since) & (_held_until() >= since))
+    # The eve lies in one of the last two stored months that begin before ``since``.
+    recent = store.read(TRIAL_PATHS, [month for month in store.parts(TRIAL_PATHS) if month < since.isoformat()][-2:])
+    (eve,) = recent.where(day < since).agg(F.max(day)).first()
+    cash = recent.where(day == eve).select(F.col("trial_id").alias("portfolio_id"), "cash")
+    held = _from_day(store, TRIAL_LOTS, "held_until", since).where(F.col("purchase_date") < since)
 
-    market = open_market(store.read(LOADED_PRICES, from_first_month(LOADED_PRICES)).where(day >= since))
+    market = open_market(_from_day(store, LOADED_PRICES, "trade_date", since))
     walks = plan_walks(cash, study.period, study.rule)
-    walked = market.walk(walks, held.withColumnRenamed("trial_id", "portfolio_id"), study.rule.on_rebuy)
-
-    def replace_from_since(table: Table, dated: Column, redone: DataFrame) -> None:
-        months = from_first_month(table)
-        settled = store.read(table, months).where(dated < since)
-        store.replace(table, settled.union(redone.to(settled.schema)), months)
+    walked = market.walk(walks, held.withColumnRenamed("trial_id", "portfolio_id"), study.rule.on_rebuy, stored=True)
+    paths, _, lots = (view.withColumnRenamed("portfolio_id", "trial_id") for view in walked)
 
-    replace_from_since(TRIAL_PATHS, day, walked.paths.withColumnRenamed("portfolio_id", "trial_id"))
     # A walk that stops at once reports no lots, but a later rewind still has to find what it held until then.
-    stopped = store.read(TRIAL_PATHS, [first_month]).where((day == since) & F.col("value").isNull())
-    stranded = held.join(stopped, "trial_id", "left_semi").withColumn("exit_date", F.lit(since))
-    redone = walked.lots.withColumnRenamed("portfolio_id", "trial_id").select(held.columns).union(stranded)
-    replace_from_since(TRIAL_LOTS, _held_until(), redone)
+    stopped = paths.where((day == since) & F.col("value").isNull())
+    stranded = held.join(stopped, "trial_id", "left_semi").withColumn("held_until", F.lit(since))
+    _revise(store, since, paths, _stored_lots(lots).select(held.columns).union(stranded))
+
+
+def _stored_lots(lots: DataFrame) -> DataFrame:
+    return lots.withColumn("held_until", F.coalesce("exit_date", F.lit(date.max)))
+
+
+def _from_day(store: Store, table: Table, dated: str, since: date) -> DataFrame:
+    """The stored rows that are dated ``since`` or later. Earlier months are not opened."""
+    months = [month for month in store.parts(table) if month >= since.replace(day=1).isoformat()]
+    return store.read(table, months).where(F.col(dated) >= since)
+
+
+def _revise(store: Store, since: date, paths: DataFrame, lots: DataFrame) -> None:
+    """Put a new walk in the place of everything from ``since`` on. Trials that came out the same are not written."""
+    store.revise(TRIAL_PATHS, _from_day(store, TRIAL_PATHS, "trade_date", since), paths, _PATH_KEY)
+    store.revise(TRIAL_LOTS, _from_day(store, TRIAL_LOTS, "held_until", since), lots, _LOT_KEY)

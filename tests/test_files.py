@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from foliowalk import Period
 from foliowalk.jobs.price_tables import (
     build_price_table,
     create_price_store,
@@ -23,9 +24,9 @@ from foliowalk.sources.price_csv import read_price_loads, read_prices, write_pri
 from foliowalk.sources.quote_files import read_quote_files
 from foliowalk.sources.tables import load_table
 from foliowalk.storage.files import exists
-from foliowalk.storage.store import Store, Table, by_month
+from foliowalk.storage.store import MAX_LAYERS, Store, Table, by_month
 from foliowalk.storage.workspace import literal_table, materialize, shared_folder, temporary_steps
-from tests.support import assert_rows, configured, prices_table, rows_of, text_lines, write_quote_file
+from tests.support import assert_rows, configured, executed_plan, prices_table, rows_of, text_lines, write_quote_file
 
 FEB, MAR1, MAR2 = date(2018, 2, 28), date(2018, 3, 1), date(2018, 3, 2)
 PRICE_HEADER = "ticker,timestamp,adjusted_close"
@@ -54,6 +55,47 @@ def test_quote_folder_gives_typed_rows_in_download_order(spark, quotes):
     ]
 
 
+def test_every_file_of_a_folder_is_read_or_quarantined(spark, tmp_path):
+    folder = tmp_path / "down loads %41"
+    for name in ("A.csv", "_B.csv", ".DJI.csv", "_old/deep/C.csv"):
+        write_quote_file(folder / name, {MAR1: 1}, saved_at=1000)
+    (folder / "E.csv").touch()
+    prices = build_price_table(spark, str(folder), f"{tmp_path}/prices", f"{tmp_path}/quarantine")
+    assert sorted(row.ticker for row in prices.collect()) == [".DJI", "A", "C", "_B"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path", "reason") == [(f"file:{folder}/E.csv", "empty")]
+    assert [read_quote_files(spark, f"{folder}/{pattern}").count() for pattern in ("*.csv", "A.csv")] == [4, 1]
+    with pytest.raises(FileNotFoundError):
+        read_quote_files(spark, f"{tmp_path}/missing")
+
+
+def test_no_exchange_carries_the_bodies_of_files(spark, quotes):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        after_reading, _, _ = executed_plan(read_quotes(read_quote_files(spark, quotes))).partition("MapInArrow")
+    assert "Generate" in after_reading and "Exchange" not in after_reading
+
+
+def test_the_period_reaches_the_scan_of_a_price_csv(spark, tmp_path):
+    write_prices(prices_table(spark, [("A", FEB, 1.0), ("A", MAR1, 2.0)]), f"{tmp_path}/my prices")
+    prices = latest_prices(read_price_loads(spark, f"{tmp_path}/my prices", Period()))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = executed_plan(prices)
+    assert "GreaterThanOrEqual(timestamp,2018-03-01), LessThanOrEqual(timestamp,2018-03-31)" in plan
+    assert "SortAggregate" not in plan and rows_of(prices) == [("A", MAR1, 2.0)]
+
+
+def test_writing_prices_reads_them_once(spark, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    prices = prices_table(spark, [("A", MAR1, 1.0), ("B", MAR1, 2.0)])
+    write_prices(prices.mapInArrow(counted, prices.schema), f"{tmp_path}/prices")
+    assert n_read.value == 2
+
+
 def test_price_table_is_one_csv_on_request_and_rejects_are_quarantined(spark, quotes, tmp_path):
     target, quarantine = str(tmp_path / "prices"), str(tmp_path / "quarantine")
     build_price_table(spark, quotes, target, quarantine, single_file=True)
@@ -166,6 +208,20 @@ def test_store_publishes_its_tables_together_and_admits_one_writer(spark, tmp_pa
     assert rows_of(Store(spark, str(tmp_path)).read(days)) == [(MAR1,)]
 
 
+def test_layers_are_merged_without_rewriting_a_large_table_or_reviving_deleted_rows(spark, tmp_path):
+    table, store = Table("numbers", "id bigint, value bigint"), Store(spark, str(tmp_path))
+    store.upsert(table, spark.range(100_000).selectExpr("id", "id AS value"), ["id"])
+    bottom = set(store.read(table).inputFiles())
+    store.revise(table, store.read(table).where("id < 2"), literal_table(spark, [(1, 1)], table.schema), ["id"])
+    for step in range(2 * MAX_LAYERS):
+        store.upsert(table, literal_table(spark, [(2, -step)], table.schema), ["id"])
+    store.commit()
+
+    stored = Store(spark, str(tmp_path)).read(table)
+    assert rows_of(stored.where("id < 4")) == [(1, 1), (2, 1 - 2 * MAX_LAYERS), (3, 3)] and stored.count() == 99_999
+    assert bottom < set(stored.inputFiles()) and len(set(map(os.path.dirname, stored.inputFiles()))) <= MAX_LAYERS
+
+
 def test_only_the_steps_of_a_temporary_block_are_removed(spark):
     before = materialize(spark.range(1))
     with temporary_steps(spark):

@@ -11,12 +11,14 @@ from foliowalk.jobs import resumable_backtest, study_batch
 from foliowalk.jobs.simulations import run_backtest
 from foliowalk.plans import inputs, simulations_sql
 from foliowalk.plans.catalog import QUERIES
+from foliowalk.schemas import STUDIES
 from foliowalk.sources.tables import load_table
 from foliowalk.storage.store import Store
+from foliowalk.storage.workspace import literal_table
 from foliowalk.walks.backtests import backtest
 from foliowalk.walks.reports import stopped_walks
 from tests import brute_force
-from tests.support import assert_rows, assert_tables, rows_of, run_sql, text_lines, write_quote_file
+from tests.support import assert_rows, assert_tables, prices_table, rows_of, run_sql, text_lines, write_quote_file
 
 DAYS = [date(2024, 1, day) for day in (2, 3, 4, 5, 8)]
 HISTORIES = {"A": [100, 90, 91, 80, 85], "B": [10, 11, 11, 12, 9], "C": [50, 70, 71, 60, 61], "GONE": [5, 5, 6]}
@@ -137,7 +139,7 @@ def test_study_batch_runs_only_what_a_crash_left_undone(spark, awkward_dir, tmp_
         study_batch.run_studies(*job, rows_per_wave=2000)
     n_stored = study_batch.read_study_paths(spark, str(tmp_path)).select("study_id").distinct().count()
     assert 0 < n_stored < 6
-    assert study_batch.run_studies(*job, n_buckets=3) == 6 - n_stored
+    assert study_batch.run_studies(*job) == 6 - n_stored
     assert study_batch.run_studies(*job) == 0
 
     paths = study_batch.read_study_paths(spark, str(tmp_path))
@@ -146,3 +148,22 @@ def test_study_batch_runs_only_what_a_crash_left_undone(spark, awkward_dir, tmp_
     assert alone.count() == 20 * 21 and len(alone.inputFiles()) < len(paths.inputFiles())
     reasons = rows_of(study_batch.read_refused_studies(spark, str(tmp_path)).groupBy("status").count())
     assert reasons == [("bad_settings", 4), ("closed_start", 1), ("empty_period", 2), ("no_opening_price", 4)]
+
+
+def test_a_rerun_adds_trials_and_never_returns_paths_of_other_settings(spark, tmp_path):
+    rows = [(ticker, day, float(price)) for ticker in "ABC" for day, price in zip(DAYS, HISTORIES[ticker])]
+    prices, market, root = prices_table(spark, rows), brute_force.by_day(rows), str(tmp_path)
+
+    def rerun(n_trials, stop_loss):
+        """Run, compare with brute force, and give the trials that the store has ever computed."""
+        settings = literal_table(spark, [(7, DAYS[0], DAYS[-1], ["A", "B"], stop_loss, 0.1, n_trials)], STUDIES)
+        study_batch.run_studies(settings, prices, root)
+        study = Study(("A", "B"), Period(DAYS[0], DAYS[-1]), Rule(stop_loss, seed=7))
+        expected = [(7, n, *step) for n in range(1, n_trials + 1) for step in brute_force.trial(market, n, study)]
+        for study_id in (None, 7):
+            assert_rows(rows_of(study_batch.read_study_paths(spark, root, study_id)), expected)
+        return sorted(row.trial_id for row in Store(spark, root).read(study_batch.PATHS).collect())[:: len(DAYS)]
+
+    assert rerun(10, -0.1) == list(range(1, 11))
+    assert rerun(20, -0.1) == rerun(15, -0.1) == list(range(1, 21))
+    assert rerun(2, -0.5) == rerun(0, -0.5) == [1, 1, 2, *range(2, 21)]

@@ -6,6 +6,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from foliowalk.operators.quotes import QUOTE_HEADER
 from foliowalk.plans import inputs, streams_sql
 from foliowalk.sources.quote_files import stream_quote_folder
 from foliowalk.sources.tables import stream_table
@@ -38,8 +39,10 @@ class Feed:
 
 @pytest.fixture
 def jobs(spark, awkward_dir):
-    holdings, accounts, _ = inputs.portfolios(spark, awkward_dir)
+    return stream_jobs(*inputs.portfolios(spark, awkward_dir)[:2])
 
+
+def stream_jobs(holdings, accounts):
     def alerts(stream, root):
         return portfolios.keep_sell_alerts(stream, holdings, root)
 
@@ -116,3 +119,43 @@ def test_a_download_that_turns_up_late_does_not_replace_a_newer_one(spark, tmp_p
 
     assert prices_after("new/A.csv", {MAR2: 2}, age=0) == [(MAR2, 2.0)]
     assert prices_after("old/A.csv", {MAR2: 9, MAR1: 1}, age=30 * 24 * 3600) == [(MAR1, 1.0), (MAR2, 2.0)]
+
+
+def test_a_watched_folder_loses_no_hidden_or_empty_file(spark, tmp_path):
+    def tickers_and_rejects_after(*names):
+        for name in names:
+            write_quote_file(tmp_path / "quotes" / name, {MAR1: 1}, saved_at=time.time())
+        feeds.watch_quote_folder(spark, f"{tmp_path}/quotes", f"{tmp_path}/store").awaitTermination()
+        store = Store(spark, f"{tmp_path}/store")
+        tickers = sorted(row.ticker for row in store.read(feeds.QUOTED_PRICES).collect())
+        return tickers, rows_of(store.read(feeds.QUARANTINE), "reason")
+
+    (tmp_path / "quotes").mkdir()
+    (tmp_path / "quotes/E.csv").touch()
+    assert tickers_and_rejects_after("A.csv", ".DJI.csv") == ([".DJI", "A"], [("empty",)])
+    assert tickers_and_rejects_after("_B.csv") == ([".DJI", "A", "_B"], [("empty",)])
+
+
+def large_feed(source):
+    """Thousands of made-up rows of a table, and one more."""
+    tickers = ["QORVA", *(f"T{number}" for number in range(2000))]
+    if source == "quote_files":
+        body = f"{QUOTE_HEADER}\n{MAR1},1,1,1,1,1,1,0,1"
+        rows = [(number, f"{ticker}.csv", 0, body) for number, ticker in enumerate([*tickers, "T5"])]
+    elif source == "value_paths":
+        rows = [*((trial % 3, trial, MAR1, 1.0) for trial in range(2001)), (0, 0, MAR2, 2.0)]
+    else:
+        loads = [*((ticker, day, 10.0) for ticker in tickers for day in (MAR1, MAR2, MAR5)), ("T5", MAR2, 5.0)]
+        rows = [(number, *load, 0) for number, load in enumerate(loads)]
+    return rows[:-1], rows[-1:]
+
+
+@pytest.mark.parametrize("name", ["quotes", "alerts", "values", "trials", "runs"])
+def test_one_more_row_writes_only_a_few(spark, tmp_path, name):
+    holdings = holdings_table(spark, [(key, f"T{key}", MAR1, 1.0) for key in range(2000)])
+    source, start, _, _ = stream_jobs(holdings, holdings.select("portfolio_id"))[name]
+    feed, n_written = Feed(spark, tmp_path, source), []
+    for rows in large_feed(source):
+        start(feed.deliver(rows), feed.root).awaitTermination()
+        n_written.append(sum(pq.read_metadata(part).num_rows for part in (tmp_path / "store").rglob("part-*.parquet")))
+    assert n_written[0] > 2000 and 0 < n_written[1] - n_written[0] <= 20
