@@ -39,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its BPE ``ids``, with their number and a digest of what they decode to."""
     model = BpeModel.load(tokenizer_path(BPE_FILE))
-    coded = bpe.decode(bpe.encode(docs, bpe.compile_lexicon(docs, model)).drop("text"), model)
+    coded = bpe.encode_and_decode(docs, bpe.compile_lexicon(docs, model))
     summary = {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}
-    return coded.withColumns(summary).drop("decoded")
+    return coded.withColumns(summary).drop("text", "decoded")
 
 
 STAGES = [

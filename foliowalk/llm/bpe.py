@@ -7,9 +7,10 @@ those of the tokenizers library whatever the lexicon holds.
 from __future__ import annotations
 
 from array import array
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain, compress, pairwise
+from itertools import accumulate, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,21 +19,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.llm.batches import (
-    Batches,
-    Computation,
-    binary_rows,
-    byte_strings,
-    list_rows,
-    offsets_of,
-    slices,
-    with_computed,
-)
+from foliowalk.llm.batches import Batches, Computation, byte_strings, list_rows, offsets_of, slices, with_computed
 from foliowalk.llm.bpe_merges import Merger
 from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.transducer import MAX_WORD_BYTES, Transducer
 from foliowalk.storage.files import publish_bytes
-from foliowalk.storage.workspace import scratch_path
+from foliowalk.storage.workspace import materialize, scratch_path
 
 # How much text a task counts before it hands the counts on.
 _COUNTED_BYTES = 16 * 1024**2
@@ -51,9 +43,9 @@ class Lexicon:
 def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000) -> Lexicon:
     """Compile the most frequent words of the column ``text``.
 
-    Chunks are counted over all documents, first within each task. The ``max_words`` most frequent ones are split into
-    words and merged in a task, and at most ``max_words`` short words with their ids are collected. Ties go to the
-    smaller bytes. A table without words gives an empty lexicon, which still encodes every text.
+    Chunks are counted over all documents, first within each task. The most frequent ones that occur more than once
+    are split into words and merged in tasks, and at most ``max_words`` short words with their ids are collected.
+    A table without such words gives an empty lexicon, which still encodes every text.
     """
 
     def count_chunks(batches: Batches) -> Batches:
@@ -61,7 +53,8 @@ def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000)
         for part in slices(batches, "text", _COUNTED_BYTES):
             found = pa.chunked_array([pa.array(chunks(text), pa.binary()) for text in byte_strings(part["text"])])
             items, counts = found.combine_chunks().value_counts().flatten()
-            yield pa.record_batch({"item": items, "n": counts}).filter(pc.binary_length(items).to_numpy() <= MAX_WORD_BYTES)
+            is_short = pc.less_equal(pc.binary_length(items), MAX_WORD_BYTES)
+            yield pa.record_batch({"item": items, "n": counts}).filter(is_short)
 
     def merge_words(batches: Batches) -> Batches:
         split, merge = model.splitter(), Merger(model)
@@ -73,12 +66,11 @@ def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000)
             ids, offsets = merge([word.decode() for word in counts])
             yield _count_rows(counts).append_column("ids", list_rows(ids.astype(np.int32), offsets))
 
-    def most_frequent(counts: DataFrame, *keys: str) -> DataFrame:
-        return counts.groupBy(*keys).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "item").limit(max_words)
-
-    chunks = most_frequent(docs.select("text").mapInArrow(count_chunks, "item binary, n bigint"), "item")
-    words = chunks.mapInArrow(merge_words, "item binary, n bigint, ids array<int>")
-    entries = most_frequent(words.where(F.length("item") <= MAX_WORD_BYTES), "item", "ids").toArrow()
+    total = F.sum("n").alias("n")
+    counted = docs.select("text").mapInArrow(count_chunks, "item binary, n bigint").groupBy("item").agg(total)
+    chunks = _most_frequent(materialize(counted.where(F.col("n") > 1)), max_words)
+    words = chunks.mapInArrow(merge_words, "item binary, n bigint, ids array<int>").groupBy("item", "ids").agg(total)
+    entries = words.where(F.length("item") <= MAX_WORD_BYTES).orderBy(F.desc("n"), "item").limit(max_words).toArrow()
     transducer = Transducer.compile(dict(zip(entries["item"].to_pylist(), entries["ids"].to_pylist(), strict=True)))
 
     spark = docs.sparkSession
@@ -94,11 +86,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Special tokens are recognised where the text spells them, and none is added. Null and empty texts have no ids.
     Every row is encoded by itself, so repeated rows stay and an empty table gives an empty one.
     """
-
-    def prepare() -> Computation:
-        return _Encoder(lexicon.model, Transducer.open(SparkFiles.get(lexicon.path.rpartition("/")[2])))
-
-    return with_computed(docs, "text", "ids array<int>", prepare)
+    return with_computed(docs, "text", "ids array<int>", lambda: _Encoder(lexicon))
 
 
 def decode(rows: DataFrame, model: BpeModel) -> DataFrame:
@@ -107,32 +95,56 @@ def decode(rows: DataFrame, model: BpeModel) -> DataFrame:
     A byte-level model gives the text back. A model without a decoder gives its tokens joined by spaces, as the
     tokenizers library does. Null and unknown ids are skipped, and a null list gives the empty text.
     """
-    spellings, separator = model.spellings(), b"" if model.decodes_bytes else b" "
+    return with_computed(rows, "ids", "decoded string", lambda: _decoder(model))
+
+
+def encode_and_decode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker instead of two."""
 
     def prepare() -> Computation:
-        tokens = pa.array([*spellings, None], pa.binary())
-        in_use = tokens.is_valid().to_numpy(zero_copy_only=False)
+        encoder, decoder = _Encoder(lexicon), _decoder(lexicon.model)
 
-        def spell(lists: pa.Array) -> list[pa.Array]:
-            ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(spellings))
-            offsets = offsets_of(in_use[ids])[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
-            joined = pc.binary_join(list_rows(tokens.take(ids[in_use[ids]]), offsets), separator)
-            return [pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())]
+        def both(texts: pa.Array) -> list[pa.Array]:
+            (ids,) = encoder(texts)
+            return [ids, *decoder(ids)]
 
-        return spell
+        return both
 
-    return with_computed(rows, "ids", "decoded string", prepare)
+    return with_computed(docs, "text", "ids array<int>, decoded string", prepare)
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the highest ``n``. A histogram gives the cut, so no task merges every task's best."""
+    histogram = counts.groupBy("n").count().orderBy(F.desc("n")).take(limit)
+    n_levels = bisect_right(list(accumulate(n_items for _, n_items in histogram)), limit)
+    return counts.where(F.col("n") >= histogram[n_levels - 1].n) if n_levels else counts.limit(0)
 
 
 def _count_rows(counts: Counter[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"item": pa.array(list(counts), pa.binary()), "n": pa.array(list(counts.values()), pa.int64())})
+    columns = pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())
+    return pa.RecordBatch.from_arrays(list(columns), ["item", "n"])
+
+
+def _decoder(model: BpeModel) -> Computation:
+    # Ids out of range are clipped to the None at the end.
+    tokens, separator = pa.array([*model.spellings(), None], pa.binary()), b"" if model.decodes_bytes else b" "
+    in_use = tokens.is_valid().to_numpy(zero_copy_only=False)
+
+    def spell(lists: pa.Array) -> list[pa.Array]:
+        ids = np.clip(lists.flatten().fill_null(-1).to_numpy(), -1, len(tokens) - 1)
+        offsets = offsets_of(in_use[ids])[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        joined = pc.binary_join(list_rows(tokens.take(ids[in_use[ids]]), offsets), separator)
+        return [pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())]
+
+    return spell
 
 
 class _Encoder:
     """Encodes slices of texts. The ids of a chunk are kept as packed 32-bit numbers, so that a text is one join."""
 
-    def __init__(self, model: BpeModel, transducer: Transducer) -> None:
-        self.model, self.transducer = model, transducer
+    def __init__(self, lexicon: Lexicon) -> None:
+        self.model = model = lexicon.model
+        self.transducer = Transducer.open(SparkFiles.get(lexicon.path.rpartition("/")[2]))
         self.chunks, self.words, self.merge = model.chunker(), model.splitter(), Merger(model)
         self._forget()
 

@@ -16,6 +16,7 @@ from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.token_counts import count_tokens
 from foliowalk.llm.url_filter import UrlRule, judge_urls
 from foliowalk.sources.tables import table_path
+from foliowalk.storage.workspace import materialize
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -78,13 +79,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among two regions of two racks of two shards, and its shard once a third region
-    opens with one more. A null text has no bytes, and so the size 1 and the checksum 0.
+    """Each document's shard and slot among two regions of two racks of two shards.
+
+    ``grown_shard`` is its shard once a third region opens with one more. A null text has no bytes, and so has the
+    size 1 and the checksum 0.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     size, checksum = (F.length(content).cast("bigint") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     docs = read_table(spark, data_dir, "documents").select("doc_id", size, checksum, F.lit("key").alias("law"))
-    placed = sharding.assign_shards(docs, sharding.even_topology(N_SHARDS))
+    # A range sort reads its input twice, so the texts are digested beforehand.
+    placed = sharding.assign_shards(materialize(docs), sharding.even_topology(N_SHARDS))
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", sharding.even_topology(N_SHARDS + 1)))
 
 
@@ -105,7 +109,7 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     model = BpeModel.load(tokenizer_path(BPE_FILE, tokenizer_dir))
-    coded = bpe.decode(bpe.encode(docs, bpe.compile_lexicon(docs, model)).drop("text"), model)
+    coded = bpe.encode_and_decode(docs, bpe.compile_lexicon(docs, model))
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
