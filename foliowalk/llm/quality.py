@@ -35,11 +35,11 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 4000
     """Learn to tell boilerplate from content, given ``labels`` with ``doc_id`` and a ``quality`` of 0 or 1.
 
     Lines take the label of their document. A run of up to ``max_lines`` lines is taken from each of up to
-    ``max_docs`` documents, both picked by hash, and only their features are collected. Short pieces of the runs are strung
-    together at random, so that the chains change between content and boilerplate as a mixed page does.
+    ``max_docs`` documents, both picked by hash, and only their features are collected. Short pieces of the runs are
+    strung together at random, so that the chains change between content and boilerplate as a mixed page does.
 
-    Null labels are left out, and a document with both labels counts as bad. Unless both kinds of lines are found,
-    the labeller calls everything content.
+    Null labels are left out, an id with both labels counts as bad, and of the rows that share an id one is used.
+    Unless both kinds of lines are found, the labeller calls everything content.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     verdicts = known.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_bad"))
@@ -53,10 +53,11 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 4000
             taken = np.minimum(n_lines, max_lines)
             first = lines.offsets[:-1] + part["draw"].to_numpy() % (n_lines - taken + 1)
             features = binary_rows(lines.features()[ranges(first, taken)].ravel(), offsets_of(taken) * N_FEATURES)
-            yield pa.record_batch({"draw": part["draw"], "is_bad": part["is_bad"], "features": features})
+            yield part.drop_columns(["text"]).append_column("features", features)
 
-    drawn = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "is_bad", "text")
-    runs = drawn.mapInArrow(take_runs, "draw bigint, is_bad boolean, features binary").orderBy("draw").take(max_docs)
+    drawn = sample.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("draw"), "is_bad", "text")
+    measured = drawn.mapInArrow(take_runs, "doc_id bigint, draw bigint, is_bad boolean, features binary")
+    runs = sorted(measured.groupBy("doc_id", "is_bad").agg(F.min_by("features", "draw").alias("features")).collect())
     features = np.frombuffer(b"".join(run.features for run in runs)).reshape(-1, N_FEATURES)
     is_bad = np.repeat([run.is_bad for run in runs], [len(run.features) // (8 * N_FEATURES) for run in runs])
     if is_bad.all() or not is_bad.any():
@@ -97,7 +98,8 @@ def judge_quality(docs: DataFrame, labeller: Crf, rules: QualityRules = QualityR
     n_words = F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     kept = ~base_failed & (F.col("content_share") >= rules.min_content_share)
-    return with_computed(docs, "text", _MEASURES, lambda: measure).withColumns({"base_failed": base_failed, "kept": kept})
+    measured = with_computed(docs, "text", _MEASURES, lambda: measure)
+    return measured.withColumns({"base_failed": base_failed, "kept": kept})
 
 
 def drop_low_quality(docs: DataFrame, labeller: Crf, rules: QualityRules = QualityRules()) -> DataFrame:
