@@ -56,8 +56,9 @@ def negative_log_likelihood(crf: Crf, features: np.ndarray, labels: np.ndarray)
         backward[:, -item - 1] = np.logaddexp.reduce(steps[:, -item] + backward[:, -item, None, :], axis=2)
     log_totals = np.logaddexp.reduce(forward[:, -1], axis=1)
 
-    chances = np.exp(forward[..., 1] + backward[..., 1] - log_totals[:, None])
-    expected_steps = np.exp(forward[:, :-1, :, None] + steps + backward[:, 1:, None, :] - log_totals[:, None, None, None])
+    backward -= log_totals[:, None, None]
+    chances = np.exp(forward[..., 1] + backward[..., 1])
+    expected_steps = np.exp(forward[:, :-1, :, None] + steps + backward[:, 1:, None, :])
     seen_steps = np.bincount((2 * labels[:, :-1] + labels[:, 1:]).ravel(), minlength=4)
     loss = log_totals.sum() - (emissions[..., 1] * labels).sum() - seen_steps @ crf.transitions.ravel()
     by_weight = np.tensordot(chances - labels, features, 2)

@@ -32,7 +32,9 @@ class Ftrl:
         excess = pull - np.clip(pull, -self.l1, self.l1)
         return -excess / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, pull: np.ndarray, squares: np.ndarray, features: np.ndarray, values: np.ndarray, label: int) -> None:
+    def learn(
+        self, pull: np.ndarray, squares: np.ndarray, features: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Update the state, which is by feature and class, with one sparse example."""
         own_pull, own_squares = pull[features], squares[features]
         weights = self.weights(own_pull, own_squares)

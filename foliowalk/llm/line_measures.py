@@ -12,7 +12,7 @@ from foliowalk.llm.batches import binary_rows, byte_strings, offsets_of
 SYMBOLS = b"#*$%&|<>"
 
 # The kinds of bytes. Every character beyond ASCII counts once, as a letter; the rest of its bytes are continuations.
-_SPACE, _CONTINUATION, _LETTER, _CAPITAL, _DIGIT, _SYMBOL, _STOP, _EXCLAMATION, _OTHER = range(9)
+_LETTER, _CAPITAL, _DIGIT, _SYMBOL, _STOP, _EXCLAMATION, _OTHER, _SPACE, _CONTINUATION = range(9)
 _MEMBERS = {
     _SPACE: b" \t\n\v\f\r",
     _CONTINUATION: range(0x80, 0xC0),
@@ -32,9 +32,9 @@ N_FEATURES = 15
 class Lines:
     """The lines that hold a word. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``.
 
-    ``number`` counts all lines of the text from 0, and ``kinds`` counts a line's bytes by kind. A line is a duplicate
-    if it equals an earlier one of its text. Repeat words lie in a three-word window that its text has twice or more,
-    and echoes equal the word before them.
+    ``number`` counts all lines of the text from 0, and ``kinds`` counts the characters of a line's words by kind. A
+    line is a duplicate if it equals an earlier one of its text. Repeat words lie in a three-word window that its text
+    has twice or more, and echoes equal the word before them.
     """
 
     offsets: np.ndarray
@@ -49,7 +49,7 @@ class Lines:
 
     @property
     def word_chars(self) -> np.ndarray:
-        return self.kinds[:, _LETTER:].sum(axis=1)
+        return self.kinds.sum(axis=1)
 
     @property
     def n_symbols(self) -> np.ndarray:
@@ -102,11 +102,11 @@ def measure_lines(texts: pa.Array) -> Lines:
     is_duplicate[np.unique(text_of_line * len(line_offsets) + spellings, return_index=True)[1]] = False
 
     # Blank lines hold only spaces, so they may be counted with the line before them.
-    counts = [np.add.reduceat(kind == which, line_offsets[lines], dtype=np.int32) for which in range(_LETTER, _OTHER + 1)]
+    counts = [np.add.reduceat(kind == which, line_offsets[lines], dtype=np.int32) for which in range(_SPACE)]
     return Lines(
         offsets=np.searchsorted(lines, first_lines),
         number=lines - first_lines[text_of_line],
-        kinds=np.column_stack([np.zeros((len(lines), _LETTER), np.int64), *counts]),
+        kinds=np.column_stack(counts),
         first_kind=kind[starts[first_words]],
         last_kind=kind[ends[first_words + n_words - 1] - 1],
         is_duplicate=is_duplicate,

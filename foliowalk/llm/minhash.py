@@ -15,7 +15,7 @@ _NGRAMS_AT_ONCE = 1024
 
 
 def ngram_set(text: bytes, n: int) -> np.ndarray:
-    """The distinct runs of ``n`` words in a text, as sorted 64-bit hashes. A shorter text is one run of all its words."""
+    """The distinct runs of ``n`` words in a text, as sorted 64-bit hashes. Fewer words are one run."""
     words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64)
     hashes = words
     for shift in range(1, min(n, len(words))):

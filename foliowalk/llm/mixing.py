@@ -50,7 +50,7 @@ class Recipe:
 
     def __post_init__(self) -> None:
         if self.scale < 0 or min(self.max_epochs, self.block_words, self.blocks_per_shard) < 1:
-            raise ValueError("scale must not be negative, and max_epochs and the block and shard sizes must be positive")
+            raise ValueError("scale must not be negative, and max_epochs, block and shard sizes must be positive")
 
     def weights_of(self, sources: Sequence[str | None]) -> list[float]:
         """A source that a mapping does not name weighs 0."""
@@ -112,9 +112,9 @@ class Mix:
 
         pieces = wanted.select("start", "row.doc_id", F.inline(_with_words(F.col("row.text"), WORD, cut)))
         parts = F.sort_array(F.collect_list(F.struct("start", "doc_id", "words"))).alias("parts")
-        packed = pieces.groupBy("shard", "slot", "source_index").agg(parts).join(F.broadcast(self.sources), "source_index")
+        packed = pieces.groupBy("shard", "slot", "source_index").agg(parts)
         doc_ids, words = F.col("parts.doc_id").alias("doc_ids"), F.flatten("parts.words").alias("words")
-        return packed.select("shard", "slot", "source", doc_ids, words)
+        return packed.join(F.broadcast(self.sources), "source_index").select("shard", "slot", "source", doc_ids, words)
 
     def _rows(self) -> DataFrame:
         """One of each distinct input row. Repeats have their own places in the layout and share this content."""

@@ -82,7 +82,8 @@ def _nodes(level: Mapping, parent: str) -> list[dict]:
         name = f"{parent}/{label}"
         if isinstance(below, Mapping):
             children = _nodes(below, name)
-            nodes.append({"name": name, "weight": math.fsum(child["weight"] for child in children), "children": children})
+            weight = math.fsum(child["weight"] for child in children)
+            nodes.append({"name": name, "weight": weight, "children": children})
         elif 0 <= below < math.inf:
             nodes.append({"name": name, "weight": float(below), "shard": label})
         else:

@@ -242,4 +242,5 @@ def _without_spans(
     removed = pa.StructArray.from_arrays([starts - offsets[rows], ends - offsets[rows]], ["start", "end"])
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
-    return list_rows(removed, span_offsets), binary_rows(data[is_kept], offsets - offsets_of(ends - starts)[span_offsets])
+    kept_offsets = offsets - offsets_of(ends - starts)[span_offsets]
+    return list_rows(removed, span_offsets), binary_rows(data[is_kept], kept_offsets)

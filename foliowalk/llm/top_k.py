@@ -25,7 +25,7 @@ from foliowalk.operators.skew import spread, task_count
 from foliowalk.storage.workspace import materialize
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
-_INDEX = "segment bigint, block_size int, ids binary, forward binary, highest binary, lowest binary"
+_INDEX = "segment bigint, block_size bigint, ids binary, forward binary, highest binary, lowest binary"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -40,19 +40,21 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, block_size: int = 32, segment_values: int = 2**19) -> DataFrame:
-    """Index the result of :func:`quantize`: one stored row for each segment of at most ``segment_values`` components."""
+    """Index the result of :func:`quantize`: one stored row per segment of at most ``segment_values`` components."""
 
     def pack(batches: Batches) -> Batches:
         for part in slices(batches, "vector", segment_values):
             segment = Segment.of(part["vec_id"].to_numpy(), _matrix(part["vector"]), block_size)
             arrays = {name: [array.tobytes()] for name, array in vars(segment).items()}
-            yield pa.record_batch({"segment": part["place"][:1], "block_size": pa.array([block_size], pa.int32()), **arrays})
+            yield pa.record_batch({"segment": part["place"][:1], "block_size": [block_size], **arrays})
 
     ordered = vectors.select("vec_id", "vector").orderBy("vec_id", F.xxhash64("vector"))
     return materialize(ordered.withColumn("place", F.monotonically_increasing_id()).mapInArrow(pack, _INDEX))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int = 512, skip_own: bool = True) -> DataFrame:
+def search(
+    index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int = 512, skip_own: bool = True
+) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query, ties to the smaller id.
 
     ``queries`` is a result of :func:`quantize`; other columns are ignored. With ``skip_own``, rows with the query's id
@@ -116,7 +118,8 @@ class Segment:
         ids, forward, highest, lowest = (np.frombuffer(row[name].as_py(), np.int64) for name in cls.__match_args__)
         block_size = row["block_size"].as_py()
         n_blocks = math.ceil(len(ids) / block_size)
-        return cls(ids, forward.reshape(n_blocks, block_size, -1), highest.reshape(n_blocks, -1), lowest.reshape(n_blocks, -1))
+        extremes = highest.reshape(n_blocks, -1), lowest.reshape(n_blocks, -1)
+        return cls(ids, forward.reshape(n_blocks, block_size, -1), *extremes)
 
     def top(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Found:
         """Search for all queries in step: each scores its next best block, or drops out at its first hopeless one."""

@@ -58,7 +58,8 @@ class Transducer:
             for byte, group in groupby(entries, lambda entry: entry[0][depth]):
                 below = list(group)
                 certain = commonprefix([ids for _, ids in below])
-                arcs.append((byte, certain[n_given:], 0 if byte == _END[0] else state_of(below, depth + 1, len(certain))))
+                target = 0 if byte == _END[0] else state_of(below, depth + 1, len(certain))
+                arcs.append((byte, certain[n_given:], target))
             return states.setdefault(tuple(arcs), len(states))
 
         state_of(sorted((word + _END, tuple(ids)) for word, ids in lexicon.items()), 0, 0)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from foliowalk.llm.batches import Computation, byte_strings, with_computed
 
 # Words that mark adult, gambling, pill-selling and piracy sites on their own.
-STRICT_TERMS = ("casino", "casinos", "cialis", "hentai", "keygen", "porn", "porno", "sportsbook", "viagra", "warez", "xxx")
+STRICT_TERMS = (
+    "casino", "casinos", "cialis", "hentai", "keygen", "porn", "porno", "sportsbook", "viagra", "warez", "xxx",
+)
 # Words that harmless sites use too, weighted by how much they say.
 SOFT_TERMS = {
     "ads": 0.5, "adult": 0.7, "bet": 0.6, "bets": 0.7, "betting": 0.7, "bonus": 0.4, "cams": 0.6, "cheap": 0.4,

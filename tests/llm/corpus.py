@@ -59,4 +59,5 @@ def random_texts(n_texts):
     generator = random.Random(0)
     odd = "".join(filter(None, ODD_TEXTS))
     anywhere = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x20000))]
-    return ["".join(generator.choice(generator.choice([odd, odd, anywhere])) for _ in range(25)) for _ in range(n_texts)]
+    alphabets = odd, odd, anywhere
+    return ["".join(generator.choice(generator.choice(alphabets)) for _ in range(25)) for _ in range(n_texts)]

@@ -14,7 +14,15 @@ from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.queries import BPE_FILE, bpe_digests, tokenizer_path
 from foliowalk.llm.transducer import Transducer
 from foliowalk.storage.workspace import literal_table
-from tests.llm.corpus import ODD_TEXTS, assert_carried, prose, random_texts, read_rows, texts_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_carried,
+    prose,
+    random_texts,
+    read_rows,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 SPECIAL_TEXTS = ["<|startoftext|>a<|endoftext|><|endoftext|> b", "<|ENDOFTEXT|> !<|endoftext|≯"]

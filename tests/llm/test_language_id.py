@@ -24,7 +24,8 @@ def test_held_out_documents_are_recognised_with_fitting_scores(spark, sample_dir
     truth = {row["doc_id"]: row["lang"] for row in read_rows(sample_dir, "documents")}
     found = document_languages(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in truth}
-    accuracy, confidence = np.mean([(row.lang_pred == truth[row.doc_id], row.score) for row in found if row.held_out], 0)
+    outcomes = [(row.lang_pred == truth[row.doc_id], row.score) for row in found if row.held_out]
+    accuracy, confidence = np.mean(outcomes, axis=0)
     assert accuracy > 0.97 and abs(confidence - accuracy) < 0.03
 
 

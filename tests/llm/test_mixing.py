@@ -37,7 +37,8 @@ def test_shards_vary_as_multinomials_and_use_up_their_quotas():
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 16, 1000])
 def test_each_key_names_a_permutation(size):
-    orders = [permute(np.arange(size + 1), np.full(size + 1, size), np.full(size + 1, key, np.uint64)) for key in (1, 99)]
+    indexes, sizes = np.arange(size + 1), np.full(size + 1, size)
+    orders = [permute(indexes, sizes, np.full(size + 1, key, np.uint64)) for key in (1, 99)]
     assert all(sorted(order) == list(range(size + 1)) and order[-1] == size for order in orders)
     assert size < 16 or (orders[0] != orders[1]).mean() > 0.5
 
@@ -81,5 +82,6 @@ def test_the_sample_corpus_meets_its_targets(spark, sample_dir):
     for row in found:
         taken[row.source] += row.taken
     targets = {row.source: row.target for row in found}
-    assert {row.doc_id: row.size for row in found} == sizes and sum(targets.values()) == pytest.approx(sum(sizes.values()))
+    assert {row.doc_id: row.size for row in found} == sizes
+    assert sum(targets.values()) == pytest.approx(sum(sizes.values()))
     assert taken == pytest.approx(targets, abs=0.5) and all(row.taken <= 3 * row.size for row in found)

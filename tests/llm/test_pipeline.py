@@ -28,7 +28,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
     copies = {200: clean[1], 201: clean[2] + " tail", 202: "head " + clean[2]}
     quoting = {i: f"{prose(i, 80)}{i}{PASSAGE}{i % 10}{prose(-i - 1000, 80)}" for i in (301, 302, 303)}
     texts = clean | junk | copies | quoting
-    rows = [(i, text, None, ["a", "b", None][n % 3], text and len(text) or None) for n, (i, text) in enumerate(texts.items())]
+    rows = [(i, text, None, ["a", "b", None][n % 3], None) for n, (i, text) in enumerate(texts.items())]
     labels = [(i, 1) for i in range(30)] + [(i, 0) for i in range(100, 110)]
     docs = write_corpus(spark, tmp_path, [*rows, rows[5]], labels)
 

@@ -11,7 +11,15 @@ from foliowalk.llm.crf import Crf, fit_crf, negative_log_likelihood
 from foliowalk.llm.quality import drop_low_quality, judge_quality, train_line_labeller
 from foliowalk.llm.queries import quality_verdicts, read_table
 from foliowalk.storage.workspace import literal_table
-from tests.llm.corpus import ODD_TEXTS, assert_carried, prose, random_texts, read_rows, texts_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_carried,
+    prose,
+    random_texts,
+    read_rows,
+    texts_table,
+    with_clashing_columns,
+)
 from tests.support import rows_of
 
 LABELS = "doc_id bigint, quality int"

@@ -32,17 +32,19 @@ def test_shares_follow_weights_and_only_changed_subtrees_gain_rows(spark):
 
 
 def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
-    moved = {pair: share for pair, share in moves(spark, even_topology(8), even_topology(9)).items() if len({*pair}) > 1}
+    moved = {(a, b): share for (a, b), share in moves(spark, even_topology(8), even_topology(9)).items() if a != b}
     assert {b for _, b in moved} == {8} and sum(moved.values()) == pytest.approx(1 / 9, rel=0.05)
 
 
 def test_slots_are_gapless_and_files_hold_every_row(spark, many_slices, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, "long " * 500_000]), *[(7, "same")] * 50, (None, "a"), (None, None)]
     clashing = "rank", "_slice", "_place", "group_size"
-    sharded = assign_shards(with_clashing_columns(texts_table(spark, rows), "shard", "slot", *clashing), even_topology(3))
+    docs = with_clashing_columns(texts_table(spark, rows), "shard", "slot", *clashing)
+    sharded = assign_shards(docs, even_topology(3))
     assert_carried(sharded, *clashing)
     places = rows_of(sharded, "shard", "slot")
-    assert set(places) == {(shard, slot) for shard, size in Counter(s for s, _ in places).items() for slot in range(size)}
+    sizes = Counter(shard for shard, _ in places)
+    assert set(places) == {(shard, slot) for shard, size in sizes.items() for slot in range(size)}
     assert len(set(rows_of(sharded, "doc_id", "shard"))) == len({doc_id for doc_id, _ in rows})
 
     write_shards(sharded, str(tmp_path / "shards"))

@@ -44,9 +44,10 @@ def test_passages_copies_and_odd_rows(spark, repeats):
     generator, passage = random.Random(0), prose(0, 60)
     cuts = (sorted(generator.choices(range(len(passage)), k=2)) for _ in range(60))
     texts = [prose(i, 20) + passage[first:end] + prose(-i - 99, 20) for i, (first, end) in enumerate(cuts, 1)]
-    texts += [f"{prose(i, 6)} one line that a third of all documents have in common {prose(i + 1, 6)}" for i in range(200, 400)]
-    texts += [prose(7, 30_000)] * 2 + [passage] * 5 + ["a" * n for n in (49, 50, 51, 5000)] + ["\0" * 70, "\0" * 60 + "b"]
-    texts += [prose(888, 20) * 3, "z" * 30, "z" * 30, *ODD_TEXTS * 2]
+    line = "one line that a third of all documents have in common"
+    texts += [f"{prose(i, 6)} {line} {prose(i + 1, 6)}" for i in range(200, 400)]
+    texts += [prose(7, 30_000)] * 2 + [passage] * 5 + ["a" * n for n in (49, 50, 51, 5000)]
+    texts += ["\0" * 70, "\0" * 60 + "b", prose(888, 20) * 3, "z" * 30, "z" * 30, *ODD_TEXTS * 2]
     generator.shuffle(texts)
     rows = [(i * 2**40, text) for i, text in enumerate(texts, -100)]
     assert_exact(spark, [*rows, *rows[:9], (None, passage), (None, prose(999, 40)), (1, prose(999, 40))], repeats)

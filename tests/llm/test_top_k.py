@@ -29,7 +29,8 @@ def searched(embeddings):
 
 
 def test_the_sample_embeddings(spark, sample_dir):
-    assert_tables(nearest_vectors(spark, sample_dir).toArrow(), by_sql(pq.read_table(f"{sample_dir}/embeddings.parquet")))
+    expected = by_sql(pq.read_table(f"{sample_dir}/embeddings.parquet"))
+    assert_tables(nearest_vectors(spark, sample_dir).toArrow(), expected)
 
 
 def test_ties_repeats_and_odd_vectors_across_segments(spark):
@@ -48,7 +49,8 @@ def test_few_or_no_candidates(spark):
 
 
 def test_blocks_of_other_topics_are_never_scored():
-    vectors = np.repeat(np.eye(20, dtype=np.int64) * 1000, 64, axis=0) + np.random.default_rng(0).integers(-9, 9, (1280, 20))
+    topics = np.repeat(np.eye(20, dtype=np.int64) * 1000, 64, axis=0)
+    vectors = topics + np.random.default_rng(0).integers(-9, 9, (1280, 20))
     found = Segment.of(np.arange(1280), vectors, 32).top(vectors[[700]], 10)
     assert found.n_blocks_scored == 2
     assert found.ids[0].tolist() == np.argsort(-vectors @ vectors[700], kind="stable")[:10].tolist()
