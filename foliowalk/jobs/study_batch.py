@@ -50,7 +50,8 @@ def run_studies(studies: DataFrame, prices: DataFrame, root: str, rows_per_wave:
     n_missing = F.col("n_trials") - F.col("n_stored")
     pending = known.where(n_missing > 0)
     n_new_rows = F.sum(n_missing.cast("bigint") * F.col("n_days"))
-    n_studies, n_rows, start, end = pending.agg(F.count("*"), n_new_rows, F.min("start_date"), F.max("end_date")).first()
+    extent = pending.agg(F.count("*"), n_new_rows, F.min("start_date"), F.max("end_date"))
+    n_studies, n_rows, start, end = extent.first()
     if not n_studies:
         return 0
     market, n_waves = open_market(filter_period(prices, Period(start, end))), math.ceil(n_rows / rows_per_wave)
@@ -60,7 +61,7 @@ def run_studies(studies: DataFrame, prices: DataFrame, root: str, rows_per_wave:
         paths = walk_studies(market, added, checked_opening(wave), first_trial=F.col("n_stored") + 1).paths
         stored = store.append(PATHS, paths.withColumn("wave", F.lit(store.version)), sort_by=["study_id"])
         file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
-        files = stored.select("study_id", file).distinct().groupBy("study_id").agg(F.collect_list("file").alias("files"))
+        files = stored.select("study_id", file).groupBy("study_id").agg(F.collect_set("file").alias("files"))
         store.append(FINISHED, wave.join(files, "study_id").withColumn("wave", F.lit(store.version)))
         store.commit()
         log.info("stored wave %d of %d", number + 1, n_waves)

@@ -164,7 +164,7 @@ def correlated_pairs(
 
 
 def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> DataFrame:
-    """Each ticker's ``angles`` to some tickers picked by hash, and its ``pivot``: the first linked one, else the nearest."""
+    """Each ticker's ``angles`` to the pivots, picked by hash. Its own is the first linked one, else the nearest."""
     pivots, width = vectors.rows.orderBy(F.xxhash64("ticker"), "ticker").limit(n_pivots).toArrow(), vectors.width
     names, directions = pivots["ticker"].combine_chunks(), to_matrix(pivots["vector"].combine_chunks(), width)
 
@@ -187,9 +187,9 @@ def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> Dat
 
 def _open_tiles(members: DataFrame, threshold: float, n_shards: int, n_pivots: int) -> DataFrame:
     """``shard, partner``, both ways round, for the pairs of shards that may hold a link that is not yet known."""
-    is_crowd = (F.min("closeness") >= threshold) & (F.min("pivot") == F.max("pivot"))
+    crowd = F.when((F.min("closeness") >= threshold) & (F.min("pivot") == F.max("pivot")), F.min("pivot"))
     lowest, highest = (F.array(*(edge(F.get("angles", n)) for n in range(n_pivots))) for edge in (F.min, F.max))
-    outline = F.struct(lowest.alias("lowest"), highest.alias("highest"), F.when(is_crowd, F.min("pivot")).alias("crowd"))
+    outline = F.struct(lowest.alias("lowest"), highest.alias("highest"), crowd.alias("crowd"))
     shards = members.groupBy("shard").agg(outline.alias("own"))
     pairs = spread(shards, "shard").withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
 
@@ -202,7 +202,9 @@ def _open_tiles(members: DataFrame, threshold: float, n_shards: int, n_pivots: i
     return outlined.where(within_reach & ~connected).select("shard", "partner")
 
 
-def correlation_groups(prices: DataFrame, threshold: float = 0.9, tile_size: int = 2048, n_pivots: int = 32) -> DataFrame:
+def correlation_groups(
+    prices: DataFrame, threshold: float = 0.9, tile_size: int = 2048, n_pivots: int = 32
+) -> DataFrame:
     """Group the tickers that chains of correlations of ``threshold`` or more connect, under their first ticker.
 
     The result is exact at every size. Tickers are lined up by their pivot and cut into shards. Two shards are not
@@ -211,7 +213,8 @@ def correlation_groups(prices: DataFrame, threshold: float = 0.9, tile_size: int
     """
     vectors = _unit_vectors(prices, threshold)
     is_linked = F.col("closeness") >= threshold
-    lined_up = number_rows(_around_pivots(vectors, threshold, n_pivots), [is_linked, "pivot", "closeness", "ticker"], "place")
+    located = _around_pivots(vectors, threshold, n_pivots)
+    lined_up = number_rows(located, [is_linked, "pivot", "closeness", "ticker"], "place")
     members = lined_up.withColumn("shard", F.floor(F.col("place") / tile_size))
 
     open_tiles = _open_tiles(members, threshold, math.ceil(vectors.n_tickers / tile_size), n_pivots)

@@ -66,7 +66,8 @@ def index_backtest(
     """
     members = universe.select("ticker", F.lit(True).alias("drawable")).distinct()
     marked = materialize(filter_period(prices, period).join(members, "ticker", "left"))
-    closed = sorted(day for day, is_open in marked.groupBy("trade_date").agg(F.max("drawable")).collect() if not is_open)
+    days = marked.groupBy("trade_date").agg(F.max("drawable")).collect()
+    closed = sorted(day for day, is_open in days if not is_open)
     if closed:
         log.warning("skipping the days on which no index member has a price: %s", ", ".join(map(str, closed)))
     market = open_market(marked.where(~F.col("trade_date").isin(closed)))

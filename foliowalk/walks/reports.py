@@ -94,7 +94,8 @@ def stop_causes(
     # A walk that stops on its first day has no lots, so its opening holdings tell what it lacked.
     for first_day in list_trading_days(prices)[:1]:
         unpriced = mark_positions(holdings, prices, first_day).where(F.col("price").isNull())
-        lacking = lacking.union(lookup(unpriced, accounts, "portfolio_id", "left_semi").select("ticker", F.lit(first_day)))
+        owned = lookup(unpriced, accounts, "portfolio_id", "left_semi")
+        lacking = lacking.union(owned.select("ticker", F.lit(first_day)))
     causes = lacking.groupBy(*PRICE_KEY).agg(F.count("*").alias("n_stopped"))
     return causes.join(downloaded.select(*PRICE_KEY, F.col("price").alias("downloaded_price")), PRICE_KEY, "left")
 
@@ -145,7 +146,8 @@ def performance(paths: DataFrame, index: DataFrame) -> DataFrame:
         .withColumns({"before": F.lag("wealth").over(history), "peak": F.max("wealth").over(history)})
         .withColumn("ret", simple_return("wealth", "before"))
     )
-    status = F.when(F.count("wealth") < F.count("*"), STOPPED).when(F.min("wealth") > 0, FINISHED).otherwise("no_wealth")
+    has_stopped = F.count("wealth") < F.count("*")
+    status = F.when(has_stopped, STOPPED).when(F.min("wealth") > 0, FINISHED).otherwise("no_wealth")
     measures = {
         "total_return": simple_return(F.max_by("wealth", "trade_date"), F.min_by("wealth", "trade_date")),
         "volatility": math.sqrt(TRADING_DAYS_PER_YEAR) * sample_deviation("ret"),

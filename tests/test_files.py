@@ -62,7 +62,8 @@ def test_every_file_of_a_folder_is_read_or_quarantined(spark, tmp_path):
     (folder / "E.csv").touch()
     prices = build_price_table(spark, str(folder), f"{tmp_path}/prices", f"{tmp_path}/quarantine")
     assert sorted(row.ticker for row in prices.collect()) == [".DJI", "A", "C", "_B"]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "file_path", "reason") == [(f"file:{folder}/E.csv", "empty")]
+    rejected = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert rows_of(rejected, "file_path", "reason") == [(f"file:{folder}/E.csv", "empty")]
     assert [read_quote_files(spark, f"{folder}/{pattern}").count() for pattern in ("*.csv", "A.csv")] == [4, 1]
     with pytest.raises(FileNotFoundError):
         read_quote_files(spark, f"{tmp_path}/missing")

@@ -93,7 +93,8 @@ def test_histories_of_ten_thousand_days_match_brute_force(spark):
     for number, series in enumerate(grid.tolist()):
         for bought, paid in enumerate(series):
             returns = ((later, (series[later] - paid) / paid) for later in range(bought + 1, len(series)))
-            exits[f"T{number}", days[bought]] = next((days[n] for n, ret in returns if ret <= -0.1 or 0 <= ret <= 0.1), None)
+            signals = (days[later] for later, ret in returns if ret <= -0.1 or 0 <= ret <= 0.1)
+            exits[f"T{number}", days[bought]] = next(signals, None)
         windows = np.lib.stride_tricks.sliding_window_view(np.diff(series) / series[:-1], 101)
         exceptions[f"T{number}"] = (windows[:, -1] < np.sort(windows[:, :-1])[:, 4]).sum()
     assert {row[:2]: row.exit_date for row in first_exit(prices).collect()} == exits
@@ -101,8 +102,8 @@ def test_histories_of_ten_thousand_days_match_brute_force(spark):
 
 
 def test_a_price_that_is_missing_in_the_evening_is_a_stop_loss(spark):
-    loads = [(1, "A", 1, 100.0, 1), (2, "A", 2, 95.0, 9), (3, "A", 3, 80.0, 9), (4, "A", 4, 105.0, 4), (5, "A", 4, 120.0, 9)]
-    loads += [(6, "B", 3, 10.0, 9)]
+    loads = [(1, "A", 1, 100.0, 1), (2, "A", 2, 95.0, 9), (3, "A", 3, 80.0, 9), (4, "A", 4, 105.0, 4)]
+    loads += [(5, "A", 4, 120.0, 9), (6, "B", 3, 10.0, 9)]
     holdings = holdings_table(spark, [(1, "A", march(1), 1.0), (1, "B", march(3), 1.0)])
     assert_rows(
         rows_of(signal_revisions(holdings, loads_table(spark, loads))),

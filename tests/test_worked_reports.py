@@ -32,7 +32,8 @@ def portfolios(spark):
 
 
 def losses_table(spark, losses):
-    return literal_table(spark, [(1, *trial) for trial in enumerate(losses)], "run_id bigint, trial_id bigint, loss double")
+    rows = [(1, *trial) for trial in enumerate(losses)]
+    return literal_table(spark, rows, "run_id bigint, trial_id bigint, loss double")
 
 
 def test_an_account_counts_for_every_price_that_it_lacks(spark, portfolios):
@@ -101,7 +102,8 @@ def test_drawdowns_and_breaches(spark):
     paths = {1: [100, 120, 90, 120], 2: [100, 100, 101, 102]}
     rows = [(1, trial, march(day), float(value)) for trial, path in paths.items() for day, value in enumerate(path, 1)]
     points = literal_table(spark, rows * 2, "run_id bigint, trial_id bigint, trade_date date, value double")
-    assert rows_of(trial_drawdowns(points)) == [(1, 1, 0.25, march(2), march(3), march(4)), (1, 2, 0.0, None, None, None)]
+    drawdowns = [(1, 1, 0.25, march(2), march(3), march(4)), (1, 2, 0.0, None, None, None)]
+    assert rows_of(trial_drawdowns(points)) == drawdowns
     shares = rows_of(loss_breach_curve(points), "trade_date", "n_trials", "n_new", "breach_share")
     assert shares == [(march(1), 2, 0, 0.0), (march(2), 2, 0, 0.0), (march(3), 2, 1, 0.5), (march(4), 2, 0, 0.5)]
 
