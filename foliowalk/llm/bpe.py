@@ -23,7 +23,7 @@ from foliowalk.llm.batches import Batches, Computation, byte_strings, list_rows,
 from foliowalk.llm.bpe_merges import Merger
 from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.transducer import MAX_WORD_BYTES, Transducer
-from foliowalk.storage.files import publish_bytes
+from foliowalk.storage.files import locate, publish_bytes
 from foliowalk.storage.workspace import materialize, scratch_path
 
 # How much text a task counts before it hands the counts on.
@@ -74,7 +74,9 @@ def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000)
     transducer = Transducer.compile(dict(zip(entries["item"].to_pylist(), entries["ids"].to_pylist(), strict=True)))
 
     spark = docs.sparkSession
-    path = scratch_path(spark, "lexicon")
+    # Without its scheme, Spark would look for the file on the local disk instead of the default file system.
+    system, location = locate(spark, scratch_path(spark, "lexicon"))
+    path = system.makeQualified(location).toString()
     publish_bytes(spark, path, transducer.to_bytes())
     spark.sparkContext.addFile(path)
     return Lexicon(model, path)

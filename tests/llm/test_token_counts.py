@@ -1,5 +1,7 @@
 """Count-only Viterbi against the unigram model of the tokenizers library."""
 
+from pathlib import Path
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +41,15 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert PieceCounter(scores, False).count("abcd") == 3
 
 
+def test_short_texts_match_sentencepiece_in_its_unigram_mode():
+    # These bytes set the model type in the trainer settings to unigram. SentencePiece adds scores in single
+    # precision, which is exact only for short texts.
+    processor = SentencePieceProcessor(model_proto=Path(tokenizer_path(PIECE_FILE)).read_bytes() + b"\x12\x02\x18\x01")
+    counter = PieceCounter(piece_scores(processor), True)
+    texts = [prose(seed, 30) + "漢\U0010fffd🙂" for seed in range(300)]
+    assert [counter.count(processor.normalize(text)) for text in texts] == list(map(len, processor.encode(texts)))
+
+
 def test_odd_long_and_repeated_rows(spark, library_count):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000), "x" * 50_000]), (3, "x")]
     result = count_tokens(with_clashing_columns(texts_table(spark, rows), "n_tokens"), tokenizer_path(PIECE_FILE))
