@@ -3,7 +3,7 @@
 1. Equal texts collapse into one *node* before anything is shuffled, and each node gets its MinHash bands.
 2. Nodes are shuffled on their band hashes. Those that share a *bucket* are candidates.
 3. The nodes that have a candidate are sorted by their most crowded bucket, which puts look-alikes side by side, and
-   cut into *tiles* of bounded size. A node's text goes once to each tile that holds one of its candidates.
+   cut into *tiles* of bounded size. Two tiles that share buckets meet once, with just their nodes in those buckets.
 4. Each pair of tiles verifies its candidates on their full n-gram sets.
 
 Candidate pairs are never rows, and no bucket is capped. A crowd of near copies is spread over many tasks, and each
@@ -31,8 +31,8 @@ from foliowalk.operators.ordering import PLACE, SLICE, slice_in_order
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.storage.workspace import materialize
 
-# What a node adds to its tile beside its n-grams. It bounds the number of short texts in a tile.
-_NODE_WEIGHT = 256
+# What a node adds to its tile beside its text. It bounds the number of short texts in a tile.
+_NODE_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Similarity:
     """Texts are linked if their sets of ``n_words``-grams have at least ``threshold`` of their union in common.
 
     A pair exactly at the threshold is found with probability ``recall``, and more similar ones more surely. No link
-    is ever made below the threshold. A tile holds about ``tile_ngrams`` n-grams, or one longer text.
+    is ever made below the threshold. A tile holds about ``tile_bytes`` of text, or one longer text.
     """
 
     n_words: int = 5
@@ -48,7 +48,7 @@ class Similarity:
     recall: float = 0.999999
     max_hashes: int = 192
     seed: int = 0
-    tile_ngrams: int = 2**19
+    tile_bytes: int = 4 * 1024**2
 
     def hasher(self) -> BandHasher:
         return BandHasher(Banding.for_recall(self.threshold, self.recall, self.max_hashes), self.seed)
@@ -86,8 +86,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     A crowd of near copies has a row for each of its pairs; :func:`similarity_classes` stays linear in it.
     """
 
-    def pairs(rows: pa.Table) -> pa.Table:
-        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    def pairs(pair: pa.Table) -> pa.Table:
+        rows, found = _unpacked(pair), [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         found += [(np.full(len(others), row), others, scores) for row, others, scores in _links(rows, similarity)]
         one, other, scores = map(np.concatenate, zip(*found, strict=True))
         return pa.table({"one": rows["first_id"].take(one), "other": rows["first_id"].take(other), "jaccard": scores})
@@ -113,43 +113,51 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("bigint"), digest("text").alias("digest"), "text")
     sketches = with_computed(texts, "text", "n_ngrams bigint, buckets array<bigint>", lambda: sketch)
-    nodes = sketches.where(F.col("n_ngrams") > 0).groupBy("digest", "n_ngrams", "buckets")
+    nodes = sketches.where(F.col("n_ngrams") > 0).groupBy("digest", F.octet_length("text").alias("n_bytes"), "buckets")
     counted = nodes.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_rows"))
     return materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _tile_pairs(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """The nodes that each pair of tiles must compare, with their texts."""
-    entries = nodes.select("node", "n_ngrams", F.explode("buckets").alias("bucket"))
+    """For each pair of tiles, one row per tile with the ``nodes`` that it must compare and their texts."""
+    entries = nodes.select("node", "n_bytes", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("leader"))
     members = materialize(lookup(entries, buckets.where(F.col("n_nodes") > 1), "bucket", "inner"))
 
     home = F.min_by("leader", F.struct(-F.col("n_nodes"), "leader")).alias("home")
-    lined_up = slice_in_order(members.groupBy("node", "n_ngrams").agg(home), [], ["home", "node"])
-    load = F.sum(F.col("n_ngrams") + _NODE_WEIGHT).over(Window.partitionBy(SLICE).orderBy(PLACE))
-    tile = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.floor(load / similarity.tile_ngrams)
-    placed = members.select("node", "bucket").join(lined_up.select("node", tile.alias("tile")), "node")
-
-    present = placed.groupBy("bucket", F.col("tile").alias("partner")).agg(F.count("*").alias("n_there"))
-    has_company = (F.col("partner") != F.col("tile")) | (F.col("n_there") > 1)
-    visits = lookup(placed, present, "bucket", "inner").where(has_company)
-    routes = visits.groupBy("node", "tile").agg(F.collect_set("partner").alias("partners"))
-
-    wanted = routes.join(nodes.select("node", "first_id", "n_rows", _row_key("first_id", "digest").alias("key")), "node")
-    texts = docs.select(_row_key("doc_id", digest("text")).alias("key"), "text")
-    sent = texts.join(wanted, "key").dropDuplicates(["node"]).withColumn("partner", F.explode("partners"))
+    lined_up = slice_in_order(members.groupBy("node", "n_bytes").agg(home), [], ["home", "node"])
+    load = F.sum(F.col("n_bytes") + _NODE_BYTES).over(Window.partitionBy(SLICE).orderBy(PLACE))
+    tile = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.floor(load / similarity.tile_bytes)
+    tiled = lined_up.select("node", tile.alias("tile"))
+
+    present = members.join(tiled, "node").groupBy("bucket", "tile").agg(F.count("*").alias("n_there"))
+    sharing = lookup(present, present.toDF("bucket", "partner", "n_partners"), "bucket", "inner")
+    has_company = (F.col("partner") != F.col("tile")) | (F.col("n_there") * F.col("n_partners") > 1)
+    routes = sharing.where(has_company).groupBy("tile", "partner").agg(F.collect_list("bucket").alias("shared"))
+
+    wanted = tiled.join(nodes.withColumn("key", _row_key("first_id", "digest")), "node")
+    texts = docs.select(_row_key("doc_id", digest("text")).alias("key"), "text").join(wanted, "key")
+    content = F.collect_list(F.struct("tile", "node", "first_id", "n_rows", "buckets", "text")).alias("nodes")
+    tiles = texts.dropDuplicates(["key"]).groupBy("tile").agg(content)
+
+    candidates = F.filter("nodes", lambda node: F.arrays_overlap(node["buckets"], "shared")).alias("nodes")
     pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-    return spread(sent.select(*pair, "tile", "node", "first_id", "n_rows", "text"), "low", "high").groupBy("low", "high")
+    return spread(tiles.join(routes, "tile").select(*pair, candidates), "low", "high").groupBy("low", "high")
+
+
+def _unpacked(pair: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(pair["nodes"].combine_chunks().flatten())
 
 
 def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Verify a pair of tiles. Yields a row, the rows linked to it and their similarities; each link comes once."""
     sets = [ngram_set(text, similarity.n_words) for text in byte_strings(rows["text"])]
-    bands = np.stack(list(map(similarity.hasher(), sets)), axis=1)
+    bands = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1).T.copy()
     sizes = np.array([len(ngrams) for ngrams in sets])
     distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
     coded_sets = np.split(codes, offsets_of(sizes)[1:-1])
-    in_low, in_high = (rows["tile"].to_numpy() == rows[side].to_numpy() for side in ("low", "high"))
+    tiles = rows["tile"].to_numpy()
+    in_low, in_high = tiles == tiles.min(), tiles == tiles.max()
 
     held = np.zeros(len(distinct), np.int32)
     for row in np.flatnonzero(in_low):
@@ -169,7 +177,8 @@ def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.nda
 def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``digest, first_id, root, class_id, n_links`` for each node. The nodes of a class share their ``root``."""
 
-    def summarize(rows: pa.Table) -> pa.Table:
+    def summarize(pair: pa.Table) -> pa.Table:
+        rows = _unpacked(pair)
         n_rows = rows["n_rows"].to_numpy()
         roots, n_near = rows["node"].to_numpy().copy(), np.zeros_like(n_rows)
         for row, others, _ in _links(rows, similarity):

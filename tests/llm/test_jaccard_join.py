@@ -46,7 +46,7 @@ def crowded_corpus():
 def test_classes_and_link_counts_are_exact_across_tiles(spark, many_slices):
     rows = crowded_corpus()
     rows += [*rows[:20], (None, rows[0][1]), (None, "only without an id"), (5, prose(9, 30))]
-    found = similarity_classes(texts_table(spark, rows), Similarity(tile_ngrams=3000))
+    found = similarity_classes(texts_table(spark, rows), Similarity(tile_bytes=22_000))
     assert Counter(rows_of(found)) == all_classes(rows)
 
 
@@ -66,7 +66,7 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_the_smallest_id_of_each_crowd_and_chain_stays(spark):
     rows = crowded_corpus()
-    kept = drop_near_duplicates(texts_table(spark, rows), Similarity(tile_ngrams=3000))
+    kept = drop_near_duplicates(texts_table(spark, rows), Similarity(tile_bytes=22_000))
     assert sorted(row.doc_id for row in kept.collect()) == sorted({name for _, name, _ in all_classes(rows)})
 
 
