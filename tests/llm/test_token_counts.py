@@ -1,6 +1,6 @@
-"""Count-only Viterbi against the unigram model of the tokenizers library."""
+"""Count-only Viterbi against the unigram models of the tokenizers and SentencePiece libraries."""
 
-from pathlib import Path
+import struct
 
 import pytest
 from hypothesis import given, settings
@@ -19,6 +19,21 @@ def library_model(scores, byte_fallback):
     return Unigram([*((piece, 0.0) for piece in reserved), *scores.items()], 0, byte_fallback)
 
 
+def sentencepiece_model(scores, byte_fallback):
+    """A unigram model with these scores, written field by field in SentencePiece's file format."""
+
+    def field(number, content):
+        return bytes([8 * number + 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    normal, unknown, byte = 1, 2, 6
+    pieces = [piece("<unk>", 0, unknown), *(piece(text, score, normal) for text, score in scores.items())]
+    pieces += [piece(f"<0x{value:02X}>", 0, byte) for value in range(256 * byte_fallback)]
+    return SentencePieceProcessor(model_proto=b"".join(pieces) + field(2, bytes([0x98, 0x02, byte_fallback])))
+
+
 @pytest.fixture(scope="module")
 def library_count():
     processor = SentencePieceProcessor(model_file=tokenizer_path(PIECE_FILE))
@@ -32,8 +47,10 @@ def library_count():
     st.text("aab▁é漢", max_size=30),
     st.booleans(),
 )
-def test_ties_and_unknown_characters_follow_the_library(scores, text, byte_fallback):
-    assert PieceCounter(scores, byte_fallback).count(text) == len(library_model(scores, byte_fallback).tokenize(text))
+def test_ties_and_unknown_characters_follow_both_libraries(scores, text, byte_fallback):
+    counter, processor = PieceCounter(scores, byte_fallback), sentencepiece_model(scores, byte_fallback)
+    assert counter.count(text) == len(library_model(scores, byte_fallback).tokenize(text))
+    assert counter.count(processor.normalize(text)) == len(processor.encode(text))
 
 
 def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
@@ -41,15 +58,6 @@ def test_a_tie_goes_to_the_longest_last_piece_even_if_that_takes_more_pieces():
     assert PieceCounter(scores, False).count("abcd") == 3
 
 
-def test_short_texts_match_sentencepiece_in_its_unigram_mode():
-    # These bytes set the model type in the trainer settings to unigram. SentencePiece adds scores in single
-    # precision, which is exact only for short texts.
-    processor = SentencePieceProcessor(model_proto=Path(tokenizer_path(PIECE_FILE)).read_bytes() + b"\x12\x02\x18\x01")
-    counter = PieceCounter(piece_scores(processor), True)
-    texts = [prose(seed, 30) + "漢\U0010fffd🙂" for seed in range(300)]
-    assert [counter.count(processor.normalize(text)) for text in texts] == list(map(len, processor.encode(texts)))
-
-
 def test_odd_long_and_repeated_rows(spark, library_count):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 100_000), "x" * 50_000]), (3, "x")]
     result = count_tokens(with_clashing_columns(texts_table(spark, rows), "n_tokens"), tokenizer_path(PIECE_FILE))
