@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ SLICE = "_slice"
 PLACE = "_place"
 
 
+class Numbered(NamedTuple):
+    """Rows that are numbered from 0, and how many there are."""
+
+    rows: DataFrame
+    size: int
+
+
 def slice_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Sort rows by group and order, and note each one's slice and its place in that slice.
 
@@ -50,7 +58,7 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return with_rank(slice_in_order(rows, keys, order), keys)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
     """Number all rows of a table from 0. Without groups, one collected count per slice takes the place of a join."""
     sliced = slice_in_order(rows, [], order)
     slices = sorted(sliced.groupBy(SLICE).agg(F.min(PLACE), F.count("*")).collect())
@@ -58,7 +66,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for number, first_place, n_rows in slices:
         shifts[number], n_before = n_before - first_place, n_before + n_rows
     by_slice = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")
-    return sliced.withColumn(name, F.col(PLACE) + by_slice[F.col(SLICE)]).drop(SLICE, PLACE)
+    return Numbered(sliced.withColumn(name, F.col(PLACE) + by_slice[F.col(SLICE)]).drop(SLICE, PLACE), n_before)
 
 
 def _by_slice(sliced: DataFrame) -> DataFrame:

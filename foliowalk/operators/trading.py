@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.functions.rule import draw_index
 from foliowalk.operators.holdings import HOLDING_COLUMNS, HOLDING_KEY
-from foliowalk.operators.ordering import number_rows
+from foliowalk.operators.ordering import Numbered, number_rows
 from foliowalk.operators.prices import prices_on
 from foliowalk.operators.signals import position_returns, with_sell_reason
 from foliowalk.operators.skew import lookup, repeat_rows
@@ -79,29 +79,28 @@ def sale_proceeds(tally: DataFrame) -> DataFrame:
     return selling.withColumn("budget", F.try_divide("available", "n_sold"))
 
 
-def pool_on(prices: DataFrame, day: date) -> DataFrame:
+def pool_on(prices: DataFrame, day: date) -> Numbered:
     """``ticker, price, pool_index`` of a single day, numbered from 0 in binary order."""
     return number_rows(prices_on(prices, day), ["ticker"], "pool_index")
 
 
 def draw_slots(
-    proceeds: DataFrame, pool: DataFrame, day: date, seed: Column | int = Rule.seed, draw_id: str = "portfolio_id"
+    proceeds: DataFrame, pool_size: int, day: date, seed: Column | int = Rule.seed, draw_id: str = "portfolio_id"
 ) -> DataFrame:
     """Repeat each selling account once per sale, with the ``slot`` from 0 and the ``pool_index`` that it draws."""
     slots = repeat_rows(proceeds, "portfolio_id", "n_sold", "slot").withColumn("slot", F.col("slot").cast("int"))
-    pool_size = pool.agg(F.count("*")).scalar()
     return slots.withColumn("pool_index", draw_index(seed, F.col(draw_id), day, F.col("slot"), pool_size))
 
 
 def draw_replacements(
-    proceeds: DataFrame, pool: DataFrame, day: date, seed: Column | int = Rule.seed, draw_id: str = "portfolio_id"
+    proceeds: DataFrame, pool: Numbered, day: date, seed: Column | int = Rule.seed, draw_id: str = "portfolio_id"
 ) -> DataFrame:
     """One uniform pick from the day's pool per sale: ``portfolio_id, slot, ticker, price, budget``.
 
     Tickers that are held or were just sold are in the pool too, and a ticker can be picked more than once.
     """
     # Spark takes the slots to be as few as the accounts. A left join keeps it from ever broadcasting them.
-    picks = draw_slots(proceeds, pool, day, seed, draw_id).join(pool, "pool_index", "left")
+    picks = draw_slots(proceeds, pool.size, day, seed, draw_id).join(pool.rows, "pool_index", "left")
     return picks.select("portfolio_id", "slot", "ticker", "price", "budget")
 
 
@@ -158,7 +157,7 @@ def merge_positions(kept: DataFrame, purchases: DataFrame, on_rebuy: str = Rule.
 def trade_day(
     judged: DataFrame,
     accounts: DataFrame,
-    pool: DataFrame,
+    pool: Numbered,
     day: date,
     seed: Column | int = Rule.seed,
     draw_id: str = "portfolio_id",

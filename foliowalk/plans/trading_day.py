@@ -91,7 +91,7 @@ def sale_proceeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place in the day's pool that each sale's slot draws."""
     pool = prices_on(inputs.prices(spark, data_dir), VALUATION_DAY)
-    slots = trading.draw_slots(sale_proceeds(spark, data_dir), pool, VALUATION_DAY)
+    slots = trading.draw_slots(sale_proceeds(spark, data_dir), pool.count(), VALUATION_DAY)
     return slots.select("portfolio_id", "slot", "pool_index")
 
 

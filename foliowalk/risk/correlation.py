@@ -186,7 +186,7 @@ def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> Dat
 
 
 def _open_tiles(members: DataFrame, threshold: float, n_shards: int, n_pivots: int) -> DataFrame:
-    """``shard, partner``, both ways round, for the pairs of shards that may hold a link that is not yet known."""
+    """``shard, partner``, in both orders, for the pairs of shards that may hold a link that is not yet known."""
     crowd = F.when((F.min("closeness") >= threshold) & (F.min("pivot") == F.max("pivot")), F.min("pivot"))
     lowest, highest = (F.array(*(edge(F.get("angles", n)) for n in range(n_pivots))) for edge in (F.min, F.max))
     outline = F.struct(lowest.alias("lowest"), highest.alias("highest"), crowd.alias("crowd"))
@@ -214,7 +214,7 @@ def correlation_groups(
     vectors = _unit_vectors(prices, threshold)
     is_linked = F.col("closeness") >= threshold
     located = _around_pivots(vectors, threshold, n_pivots)
-    lined_up = number_rows(located, [is_linked, "pivot", "closeness", "ticker"], "place")
+    lined_up = number_rows(located, [is_linked, "pivot", "closeness", "ticker"], "place").rows
     members = lined_up.withColumn("shard", F.floor(F.col("place") / tile_size))
 
     open_tiles = _open_tiles(members, threshold, math.ceil(vectors.n_tickers / tile_size), n_pivots)

@@ -44,7 +44,7 @@ def read_quote_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     The names are numbered and dealt out first, so that no body is ever shuffled.
     """
-    numbered = number_rows(materialize(_list_files(spark, folder)), ["fetched_at", "path"], "file_id")
+    numbered = number_rows(materialize(_list_files(spark, folder)), ["fetched_at", "path"], "file_id").rows
     return read_bodies(numbered.withColumn("file_id", F.col("file_id") + 1))
 
 

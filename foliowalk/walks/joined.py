@@ -72,7 +72,8 @@ class JoinedMarket:
         walked = _walk_in_blocks(small, tapes, self._calendar, int(n_bytes // limit) + 1, on_rebuy, stored)
         if not n_large:
             return walked
-        stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, self.days, on_rebuy)
+        pool_sizes = dict(zip(self.days, self._pool_sizes))
+        stepped = walk_stepwise(sized.where(~fits).select(*WALK_COLUMNS), holdings, self._prices, pool_sizes, on_rebuy)
         return Walked(*(view.union(more) for view, more in zip(walked, stepped)))
 
     def _with_size(self, walks: DataFrame, holdings: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from foliowalk.functions.rule import STOP_LOSS, sell_reason, simple_return
 from foliowalk.operators.holdings import HOLDING_KEY, mark_positions
+from foliowalk.operators.ordering import Numbered
 from foliowalk.operators.skew import lookup
 from foliowalk.operators.trading import Trades, merge_positions, sum_in_order, trade_day
 from foliowalk.storage.workspace import materialize, save, scratch_path
@@ -36,12 +37,14 @@ def _lot_order() -> list[Column]:
     return [F.col("bought_shares").isNotNull(), F.col("purchase_date"), F.col("ticker")]
 
 
-def walk_stepwise(walks: DataFrame, holdings: DataFrame, prices: DataFrame, days: list[date], on_rebuy: str) -> Walked:
-    """Run walks right away, each of which has at least one of the trading ``days``.
+def walk_stepwise(
+    walks: DataFrame, holdings: DataFrame, prices: DataFrame, pool_sizes: dict[date, int], on_rebuy: str
+) -> Walked:
+    """Run walks right away, each of which has at least one of the trading days in ``pool_sizes``.
 
     ``prices`` has a ``pool_index`` where a ticker can be drawn, and should be stored by day.
     """
-    spark = walks.sparkSession
+    spark, days = walks.sparkSession, sorted(pool_sizes)
     entrants, opening = _entrants(walks, holdings, days)
     first, last = entrants.agg(F.min("first_day"), F.max(_setting("last_day"))).first()
 
@@ -50,7 +53,7 @@ def walk_stepwise(walks: DataFrame, holdings: DataFrame, prices: DataFrame, days
     for day in days[days.index(first) : days.index(last) + 1]:
         enters, goes_on = F.col("first_day") == day, _setting("last_day") > day
         accounts = accounts.union(entrants.where(enters).select(_ACCOUNT))
-        trades = _trade(lots.union(opening.where(enters).select(_LOT)), accounts, prices, day)
+        trades = _trade(lots.union(opening.where(enters).select(_LOT)), accounts, prices, day, pool_sizes[day])
         ledger = save(_ledger(trades, on_rebuy), f"{folder}/ledger/trade_date={day}")
         books = save(_close_books(trades.accounts, ledger), f"{folder}/books/trade_date={day}")
         accounts = books.where(goes_on).select(_ACCOUNT)
@@ -85,10 +88,10 @@ def _entrants(walks: DataFrame, holdings: DataFrame, days: list[date]) -> tuple[
     return entrants, materialize(lots.select(*_LOT, "first_day"), partition_by="first_day")
 
 
-def _trade(lots: DataFrame, accounts: DataFrame, prices: DataFrame, day: date) -> Trades:
+def _trade(lots: DataFrame, accounts: DataFrame, prices: DataFrame, day: date, pool_size: int) -> Trades:
     reason = sell_reason(simple_return("price", "purchase_price"), _setting("stop_loss"), _setting("gain_plateau"))
     judged = mark_positions(lots, prices, day).withColumn("reason", F.when(_setting("start_date") < day, reason))
-    pool = prices.where((F.col("trade_date") == day) & F.col("pool_index").isNotNull())
+    pool = Numbered(prices.where((F.col("trade_date") == day) & F.col("pool_index").isNotNull()), pool_size)
     sale_order = [F.col("reason") != STOP_LOSS, *_lot_order()]
     return trade_day(materialize(judged), accounts, pool, day, _setting("seed"), "portfolio_id.draw_id", sale_order)
 

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 import numpy as np
 import pyarrow as pa
 
+from foliowalk.operators.holdings import audit_positions
 from foliowalk.operators.price_quality import price_gaps, price_revisions, suspect_prices
 from foliowalk.operators.prices import dedupe_prices, trading_calendar
 from foliowalk.operators.quotes import QUOTE_HEADER, audit_files, check_adjusted_closes, read_quotes
@@ -12,9 +13,9 @@ from foliowalk.operators.returns import ticker_beta, var_exceptions
 from foliowalk.operators.signals import first_exit, kept_positions, signal_revisions, sold_positions
 from foliowalk.operators.studies import open_positions
 from foliowalk.operators.universe import restrict_to_universe
-from foliowalk.schemas import PRICE_LOADS, QUOTE_FILES, STUDIES
+from foliowalk.schemas import POSITIONS, PRICE_LOADS, QUOTE_FILES, STUDIES
 from foliowalk.storage.workspace import literal_table
-from tests.support import assert_rows, histories, holdings_table, march, rows_of
+from tests.support import accounts_table, assert_rows, histories, holdings_table, march, rows_of
 
 
 def loads_table(spark, rows):
@@ -30,6 +31,15 @@ def test_holdings_are_split_by_the_key_of_their_signal(spark):
     assert rows_of(kept_positions(holdings_table(spark, held), signals)) == held[1:]
 
 
+def test_each_position_row_gets_its_first_problem(spark):
+    rows = [(1, "A", 1, -1.0), (1, "A", 1, 1.0), (2, "A", 1, 1.0), (1, "X", 1, 1.0), (1, "B", 2, 1.0), (1, "C", 9, 1.0)]
+    lots = [(lot, *key, march(day), shares) for lot, (*key, day, shares) in enumerate([*rows, (1, "A", 1, 2.0)])]
+    prices = histories(spark, A=[1], B=[None, 1], C=[1])
+    found = audit_positions(literal_table(spark, lots, POSITIONS), accounts_table(spark, [(1, 0.0)]), prices, march(1))
+    problems = ["bad_shares", "replaced", "no_account", "unknown_ticker", "no_start_price", "no_purchase_price"]
+    assert rows_of(found, "lot_id", "problem") == list(enumerate(problems))
+
+
 def test_a_ticker_listed_twice_keeps_its_prices_once(spark):
     universe = literal_table(spark, [("A",), ("A",), ("b",)], "ticker string")
     assert rows_of(restrict_to_universe(histories(spark, A=[1], B=[2]), universe)) == [("A", march(1), 1.0)]
@@ -117,8 +127,9 @@ def test_a_price_that_is_missing_in_the_evening_is_a_stop_loss(spark):
 
 def test_file_audit_and_adjusted_closes(spark):
     # Made-up downloads: a two-for-one split with one day left unadjusted, and some failures.
-    lines = "\n2018-03-03,1,1,1,50,50,1,0,2\n2018-03-02,1,1,1,100,50,1,0,1\n2018-03-01,1,1,1,80,80,1,0,1"
-    bodies = [QUOTE_HEADER + lines, QUOTE_HEADER + lines[:31] + "\ncut,off", QUOTE_HEADER, "error", ""]
+    split = QUOTE_HEADER + "\n2018-03-03,1,1,1,50,50,1,0,2"
+    earlier = "\n2018-03-02,1,1,1,100,50,1,0,1\n2018-03-01,1,1,1,80,80,1,0,1"
+    bodies = [split + earlier, split + "\ncut,off", QUOTE_HEADER, "error", ""]
     files = literal_table(spark, [(n, "A.csv", None, body) for n, body in enumerate(bodies)], QUOTE_FILES)
     failures = [(n, status, 0, 0, None, None) for n, status in enumerate(["no_quotes", "bad_header", "empty"], 2)]
     read = [(0, "ok", 3, 0, march(1), march(3)), (1, "damaged", 1, 1, march(3), march(3))]
