@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, drop near duplicates, cut repeated passages, mix the sources, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is what the stage before it kept and ``sf_dir`` is the data
-folder. All stages but the last return the columns of ``documents``.
+folder. All stages but the last return the columns of ``documents``. Every stage reads texts whole, carries
+further columns along whatever they are called, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -11,33 +12,49 @@ from pyspark.sql import functions as F
 
 from foliowalk.llm import bpe, jaccard_join, mixing, quality, suffix_dedup
 from foliowalk.llm.bpe_model import BpeModel
-from foliowalk.llm.queries import BPE_FILE, cycling_weights, read_table, tokenizer_path
+from foliowalk.llm.queries import BPE_FILE, cycling_weights, line_labeller, read_table, tokenizer_path
 from foliowalk.storage.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, too repetitive or mostly boilerplate, as learned from the folder's labelled documents."""
-    labeller = quality.train_line_labeller(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return quality.drop_low_quality(docs, labeller)
+    """Drop what is too short, too repetitive or mostly boilerplate, as learned from the folder's labelled documents.
+
+    Null and empty texts are too short. Only the text counts, so other nulls and repeated rows stay.
+    """
+    return quality.drop_low_quality(docs, line_labeller(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id counts as the largest, and repeated rows become one. Null and empty texts are in no group and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each passage of 50 bytes or more only in the first document that has it."""
+    """Leave each passage of 50 bytes or more only in the first document that has it.
+
+    A document of which nothing is left goes. Null and empty texts and rows without an id stay as they are, and rows
+    that share an id take nothing from each other. ``n_chars`` is counted anew.
+    """
     return _with_new_lengths(suffix_dedup.remove_repeats(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes once for each epoch that takes it or a part of it."""
+    """Bring the sources to their weights. A document comes once for each epoch that takes it or a part of it.
+
+    Null is a source too, and repeated rows each count. Null and empty texts have no words to take. ``n_chars`` is
+    counted anew.
+    """
     return _with_new_lengths(mixing.plan_mix(docs, mixing.Recipe(cycling_weights)).documents())
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its BPE ``ids``, with their number and a digest of what they decode to."""
+    """Replace each text by its BPE ``ids``, with their number ``n_tokens`` and the digest ``decoded_sha256``.
+
+    Null and empty texts have no ids, and repeated rows stay. Columns with these names, or named ``decoded``, give way.
+    """
     model = BpeModel.load(tokenizer_path(BPE_FILE))
     coded = bpe.encode_and_decode(docs, bpe.compile_lexicon(docs, model))
     summary = {"n_tokens": F.size("ids").cast("bigint"), "decoded_sha256": F.sha2("decoded", 256)}

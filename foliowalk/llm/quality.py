@@ -14,6 +14,8 @@ from foliowalk.llm.crf import Crf, fit_crf
 from foliowalk.llm.line_measures import N_FEATURES, measure_lines
 from foliowalk.llm.rows import by_position
 
+ALL_CONTENT = Crf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+
 _PIECE_LINES = 3
 _CHAIN_LINES = 16 * _PIECE_LINES
 _MEASURES = (
@@ -61,7 +63,7 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_docs: int = 4000
     features = np.frombuffer(b"".join(run.features for run in runs)).reshape(-1, N_FEATURES)
     is_bad = np.repeat([run.is_bad for run in runs], [len(run.features) // (8 * N_FEATURES) for run in runs])
     if is_bad.all() or not is_bad.any():
-        return Crf(np.zeros(N_FEATURES), np.zeros((2, 2)))
+        return ALL_CONTENT
     # The first lines are used again to fill the last chain.
     pieces = np.arange(len(is_bad) + -len(is_bad) % _CHAIN_LINES).reshape(-1, _PIECE_LINES) % len(is_bad)
     chains = np.random.default_rng(0).permutation(pieces).reshape(-1, _CHAIN_LINES)

@@ -5,6 +5,7 @@ The queries report digests and counts. For texts, spans, ids and files, call the
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from foliowalk.llm import bpe, jaccard_join, language_id, mixing, quality, sharding, suffix_dedup, top_k
 from foliowalk.llm.bpe_model import BpeModel
+from foliowalk.llm.crf import Crf
 from foliowalk.llm.token_counts import count_tokens
 from foliowalk.llm.url_filter import UrlRule, judge_urls
 from foliowalk.sources.tables import table_path
+from foliowalk.storage.files import exists
 from foliowalk.storage.workspace import materialize
 
 URL_RULES = (
@@ -30,6 +33,8 @@ QUERY_EVERY = 100
 BPE_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, with whatever further columns it has."""
@@ -46,6 +51,14 @@ def cycling_weights(sources: Sequence[str | None]) -> list[int]:
     return [position % 3 + 1 for position in range(len(sources))]
 
 
+def line_labeller(spark: SparkSession, data_dir: str) -> Crf:
+    """The labeller that a folder's labelled documents teach. Without ``labels`` it warns, and all is content."""
+    if not exists(spark, table_path(data_dir, "labels")):
+        log.warning("%s has no labels, so only length and repetition decide on quality", data_dir)
+        return quality.ALL_CONTENT
+    return quality.train_line_labeller(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule or terms."""
     judged = judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
@@ -127,6 +140,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and whether it is kept, with lines labelled as learned from ``labels``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = quality.judge_quality(docs, quality.train_line_labeller(docs, read_table(spark, data_dir, "labels")))
+    judged = quality.judge_quality(docs, line_labeller(spark, data_dir))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "content_share")

@@ -58,3 +58,20 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [1, 1, None]),
+        ("near_duplicates", [1, 2, 3, None]),
+        ("suffix_dedup", [1, 1, 2, 3, None]),
+        ("source_mix", [1, 1, None]),
+        ("bpe", [1, 1, 2, 3, None]),
+    ],
+)
+def test_each_stage_by_itself_on_null_empty_and_repeated_rows(spark, tmp_path, name, expected):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, None), (3, ""), (None, prose(2, 60))]
+    docs = literal_table(spark, [(*row, None, None, None) for row in texts], DOCUMENTS)
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert Counter(row.doc_id for row in found.collect()) == Counter(expected)
