@@ -7,7 +7,8 @@
 4. Each pair of tiles verifies its candidates on their full n-gram sets.
 
 Candidate pairs are never rows, and no bucket is capped. A crowd of near copies is spread over many tasks, and each
-hands on only link counts and a spanning forest. Counting the links of such a crowd still takes time for every pair.
+hands on only link counts and a spanning forest. Counting the links of such a crowd takes time for every pair;
+dropping near duplicates needs only the classes, and skips the pairs that are connected already.
 
 Words are compared exactly. A text shorter than n words is one n-gram. A null, empty or blank text has no n-gram and
 links to nothing. Input columns other than ``doc_id`` and ``text`` play no part.
@@ -23,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from foliowalk.llm.batches import byte_strings, list_rows, offsets_of, with_computed
+from foliowalk.functions.numbers import is_constant
+from foliowalk.llm.batches import byte_strings, offsets_of, with_computed
 from foliowalk.llm.minhash import BandHasher, Banding, ngram_set
 from foliowalk.llm.rows import WORD, boxed, digest
 from foliowalk.operators.components import connected_components
@@ -60,10 +62,16 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     A class is all rows joined by chains of links, and is named by its smallest id that is not null. ``n_links``
     counts the other rows that a row is linked to, its exact copies and repeats included. No rows give no rows.
     """
-    nodes = _classify(docs, similarity).select("digest", "class_id", "n_links")
-    rows = lookup(docs.select("doc_id", digest("text").alias("digest")), nodes, "digest")
-    class_id, n_links = F.coalesce("class_id", "doc_id"), F.coalesce("n_links", F.lit(0))
-    return rows.select("doc_id", class_id.alias("class_id"), n_links.alias("n_links"))
+    nodes = _nodes(docs, similarity)
+    forests = _forests(_all_tile_pairs(docs, nodes, similarity), similarity)
+    near = forests.groupBy("node").agg(F.sum("n_near").alias("n_near"))
+    rooted = _with_root(nodes, connected_components(forests.select("node", "root")))
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = lookup(rooted.join(near, "node", "left"), names, "root")
+
+    rows = lookup(docs.select("doc_id", digest("text").alias("digest")), classes, "digest")
+    n_links = F.coalesce(F.col("n_rows") - 1, F.lit(0)) + F.coalesce("n_near", F.lit(0))
+    return rows.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), n_links.alias("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,9 +79,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Texts without words are in no class and all stay. Of rows that agree in id and text, one stays.
     """
-    nodes = _classify(docs, similarity)
-    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest"))
-    kept = nodes.groupBy("root").agg(first.alias("first")).select(_row_key("first.first_id", "first.digest").alias("key"))
+    nodes = _nodes(docs, similarity)
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("first")
+    firsts = _with_root(nodes, _components(docs, nodes, similarity)).groupBy("root").agg(first)
+    kept = firsts.select(_row_key("first.first_id", "first.digest").alias("key"))
     rows = boxed(docs, key=_row_key("doc_id", digest("text"))).dropDuplicates(["key"])
     marked = rows.join(kept.withColumn("is_first", F.lit(True)), "key", "left")
     has_words = F.coalesce(F.col("row.text").rlike(WORD), F.lit(False))
@@ -83,7 +92,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, other_id, jaccard`` for each link between different texts, named by their smallest ids in order.
 
-    A crowd of near copies has a row for each of its pairs; :func:`similarity_classes` stays linear in it.
+    A crowd of near copies has a row for each of its pairs; :func:`similarity_classes` has one per document.
     """
 
     def pairs(pair: pa.Table) -> pa.Table:
@@ -92,9 +101,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         one, other, scores = map(np.concatenate, zip(*found, strict=True))
         return pa.table({"one": rows["first_id"].take(one), "other": rows["first_id"].take(other), "jaccard": scores})
 
-    meetings = _tile_pairs(docs, _nodes(docs, similarity), similarity)
+    meetings = _all_tile_pairs(docs, _nodes(docs, similarity), similarity)
     links = meetings.applyInArrow(pairs, "one bigint, other bigint, jaccard double")
-    return links.select(F.least("one", "other").alias("doc_id"), F.greatest("one", "other").alias("other_id"), "jaccard")
+    ids = F.least("one", "other").alias("doc_id"), F.greatest("one", "other").alias("other_id")
+    return links.select(*ids, "jaccard")
 
 
 def _row_key(doc_id: str, text_digest: Column | str) -> Column:
@@ -103,13 +113,12 @@ def _row_key(doc_id: str, text_digest: Column | str) -> Column:
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``node, digest, first_id, n_rows, n_ngrams, buckets`` for each distinct text that has a word."""
+    """``node, digest, first_id, n_rows, n_bytes, buckets`` for each distinct text that has a word."""
     hasher = similarity.hasher()
 
     def sketch(texts: pa.Array) -> list[pa.Array]:
         sets = [ngram_set(text, similarity.n_words) for text in byte_strings(texts)]
-        bands = np.stack([hasher(ngrams) for ngrams in sets])
-        return [pa.array(map(len, sets), pa.int64()), list_rows(bands.ravel(), np.arange(len(sets) + 1) * bands.shape[1])]
+        return [pa.array(map(len, sets), pa.int64()), pa.array(map(hasher, sets), pa.list_(pa.int64()))]
 
     texts = docs.select(F.col("doc_id").cast("bigint"), digest("text").alias("digest"), "text")
     sketches = with_computed(texts, "text", "n_ngrams bigint, buckets array<bigint>", lambda: sketch)
@@ -118,31 +127,47 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(counted.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _tile_pairs(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
-    """For each pair of tiles, one row per tile with the ``nodes`` that it must compare and their texts."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """One row per node and bucket of two or more, with the bucket's ``n_nodes`` and its first one, the ``leader``."""
     entries = nodes.select("node", "n_bytes", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("leader"))
-    members = materialize(lookup(entries, buckets.where(F.col("n_nodes") > 1), "bucket", "inner"))
+    return materialize(lookup(entries, buckets.where(F.col("n_nodes") > 1), "bucket", "inner"))
+
+
+def _with_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The nodes that have a candidate, with their texts."""
+    wanted = nodes.join(members.select("node").distinct(), "node").withColumn("key", _row_key("first_id", "digest"))
+    texts = docs.select(_row_key("doc_id", digest("text")).alias("key"), "text")
+    return texts.join(wanted, "key").dropDuplicates(["key"]).select("node", "first_id", "n_rows", "buckets", "text")
 
+
+def _all_tile_pairs(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> GroupedData:
+    members = _members(nodes)
+    return _tile_pairs(_with_texts(docs, nodes, members), members, similarity, seeks=F.lit(True))
+
+
+def _tile_pairs(texts: DataFrame, members: DataFrame, similarity: Similarity, seeks: Column) -> GroupedData:
+    """For each pair of tiles, one row per tile with the ``nodes`` that it must compare.
+
+    Two tiles meet over a bucket if at least one of them has a member there that ``seeks`` all its candidates.
+    """
+    any_seeks = F.bool_or(seeks).alias("seeks")
     home = F.min_by("leader", F.struct(-F.col("n_nodes"), "leader")).alias("home")
-    lined_up = slice_in_order(members.groupBy("node", "n_bytes").agg(home), [], ["home", "node"])
+    lined_up = slice_in_order(members.groupBy("node", "n_bytes").agg(any_seeks, home), [], ["seeks", "home", "node"])
     load = F.sum(F.col("n_bytes") + _NODE_BYTES).over(Window.partitionBy(SLICE).orderBy(PLACE))
     tile = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.floor(load / similarity.tile_bytes)
     tiled = lined_up.select("node", tile.alias("tile"))
 
-    present = members.join(tiled, "node").groupBy("bucket", "tile").agg(F.count("*").alias("n_there"))
-    sharing = lookup(present, present.toDF("bucket", "partner", "n_partners"), "bucket", "inner")
-    has_company = (F.col("partner") != F.col("tile")) | (F.col("n_there") * F.col("n_partners") > 1)
-    routes = sharing.where(has_company).groupBy("tile", "partner").agg(F.collect_list("bucket").alias("shared"))
-
-    wanted = tiled.join(nodes.withColumn("key", _row_key("first_id", "digest")), "node")
-    texts = docs.select(_row_key("doc_id", digest("text")).alias("key"), "text").join(wanted, "key")
-    content = F.collect_list(F.struct("tile", "node", "first_id", "n_rows", "buckets", "text")).alias("nodes")
-    tiles = texts.dropDuplicates(["key"]).groupBy("tile").agg(content)
+    present = members.join(tiled, "node").groupBy("bucket", "tile").agg(any_seeks)
+    seekers = present.where("seeks").select("bucket", F.col("tile").alias("partner"))
+    sharing = lookup(present, seekers, "bucket", "inner").where(~F.col("seeks") | (F.col("tile") <= F.col("partner")))
+    pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
+    meetings = sharing.groupBy(*pair).agg(F.collect_list("bucket").alias("shared"))
+    routes = meetings.withColumn("tile", F.explode(F.array_distinct(F.array("low", "high"))))
 
+    tiles = texts.join(tiled, "node").groupBy("tile").agg(F.collect_list(F.struct("*")).alias("nodes"))
     candidates = F.filter("nodes", lambda node: F.arrays_overlap(node["buckets"], "shared")).alias("nodes")
-    pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-    return spread(tiles.join(routes, "tile").select(*pair, candidates), "low", "high").groupBy("low", "high")
+    return spread(tiles.join(routes, "tile").select("low", "high", candidates), "low", "high").groupBy("low", "high")
 
 
 def _unpacked(pair: pa.Table) -> pa.Table:
@@ -174,8 +199,8 @@ def _links(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[int, np.nda
             yield row, others[linked], scores[linked]
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``digest, first_id, root, class_id, n_links`` for each node. The nodes of a class share their ``root``."""
+def _forests(meetings: GroupedData, similarity: Similarity) -> DataFrame:
+    """For each pair of tiles and linked node, the smallest node that it is connected to there and the rows near it."""
 
     def summarize(pair: pa.Table) -> pa.Table:
         rows = _unpacked(pair)
@@ -189,11 +214,35 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 roots[np.isin(roots, joined)] = joined.min()
         return pa.table({"node": rows["node"], "root": roots, "n_near": n_near}).filter(n_near > 0)
 
-    nodes = _nodes(docs, similarity)
-    meetings = _tile_pairs(docs, nodes, similarity)
-    forests = materialize(meetings.applyInArrow(summarize, "node bigint, root bigint, n_near bigint"))
-    near = forests.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-    linked = nodes.join(near, "node", "left").join(connected_components(forests.select("node", "root")), "node", "left")
-    n_links = F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))
-    rooted = linked.select("digest", "first_id", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
-    return lookup(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("class_id")), "root")
+    return materialize(meetings.applyInArrow(summarize, "node bigint, root bigint, n_near bigint"))
+
+
+def _with_root(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The classes alone, without comparing a crowd of near copies pair by pair.
+
+    At first, the nodes of a bucket that is larger than a tile wait to be found by others, such as its leader. That
+    connects most of a crowd. Then those that are still outside their bucket's largest class seek all their candidates.
+    Every pair that is never compared lies in one class already.
+    """
+    members = _members(nodes)
+    texts = materialize(_with_texts(docs, nodes, members))
+
+    def links(rows: DataFrame, seeks: Column) -> DataFrame:
+        return _forests(_tile_pairs(texts, rows, similarity, seeks), similarity).select("node", "root")
+
+    in_crowd = (F.col("n_nodes") * _NODE_BYTES > similarity.tile_bytes) & (F.col("node") != F.col("leader"))
+    waiting = members.where(in_crowd).select("node", F.lit(True).alias("waits")).distinct()
+    components = connected_components(links(members.join(waiting, "node", "left"), F.col("waits").isNull()))
+    if waiting.isEmpty():
+        return components
+
+    rooted = _with_root(waiting, components)
+    rest = members.join(lookup(rooted, rooted.groupBy("root").agg(F.count("*").alias("class_size")), "root"), "node")
+    largest = F.max(F.struct("class_size", "root"))["root"].alias("largest")
+    divided = rest.groupBy("bucket").agg(largest, is_constant("root").alias("is_united")).where(~F.col("is_united"))
+    unsettled = materialize(lookup(rest, divided, "bucket", "inner"))
+    return connected_components(components.union(links(unsettled, F.col("root") != F.col("largest"))))

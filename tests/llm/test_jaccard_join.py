@@ -38,7 +38,8 @@ def crowded_corpus():
     crowd = [" ".join("edit" if generator.random() < 0.012 else word for word in base) for _ in range(80)]
     chain = [" ".join(stream[start : start + 100]) for start in range(0, 300, 8)]
     edge = [" ".join(stream[480:end]) for end in (487, 488, 489)]
-    texts = [*crowd, *chain, *edge, *[prose(2, 60)] * 40, prose(3, 50_000), prose(3, 49_000), "a b", "a  b", *ODD_TEXTS * 2]
+    texts = [*crowd, *chain, *edge, *[prose(2, 60)] * 40, prose(3, 50_000), prose(3, 49_000)]
+    texts += ["a b", "a  b", *ODD_TEXTS * 2]
     generator.shuffle(texts)
     return list(enumerate(texts))
 
