@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from foliowalk.functions.numbers import is_constant
@@ -29,7 +29,7 @@ from foliowalk.llm.batches import byte_strings, offsets_of, with_computed
 from foliowalk.llm.minhash import BandHasher, Banding, ngram_set
 from foliowalk.llm.rows import WORD, boxed, digest
 from foliowalk.operators.components import connected_components
-from foliowalk.operators.ordering import PLACE, SLICE, slice_in_order
+from foliowalk.operators.ordering import slice_in_order, with_running_sums
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.storage.workspace import materialize
 
@@ -154,9 +154,8 @@ def _tile_pairs(texts: DataFrame, members: DataFrame, similarity: Similarity, se
     any_seeks = F.bool_or(seeks).alias("seeks")
     home = F.min_by("leader", F.struct(-F.col("n_nodes"), "leader")).alias("home")
     lined_up = slice_in_order(members.groupBy("node", "n_bytes").agg(any_seeks, home), [], ["seeks", "home", "node"])
-    load = F.sum(F.col("n_bytes") + _NODE_BYTES).over(Window.partitionBy(SLICE).orderBy(PLACE))
-    tile = F.shiftleft(F.col(SLICE).cast("bigint"), 32) + F.floor(load / similarity.tile_bytes)
-    tiled = lined_up.select("node", tile.alias("tile"))
+    loads = with_running_sums(lined_up, [], {"load": F.col("n_bytes") + _NODE_BYTES})
+    tiled = materialize(loads.select("node", F.expr(f"load div {similarity.tile_bytes}").alias("tile")))
 
     present = members.join(tiled, "node").groupBy("bucket", "tile").agg(any_seeks)
     seekers = present.where("seeks").select("bucket", F.col("tile").alias("partner"))
