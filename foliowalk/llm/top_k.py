@@ -11,7 +11,9 @@ Nothing is broadcast. How much is pruned depends on how alike neighbouring ids a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from foliowalk.operators.ordering import rank_within
 from foliowalk.operators.skew import spread, task_count
 from foliowalk.storage.workspace import materialize
 
+_QUERIES_IN_STEP = 256
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _INDEX = "segment bigint, block_size bigint, ids binary, forward binary, highest binary, lowest binary"
 _HITS = "query_id bigint, vec_id bigint, score bigint"
@@ -53,7 +56,7 @@ def build_index(vectors: DataFrame, block_size: int = 32, segment_values: int =
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int = 512, skip_own: bool = True
+    index: DataFrame, queries: DataFrame, k: int = 10, batch_size: int = 4096, skip_own: bool = True
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` highest inner products of each query, ties to the smaller id.
 
@@ -74,28 +77,28 @@ def search(
     batches = batches.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
     segments = index.withColumn("lane", F.pmod(F.hash("segment"), n_lanes))
     segments = segments.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-    visits = spread(segments, "lane", "batch").join(spread(batches, "lane", "batch").hint("merge"), ["lane", "batch"])
+    met = spread(segments, "lane", "batch").join(spread(batches, "lane", "batch").hint("merge"), ["lane", "batch"])
 
     def answer(rows: Batches) -> Batches:
-        for visit in (visit for batch in rows for visit in batch.to_struct_array()):
-            ids, vectors = visit["queries"].values.flatten()
-            found = Segment.read(visit).top(_matrix(vectors), k, ids.to_numpy() if skip_own else None)
-            query, place = np.nonzero(found.scores > _NO_SCORE)
-            hits = {"query_id": ids.take(query), "vec_id": found.ids[query, place], "score": found.scores[query, place]}
-            yield pa.record_batch(hits)
+        visits = (visit for batch in rows for visit in batch.to_struct_array())
+        for _, of_one_batch in groupby(visits, lambda visit: (visit["lane"].as_py(), visit["batch"].as_py())):
+            yield from _search_lane(of_one_batch, k, skip_own)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = visits.mapInArrow(answer, _HITS).select("query_id", rank.alias("rank"), "vec_id", "score")
+    ranked = met.mapInArrow(answer, _HITS).select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
-@dataclass(frozen=True)
-class Found:
-    """The best ids and scores of each query in one segment, and how many blocks were scored for them in all."""
-
-    ids: np.ndarray
-    scores: np.ndarray
-    n_blocks_scored: int
+def _search_lane(visits: Iterator[pa.StructScalar], k: int, skip_own: bool) -> Batches:
+    """Take one batch of queries through the segments of a lane. What each segment finds prunes the next."""
+    first = next(visits)
+    ids, vectors = first["queries"].values.flatten()
+    parts = [slice(start, start + _QUERIES_IN_STEP) for start in range(0, len(ids), _QUERIES_IN_STEP)]
+    searches = [Search(ids[part].to_numpy(), _matrix(vectors[part]), k, skip_own) for part in parts]
+    for segment in map(Segment.read, chain([first], visits)):
+        for running in searches:
+            running.visit(segment)
+    yield from (finished.hits() for finished in searches)
 
 
 @dataclass(frozen=True)
@@ -121,45 +124,54 @@ class Segment:
         extremes = highest.reshape(n_blocks, -1), lowest.reshape(n_blocks, -1)
         return cls(ids, forward.reshape(n_blocks, block_size, -1), *extremes)
 
-    def top(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Found:
-        """Search for all queries in step: each scores its next best block, or drops out at its first hopeless one."""
-        n_blocks, block_size, n_terms = self.forward.shape
-        queries = np.pad(queries[:, :n_terms], ((0, 0), (0, max(0, n_terms - queries.shape[1]))))
-        bounds = self._bounds(queries)
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """The most that each query can score in each block."""
+        extent = np.maximum(self.highest.astype(float), -self.lowest.astype(float)).max(axis=0)
+        if (np.abs(queries.astype(float)) @ extent).max() >= 0.99 * 2**63:
+            raise OverflowError("inner products may not fit 64 bits; quantize with a smaller scale")
+        return np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
+
+
+class Search:
+    """Some queries, with the best ids and scores that each has found so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> None:
+        self.query_ids, self.queries, self.k, self.skip_own = query_ids, queries, k, skip_own
+        self.ids = np.zeros((len(queries), k), np.int64)
+        self.scores = np.full_like(self.ids, _NO_SCORE)
+        self.n_blocks_scored = 0
+
+    def visit(self, segment: Segment) -> None:
+        """Search in step: each query scores its next best block, or drops out at its first hopeless one."""
+        n_blocks, block_size, n_terms = segment.forward.shape
+        queries = np.pad(self.queries[:, :n_terms], ((0, 0), (0, max(0, n_terms - self.queries.shape[1]))))
+        bounds = segment.bounds(queries)
         order = np.argsort(-bounds, axis=1, kind="stable")
-        ids = np.resize(self.ids, (n_blocks, block_size))
-        padding = (np.arange(ids.size) >= len(self.ids)).reshape(ids.shape)
+        ids = np.resize(segment.ids, (n_blocks, block_size))
+        padding = (np.arange(ids.size) >= len(segment.ids)).reshape(ids.shape)
 
-        best_ids = np.zeros((len(queries), k), np.int64)
-        best_scores = np.full_like(best_ids, _NO_SCORE)
-        active, n_blocks_scored = np.arange(len(queries)), 0
+        active = np.arange(len(queries))
         for step in range(n_blocks):
             # A bound equal to the k-th score may still hide a smaller id.
-            active = active[bounds[active, order[active, step]] >= best_scores[active, -1]]
+            active = active[bounds[active, order[active, step]] >= self.scores[active, -1]]
             if not len(active):
                 break
             blocks = order[active, step]
-            n_blocks_scored += len(blocks)
-            scores = np.einsum("qrt,qt->qr", self.forward[blocks], queries[active])
-            scores[padding[blocks]] = _NO_SCORE
-            if own_ids is not None:
-                scores[ids[blocks] == own_ids[active, None]] = _NO_SCORE
-
-            improving = scores.max(axis=1) >= best_scores[active, -1]
-            rows = active[improving]
-            pooled_ids = np.hstack([best_ids[rows], ids[blocks[improving]]])
-            pooled_scores = np.hstack([best_scores[rows], scores[improving]])
-            kept = np.lexsort((pooled_ids, -pooled_scores))[:, :k]
-            best_ids[rows] = np.take_along_axis(pooled_ids, kept, 1)
-            best_scores[rows] = np.take_along_axis(pooled_scores, kept, 1)
-        return Found(best_ids, best_scores, n_blocks_scored)
-
-    def _bounds(self, queries: np.ndarray) -> np.ndarray:
-        """The most that each query can score in each block."""
-        extent = np.maximum(self.highest.astype(float), -self.lowest.astype(float)).max(axis=0)
-        if (np.abs(queries.astype(float)) @ extent).max() >= 0.99 * 2**63:
-            raise OverflowError("inner products may not fit 64 bits; quantize with a smaller scale")
-        return np.maximum(queries, 0) @ self.highest.T + np.minimum(queries, 0) @ self.lowest.T
+            self.n_blocks_scored += len(blocks)
+            scores = np.einsum("qrt,qt->qr", segment.forward[blocks], queries[active])
+            scores[padding[blocks] | (self.skip_own & (ids[blocks] == self.query_ids[active, None]))] = _NO_SCORE
+            improving = scores.max(axis=1) >= self.scores[active, -1]
+            self._keep_best(active[improving], ids[blocks[improving]], scores[improving])
+
+    def _keep_best(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        ids, scores = np.hstack([self.ids[rows], ids]), np.hstack([self.scores[rows], scores])
+        kept = np.lexsort((ids, -scores))[:, : self.k]
+        self.ids[rows], self.scores[rows] = np.take_along_axis(ids, kept, 1), np.take_along_axis(scores, kept, 1)
+
+    def hits(self) -> pa.RecordBatch:
+        found = self.scores > _NO_SCORE
+        query_ids = np.repeat(self.query_ids, found.sum(axis=1))
+        return pa.record_batch({"query_id": query_ids, "vec_id": self.ids[found], "score": self.scores[found]})
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 
 from foliowalk.llm.queries import nearest_vectors
 from foliowalk.llm.queries_sql import NEAREST_VECTORS
-from foliowalk.llm.top_k import Segment, build_index, quantize, search
+from foliowalk.llm.top_k import Search, Segment, build_index, quantize, search
 from foliowalk.storage.workspace import literal_table
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_tables, rows_of
@@ -51,11 +51,14 @@ def test_few_or_no_candidates(spark):
 def test_blocks_of_other_topics_are_never_scored():
     topics = np.repeat(np.eye(20, dtype=np.int64) * 1000, 64, axis=0)
     vectors = topics + np.random.default_rng(0).integers(-9, 9, (1280, 20))
-    found = Segment.of(np.arange(1280), vectors, 32).top(vectors[[700]], 10)
+    found = Search(np.array([700]), vectors[[700]], 10, skip_own=False)
+    for ids in (np.arange(640, 1280), np.arange(640)):
+        found.visit(Segment.of(ids, vectors[ids], 32))
     assert found.n_blocks_scored == 2
     assert found.ids[0].tolist() == np.argsort(-vectors @ vectors[700], kind="stable")[:10].tolist()
 
 
 def test_scores_never_wrap_around():
+    ids, huge = np.arange(1), np.array([[2**40]])
     with pytest.raises(OverflowError):
-        Segment.of(np.arange(1), np.array([[2**40]]), 4).top(np.array([[2**40]]), 1)
+        Search(ids, huge, 1, skip_own=False).visit(Segment.of(ids, huge, 4))
