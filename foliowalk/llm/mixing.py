@@ -151,7 +151,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     indexes = sources.select(F.col("source").alias("name"), "source_index")
     indexed = sized.join(F.broadcast(indexes), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    streams = slice_in_order(indexed, ["source_index"], [F.xxhash64("key", F.lit(recipe.seed)), "key"])
+    streams = slice_in_order(indexed, ["source_index"], [F.xxhash64("doc_id", "size", F.lit(recipe.seed)), "key"])
     ends = with_running_sums(streams, ["source_index"], {"end": F.col("size")})
     layout = materialize(ends.withColumn("start", F.col("end") - F.col("size")).drop("end"))
     slots = _draw_slots(spark, np.array(sizes, np.int64), np.array(list(map(round, targets)), np.int64), recipe)

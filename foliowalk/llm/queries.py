@@ -133,7 +133,8 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, with sources weighted 1, 2, 3 in turn."""
-    usage = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.Recipe(cycling_weights)).usage()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    usage = mixing.plan_mix(docs, mixing.Recipe(cycling_weights)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
