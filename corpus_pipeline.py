@@ -7,13 +7,17 @@ further columns along whatever they are called, and gives no rows for no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.llm import bpe, jaccard_join, mixing, quality, suffix_dedup
 from foliowalk.llm.bpe_model import BpeModel
 from foliowalk.llm.queries import BPE_FILE, cycling_weights, line_labeller, read_table, tokenizer_path
-from foliowalk.storage.workspace import materialize
+from foliowalk.storage.files import require_absent
+from foliowalk.storage.workspace import materialize, save, temporary_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,5 +82,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a new folder, and remove the tables that it stored on the way."""
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.getOrCreate()
+    require_absent(spark, options.output)
+    with temporary_steps(spark):
+        save(run(spark, options.data), options.output)
+
+
 def _with_new_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()

@@ -57,7 +57,8 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([f"--data={tmp_path}", f"--output={tmp_path}/tokens"])
+    assert spark.read.parquet(f"{tmp_path}/tokens").select("doc_id", "ids").collect() == []
 
 
 @pytest.mark.parametrize(
