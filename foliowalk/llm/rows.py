@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from foliowalk.operators.skew import task_count
+
 # Words are separated by ASCII white space only, as in ``bytes.split``.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
@@ -28,3 +30,13 @@ def by_position(rows: DataFrame) -> DataFrame:
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given expressions beside ``row``, a struct that holds all input columns."""
     return rows.select(*(column.alias(name) for name, column in columns.items()), F.struct("*").alias("row"))
+
+
+def dealt(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a number that counts up from 0, and deal the groups out in turn.
+
+    Hashing would put several on one task and none on another.
+    """
+    n_tasks = min(n_groups, 4 * task_count(rows.sparkSession))
+    with_task = rows.withColumn("task", (F.col(number) % n_tasks).cast("int"))
+    return with_task.repartitionById(n_tasks, "task").groupBy("task", number)

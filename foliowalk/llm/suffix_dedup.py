@@ -25,22 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foliowalk.llm.anchors import Anchoring, Stretches
-from foliowalk.llm.batches import (
-    Batches,
-    binary_rows,
-    flat_bytes,
-    list_rows,
-    offsets_of,
-    ranges,
-    run_offsets,
-    scramble,
-    slices,
-)
-from foliowalk.llm.rows import by_position
+from foliowalk.llm.batches import Batches, binary_rows, flat_bytes, list_rows, offsets_of, ranges, run_offsets, slices
+from foliowalk.llm.rows import by_position, dealt
 from foliowalk.llm.sorted_runs import PLACE, Run
 from foliowalk.llm.suffix_sort import MESSAGES, SPAN, SuffixSort
 from foliowalk.operators.ordering import rank_within
-from foliowalk.operators.skew import spread
 from foliowalk.storage.workspace import materialize
 
 # Bounds the splitters that every task gets. Beyond it, ranges grow larger instead of more numerous.
@@ -58,7 +47,7 @@ class Repeats:
     """
 
     length: int = 50
-    block_bytes: int = 8 * 1024**2
+    block_bytes: int = 4 * 1024**2
     fan_out: int = 1024
 
 
@@ -93,25 +82,26 @@ def _cut_repeats(docs: DataFrame, repeats: Repeats, whole_characters: bool) -> D
     layout = _Layout(Anchoring(repeats.length), docs.columns.index("doc_id"), docs.columns.index("text"))
     carried = by_position(docs)
     stored = _store_blocks(carried, layout, repeats.block_bytes)
-    n_bytes, n_samples = stored.select(F.sum("n_bytes"), F.sum(F.size("samples"))).first()
-    n_parts = max(1, math.ceil((n_bytes or 0) / repeats.block_bytes))
-    splitters = _splitters(stored, n_samples or 0, min(n_parts, MAX_RANGES), layout.anchoring.key_bytes)
+    extent = stored.select(F.sum("n_bytes"), F.sum(F.size("samples")), F.max("writer") + 1, F.max("turn") + 1).first()
+    n_bytes, n_samples, n_writers, n_turns = (number or 1 for number in extent)
+    stored = stored.withColumn("block", F.col("turn") * n_writers + F.col("writer"))
+    n_blocks, n_parts = n_writers * n_turns, math.ceil(n_bytes / repeats.block_bytes)
+    splitters = _splitters(stored, n_samples, min(n_parts, MAX_RANGES), layout.anchoring.key_bytes)
     sort = SuffixSort(layout.anchoring, splitters, repeats.fan_out)
 
     def start_sort(block: pa.Table, replies: pa.Table) -> pa.Table:
-        number = block["block"].to_numpy()
-        run = _suspects(layout, _unpack(block), number[0], replies, n_parts)
-        return sort.submit(run, int(scramble(number.view(np.uint64))[0] >> 1))
+        number = block["block"][0].as_py()
+        return sort.submit(_suspects(layout, _unpack(block), number, replies, n_parts), number)
 
     def cut(block: pa.Table, verdicts: pa.Table) -> pa.Table:
         rows, spans = _unpack(block), flat_bytes(verdicts["spans"])[0].view(SPAN)
         removed, kept = _without_spans(*flat_bytes(rows.column(layout.text)), spans, whole_characters)
         return rows.append_column("removed", removed).append_column("kept", kept)
 
-    blocks = spread(stored.select("block", "rows"), "block").groupBy("block")
+    blocks = dealt(stored.select("block", "rows"), "block", n_blocks)
     replies = _compare_fingerprints(stored, layout, n_parts)
-    messages = blocks.cogroup(spread(replies, "origin").groupBy("origin")).applyInArrow(start_sort, MESSAGES)
-    verdicts = spread(sort.repeats(messages), "target").groupBy("target")
+    messages = blocks.cogroup(dealt(replies, "origin", n_blocks)).applyInArrow(start_sort, MESSAGES)
+    verdicts = dealt(sort.repeats(messages), "target", n_blocks)
     schema = StructType([*carried.schema.toNullable(), *StructType.fromDDL(_RESULTS)])
     return blocks.cogroup(verdicts).applyInArrow(cut, schema)
 
@@ -136,7 +126,10 @@ class _Layout:
 
 
 def _store_blocks(rows: DataFrame, layout: _Layout, block_bytes: int) -> DataFrame:
-    """``block, rows, n_bytes, samples``. Stored, so that a place in a block means the same to every later task."""
+    """``rows, n_bytes, samples`` of each block, with the number of its ``writer`` task and its ``turn`` there.
+
+    The blocks are stored, so that a place in a block means the same to every later task.
+    """
 
     def pack(batches: Batches) -> Batches:
         for part in slices(batches, layout.text, block_bytes):
@@ -154,7 +147,9 @@ def _store_blocks(rows: DataFrame, layout: _Layout, block_bytes: int) -> DataFra
             })
 
     packed = rows.mapInArrow(pack, "rows binary, n_bytes bigint, samples array<binary>")
-    return materialize(packed.withColumn("block", F.monotonically_increasing_id()))
+    # The low 33 bits of Spark's row numbers count within the task.
+    numbers = {"writer": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % 2**33}
+    return materialize(packed.withColumns(numbers))
 
 
 def _unpack(block: pa.Table | pa.RecordBatch) -> pa.Table:
@@ -163,7 +158,7 @@ def _unpack(block: pa.Table | pa.RecordBatch) -> pa.Table:
 
 def _splitters(stored: DataFrame, n_samples: int, n_ranges: int, width: int) -> np.ndarray:
     """Fewer than ``n_ranges`` keys that cut all stretches, and so also the suspect ones, into bounded ranges."""
-    if n_ranges == 1 or not n_samples:
+    if n_ranges == 1:
         return np.empty((0, width), np.uint8)
     ranked = rank_within(stored.select(F.explode("samples").alias("key")), [], ["key"])
     regular = (F.col("rank") % math.ceil(n_samples / n_ranges) == 0) & (F.col("rank") < n_samples)
@@ -196,7 +191,7 @@ def _compare_fingerprints(stored: DataFrame, layout: _Layout, n_buckets: int) ->
         return inbox.select(["origin", "bucket"]).append_column("flags", binary_rows(np.packbits(bits), byte_offsets))
 
     sent = stored.select("block", "rows").mapInArrow(send, "origin bigint, bucket bigint, prints binary")
-    return spread(sent, "bucket").groupBy("bucket").applyInArrow(compare, "origin bigint, bucket bigint, flags binary")
+    return dealt(sent, "bucket", n_buckets).applyInArrow(compare, "origin bigint, bucket bigint, flags binary")
 
 
 def _bit_positions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -206,15 +201,15 @@ def _bit_positions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _suspects(layout: _Layout, rows: pa.Table, block: int, replies: pa.Table, n_buckets: int) -> Run:
-    """The sorted stretches of a block whose fingerprints occur in another block, or twice in this one."""
+    """The sorted stretches of a block whose fingerprints occur in another block, or in two rows of this one."""
     data, stretches = layout.stretches(rows)
     addresses = layout.addresses(data, stretches, n_buckets)
     order = np.argsort(addresses)
     offsets = run_offsets(addresses[order])
     positions, _ = _bit_positions(np.diff(run_offsets(addresses[order[offsets[:-1]]] >> 32)))
     elsewhere = np.unpackbits(flat_bytes(replies.sort_by("bucket")["flags"])[0])[positions] == 1
-    sizes = np.diff(offsets)
-    suspects = stretches.take(np.sort(order[np.repeat(elsewhere | (sizes > 1), sizes)]))
+    first_rows, last_rows = (edge.reduceat(stretches.row[order], offsets[:-1]) for edge in (np.minimum, np.maximum))
+    suspects = stretches.take(np.sort(order[np.repeat(elsewhere | (first_rows < last_rows), np.diff(offsets))]))
 
     places = np.empty(len(suspects.row), PLACE)
     places["doc_id"] = rows.column(layout.doc_id).fill_null(0).to_numpy()[suspects.row]

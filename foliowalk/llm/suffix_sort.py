@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame
 
 from foliowalk.llm.anchors import Anchoring, hash_rows
 from foliowalk.llm.batches import binary_rows, run_offsets
+from foliowalk.llm.rows import dealt
 from foliowalk.llm.sorted_runs import Run, as_strings, merge_runs
-from foliowalk.operators.skew import spread
 
 SPAN = np.dtype([("start", "<i4"), ("size", "u1")])
 MESSAGES = "node bigint, run binary, target bigint, spans binary"
 
 _MESSAGES = pa.schema({"node": pa.int64(), "run": pa.binary(), "target": pa.int64(), "spans": pa.binary()})
-_STRETCHES_AT_ONCE = 2**15
+_STRETCHES_AT_ONCE = 2**14
 
 
 @dataclass(frozen=True)
@@ -49,9 +49,9 @@ class SuffixSort:
         radix = math.ceil(self.n_ranges ** (1 / n_levels))
         return [radix**level for level in reversed(range(n_levels))]
 
-    def submit(self, stretches: Run, node: int) -> pa.Table:
-        """The messages that start the sort of a block's stretches. ``node`` is any number that spreads the blocks."""
-        return _table(self._pass_on(stretches, stretches.common_prefixes(), node, self.strides()[0]))
+    def submit(self, stretches: Run, block: int) -> pa.Table:
+        """The messages that start the sort of a block's stretches."""
+        return _table(self._pass_on(stretches, stretches.common_prefixes(), block, self.strides()[0]))
 
     def repeats(self, messages: DataFrame) -> DataFrame:
         """``target, spans``: the repeats in each block, from the messages of all blocks."""
@@ -65,7 +65,7 @@ class SuffixSort:
         def merger(next_stride: int | None) -> Callable[[pa.Table], pa.Table]:
             def merge(inbox: pa.Table) -> pa.Table:
                 node, runs = inbox["node"][0].as_py(), inbox["run"].drop_null().to_pylist()
-                outbox = [inbox.filter(inbox["run"].is_null())]
+                outbox = [inbox.select(_MESSAGES.names).filter(inbox["run"].is_null())]
                 if runs:
                     merged = *merge_runs(sorted(runs), width), node
                     outbox += self._pass_on(*merged, next_stride) if next_stride else finish(*merged)
@@ -74,7 +74,7 @@ class SuffixSort:
             return merge
 
         for next_stride in [*self.strides()[1:], None]:
-            messages = spread(messages, "node").groupBy("node").applyInArrow(merger(next_stride), MESSAGES)
+            messages = dealt(messages, "node", self.n_ranges).applyInArrow(merger(next_stride), MESSAGES)
         return messages
 
     def _settle(self, run: Run, prefixes: np.ndarray, node: int) -> tuple[np.ndarray, pa.Table]:

@@ -15,7 +15,7 @@ from foliowalk.llm.queries import repeated_passages
 from foliowalk.llm.sorted_runs import PLACE, Run, merge_runs, play_tournament
 from foliowalk.llm.suffix_dedup import Repeats, find_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, assert_carried, prose, read_rows, texts_table, with_clashing_columns
-from tests.support import rows_of
+from tests.support import executed_plan, rows_of
 
 
 def by_every_window(rows, length):
@@ -74,6 +74,12 @@ def test_tables_without_a_window(spark, rows):
     assert_exact(spark, rows, Repeats())
 
 
+def test_the_texts_cross_one_exchange(spark):
+    rows = [(i, prose(i % 7, 100)) for i in range(30)]
+    plan = executed_plan(find_repeats(texts_table(spark, rows), Repeats(block_bytes=2000)))
+    assert "ENSURE_REQUIREMENTS" not in plan and re.search(r"ReusedExchange .*rows#", plan)
+
+
 def test_the_sample_corpus(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir, "documents")]
     expected = []
