@@ -31,7 +31,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: int | str, limit: int = SL
             first = end
 
 
-def with_computed(rows: DataFrame, column: str, schema: str, prepare: Callable[[], Computation]) -> DataFrame:
+def with_computed(
+    rows: DataFrame, column: str, schema: str, prepare: Callable[[], Computation], limit: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, computed from one column without a shuffle. They replace any of the same name.
 
     Each task calls ``prepare`` once, and the function that it returns on every slice of the column.
@@ -44,7 +46,7 @@ def with_computed(rows: DataFrame, column: str, schema: str, prepare: Callable[[
 
     def extend(batches: Batches) -> Batches:
         compute = prepare()
-        for part in slices(batches, position):
+        for part in slices(batches, position, limit):
             yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(position))], names)
 
     extended = carried.mapInArrow(extend, StructType([*carried.schema.toNullable(), *added]))
@@ -79,6 +81,11 @@ def list_rows(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def joined_rows(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """Join the lists between each two offsets into one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets), lists.values)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, followed by their total."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,11 +6,10 @@ those of the tokenizers library whatever the lexicon holds.
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_right
-from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate, chain, compress, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +18,16 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.llm.batches import Batches, Computation, byte_strings, list_rows, offsets_of, slices, with_computed
+from foliowalk.llm.batches import Batches, Computation, joined_rows, list_rows, offsets_of, slices, with_computed
 from foliowalk.llm.bpe_merges import Merger
-from foliowalk.llm.bpe_model import BpeModel
+from foliowalk.llm.bpe_model import BpeModel, Splitter
 from foliowalk.llm.transducer import MAX_WORD_BYTES, Transducer
 from foliowalk.storage.files import locate, publish_bytes
 from foliowalk.storage.workspace import materialize, scratch_path
 
-# How much text a task counts before it hands the counts on.
+# How much text is counted, and encoded, at a time. More text shares more of its words, and takes more memory.
 _COUNTED_BYTES = 16 * 1024**2
-# How many distinct chunks a task remembers the ids of before it starts afresh.
-_CHUNKS_PER_TASK = 400_000
+_ENCODED_BYTES = 4 * 1024**2
 
 
 @dataclass(frozen=True)
@@ -49,22 +47,17 @@ def compile_lexicon(docs: DataFrame, model: BpeModel, max_words: int = 100_000)
     """
 
     def count_chunks(batches: Batches) -> Batches:
-        chunks = model.chunker()
         for part in slices(batches, "text", _COUNTED_BYTES):
-            found = pa.chunked_array([pa.array(chunks(text), pa.binary()) for text in byte_strings(part["text"])])
-            items, counts = found.combine_chunks().value_counts().flatten()
+            items, counts = model.chunks(part["text"]).flatten().value_counts().flatten()
             is_short = pc.less_equal(pc.binary_length(items), MAX_WORD_BYTES)
             yield pa.record_batch({"item": items, "n": counts}).filter(is_short)
 
     def merge_words(batches: Batches) -> Batches:
-        split, merge = model.splitter(), Merger(model)
+        split, merge = Splitter(model), Merger(model)
         for batch in batches:
-            counts = Counter()
-            for chunk, count in zip(*batch.to_pydict().values(), strict=True):
-                for word in split(chunk):
-                    counts[word.encode()] += count
-            ids, offsets = merge([word.decode() for word in counts])
-            yield _count_rows(counts).append_column("ids", list_rows(ids.astype(np.int32), offsets))
+            words = split(batch["item"].cast(pa.binary()))
+            counts = batch["n"].take(words.value_parent_indices())
+            yield pa.record_batch({"item": words.flatten(), "n": counts, "ids": _id_rows(*merge(words.flatten()))})
 
     total = F.sum("n").alias("n")
     counted = docs.select("text").mapInArrow(count_chunks, "item binary, n bigint").groupBy("item").agg(total)
@@ -88,7 +81,7 @@ def encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     Special tokens are recognised where the text spells them, and none is added. Null and empty texts have no ids.
     Every row is encoded by itself, so repeated rows stay and an empty table gives an empty one.
     """
-    return with_computed(docs, "text", "ids array<int>", lambda: _Encoder(lexicon))
+    return with_computed(docs, "text", "ids array<int>", lambda: _Encoder(lexicon), _ENCODED_BYTES)
 
 
 def decode(rows: DataFrame, model: BpeModel) -> DataFrame:
@@ -112,7 +105,7 @@ def encode_and_decode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
         return both
 
-    return with_computed(docs, "text", "ids array<int>, decoded string", prepare)
+    return with_computed(docs, "text", "ids array<int>, decoded string", prepare, _ENCODED_BYTES)
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
@@ -122,11 +115,6 @@ def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     return counts.where(F.col("n") >= histogram[n_levels - 1].n) if n_levels else counts.limit(0)
 
 
-def _count_rows(counts: Counter[bytes]) -> pa.RecordBatch:
-    columns = pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())
-    return pa.RecordBatch.from_arrays(list(columns), ["item", "n"])
-
-
 def _decoder(model: BpeModel) -> Computation:
     # Ids out of range are clipped to the None at the end.
     tokens, separator = pa.array([*model.spellings(), None], pa.binary()), b"" if model.decodes_bytes else b" "
@@ -142,38 +130,34 @@ def _decoder(model: BpeModel) -> Computation:
 
 
 class _Encoder:
-    """Encodes slices of texts. The ids of a chunk are kept as packed 32-bit numbers, so that a text is one join."""
+    """Encodes slices of texts. Each distinct chunk of a slice is split once, and each distinct word encoded once."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self.model = model = lexicon.model
         self.transducer = Transducer.open(SparkFiles.get(lexicon.path.rpartition("/")[2]))
-        self.chunks, self.words, self.merge = model.chunker(), model.splitter(), Merger(model)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.packed = {content: array("i", [index]).tobytes() for content, index in self.model.special_tokens.items()}
-        self.n_bytes = 0
+        self.split, self.merge = Splitter(model), Merger(model)
+        self.specials = pa.array(list(model.special_tokens), pa.binary())
+        self.special_ids = pa.array([[index] for index in model.special_tokens.values()], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if len(self.packed) > _CHUNKS_PER_TASK or self.n_bytes > 32 * _CHUNKS_PER_TASK:
-            self._forget()
-        chunked = [self.chunks(text) for text in byte_strings(texts)]
-        new = {chunk: self.words(chunk) for chunk in set(chain.from_iterable(chunked)).difference(self.packed)}
-        by_word = self._encode_words(list(set(chain.from_iterable(new.values()))))
-        self.packed.update((chunk, b"".join(map(by_word.get, words))) for chunk, words in new.items())
-        self.n_bytes += sum(map(len, new))
-
-        rows = [b"".join(map(self.packed.get, chunks)) for chunks in chunked]
-        return [list_rows(np.frombuffer(b"".join(rows), np.int32), offsets_of([len(row) // 4 for row in rows]))]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        known, ids, offsets = self.transducer.look_up([word.encode() for word in words])
-        unseen = list(compress(words, ~known))
-        packed = dict(zip(words, _packed(ids, offsets), strict=True))
-        packed.update(zip(unseen, _packed(*self.merge(unseen)), strict=True))
-        return packed
-
-
-def _packed(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    content = ids.astype(np.int32).tobytes()
-    return [content[start:end] for start, end in pairwise((4 * offsets).tolist())]
+        return [_by_distinct_item(self.model.chunks(texts), self._encode_chunks)]
+
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        ids = _by_distinct_item(self.split(chunks), self._encode_words)
+        rows = pc.coalesce(pc.index_in(chunks, self.specials), len(self.specials) + np.arange(len(chunks)))
+        return pa.concat_arrays([self.special_ids, ids]).take(rows)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        known, *found = self.transducer.look_up(words)
+        rows = np.where(known, np.arange(len(words)), len(words) + np.cumsum(~known) - 1)
+        return pa.concat_arrays([_id_rows(*found), _id_rows(*self.merge(words.filter(~known)))]).take(rows)
+
+
+def _by_distinct_item(lists: pa.ListArray, encode_items: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
+    """The ids of each list's items, end to end."""
+    items = lists.flatten().dictionary_encode()
+    return joined_rows(encode_items(items.dictionary).take(items.indices), lists.offsets)
+
+
+def _id_rows(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    return list_rows(ids.astype(np.int32), offsets)

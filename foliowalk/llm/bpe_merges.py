@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from foliowalk.llm.batches import offsets_of, ranges
+from foliowalk.llm.batches import flat_bytes, offsets_of, ranges
 from foliowalk.llm.bpe_model import BpeModel
 
 _GONE = -1
@@ -33,10 +34,11 @@ class Merger:
         self.no_rank = np.iinfo(np.int32).max
         self.ranks, self.results = np.array([*model.merges.values(), (self.no_rank, _GONE)], np.int32).T
 
-    def __call__(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that are not empty, and each word's offset. Characters outside the alphabet are dropped."""
-        offsets = offsets_of([len(word) for word in words])
-        letters = self.alphabet.get_indexer(np.frombuffer("".join(words).encode("utf-32-le"), np.int32))
+        offsets = offsets_of(pc.utf8_length(words.view(pa.string())).to_numpy())
+        points = np.frombuffer(flat_bytes(words)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        letters = self.alphabet.get_indexer(points)
         symbols = self.inner_ids[letters]
         symbols[offsets[1:] - 1] = self.final_ids[letters[offsets[1:] - 1]]
         symbols, offsets = _compact(symbols, offsets)

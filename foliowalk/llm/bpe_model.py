@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
+from string import punctuation
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from foliowalk.llm.batches import binary_rows, byte_strings, flat_bytes, joined_rows, list_rows, offsets_of, ranges
+
+_CHUNKS = pa.list_(pa.binary())
 # Byte-level vocabularies spell these bytes as themselves, and the others, in order, as the characters from U+0100.
 _VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # Where white space is kept, a word still never goes on from a visible ASCII character into a space or line break.
@@ -63,25 +68,26 @@ class BpeModel:
             decodes_bytes=settings["decoder"] is not None,
         )
         probe = b"It's a  probe,\t of\v\f white\r\n\n space . \n"
-        by_chunk = [word for chunk in loaded.chunker()(probe) for word in loaded.words(chunk)]
+        (chunks,) = loaded.chunks(pa.array([probe], pa.string())).to_pylist()
+        by_chunk = [word for chunk in chunks for word in loaded.words(chunk)]
         if by_chunk != loaded.words(probe) or (loaded.decodes_bytes and settings["decoder"]["type"] != "ByteLevel"):
             raise ValueError(f"{path} splits or decodes text in a way that is not supported")
         return loaded
 
-    def chunker(self) -> Callable[[bytes], list[bytes]]:
-        """A function that cuts a text at white space and special tokens into *chunks*, which are encoded one by one."""
-        cut = _BEFORE_SPACE.split if self.decodes_bytes else bytes.split
-        if not self.special_tokens:
-            return cut
-        special = re.compile(b"(%b)" % b"|".join(map(re.escape, sorted(self.special_tokens, key=len, reverse=True))))
+    def chunks(self, texts: pa.Array) -> pa.ListArray:
+        """Cut each text at white space and special tokens into *chunks* of bytes, which can be encoded one by one."""
+        longest_first = sorted(self.special_tokens, key=len, reverse=True)
+        special = re.compile(b"(%b)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+        if not self.decodes_bytes and not special.search(flat_bytes(texts)[0]):
+            return pc.ascii_split_whitespace(texts.fill_null("")).cast(_CHUNKS)
 
-        def chunks(text: bytes) -> list[bytes]:
-            found = []
+        def cut(text: bytes) -> list[bytes]:
+            at_spaces, found = _BEFORE_SPACE.split if self.decodes_bytes else bytes.split, []
             for position, part in enumerate(special.split(text)):
-                found += [part] if position % 2 else cut(part)
+                found += [part] if position % 2 else at_spaces(part)
             return found
 
-        return chunks
+        return pa.concat_arrays([pa.array([cut(text)], _CHUNKS) for text in byte_strings(texts)])
 
     def words(self, chunk: bytes) -> list[str]:
         """The normalised words of a chunk that is no special token. Merges never cross a word."""
@@ -90,23 +96,6 @@ class BpeModel:
             text = self.normalizer.normalize_str(text)
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def splitter(self) -> Callable[[bytes], list[str]]:
-        """A faster :meth:`words`. Most chunks are plain letters and some punctuation, and the library spells those
-        letter by letter, so it is asked only once about each. A model that does otherwise gets no short cut.
-        """
-        letters = "".join(letter for letter in _PLAIN_LETTERS if len(self.words(letter.encode())) == 1)
-        spelled = {ord(letter): self.words(letter.encode())[0] for letter in letters}
-        plain = re.compile(f"([{letters}]+)([.,;:!?]*)").fullmatch
-        ending = lru_cache(1024)(lambda marks: self.words(marks.encode()))
-
-        def words(chunk: bytes) -> list[str]:
-            if match := plain(chunk.decode(errors="replace")):
-                return [match[1].translate(spelled), *ending(match[2])]
-            return self.words(chunk)
-
-        probe = f"{letters}?!".encode()
-        return words if words(probe) == self.words(probe) else self.words
-
     def spellings(self) -> list[bytes | None]:
         """What each id decodes to; None for an id that is not in use."""
         hidden = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
@@ -116,3 +105,37 @@ class BpeModel:
             if index not in by_id:
                 by_id[index] = token.translate(to_latin).encode("latin-1") if self.decodes_bytes else token.encode()
         return [by_id.get(index) for index in range(max(by_id) + 1)]
+
+
+class Splitter:
+    """:meth:`BpeModel.words` for many chunks at once.
+
+    Most chunks are plain letters and some punctuation. The library spells those letter by letter, so it is asked only
+    once about each letter and each ending. A model that does otherwise is asked about every chunk.
+    """
+
+    def __init__(self, model: BpeModel) -> None:
+        self.model = model
+        spelled = {letter: words[0] for letter in _PLAIN_LETTERS if len(words := model.words(letter.encode())) == 1}
+        self.spellings = pa.array([spelled.get(chr(point), "") for point in range(ord(max(_PLAIN_LETTERS)) + 1)])
+        letters = "".join(spelled)
+        self.plain = f"^[{letters}]+[[:punct:]]*$"
+        self.by_letter = model.words(f"{letters}?!".encode()) == ["".join(spelled.values()), *model.words(b"?!")]
+
+    def __call__(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        """The words of each chunk, in UTF-8."""
+        (data, offsets), texts = flat_bytes(chunks), chunks.view(pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(texts, self.plain)) & self.by_letter
+        stems = pc.ascii_rtrim(texts.filter(is_plain), punctuation)
+        points = np.frombuffer(flat_bytes(stems)[0].tobytes().decode().encode("utf-32-le"), np.int32)
+        spelled, letter_offsets = flat_bytes(self.spellings.take(points))
+        stem_words = binary_rows(spelled, letter_offsets[offsets_of(pc.utf8_length(stems).to_numpy())])
+
+        n_left = np.diff(offsets)
+        n_left[is_plain] -= pc.binary_length(stems).to_numpy()
+        rests = binary_rows(data[ranges(offsets[1:] - n_left, n_left)], offsets_of(n_left)).dictionary_encode()
+        rest_words = pa.array(map(self.model.words, rests.dictionary.to_pylist()), _CHUNKS)
+
+        parts = pa.concat_arrays([list_rows(stem_words, offsets_of(is_plain)), rest_words])
+        stem_and_rest = np.column_stack([np.arange(len(chunks)), len(chunks) + rests.indices.to_numpy()])
+        return joined_rows(parts.take(stem_and_rest.ravel()), 2 * np.arange(len(chunks) + 1))

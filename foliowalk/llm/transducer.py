@@ -12,8 +12,10 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from foliowalk.llm.batches import offsets_of, ranges
+from foliowalk.llm.batches import flat_bytes, offsets_of, ranges
 
 MAX_WORD_BYTES = 96
 
@@ -86,10 +88,9 @@ class Transducer:
     def n_states(self) -> int:
         return int(self.keys[-1]) // 256 + 1 if len(self.keys) else 1
 
-    def look_up(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Walk all words in step. Gives whether each is known, the ids of the known ones, and each word's offset."""
-        data = np.frombuffer(_END.join([*words, b""]), np.uint8)
-        offsets = offsets_of([len(word) + 1 for word in words])
+        data, offsets = flat_bytes(pc.binary_join_element_wise(words, b"", _END))
         arcs = np.zeros(len(data), np.int64)
         known = np.zeros(len(words), bool)
 

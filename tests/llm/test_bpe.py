@@ -3,7 +3,9 @@
 import hashlib
 import json
 from pathlib import Path
+from string import punctuation
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -29,7 +31,7 @@ SPECIAL_TEXTS = ["<|startoftext|>a<|endoftext|><|endoftext|> b", "<|ENDOFTEXT|>
 
 
 def looked_up(transducer, words):
-    known, ids, offsets = transducer.look_up(words)
+    known, ids, offsets = transducer.look_up(pa.array(words, pa.binary()))
     return [ids[offsets[i] : offsets[i + 1]].tolist() if known[i] else None for i in range(len(words))]
 
 
@@ -38,6 +40,7 @@ def test_known_and_unseen_words_match_the_library(spark, name):
     library, model = Tokenizer.from_file(tokenizer_path(name)), BpeModel.load(tokenizer_path(name))
     texts = [*ODD_TEXTS * 2, *SPECIAL_TEXTS, *random_texts(2000), prose(1, 100_000), "ab" * 30_000]
     texts += [" ".join("a" * n for n in range(80)), " ".join(f"x{chr(point) * 2}y!," for point in range(0x460))]
+    texts += [" ".join(f"É{first}{second}" for first in punctuation for second in punctuation)]
     docs = with_clashing_columns(texts_table(spark, [(None, text) for text in texts]), "ids", "decoded")
     result = decode(encode(docs, compile_lexicon(docs, model, max_words=300)), model)
     assert_carried(result)
@@ -61,7 +64,8 @@ def test_an_empty_lexicon_and_odd_ids(spark):
     model = BpeModel.load(tokenizer_path(BPE_FILE))
     lexicon, the = compile_lexicon(texts_table(spark, []), model), model.vocabulary["the</w>"]
     assert encode(texts_table(spark, []), lexicon).collect() == []
-    assert encode(texts_table(spark, [(1, "The")]), lexicon).first().ids == [the]
+    for text, ids in {"The": [the], None: [], " ": [], "<|endoftext|>": [49407]}.items():
+        assert encode(texts_table(spark, [(1, text)]), lexicon).first().ids == ids
     lists = literal_table(spark, [(None,), ([],), ([the, None, -5, 10**6, the],)], "ids array<int>")
     assert [row.decoded for row in decode(lists, model).collect()] == ["", "", "the</w> the</w>"]
 
