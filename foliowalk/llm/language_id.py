@@ -25,6 +25,7 @@ MAX_LANGUAGES = 256
 
 # ASCII digits, punctuation and white space say little about a language. They all read as the gap between two words.
 _GAPS_AS_SPACES = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+_SAMPLE_LANES = 8
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -92,8 +93,8 @@ def train_language_model(
     ``max_docs_per_language`` distinct texts, picked by hash, serve for fitting and calibration. Without any rows
     the model knows no language. More than ``MAX_LANGUAGES`` languages are an error.
     """
-    if max_docs_per_language <= n_parts:
-        raise ValueError("max_docs_per_language must exceed n_parts")
+    if max_docs_per_language < _SAMPLE_LANES:
+        raise ValueError(f"max_docs_per_language must be at least {_SAMPLE_LANES}")
     labelled = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(sizes) > MAX_LANGUAGES:
@@ -103,7 +104,7 @@ def train_language_model(
     if not sizes:
         return model
 
-    sample = _sample(labelled, sizes, max_docs_per_language, n_parts + 1)
+    sample = _sample(labelled, sizes, max_docs_per_language, n_parts)
     state = _State(model.features, model.weights, model.weights)
     for epoch in range(n_epochs):
         state = _train_epoch(sample.where(F.col("part") < n_parts), model, optimizer, state, epoch)
@@ -164,14 +165,17 @@ def _document_frequencies(labelled: DataFrame, ngrams: Ngrams) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int, n_parts: int) -> DataFrame:
-    """``part, draw, label, text`` for up to ``limit`` texts of each language, dealt out to the parts in turn."""
+    """``part, draw, label, text`` for up to ``limit`` texts of each language. Part ``n_parts`` is for calibration."""
     rates = [(language, label, limit / size) for label, (language, size) in enumerate(sizes.items())]
     table = literal_table(labelled.sparkSession, rates, "lang string, label int, rate double")
     drawn = labelled.join(F.broadcast(table), "lang").withColumn("draw", F.xxhash64("text"))
     picked = drawn.where(F.pmod("draw", F.lit(2**52)) < F.col("rate") * 2**52).dropDuplicates(["label", "draw"])
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1
-    dealt = picked.withColumn("turn", turn).where(F.col("turn") < limit)
-    return materialize(dealt.select((F.col("turn") % n_parts).alias("part"), "draw", "label", "text"))
+    lane = F.pmod(F.hash("draw"), F.lit(_SAMPLE_LANES))
+    turn = F.row_number().over(Window.partitionBy("label", lane).orderBy("draw"))
+    # Each lane has an equal share of the limit, and gives its first texts to the fit, which rare languages need most.
+    dealt = picked.withColumn("turn", turn).where(F.col("turn") <= limit // _SAMPLE_LANES)
+    part = F.when(F.col("turn") % (n_parts + 1) > 0, (F.col("turn") + lane) % n_parts).otherwise(n_parts)
+    return materialize(dealt.select(part.alias("part"), "draw", "label", "text"))
 
 
 def _train_epoch(sample: DataFrame, model: LanguageModel, optimizer: Ftrl, start: _State, epoch: int) -> _State:
