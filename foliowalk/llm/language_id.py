@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foliowalk.llm.batches import Batches, Computation, byte_strings, run_offsets, slices, with_computed
 from foliowalk.llm.ftrl import Ftrl, fit_temperature, softmax
-from foliowalk.operators.skew import spread
+from foliowalk.llm.rows import dealt
 from foliowalk.storage.workspace import literal_table, materialize
 
 UNDETERMINED = "und"
@@ -180,7 +180,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int, n_parts: int
 
 def _train_epoch(sample: DataFrame, model: LanguageModel, optimizer: Ftrl, start: _State, epoch: int) -> _State:
     """Let each part go on from the same state, and average where they end."""
-    n_languages = len(model.languages)
+    n_languages, parts = len(model.languages), [part for (part,) in sample.select("part").distinct().collect()]
 
     def train(rows: pa.Table) -> pa.Table:
         pull, squares = np.zeros((2, len(model.idf), n_languages), np.float32)
@@ -192,13 +192,13 @@ def _train_epoch(sample: DataFrame, model: LanguageModel, optimizer: Ftrl, start
         cells = np.flatnonzero(squares)
         return pa.table({"cell": cells, "pull": pull.ravel()[cells], "squares": squares.ravel()[cells]})
 
-    ends = spread(sample, "part").groupBy("part").applyInArrow(train, "cell bigint, pull float, squares float")
+    ends = dealt(sample, "part", max(parts) + 1).applyInArrow(train, "cell bigint, pull float, squares float")
     sums = ends.groupBy("cell").agg(*(F.sum(name).cast("float").alias(name) for name in ("pull", "squares"))).toArrow()
     feature, language = np.divmod(sums["cell"].to_numpy(), n_languages)
     features, row = np.unique(feature, return_inverse=True)
     means = np.zeros((2, len(features), n_languages), np.float32)
     means[:, row, language] = sums["pull"].to_numpy(), sums["squares"].to_numpy()
-    return _State(features, *means / sample.select("part").distinct().count())
+    return _State(features, *means / len(parts))
 
 
 def _calibrate(unseen: DataFrame, model: LanguageModel) -> float:
