@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.components import connected_components
+from foliowalk.operators.lanes import LANE, Reader, VectorTable
 from foliowalk.operators.ordering import number_rows
 from foliowalk.operators.prices import list_trading_days
 from foliowalk.operators.skew import lookup, spread
-from foliowalk.operators.vectors import VectorTable, return_vectors, to_lists, to_matrix
+from foliowalk.operators.vectors import return_vectors, to_lists, to_matrix, to_numpy
 from foliowalk.storage.workspace import materialize
 
 _BUCKET = ["band", "bucket"]
@@ -48,9 +49,13 @@ class Hashing(NamedTuple):
 
 
 class Tile(NamedTuple):
-    """The members of a tile in ticker order, and the row numbers ``low < high`` of its correlated pairs."""
+    """The tickers of a tile in order, and the row numbers ``low < high`` of its correlated pairs.
 
-    members: pa.Table
+    ``earlier`` has each ticker's buckets in the bands before the tile's own.
+    """
+
+    tickers: pa.Array
+    earlier: np.ndarray
     low: np.ndarray
     high: np.ndarray
     correlation: np.ndarray
@@ -63,27 +68,29 @@ def _unit_vectors(prices: DataFrame, threshold: float) -> VectorTable:
     return VectorTable(return_vectors(prices, days, unit=True), max(len(days) - 1, 0))
 
 
-def _bucket_members(vectors: VectorTable, hashing: Hashing, seed: int) -> DataFrame:
-    """One row per ticker and band with its ``bucket``, and its ``signature`` of the buckets in all bands."""
+def _signed(vectors: VectorTable, hashing: Hashing, seed: int) -> VectorTable:
+    """Add each ticker's ``signature`` of the buckets in all bands. It also ends the vector, and so travels with it."""
     width = vectors.width
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes = np.random.default_rng(seed).standard_normal((hashing.n_bands, width, hashing.n_planes))
         for batch in batches:
             matrix = to_matrix(batch["vector"], width)
-            buckets = [(matrix @ band > 0) @ (1 << np.arange(hashing.n_planes)) for band in planes]
-            yield pa.record_batch({"ticker": batch["ticker"], "signature": to_lists(np.column_stack(buckets))})
+            buckets = np.column_stack([(matrix @ band > 0) @ (1 << np.arange(hashing.n_planes)) for band in planes])
+            extended = to_lists(np.hstack([matrix, buckets]))
+            yield pa.record_batch({"ticker": batch["ticker"], "signature": to_lists(buckets), "vector": extended})
 
-    signed = materialize(vectors.rows.mapInArrow(sign, "ticker string, signature array<bigint>"))
-    return signed.select("*", F.posexplode("signature").alias(*_BUCKET))
+    schema = "ticker string, signature array<bigint>, vector array<double>"
+    return VectorTable(vectors.rows.mapInArrow(sign, schema), width + hashing.n_bands)
 
 
 def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Cut each bucket into shards, and send each member to the tiles that pair its shard with another or itself."""
     sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("n_members")).where(F.col("n_members") > 1)
     n_shards = F.ceil(F.col("n_members") / tile_size)
+    # Spark takes the members to be as few as the tickers, so the hint keeps it from broadcasting them on that guess.
     return (
-        lookup(members, sizes, _BUCKET, "inner")
+        lookup(members, sizes.hint("merge"), _BUCKET, "inner")
         .withColumn("shard", F.pmod(F.xxhash64("ticker", "band"), n_shards))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     )
@@ -92,57 +99,66 @@ def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
 def _compare(
     tiles: DataFrame,
     vectors: VectorTable,
+    n_returns: int,
     threshold: float,
-    report: Callable[[Tile], pa.Table],
+    report: Callable[[Tile], pa.RecordBatch],
     schema: str,
-    *carry: str,
 ) -> DataFrame:
     """Correlate the two shards of every tile, and give what ``report`` makes of the pairs that reach the threshold."""
-    read_vectors = vectors.read
-
-    def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by("ticker")
-        matrix, shard = read_vectors(members["vector"].combine_chunks()), members["shard"].to_numpy()
-        first, second = members["first_shard"][0].as_py(), members["second_shard"][0].as_py()
-        rows, columns = np.flatnonzero(shard == first), np.flatnonzero(shard == second)
-        products = matrix[rows] @ matrix[columns].T
-        i, j = np.nonzero(np.triu(products >= threshold, 1) if first == second else products >= threshold)
-        ends = rows[i], columns[j]
-        return report(Tile(members, np.minimum(*ends), np.maximum(*ends), np.minimum(products[i, j], 1.0)))
-
-    shards = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
-    key = [*(name for name in _BUCKET if name in tiles.columns), *shards]
-    dealt = spread(vectors.attach(tiles.withColumns(shards).select(*key, "shard", "ticker", *carry)), *key)
-    return dealt.groupBy(*key).applyInArrow(compare, schema)
-
 
-def _new_pairs(tile: Tile) -> pa.Table:
+    def compare(batch: pa.RecordBatch, read_vectors: Reader) -> Iterator[pa.RecordBatch]:
+        tickers, shards = batch["members"].flatten().flatten()
+        shards, ends = to_numpy(shards), to_numpy(batch["members"].value_lengths()).cumsum().tolist()
+        bands = batch["band"].to_pylist() if "band" in batch.schema.names else [0] * batch.num_rows
+        sides = batch["first_shard"].to_pylist(), batch["second_shard"].to_pylist()
+        for start, end, band, first, second in zip([0, *ends], ends, bands, *sides):
+            matrix, shard = read_vectors(np.arange(start, end)), shards[start:end]
+            rows, columns = np.flatnonzero(shard == first), np.flatnonzero(shard == second)
+            products = matrix[rows, :n_returns] @ matrix[columns, :n_returns].T
+            i, j = np.divmod(np.flatnonzero(products >= threshold), len(columns))
+            if first == second:
+                i, j = i[i < j], j[i < j]
+            if not len(i):
+                continue
+            pairs = np.minimum(rows[i], columns[j]), np.maximum(rows[i], columns[j]), np.minimum(products[i, j], 1.0)
+            found = report(Tile(tickers[start:end], matrix[:, n_returns : n_returns + band], *pairs))
+            if found.num_rows:
+                yield found
+
+    sides = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
+    key = [*(name for name in _BUCKET if name in tiles.columns), *sides]
+    dealt = spread(tiles.withColumns(sides).select(*key, "shard", "ticker"), *key)
+    members = F.sort_array(F.collect_list(F.struct("ticker", "shard"))).alias("members")
+    packed = materialize(dealt.groupBy(*key).agg(members).withColumn(LANE, vectors.lane(*key)))
+    return vectors.map(packed, "members", vectors.stock(packed.select(LANE, F.inline("members"))), compare, schema)
+
+
+def _new_pairs(tile: Tile) -> pa.RecordBatch:
     """The tile's pairs that share no bucket in an earlier band, so that each pair is reported once."""
-    signatures = tile.members["signature"].combine_chunks().flatten().to_numpy().reshape(tile.members.num_rows, -1)
-    new = np.ones(len(tile.low), bool)
-    for buckets in signatures.T[: tile.members["band"][0].as_py()]:
-        new &= buckets[tile.low] != buckets[tile.high]
-    tickers = tile.members["ticker"]
-    return pa.table(
+    new = np.arange(len(tile.low))
+    for buckets in tile.earlier.T:
+        if not len(new := new[buckets[tile.low[new]] != buckets[tile.high[new]]]):
+            break
+    return pa.record_batch(
         {
-            "ticker_a": tickers.take(tile.low[new]),
-            "ticker_b": tickers.take(tile.high[new]),
+            "ticker_a": tile.tickers.take(tile.low[new]),
+            "ticker_b": tile.tickers.take(tile.high[new]),
             "correlation": tile.correlation[new],
         }
     )
 
 
-def _spanning_links(tile: Tile) -> pa.Table:
+def _spanning_links(tile: Tile) -> pa.RecordBatch:
     """Link each member to the first one that the tile's pairs connect it with: fewer links than members."""
-    own = np.arange(tile.members.num_rows)
+    own = np.arange(len(tile.tickers))
     root = own.copy()
     while (apart := root[tile.low] != root[tile.high]).any():
         ends = root[tile.low[apart]], root[tile.high[apart]]
         np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
         while (root[root] != root).any():
             root = root[root]
-    tickers, linked = tile.members["ticker"], root != own
-    return pa.table({"node": tickers.take(own[linked]), "root": tickers.take(root[linked])})
+    tickers, linked = tile.tickers, root != own
+    return pa.record_batch({"node": tickers.take(own[linked]), "root": tickers.take(root[linked])})
 
 
 def correlated_pairs(
@@ -158,9 +174,10 @@ def correlated_pairs(
     A pair right at the threshold is missed with probability ``miss_rate``, and closer pairs far more rarely.
     """
     vectors = _unit_vectors(prices, threshold)
-    members = _bucket_members(vectors, Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size), seed)
+    signed = _signed(vectors, Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size), seed)
+    members = signed.rows.select("ticker", F.posexplode("signature").alias(*_BUCKET))
     schema = "ticker_a string, ticker_b string, correlation double"
-    return _compare(_tiles(members, tile_size), vectors, threshold, _new_pairs, schema, "signature")
+    return _compare(_tiles(members, tile_size), signed, vectors.width, threshold, _new_pairs, schema)
 
 
 def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> DataFrame:
@@ -219,7 +236,7 @@ def correlation_groups(
 
     open_tiles = _open_tiles(members, threshold, math.ceil(vectors.n_tickers / tile_size), n_pivots)
     tiles = members.select("ticker", "shard").join(open_tiles, "shard")
-    links = _compare(tiles, vectors, threshold, _spanning_links, "node string, root string")
+    links = _compare(tiles, vectors, vectors.width, threshold, _spanning_links, "node string, root string")
     roots = connected_components(links.union(members.where(is_linked).select("ticker", "pivot")))
 
     found = members.select("ticker").join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
