@@ -5,8 +5,10 @@ independent of each other, so Spark spreads the work over them, and :mod:`~folio
 them through the days. What is left to decide is how prices reach the portfolios.
 :func:`~foliowalk.walks.market.open_market` decides that by measured sizes, and every way gives the same rows:
 
-* Prices within the broadcast limit go to every task (:mod:`~foliowalk.walks.broadcast`).
-* Beyond the limit, a portfolio is joined to the prices of all that it might hold (:mod:`~foliowalk.walks.joined`).
+* A small history of prices goes to every task (:mod:`~foliowalk.walks.broadcast`).
+* Of a larger one, a task gets the days that its walks cover, and holds one at a time (:mod:`~foliowalk.walks.daily`).
+* If even one day exceeds the broadcast limit, a portfolio is joined to the prices of all that it might hold
+  (:mod:`~foliowalk.walks.joined`).
 * A portfolio too large for one task is traded a day at a time by joins alone (:mod:`~foliowalk.walks.stepwise`).
 
 :mod:`~foliowalk.walks.backtests`, :mod:`~foliowalk.walks.monte_carlo` and :mod:`~foliowalk.walks.reports` build the

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import lru_cache
 from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foliowalk.operators.skew import lookup, spread
@@ -21,6 +22,9 @@ BYTES_PER_TICKER_DAY = 9
 # Its code, and a lot of it in the widest possible portfolio.
 BYTES_PER_TICKER = 64
 
+# For a numbered day and by code: the prices, followed by one NaN, and whether each ticker can be drawn.
+Quotes = Callable[[int], tuple[np.ndarray, np.ndarray]]
+
 
 class BroadcastMarket:
     """A market whose size :func:`foliowalk.walks.market.open_market` has found to be within the broadcast limit."""
@@ -33,50 +37,59 @@ class BroadcastMarket:
         drawable = np.ascontiguousarray(to_grid(series, "drawable", calendar, False).T)
         self.days = days
         self._board = spark.sparkContext.broadcast((calendar, names, prices, drawable))
-        self._codes = spark.createDataFrame(pa.table({"ticker": names, "code": np.arange(len(names))}))
+        self._codes = code_table(spark, names)
 
     def walk(self, walks: DataFrame, holdings: DataFrame, on_rebuy: str, stored: bool = False) -> Walked:
         """Run walks from opening holdings. Trials are dealt out sixteen at a time, so a small study meets few tasks."""
-        loaded = spread(lookup(walks, self._pack(holdings), "portfolio_id"), "portfolio_id", F.shiftright("draw_id", 4))
+        packed = pack_lots(holdings, self._codes)
+        loaded = spread(lookup(walks, packed, "portfolio_id"), "portfolio_id", F.shiftright("draw_id", 4))
         # Sorted walks share their days with the rest of their batch, and copies of a portfolio share their draws.
         ordered = loaded.sortWithinPartitions("start_date", "draw_id")
         board = self._board
 
         def compute(view: View, schema: str) -> DataFrame:
             def walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                calendar, names, prices, drawable = board.value
                 for batch in batches:
-                    yield from view(WalkBatch(batch, _supply(batch, *board.value), on_rebuy))
+                    supply = open_supply(batch, calendar, names, lambda day: (prices[:, day], drawable[day]))
+                    yield from view(WalkBatch(batch, supply, on_rebuy))
 
             return ordered.mapInArrow(walk_batches, schema)
 
         return build_views(compute, stored)
 
-    def _pack(self, holdings: DataFrame) -> DataFrame:
-        """One row per portfolio with its lots.
-
-        A ticker that the market lacks stops the walk at once, so only the first such name is kept. The size check
-        on the market thus bounds the row of even the largest portfolio.
-        """
-        known = F.col("code").isNotNull()
-        lot = F.struct("code", "purchase_date", "purchase_price", "shares")
-        return (
-            holdings.join(F.broadcast(self._codes), "ticker", "left")
-            .groupBy("portfolio_id")
-            .agg(
-                F.collect_list(F.when(known, lot)).alias("lots"),
-                F.min(F.when(~known, F.col("ticker"))).alias("unknown_ticker"),
-            )
+
+def code_table(spark: SparkSession, names: pa.Array) -> DataFrame:
+    """Each ``ticker`` with its ``code``, which is its place among the names."""
+    return spark.createDataFrame(pa.table({"ticker": names, "code": np.arange(len(names))}))
+
+
+def pack_lots(holdings: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row per portfolio with its lots.
+
+    A ticker that the market lacks stops the walk at once, so only the first such name is kept. The size check
+    on the market thus bounds the row of even the largest portfolio.
+    """
+    known = F.col("code").isNotNull()
+    lot = F.struct("code", "purchase_date", "purchase_price", "shares")
+    return (
+        holdings.join(F.broadcast(codes), "ticker", "left")
+        .groupBy("portfolio_id")
+        .agg(
+            F.collect_list(F.when(known, lot)).alias("lots"),
+            F.min(F.when(~known, F.col("ticker"))).alias("unknown_ticker"),
         )
+    )
 
 
-def _supply(
-    batch: pa.RecordBatch, calendar: np.ndarray, names: pa.Array, prices: np.ndarray, drawable: np.ndarray
-) -> Supply:
+def open_supply(batch: pa.RecordBatch, calendar: np.ndarray, names: pa.Array, quotes: Quotes) -> Supply:
+    """The market for a batch of walks with packed lots. Each day's quotes are asked for once."""
+    quotes = lru_cache(maxsize=1)(quotes)
     held = pa.RecordBatch.from_struct_array(batch["lots"].flatten())
     known = make_lots(walk=batch["lots"].value_parent_indices(), **dict(zip(held.schema.names, held.columns)))
     doomed = np.flatnonzero(to_numpy(batch["unknown_ticker"].is_valid()))
     opening = np.concatenate([known, make_lots(walk=doomed, code=len(names) + doomed)])
-    opening["origin"] = np.minimum(opening["code"], len(names)) * len(calendar)
+    opening["origin"] = np.minimum(opening["code"], len(names))
 
     prefixes: dict[bytes, int] = {}
     ids = zip(batch["seed"].to_pylist(), batch["draw_id"].to_pylist())
@@ -91,8 +104,9 @@ def _supply(
         texts = zip(*(numbers.tolist() for numbers in number_copies(n_slots)))
         digests = b"".join([md5(heads[head] + tails[slot]).digest() for head, slot in texts])
         numbers = (np.frombuffer(digests, ">u8")[::2] >> 4)[(np.cumsum(n_slots) - n_slots)[prefix_of[walks]] + slots]
-        pool = np.flatnonzero(drawable[day])
+        pool = np.flatnonzero(quotes(day)[1])
         codes = pool[numbers % len(pool)]
-        return codes, codes * len(calendar)
+        return codes, codes
 
-    return Supply(calendar, pa.concat_arrays([names, batch["unknown_ticker"]]), prices.ravel(), opening, draw)
+    tickers = pa.concat_arrays([names, batch["unknown_ticker"]])
+    return Supply(calendar, tickers, lambda origin, day: quotes(day)[0][origin], opening, draw)

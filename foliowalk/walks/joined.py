@@ -236,4 +236,5 @@ def _supply(walks: pa.RecordBatch, tapes: pa.Table, calendar: np.ndarray) -> Sup
         rows = row_at[place(walk, slot, day)]
         return codes[rows], origins[rows]
 
-    return Supply(calendar, names, to_numpy(prices.flatten()), opening, draw)
+    tape = to_numpy(prices.flatten())
+    return Supply(calendar, names, lambda origin, day: tape[origin + day], opening, draw)

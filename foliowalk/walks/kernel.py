@@ -14,7 +14,7 @@ from foliowalk.operators.vectors import to_numpy
 from foliowalk.storage.workspace import materialize
 from foliowalk.walks.layout import DISPLACED_BY, LOT_SCHEMA, PATH_SCHEMA, STOPPED, Walked
 
-# A lot's ticker is ``tickers[code]`` of its supply, and its price on the numbered day is ``tape[origin + day]``.
+# A lot's ticker is ``tickers[code]`` of its supply, and its price on the numbered day is ``price(origin, day)``.
 _LOT = np.dtype(
     [
         ("walk", "int64"),
@@ -31,7 +31,7 @@ _MEASURES = ("value", "cash", "n_holdings", "n_sales", "n_merges", "opening_weal
 
 
 class Supply(NamedTuple):
-    """The market as a batch of walks sees it. ``tape`` is NaN where a price is missing.
+    """The market as a batch of walks sees it. ``price(origins, day)`` is NaN where a price is missing.
 
     The codes of priced tickers follow their binary order.
     ``draw(walks, slots, day)`` gives the code and origin of the ticker that each of those slots draws.
@@ -39,7 +39,7 @@ class Supply(NamedTuple):
 
     days: np.ndarray
     tickers: pa.Array
-    tape: np.ndarray
+    price: Callable[[np.ndarray, int], np.ndarray]
     opening: np.ndarray
     draw: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
 
@@ -121,7 +121,7 @@ class WalkBatch:
             if not active.any():
                 continue
             self.lots = np.concatenate([self.lots, opening.compress(opens_on == day)])
-            self.lots["price"] = self.supply.tape[self.lots["origin"] + day]
+            self.lots["price"] = self.supply.price(self.lots["origin"], day)
             self.stopped[self.lots["walk"][np.isnan(self.lots["price"])]] = True
             self._remove(self.stopped[self.lots["walk"]], STOPPED)
             sold = self._sell(day)
@@ -160,7 +160,7 @@ class WalkBatch:
         keys, firsts = np.unique(buyers * n_codes + codes, return_index=True)
         bought = make_lots(walk=buyers[firsts], code=codes[firsts], origin=origins[firsts])
         bought["purchase_date"] = self.supply.days[day]
-        bought["purchase_price"] = bought["price"] = self.supply.tape[bought["origin"] + day]
+        bought["purchase_price"] = bought["price"] = self.supply.price(bought["origin"], day)
 
         budget = (self.cash + proceeds) / np.maximum(n_sold, 1)
         bought["shares"] = bought["bought_shares"] = budget[bought["walk"]] / bought["price"]

@@ -11,9 +11,13 @@ from foliowalk.operators.skew import broadcast_limit
 from foliowalk.operators.vectors import collect_series
 from foliowalk.storage.workspace import materialize
 from foliowalk.walks.broadcast import BYTES_PER_TICKER, BYTES_PER_TICKER_DAY, BroadcastMarket
+from foliowalk.walks.daily import DailyMarket
 from foliowalk.walks.joined import JoinedMarket
 from foliowalk.walks.layout import Market
 
+# A whole history costs the driver and every Python worker several times its size, so only a small one is broadcast.
+_MAX_HISTORY_BYTES = 32 * 1024**2
+
 log = logging.getLogger(__name__)
 
 
@@ -36,8 +40,13 @@ def open_market(prices: DataFrame) -> Market:
     if len(pool_days) < len(days):
         raise ValueError(f"no replacement can be drawn on {min(set(days) - set(pool_days))}")
 
-    n_bytes = n_tickers * (BYTES_PER_TICKER + len(days) * BYTES_PER_TICKER_DAY) + (name_bytes or 0)
-    if not days or n_bytes <= broadcast_limit(prices.sparkSession):
+    def n_bytes(n_days: int) -> int:
+        return n_tickers * (BYTES_PER_TICKER + n_days * BYTES_PER_TICKER_DAY) + (name_bytes or 0)
+
+    limit = broadcast_limit(prices.sparkSession)
+    if not days or n_bytes(len(days)) <= min(limit, _MAX_HISTORY_BYTES):
         return BroadcastMarket(tickers, days)
-    log.info("%d bytes of prices exceed the broadcast limit and will be joined", n_bytes)
+    if n_bytes(1) <= limit:
+        return DailyMarket(tickers, days)
+    log.info("%d bytes of prices a day exceed the broadcast limit and will be joined", n_bytes(1))
     return JoinedMarket(entries.drop("place", "entry"), days)
