@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foliowalk.operators.lanes import LANE, Reader, VectorTable
 from foliowalk.operators.skew import lookup, spread
-from foliowalk.operators.vectors import VectorTable, to_lists
+from foliowalk.operators.vectors import to_lists
 from foliowalk.storage.workspace import materialize
 
 Columns = dict[str, np.ndarray | pa.Array]
@@ -45,17 +46,17 @@ def _shared_matrix(batch: pa.RecordBatch) -> np.ndarray:
     return batch["shared"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
-def _stacks(batch: pa.RecordBatch, read_vectors: Callable[[pa.Array], np.ndarray]) -> Iterator[Stack]:
+def _stacks(batch: pa.RecordBatch, read_vectors: Reader) -> Iterator[Stack]:
     sizes = batch["holdings"].value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
-    tickers, amount, handles = batch["holdings"].flatten().flatten()
+    tickers, amount = batch["holdings"].flatten().flatten()
     ids, amount = batch["portfolio_id"].to_numpy(), amount.to_numpy()
     shared = _shared_matrix(batch) if "shared" in batch.schema.names else None
     for size in np.unique(sizes):
         alike, step = np.flatnonzero(sizes == size), max(1, _HOLDINGS_PER_STACK // size)
         for baskets in np.split(alike, range(step, len(alike), step)):
             places = starts[baskets, None] + np.arange(size)
-            vectors = read_vectors(handles.take(places.ravel())).reshape(*places.shape, -1)
+            vectors = read_vectors(places.ravel()).reshape(*places.shape, -1)
             given = None if shared is None else shared[baskets]
             yield Stack(ids[baskets], tickers.take(places.ravel()), amount[places], vectors, given)
 
@@ -81,29 +82,29 @@ class Baskets:
         self.amounts, self._vectors = materialize(amounts), vectors
         n_pieces = F.ceil(F.count("*") / max_width).alias("n_pieces")
         wide = self.amounts.groupBy("portfolio_id").agg(n_pieces).where(F.col("n_pieces") > 1)
-        if wide.isEmpty():
-            self.whole, self.pieces = self._pack(self.amounts), None
-        else:
+        narrow, self.pieces = self.amounts, None
+        if not wide.isEmpty():
             cut = lookup(self.amounts, materialize(wide), "portfolio_id")
             cut = cut.withColumn("piece", F.pmod(F.xxhash64("ticker"), "n_pieces"))
-            self.whole = self._pack(cut.where(F.col("piece").isNull()))
-            self.pieces = materialize(self._pack(cut.where(F.col("piece").isNotNull()), "piece"))
+            narrow = cut.where(F.col("piece").isNull())
+            self.pieces = materialize(self._pack(cut.where(F.col("piece").isNotNull()), "portfolio_id", "piece"))
+            self._piece_stock = materialize(vectors.stock(self.pieces.select(LANE, F.inline("holdings"))))
+        self.whole = self._pack(narrow, "portfolio_id")
+        self._whole_stock = vectors.stock(narrow.withColumn(LANE, vectors.lane("portfolio_id")))
 
-    def _pack(self, amounts: DataFrame, *piece: str) -> DataFrame:
-        dealt = spread(self._vectors.attach(amounts), "portfolio_id", *piece)
-        holdings = F.collect_list(F.struct("ticker", "amount", "vector")).alias("holdings")
-        return dealt.groupBy("portfolio_id", *piece).agg(holdings)
+    def _pack(self, amounts: DataFrame, *key: str) -> DataFrame:
+        holdings = F.collect_list(F.struct("ticker", "amount")).alias("holdings")
+        return spread(amounts, *key).groupBy(*key).agg(holdings).withColumn(LANE, self._vectors.lane(*key))
 
     def map(self, baskets: DataFrame, compute: Callable[[Stack], Columns], schema: str) -> DataFrame:
-        """The rows that ``compute`` makes of each stack of baskets."""
-        read_vectors = self._vectors.read
+        """The rows that ``compute`` makes of each stack of baskets, which come from ``whole`` or from ``pieces``."""
 
-        def map_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for stack in _stacks(batch, read_vectors):
-                    yield pa.record_batch(compute(stack))
+        def map_batch(batch: pa.RecordBatch, read_vectors: Reader) -> Iterator[pa.RecordBatch]:
+            for stack in _stacks(batch, read_vectors):
+                yield pa.record_batch(compute(stack))
 
-        return baskets.mapInArrow(map_batches, schema)
+        stock = self._piece_stock if "piece" in baskets.columns else self._whole_stock
+        return self._vectors.map(baskets, "holdings", stock, map_batch, schema)
 
     def add_up(self, baskets: DataFrame, partial: Callable[[Stack], np.ndarray]) -> DataFrame:
         """``portfolio_id, shared``: the element-wise sum of the vectors that ``partial`` gives for its baskets."""

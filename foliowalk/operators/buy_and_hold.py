@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.baskets import MAX_WIDTH, Baskets, Columns, Stack
+from foliowalk.operators.lanes import VectorTable
 from foliowalk.operators.prices import filter_period, list_trading_days, with_earlier_on_eve
-from foliowalk.operators.vectors import VECTOR_SCHEMA, VectorTable, collect_series, to_calendar, to_grid, to_lists
+from foliowalk.operators.vectors import VECTOR_SCHEMA, collect_series, to_calendar, to_grid, to_lists
 from foliowalk.settings import Period
 from foliowalk.storage.workspace import literal_table
 

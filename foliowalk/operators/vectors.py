@@ -1,11 +1,11 @@
-"""Each ticker's daily returns as one vector, and a way to bring those vectors to NumPy code in tasks.
+"""Each ticker's daily returns as one vector, and conversions between such vectors and NumPy.
 
 A vector has one element per trading day, so the calendar bounds its length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.operators.skew import broadcast_limit, lookup, spread
-from foliowalk.storage.workspace import materialize
+from foliowalk.operators.skew import spread
 
 VECTOR_SCHEMA = "ticker string, vector array<double>"
 
@@ -83,34 +82,3 @@ def return_vectors(prices: DataFrame, days: Sequence[date], unit: bool = False)
     covered = prices.where(F.col("trade_date").between(days[0], days[-1])) if len(days) > 1 else prices.limit(0)
     series = collect_series(spread(covered, "ticker"), "price")
     return series.mapInArrow(densify, VECTOR_SCHEMA)
-
-
-class VectorTable:
-    """Stored ticker vectors, for rows that need them after a shuffle.
-
-    :meth:`attach` gives rows a column ``vector``, and ``read`` turns that column into a matrix inside a task.
-    If the table is measured to be within the broadcast limit, the column is a mere row number in a broadcast matrix.
-    Beyond the limit it is the vector itself, which then travels with its row.
-    """
-
-    read: Callable[[pa.Array], np.ndarray]
-
-    def __init__(self, vectors: DataFrame, width: int) -> None:
-        spark = vectors.sparkSession
-        self.rows, self.width = materialize(vectors), width
-        self.n_tickers, name_bytes = self.rows.agg(F.count("*"), F.sum(F.octet_length("ticker"))).first()
-        if self.n_tickers * width * 8 + (name_bytes or 0) > broadcast_limit(spark):
-            self._handles = self.rows
-            self.read = lambda column: to_matrix(column, width)
-            return
-        table = self.rows.toArrow()
-        missing = table.num_rows
-        stacked = np.vstack([to_matrix(table["vector"].combine_chunks(), width), np.zeros(width)])
-        matrix = spark.sparkContext.broadcast(stacked)
-        numbers = pa.table({"ticker": table["ticker"], "vector": np.arange(table.num_rows)})
-        self._handles = F.broadcast(spark.createDataFrame(numbers))
-        self.read = lambda column: matrix.value[column.fill_null(missing).to_numpy()]
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``vector`` to rows with a ``ticker``. A ticker that the table lacks reads as zeros."""
-        return lookup(rows, self._handles, "ticker")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from foliowalk.functions.rule import draw_number
 from foliowalk.operators.baskets import MAX_WIDTH, Baskets, Columns, Stack
 from foliowalk.operators.exposure import exposures
+from foliowalk.operators.lanes import VectorTable
 from foliowalk.operators.prices import list_trading_days
-from foliowalk.operators.vectors import VectorTable, return_vectors, to_calendar
+from foliowalk.operators.vectors import return_vectors, to_calendar
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import literal_table
 

@@ -70,3 +70,12 @@ def test_correlated_pairs_collect_no_vectors(spark, twins_dir):
     vectors = unit_frame(inputs.prices(spark, twins_dir)).to_numpy()
     expected = [(f"T{n:02d}", f"T{n + 30}", float(vectors[n] @ vectors[n + 30])) for n in range(30)]
     assert_rows(run_without_collecting(spark, twins_dir, "approx_correlated_pairs"), expected)
+
+
+def test_least_variance_weights_broadcast_no_vectors(spark, twins_dir):
+    returns, expected = return_frame(inputs.prices(spark, twins_dir)), []
+    for key in range(100):
+        tickers = [f"T{n % 59:02d}" for n in (2 * key, 2 * key + 1)]
+        amounts = np.linalg.solve(np.cov(returns.loc[tickers]) + 1e-6 * np.eye(2), np.ones(2)).tolist()
+        expected += [(key, ticker, amount / sum(amounts), 1 / sum(amounts)) for ticker, amount in zip(tickers, amounts)]
+    assert_rows(run_without_collecting(spark, twins_dir, "min_variance_weights"), expected)
