@@ -76,3 +76,7 @@ def test_lanes_share_the_work_and_get_only_their_own_days(spark):
 
 def test_a_batch_of_studies_broadcasts_no_prices(spark, wide_dir):
     check_study_query(spark, wide_dir, "study_batch_backtest")
+
+
+def test_monthly_studies_collect_no_prices(spark, wide_dir):
+    check_study_query(spark, wide_dir, "monthly_monte_carlo")
