@@ -80,3 +80,7 @@ def test_a_batch_of_studies_broadcasts_no_prices(spark, wide_dir):
 
 def test_monthly_studies_collect_no_prices(spark, wide_dir):
     check_study_query(spark, wide_dir, "monthly_monte_carlo")
+
+
+def test_the_value_at_risk_of_studies_collects_no_prices(spark, wide_dir):
+    check_study_query(spark, wide_dir, "study_value_at_risk")
