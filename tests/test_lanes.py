@@ -79,3 +79,7 @@ def test_least_variance_weights_broadcast_no_vectors(spark, twins_dir):
         amounts = np.linalg.solve(np.cov(returns.loc[tickers]) + 1e-6 * np.eye(2), np.ones(2)).tolist()
         expected += [(key, ticker, amount / sum(amounts), 1 / sum(amounts)) for ticker, amount in zip(tickers, amounts)]
     assert_rows(run_without_collecting(spark, twins_dir, "min_variance_weights"), expected)
+
+
+def test_risk_contributions_broadcast_no_vectors(spark, twins_dir):
+    check_against_sql(spark, twins_dir, "risk_contributions")
