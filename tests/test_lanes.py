@@ -87,3 +87,7 @@ def test_risk_contributions_broadcast_no_vectors(spark, twins_dir):
 
 def test_correlation_groups_collect_only_their_pivots(spark, twins_dir):
     check_against_sql(spark, twins_dir, "correlation_groups", n_bytes=32 * 500)
+
+
+def test_historical_var_collects_no_vectors(spark, twins_dir):
+    check_against_sql(spark, twins_dir, "historical_var")
