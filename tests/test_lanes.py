@@ -91,3 +91,7 @@ def test_correlation_groups_collect_only_their_pivots(spark, twins_dir):
 
 def test_historical_var_collects_no_vectors(spark, twins_dir):
     check_against_sql(spark, twins_dir, "historical_var")
+
+
+def test_resampled_var_collects_no_vectors(spark, twins_dir):
+    check_against_sql(spark, twins_dir, "resampled_var")
