@@ -95,3 +95,7 @@ def test_historical_var_collects_no_vectors(spark, twins_dir):
 
 def test_resampled_var_collects_no_vectors(spark, twins_dir):
     check_against_sql(spark, twins_dir, "resampled_var")
+
+
+def test_worst_stretch_collects_no_vectors(spark, twins_dir):
+    check_against_sql(spark, twins_dir, "worst_stretch")
