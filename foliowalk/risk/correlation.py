@@ -9,7 +9,8 @@ triangle inequality proves them empty. Tiles have a bounded size, so a crowd spr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foliowalk.operators.components import connected_components
-from foliowalk.operators.lanes import LANE, Reader, VectorTable
+from foliowalk.operators.lanes import LANE, Reader, Shelf, VectorTable, lane_count, map_in_lanes
 from foliowalk.operators.ordering import number_rows
 from foliowalk.operators.prices import list_trading_days
 from foliowalk.operators.skew import lookup, spread
@@ -30,6 +31,8 @@ _BUCKET = ["band", "bucket"]
 _CHANCE_AGREEMENT = 0.6
 # More than rounding can add to an angle, in radians.
 _ANGLE_SLACK = 1e-6
+# A sketch of a vector keeps one day in so many.
+_SKETCH_STEP = 3
 
 
 class Hashing(NamedTuple):
@@ -61,11 +64,30 @@ class Tile(NamedTuple):
     correlation: np.ndarray
 
 
+class Shard(NamedTuple):
+    """The unit vectors of the tickers at consecutive places, and a short *sketch* of each.
+
+    A sketch has some of the days, and the length of the vector on all others. By the Cauchy-Schwarz inequality, the
+    product of two sketches is at least that of their vectors.
+    """
+
+    places: np.ndarray
+    vectors: np.ndarray
+    sketches: np.ndarray
+
+    @classmethod
+    def of(cls, places: np.ndarray, vectors: np.ndarray) -> Shard:
+        """Sketch the vectors."""
+        kept = vectors[:, ::_SKETCH_STEP]
+        rest = np.sqrt(np.maximum(1 - np.einsum("td,td->t", kept, kept), 0))
+        return cls(places, vectors, np.hstack([kept, rest[:, None]], dtype="float32"))
+
+
 def _unit_vectors(prices: DataFrame, threshold: float) -> VectorTable:
     if not 0 < threshold < 1:
         raise ValueError(f"the correlation threshold must lie between 0 and 1, got {threshold}")
-    days = list_trading_days(prices)
-    return VectorTable(return_vectors(prices, days, unit=True), max(len(days) - 1, 0))
+    days, named = list_trading_days(prices), prices.where(F.col("ticker").isNotNull())
+    return VectorTable(return_vectors(named, days, unit=True), max(len(days) - 1, 0))
 
 
 def _signed(vectors: VectorTable, hashing: Hashing, seed: int) -> VectorTable:
@@ -96,20 +118,13 @@ def _tiles(members: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _compare(
-    tiles: DataFrame,
-    vectors: VectorTable,
-    n_returns: int,
-    threshold: float,
-    report: Callable[[Tile], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Correlate the two shards of every tile, and give what ``report`` makes of the pairs that reach the threshold."""
+def _compare(tiles: DataFrame, vectors: VectorTable, n_returns: int, threshold: float) -> DataFrame:
+    """Correlate the two shards of every tile of a bucket, and give the new pairs that reach the threshold."""
 
     def compare(batch: pa.RecordBatch, read_vectors: Reader) -> Iterator[pa.RecordBatch]:
         tickers, shards = batch["members"].flatten().flatten()
         shards, ends = to_numpy(shards), to_numpy(batch["members"].value_lengths()).cumsum().tolist()
-        bands = batch["band"].to_pylist() if "band" in batch.schema.names else [0] * batch.num_rows
+        bands = batch["band"].to_pylist()
         sides = batch["first_shard"].to_pylist(), batch["second_shard"].to_pylist()
         for start, end, band, first, second in zip([0, *ends], ends, bands, *sides):
             matrix, shard = read_vectors(np.arange(start, end)), shards[start:end]
@@ -121,12 +136,12 @@ def _compare(
             if not len(i):
                 continue
             pairs = np.minimum(rows[i], columns[j]), np.maximum(rows[i], columns[j]), np.minimum(products[i, j], 1.0)
-            found = report(Tile(tickers[start:end], matrix[:, n_returns : n_returns + band], *pairs))
+            found = _new_pairs(Tile(tickers[start:end], matrix[:, n_returns : n_returns + band], *pairs))
             if found.num_rows:
                 yield found
 
     sides = {"first_shard": F.least("shard", "partner"), "second_shard": F.greatest("shard", "partner")}
-    key = [*(name for name in _BUCKET if name in tiles.columns), *sides]
+    key, schema = [*_BUCKET, *sides], "ticker_a string, ticker_b string, correlation double"
     dealt = spread(tiles.withColumns(sides).select(*key, "shard", "ticker"), *key)
     members = F.sort_array(F.collect_list(F.struct("ticker", "shard"))).alias("members")
     packed = materialize(dealt.groupBy(*key).agg(members).withColumn(LANE, vectors.lane(*key)))
@@ -148,19 +163,6 @@ def _new_pairs(tile: Tile) -> pa.RecordBatch:
     )
 
 
-def _spanning_links(tile: Tile) -> pa.RecordBatch:
-    """Link each member to the first one that the tile's pairs connect it with: fewer links than members."""
-    own = np.arange(len(tile.tickers))
-    root = own.copy()
-    while (apart := root[tile.low] != root[tile.high]).any():
-        ends = root[tile.low[apart]], root[tile.high[apart]]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    tickers, linked = tile.tickers, root != own
-    return pa.record_batch({"node": tickers.take(own[linked]), "root": tickers.take(root[linked])})
-
-
 def correlated_pairs(
     prices: DataFrame,
     threshold: float = 0.9,
@@ -176,8 +178,7 @@ def correlated_pairs(
     vectors = _unit_vectors(prices, threshold)
     signed = _signed(vectors, Hashing.plan(vectors.n_tickers, threshold, miss_rate, bucket_size), seed)
     members = signed.rows.select("ticker", F.posexplode("signature").alias(*_BUCKET))
-    schema = "ticker_a string, ticker_b string, correlation double"
-    return _compare(_tiles(members, tile_size), signed, vectors.width, threshold, _new_pairs, schema)
+    return _compare(_tiles(members, tile_size), signed, vectors.width, threshold)
 
 
 def _around_pivots(vectors: VectorTable, threshold: float, n_pivots: int) -> DataFrame:
@@ -219,6 +220,65 @@ def _open_tiles(members: DataFrame, threshold: float, n_shards: int, n_pivots: i
     return outlined.where(within_reach & ~connected).select("shard", "partner")
 
 
+def _linked_rows(first: Shard, second: Shard, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of all pairs that reach the threshold. Tickers whose sketches rule that out are passed over."""
+    rounding = (first.sketches.shape[1] + 4) * float(np.finfo("float32").eps)
+    possible = first.sketches @ second.sketches.T >= threshold - rounding
+    rows = np.flatnonzero(possible.any(axis=1))
+    columns = np.flatnonzero(possible[rows].any(axis=0))
+    i, j = np.nonzero(first.vectors[rows] @ second.vectors[columns].T >= threshold)
+    return rows[i], columns[j]
+
+
+def _spanning_links(first: Shard, second: Shard, threshold: float) -> pa.RecordBatch:
+    """Link each member to the first one that the tile's pairs connect it with: fewer links than members.
+
+    ``second`` is the same shard as ``first``, or a later one.
+    """
+    places = np.union1d(first.places, second.places)
+    left, right = _linked_rows(first, second, threshold)
+    right += len(places) - len(second.places)
+    root = np.arange(len(places))
+    while (apart := root[left] != root[right]).any():
+        ends = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    linked = places[root] != places
+    return pa.record_batch({"node": places[linked], "root": places[root[linked]]})
+
+
+def _link_shards(
+    members: DataFrame, open_tiles: DataFrame, vectors: VectorTable, threshold: float, tile_size: int
+) -> DataFrame:
+    """``node, root``: links between places, enough to connect all members that the pairs in the open tiles connect.
+
+    A tile travels as two shard numbers, and a shard once per lane, however many tiles it is part of.
+    """
+    width, n_tickers = vectors.width, vectors.n_tickers
+
+    def link(batch: pa.RecordBatch, shelf: Shelf) -> Iterator[pa.RecordBatch]:
+        shelved = shelf.find(pa.array(np.arange(n_tickers)))
+
+        @lru_cache(maxsize=2)
+        def read(shard: int) -> Shard:
+            places = np.arange(shard * tile_size, min((shard + 1) * tile_size, n_tickers))
+            return Shard.of(places, shelf.read(shelved[places]).reshape(-1, width))
+
+        for shard, partner in zip(batch["shard"].to_pylist(), batch["partner"].to_pylist()):
+            found = _spanning_links(read(shard), read(partner), threshold)
+            if found.num_rows:
+                yield found
+
+    ordered = open_tiles.where(F.col("shard") <= F.col("partner"))
+    tiles = materialize(ordered.withColumn(LANE, vectors.lane("shard", "partner")))
+    wanted = tiles.select(LANE, F.explode(F.array("shard", "partner")).alias("shard")).distinct()
+    placed = vectors.rows.join(members.select("ticker", "shard", "place").hint("merge"), "ticker")
+    stock = placed.join(F.broadcast(wanted), "shard").select(LANE, F.col("place").alias("key"), "vector")
+    n_lanes = lane_count(members.sparkSession)
+    return map_in_lanes(tiles, stock, n_lanes, link, "node bigint, root bigint", ["shard", "partner"])
+
+
 def correlation_groups(
     prices: DataFrame, threshold: float = 0.9, tile_size: int = 2048, n_pivots: int = 32
 ) -> DataFrame:
@@ -235,11 +295,13 @@ def correlation_groups(
     members = lined_up.withColumn("shard", F.floor(F.col("place") / tile_size))
 
     open_tiles = _open_tiles(members, threshold, math.ceil(vectors.n_tickers / tile_size), n_pivots)
-    tiles = members.select("ticker", "shard").join(open_tiles, "shard")
-    links = _compare(tiles, vectors, vectors.width, threshold, _spanning_links, "node string, root string")
-    roots = connected_components(links.union(members.where(is_linked).select("ticker", "pivot")))
-
-    found = members.select("ticker").join(roots.withColumnRenamed("node", "ticker"), "ticker", "left")
-    grouped = found.withColumn("group_ticker", F.coalesce("root", "ticker"))
-    group_sizes = grouped.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return lookup(grouped, group_sizes, "group_ticker", "inner").select("ticker", "group_ticker", "group_size")
+    links = _link_shards(members, open_tiles, vectors, threshold, tile_size)
+    pivot_places = members.select(F.col("ticker").alias("pivot"), F.col("place").alias("root")).hint("merge")
+    to_pivots = lookup(members.where(is_linked), pivot_places, "pivot", "inner").select("place", "root")
+    roots = connected_components(links.union(to_pivots)).withColumnRenamed("node", "place")
+
+    # Roots and groups can be as many as the tickers, so the hints keep them out of the driver.
+    found = members.select("ticker", "place").join(roots.hint("merge"), "place", "left")
+    grouped = found.withColumn("root", F.coalesce("root", "place"))
+    groups = grouped.groupBy("root").agg(F.min("ticker").alias("group_ticker"), F.count("*").alias("group_size"))
+    return lookup(grouped, groups.hint("merge"), "root", "inner").select("ticker", "group_ticker", "group_size")

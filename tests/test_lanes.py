@@ -7,15 +7,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from foliowalk.operators.lanes import LANE, VectorTable
+from foliowalk.operators.lanes import LANE, VectorTable, lane_count
 from foliowalk.plans import inputs, portfolio_risk_sql
 from foliowalk.plans.catalog import QUERIES
 from foliowalk.risk import correlation
 from foliowalk.settings import VALUATION_DAY
 from foliowalk.storage.workspace import literal_table, materialize
-from tests.matrices import return_frame, unit_frame
+from tests.matrices import prices_from_returns, return_frame, unit_frame
 from tests.support import assert_rows, configured, executed_plan, rows_of, run_sql, write_tables
-from tests.traffic import through_driver_at_most
+from tests.traffic import bytes_into_lanes, through_driver_at_most
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +89,16 @@ def test_correlation_groups_collect_only_their_pivots(spark, twins_dir):
     check_against_sql(spark, twins_dir, "correlation_groups", n_bytes=32 * 500)
 
 
+def test_correlation_groups_send_a_ticker_once_per_lane_and_not_once_per_tile(spark):
+    """Made-up returns of 300 unrelated tickers and a copy of each, in shards so small that most tiles stay open."""
+    returns = np.tile(np.random.default_rng(4).normal(0, 0.01, (300, 24)), (2, 1))
+    with bytes_into_lanes(spark) as sent:
+        found = rows_of(correlation.correlation_groups(prices_from_returns(spark, returns), tile_size=7, n_pivots=8))
+    assert_rows(found, [(f"T{n:03d}", f"T{n % 300:03d}", 2) for n in range(600)])
+    n_tiles, bytes_per_row = 86 * 87 // 2, 40
+    assert 0 < sent.value <= lane_count(spark) * (returns.nbytes + 600 * bytes_per_row) + n_tiles * bytes_per_row
+
+
 def test_historical_var_collects_no_vectors(spark, twins_dir):
     check_against_sql(spark, twins_dir, "historical_var")
 

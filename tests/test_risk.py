@@ -121,6 +121,27 @@ def test_separate_crowds_are_grouped_without_comparing_their_members(spark, monk
     assert opened[0].isEmpty()
 
 
+def test_prices_without_a_ticker_join_no_group(spark):
+    """Made-up returns of two pairs of copies, of which one has lost its name."""
+    prices = prices_from_returns(spark, np.tile(np.random.default_rng(7).normal(0, 0.01, (2, 30)), (2, 1)))
+    groups = correlation_groups(prices.replace("T000", None, "ticker"), tile_size=2, n_pivots=1)
+    assert rows_of(groups) == [("T001", "T001", 2), ("T002", "T002", 1), ("T003", "T001", 2)]
+
+
+@pytest.mark.parametrize("days", [slice(0, None, 3), slice(1, None, 3), slice(None)], ids=["kept", "others", "all"])
+def test_sketches_lose_no_link_at_the_threshold(days):
+    """Made-up pairs, in turn a hair above and below the threshold, that move only on the given days."""
+    first, across = np.zeros((2, 200, 240))
+    first[:, days], across[:, days] = np.random.default_rng(6).normal(size=(2, *first[:, days].shape))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    across -= first * (first * across).sum(axis=1, keepdims=True)
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    closeness = 0.9 + np.resize([1e-12, -1e-12], (200, 1))
+    second = closeness * first + np.sqrt(1 - closeness**2) * across
+    shards = (correlation.Shard.of(np.arange(200), vectors) for vectors in (first, second))
+    assert [rows.tolist() for rows in correlation._linked_rows(*shards, 0.9)] == [list(range(0, 200, 2))] * 2
+
+
 def test_comparisons_per_ticker_grow_far_slower_than_the_market():
     small, large = (Hashing.plan(n, 0.9, 0.001, 256) for n in (10**4, 10**8))
     assert large.n_planes > small.n_planes and large.n_bands < 25 * small.n_bands

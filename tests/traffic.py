@@ -1,4 +1,4 @@
-"""Watching how much data passes through the driver."""
+"""Watching how much data passes through the driver and the Python workers."""
 
 import pickle
 from contextlib import contextmanager
@@ -7,6 +7,8 @@ from unittest.mock import patch
 from pyspark import SparkContext
 from pyspark.sql.classic.dataframe import DataFrame
 
+from foliowalk.operators.lanes import LANE
+
 
 @contextmanager
 def through_driver_at_most(n_bytes):
@@ -25,3 +27,21 @@ def through_driver_at_most(n_bytes):
     with patch.object(DataFrame, "toArrow", collect), patch.object(SparkContext, "broadcast", send):
         yield
     assert sum(collected) <= n_bytes and sum(sent) <= n_bytes, f"collected {collected}, broadcast {sent}"
+
+
+@contextmanager
+def bytes_into_lanes(spark):
+    """Count the bytes that the lanes of a block hand to Python workers, in an accumulator."""
+    map_in_arrow, total = DataFrame.mapInArrow, spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            total.add(batch.nbytes)
+            yield batch
+
+    def watch(frame, function, schema):
+        watched = (lambda batches: function(counted(batches))) if LANE in frame.columns else function
+        return map_in_arrow(frame, watched, schema)
+
+    with patch.object(DataFrame, "mapInArrow", watch):
+        yield total
