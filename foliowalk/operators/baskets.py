@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foliowalk.operators.lanes import LANE, Reader, VectorTable
+from foliowalk.operators.lanes import LANE, Reader, VectorTable, lanes_by_ticker
 from foliowalk.operators.skew import lookup, spread
 from foliowalk.operators.vectors import to_lists
 from foliowalk.storage.workspace import materialize
@@ -76,21 +76,32 @@ class Baskets:
 
     ``whole`` has one basket for each portfolio of at most ``max_width`` holdings. ``pieces`` has the baskets of the
     wider ones, and is None if there are none.
+
+    ``vectors`` may be a function that makes them with the given ``ticker, lanes`` attached, which saves a shuffle.
     """
 
-    def __init__(self, amounts: DataFrame, vectors: VectorTable, max_width: int = MAX_WIDTH) -> None:
-        self.amounts, self._vectors = materialize(amounts), vectors
+    def __init__(
+        self, amounts: DataFrame, vectors: VectorTable | Callable[[DataFrame], VectorTable], max_width: int = MAX_WIDTH
+    ) -> None:
+        self.amounts = materialize(amounts)
         n_pieces = F.ceil(F.count("*") / max_width).alias("n_pieces")
         wide = self.amounts.groupBy("portfolio_id").agg(n_pieces).where(F.col("n_pieces") > 1)
-        narrow, self.pieces = self.amounts, None
+        narrow, cut = self.amounts, None
         if not wide.isEmpty():
             cut = lookup(self.amounts, materialize(wide), "portfolio_id")
             cut = cut.withColumn("piece", F.pmod(F.xxhash64("ticker"), "n_pieces"))
             narrow = cut.where(F.col("piece").isNull())
+
+        if isinstance(vectors, VectorTable):
+            self._vectors = vectors
+            self._whole_stock = vectors.stock(narrow.withColumn(LANE, vectors.lane("portfolio_id")))
+        else:
+            self._vectors = vectors(lanes_by_ticker(narrow, "portfolio_id"))
+            self._whole_stock = self._vectors.stock()
+        self.whole, self.pieces = self._pack(narrow, "portfolio_id"), None
+        if cut is not None:
             self.pieces = materialize(self._pack(cut.where(F.col("piece").isNotNull()), "portfolio_id", "piece"))
-            self._piece_stock = materialize(vectors.stock(self.pieces.select(LANE, F.inline("holdings"))))
-        self.whole = self._pack(narrow, "portfolio_id")
-        self._whole_stock = vectors.stock(narrow.withColumn(LANE, vectors.lane("portfolio_id")))
+            self._piece_stock = materialize(self._vectors.stock(self.pieces.select(LANE, F.inline("holdings"))))
 
     def _pack(self, amounts: DataFrame, *key: str) -> DataFrame:
         holdings = F.collect_list(F.struct("ticker", "amount")).alias("holdings")

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foliowalk.operators.skew import spread
 from foliowalk.storage.workspace import materialize
 
 LANE = "lane"
@@ -32,6 +33,16 @@ def lane_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def _lane(n_lanes: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(n_lanes)).cast("int")
+
+
+def lanes_by_ticker(members: DataFrame, *keys: str) -> DataFrame:
+    """``ticker, lanes``: where each ticker's vector is wanted, when the keys name the group of each member."""
+    wanted = members.select("ticker", _lane(lane_count(members.sparkSession), *keys).alias(LANE)).distinct()
+    return spread(wanted, "ticker").groupBy("ticker").agg(F.collect_list(LANE).alias("lanes"))
+
+
 class Shelf:
     """The vectors of one lane, spilled to a file."""
 
@@ -104,13 +115,19 @@ class VectorTable:
 
     def lane(self, *keys: str) -> Column:
         """The lane of the group that the keys name."""
-        return F.pmod(F.xxhash64(*keys), F.lit(self._n_lanes)).cast("int")
+        return _lane(self._n_lanes, *keys)
+
+    def stock(self, members: DataFrame | None = None) -> DataFrame:
+        """The vectors that rows of ``lane, ticker`` ask for, once per lane.
 
-    def stock(self, members: DataFrame) -> DataFrame:
-        """The vectors that rows of ``lane, ticker`` ask for, once per lane."""
-        # Both sides are far larger than their compressed files suggest, so the hint rules out a broadcast.
-        wanted = members.select(LANE, "ticker").distinct().hint("merge")
-        return self.rows.join(wanted, "ticker").select(LANE, F.col("ticker").alias("key"), "vector")
+        Without such rows, each vector goes to the ``lanes`` that were stored with it, which takes no join.
+        """
+        if members is None:
+            copies = self.rows.withColumn(LANE, F.explode("lanes"))
+        else:
+            # Both sides are far larger than their compressed files suggest, so the hint rules out a broadcast.
+            copies = self.rows.join(members.select(LANE, "ticker").distinct().hint("merge"), "ticker")
+        return copies.select(LANE, F.col("ticker").alias("key"), "vector")
 
     def map(
         self,

@@ -58,17 +58,22 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype="int32") * width, matrix.ravel())
 
 
-def return_vectors(prices: DataFrame, days: Sequence[date], unit: bool = False) -> DataFrame:
+def return_vectors(
+    prices: DataFrame, days: Sequence[date], unit: bool = False, labels: DataFrame | None = None
+) -> DataFrame:
     """Each ticker's returns from each of the consecutive trading ``days`` to the next, missing ones as 0.
 
     With ``unit``, vectors are centred and scaled to length 1, so that dot products are correlations. Constant
     vectors have no direction and are then left out.
+
+    ``labels`` has at most one row per ticker, and its other columns are added to the result. It is joined while the
+    prices are still partitioned by ticker, whereas a later join would shuffle all the vectors.
     """
     calendar = to_calendar(days)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tickers, grid = batch["ticker"], to_grid(batch["series"], "price", calendar)
+            tickers, grid = batch.drop_columns("series"), to_grid(batch["series"], "price", calendar)
             returns = np.diff(grid) / grid[:, :-1]
             returns[np.isnan(returns)] = 0.0
             if unit:
@@ -77,8 +82,11 @@ def return_vectors(prices: DataFrame, days: Sequence[date], unit: bool = False)
                 tickers, returns = tickers.filter(moves), returns[moves] / extent[moves, None]
                 returns -= returns.mean(axis=1, keepdims=True)
                 returns /= np.linalg.norm(returns, axis=1, keepdims=True)
-            yield pa.record_batch({"ticker": tickers, "vector": to_lists(returns)})
+            yield tickers.append_column("vector", to_lists(returns))
 
     covered = prices.where(F.col("trade_date").between(days[0], days[-1])) if len(days) > 1 else prices.limit(0)
     series = collect_series(spread(covered, "ticker"), "price")
-    return series.mapInArrow(densify, VECTOR_SCHEMA)
+    if labels is not None:
+        # The labels grow with the market, so they are not broadcast. Hashing them saves sorting the long series.
+        series = series.join(labels.hint("shuffle_hash"), "ticker", "left")
+    return series.mapInArrow(densify, f"{series.drop('series').schema.toDDL()}, vector array<double>")

@@ -28,7 +28,11 @@ class ScenarioBook(Baskets):
         days = list_trading_days(prices.where(F.col("trade_date") <= day))[-lookback - 1 :]
         self.scenario_days, self.n_scenarios = days[1:], len(days[1:])
         amounts = exposures(holdings, prices, day).withColumnRenamed("exposure", "amount")
-        super().__init__(amounts, VectorTable(return_vectors(prices, days), self.n_scenarios), max_width)
+
+        def vectors(lanes: DataFrame) -> VectorTable:
+            return VectorTable(return_vectors(prices, days, labels=lanes), self.n_scenarios)
+
+        super().__init__(amounts, vectors, max_width)
 
 
 def _weighted_sum(exposure: np.ndarray, moves: np.ndarray) -> np.ndarray:

@@ -1,8 +1,11 @@
-"""Watching how much data passes through the driver and the Python workers."""
+"""Watching how much data passes through the driver, the Python workers, scans and shuffles."""
 
+import json
 import pickle
 from contextlib import contextmanager
+from types import SimpleNamespace
 from unittest.mock import patch
+from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql.classic.dataframe import DataFrame
@@ -45,3 +48,26 @@ def bytes_into_lanes(spark):
 
     with patch.object(DataFrame, "mapInArrow", watch):
         yield total
+
+
+@contextmanager
+def task_totals(spark, folder):
+    """Once a block has ended, the ``rows_read`` and ``shuffle_bytes`` of its tasks, from an event log in the folder."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark._jvm, f"events-{uuid4().hex}"
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield (totals := SimpleNamespace())
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    totals.rows_read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    totals.shuffle_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
