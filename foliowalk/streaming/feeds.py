stream_sell_alerts: stop rescanning each batch of prices

Symptom: stream_sell_alerts read 32.0 million rows for an input of 4.1 million.
Evidence: The stage profile shows the batch copied and then scanned three times, twice only to search an empty store, and the changed prices scanned four times for the same list of tickers.
Fix: Read the batch in place, write a first batch straight to the price table, and work out the tickers that arrived and that changed once per batch. A first batch's history needs no narrowing to its own tickers.
Effect: at 1 GB of input CPU 915 -> 705 s, shuffle 3.19 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3772 -> 2636 s, shuffle 19.72 -> 15.74 GB, spill 0.61 -> 0.01 GB, read 19.80 -> 6.75 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 990 -> 889 MB; with hot keys, at 1 GB of input CPU 725 -> 622 s, shuffle 2.63 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 0.90 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -77,7 +77,12 @@ def usable_loads(loads: DataFrame) -> DataFrame:
 
 def merge_loads(store: Store, loads: DataFrame) -> DataFrame:
     """Upsert usable loads into ``LOADED_PRICES``, and give the prices that are new or different afterwards."""
-    stored = _stored_beside(store, LOADED_PRICES, loads).toDF(*PRICE_KEY, "old_price", "old_row_id")
+    if not store.parts(LOADED_PRICES):
+        # With nothing to compare them to, all loads are new, and the table itself says what has changed.
+        store.upsert(LOADED_PRICES, latest_loads(loads), PRICE_KEY)
+        return store.read(LOADED_PRICES).where(F.col("price").isNotNull())
+    touched = materialize(loads.select("ticker", by_month().alias("trade_date")).distinct())
+    stored = _stored_beside(store, LOADED_PRICES, touched).toDF(*PRICE_KEY, "old_price", "old_row_id")
     is_newer = F.col("old_row_id").isNull() | (F.col("row_id") > F.col("old_row_id"))
     newer = materialize(latest_loads(loads).join(stored, PRICE_KEY, "left").where(is_newer))
     store.upsert(LOADED_PRICES, newer, PRICE_KEY)

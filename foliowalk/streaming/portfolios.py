@@ -37,13 +37,15 @@ def keep_sell_alerts(
     holdings = materialize(holdings.sortWithinPartitions("ticker"))
 
     def apply(store: Store, batch: DataFrame) -> None:
-        changed = merge_loads(store, batch)
-        held, history, standing = (
-            among(rows, changed, "ticker") for rows in (holdings, store.read(LOADED_PRICES), store.read(ALERTS))
-        )
+        changed = materialize(merge_loads(store, batch).select("ticker").distinct())
+        held, standing = (among(rows, changed, "ticker") for rows in (holdings, store.read(ALERTS)))
+        history = store.read(LOADED_PRICES)
+        # Only an earlier batch can have stored the prices of other tickers.
+        if store.version:
+            history = among(history, changed, "ticker")
         store.revise(ALERTS, standing, first_alerts(held, history, after, rule), ["ticker", "portfolio_id"])
 
-    return maintain(usable_loads(loads), root, apply, every, settings=f"{rule} after {after}")
+    return maintain(usable_loads(loads), root, apply, every, settings=f"{rule} after {after}", copy_batch=False)
 
 
 def keep_portfolio_values(

@@ -17,21 +17,25 @@ def maintain(
     apply: Callable[[Store, DataFrame], None],
     every: str | None = None,
     settings: str = "",
+    copy_batch: bool = True,
 ) -> StreamingQuery:
     """Start a query that calls ``apply(store, rows)`` for each micro-batch and commits what it changed.
 
     The batch number is committed along with the changes, so a batch that Spark replays after a crash is skipped.
     With ``every``, such as ``"1 minute"``, the query keeps running; without, it stops once it has caught up.
     A restart under other ``settings`` is refused, since the stored state would not fit them.
+
+    ``apply`` is given a stored copy of the batch. One that reads it only once or twice can turn ``copy_batch`` off.
     """
     Store(stream.sparkSession, root).pin_settings(settings)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(batch.sparkSession):
-            # Even a replayed batch is computed, because stateful operators save their state only when they run.
-            rows = materialize(batch)
             store = Store(batch.sparkSession, root)
-            if batch_id > store.notes.get("batch_id", -1):
+            replayed = batch_id <= store.notes.get("batch_id", -1)
+            # Even a replayed batch is computed, because stateful operators save their state only when they run.
+            rows = materialize(batch) if copy_batch or replayed else batch
+            if not replayed:
                 store.pin_settings(settings)
                 apply(store, rows)
                 store.commit(batch_id=batch_id)

@@ -1,7 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batch sizes, the restarts and the crashes."""
 
 import time
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +14,7 @@ from foliowalk.storage.store import Store
 from foliowalk.streaming import feeds, portfolios, run_progress, trials
 from tests import awkward
 from tests.support import arrow_table, assert_tables, configured, holdings_table, rows_of, run_sql, write_quote_file
+from tests.traffic import task_totals
 
 ROWS = awkward.tables()
 MAR1, MAR2, MAR5 = date(2018, 3, 1), date(2018, 3, 2), date(2018, 3, 5)
@@ -111,6 +112,56 @@ def test_corrections_move_and_withdraw_an_alert(spark, tmp_path):
         portfolios.keep_sell_alerts(feed.deliver(), holdings, feed.root, after=MAR5)
 
 
+def test_alerts_pass_over_the_prices_only_a_few_times(spark, tmp_path):
+    """Made-up prices of more tickers than fit in a filter: first a history, then as many days again."""
+    feed, n_tickers, n_days, passes = Feed(spark, tmp_path, "prices"), 1100, 30, []
+    holdings = holdings_table(spark, [(key, f"T{key}", MAR1, 1.0) for key in range(n_tickers)])
+    for last_day in (MAR2 - timedelta(n_days), MAR2):
+        keys = [(f"T{key}", last_day - timedelta(back)) for key in range(n_tickers) for back in range(n_days)]
+        stream = feed.deliver([(len(passes) * len(keys) + n, *key, 10.0, 0) for n, key in enumerate(keys)])
+        with task_totals(spark, tmp_path) as totals:
+            portfolios.keep_sell_alerts(stream, holdings, feed.root).awaitTermination()
+        passes.append(totals.rows_read / len(keys))
+
+    expected = [(key, f"T{key}", MAR2, "gain_plateau", 0.0) for key in range(n_tickers)]
+    assert sorted(rows_of(feed.read(portfolios.ALERTS))) == expected
+    assert 1 <= passes[0] < 4 and 1 <= passes[1] < 7, passes
+
+
+def test_alerts_from_empty_null_and_repeated_loads(spark, tmp_path):
+    held = [(1, "A", MAR1, 1.0), (2, None, MAR1, 1.0), (3, "A", None, 1.0), (4, "", MAR1, 1.0), (5, "B", MAR1, 1.0)]
+    feed, holdings = Feed(spark, tmp_path, "prices"), holdings_table(spark, held)
+
+    def alerts_after(*loads):
+        stream = feed.deliver([(*load, 0) for load in loads])
+        portfolios.keep_sell_alerts(stream, holdings, feed.root).awaitTermination()
+        return rows_of(feed.read(portfolios.ALERTS), "portfolio_id", "ret")
+
+    bought = [(1, ticker, MAR1, 8.0) for ticker in ("A", "A", None, "", "B")]
+    fallen = [(2, "A", MAR2, 4.0), (2, "A", MAR2, 4.0), (3, None, MAR2, 1.0), (4, "", MAR2, 6.0)]
+    assert alerts_after((9, "A", None, 1.0), (9, "A", MAR2, None)) == []
+    assert alerts_after(*bought, *fallen, (None, "B", MAR2, 1.0)) == [(1, -0.5), (4, -0.25)]
+    assert alerts_after(*fallen, (5, "B", MAR2, 2.0)) == [(1, -0.5), (4, -0.25), (5, -0.75)]
+
+
+def test_alerts_on_a_feed_with_state_survive_a_replayed_batch(spark, tmp_path, dying_commit):
+    feed, holdings = Feed(spark, tmp_path, "prices"), holdings_table(spark, [(1, "A", MAR1, 1.0)])
+
+    def take_in(*loads):
+        stream = feed.deliver([(row_id, "A", day, price, 0) for row_id, day, price in loads])
+        portfolios.keep_sell_alerts(stream.dropDuplicates(["row_id"]), holdings, feed.root).awaitTermination()
+
+    with dying_commit(published=True):
+        take_in((1, MAR1, 8.0))
+    take_in((1, MAR2, 1.0), (2, MAR5, 4.0))
+    assert rows_of(feed.read(portfolios.ALERTS), "alert_date", "ret") == [(MAR5, -0.5)]
+
+
+def test_a_first_load_without_a_row_id_changes_no_price(spark, tmp_path):
+    loads = spark.createDataFrame(arrow_table("prices", [(None, "A", MAR1, 1.0, 0), (1, "A", MAR2, 2.0, 0)]))
+    assert rows_of(feeds.merge_loads(Store(spark, str(tmp_path)), feeds.usable_loads(loads))) == [("A", MAR2, 2.0, 1)]
+
+
 def test_a_download_that_turns_up_late_does_not_replace_a_newer_one(spark, tmp_path):
     def prices_after(path, adjusted_closes, age):
         write_quote_file(tmp_path / "quotes" / path, adjusted_closes, saved_at=time.time() - age)
