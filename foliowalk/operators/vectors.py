@@ -58,8 +58,16 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype="int32") * width, matrix.ravel())
 
 
+def to_returns(prices: np.ndarray) -> np.ndarray:
+    """The returns from each price to the next along the last axis, 0 where either price is NaN."""
+    returns = np.diff(prices)
+    returns /= prices[..., :-1]
+    returns[np.isnan(returns)] = 0.0
+    return returns
+
+
 def return_vectors(
-    prices: DataFrame, days: Sequence[date], unit: bool = False, labels: DataFrame | None = None
+    prices: DataFrame, days: Sequence[date], unit: bool = False, labels: DataFrame | None = None, deferred: bool = False
 ) -> DataFrame:
     """Each ticker's returns from each of the consecutive trading ``days`` to the next, missing ones as 0.
 
@@ -68,14 +76,21 @@ def return_vectors(
 
     ``labels`` has at most one row per ticker, and its other columns are added to the result. It is joined while the
     prices are still partitioned by ticker, whereas a later join would shuffle all the vectors.
+
+    A ``deferred`` vector still holds the prices, and its reader finishes it with :func:`to_returns`. That suits vectors
+    that are copied to many tasks: prices quoted to a few decimals compress in a shuffle, and their quotients do not.
     """
+    if unit and deferred:
+        raise ValueError("unit vectors cannot be deferred")
     calendar = to_calendar(days)
 
     def densify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             tickers, grid = batch.drop_columns("series"), to_grid(batch["series"], "price", calendar)
-            returns = np.diff(grid) / grid[:, :-1]
-            returns[np.isnan(returns)] = 0.0
+            if deferred:
+                yield tickers.append_column("vector", to_lists(grid))
+                continue
+            returns = to_returns(grid)
             if unit:
                 extent = np.ptp(returns, axis=1)
                 moves = (extent > 0) & (extent < np.inf)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -14,7 +15,7 @@ from foliowalk.operators.baskets import MAX_WIDTH, Baskets, Columns, Stack
 from foliowalk.operators.exposure import exposures
 from foliowalk.operators.lanes import VectorTable
 from foliowalk.operators.prices import list_trading_days
-from foliowalk.operators.vectors import return_vectors, to_calendar
+from foliowalk.operators.vectors import return_vectors, to_calendar, to_returns
 from foliowalk.settings import Rule
 from foliowalk.storage.workspace import literal_table
 
@@ -30,10 +31,14 @@ class ScenarioBook(Baskets):
         amounts = exposures(holdings, prices, day).withColumnRenamed("exposure", "amount")
 
         def vectors(lanes: DataFrame) -> VectorTable:
-            return VectorTable(return_vectors(prices, days, labels=lanes), self.n_scenarios)
+            return VectorTable(return_vectors(prices, days, labels=lanes, deferred=True), len(days))
 
         super().__init__(amounts, vectors, max_width)
 
+    def map(self, baskets: DataFrame, compute: Callable[[Stack], Columns], schema: str) -> DataFrame:
+        """The vectors travel as prices, and are turned into returns before ``compute`` sees them."""
+        return super().map(baskets, lambda stack: compute(stack._replace(vectors=to_returns(stack.vectors))), schema)
+
 
 def _weighted_sum(exposure: np.ndarray, moves: np.ndarray) -> np.ndarray:
     """Per basket and scenario, the sum over holdings of exposure times move."""

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from foliowalk.operators.vectors import return_vectors, to_lists
 from foliowalk.risk.scenarios import ScenarioBook, historical_var, resampled_var
 from foliowalk.settings import VALUATION_DAY
 from tests.matrices import prices_from_returns
-from tests.support import assert_rows, holdings_table, march, prices_table, rows_of
+from tests.support import assert_rows, histories, holdings_table, march, prices_table, rows_of
 from tests.traffic import task_totals
 
 
@@ -20,6 +22,29 @@ def test_vectors_are_shuffled_only_into_the_lanes_that_want_them(spark, tmp_path
     assert 0 < totals.shuffle_bytes < 1.5 * returns.nbytes
 
 
+def test_quoted_prices_travel_in_fewer_bytes_than_their_returns(spark, tmp_path):
+    """Made-up prices to four decimals, as downloads quote them. Each ticker is wanted in one lane."""
+    returns = np.random.default_rng(7).normal(0, 0.01, (2000, 250))
+    prices = prices_from_returns(spark, returns).withColumn("price", F.round("price", 4))
+    holdings = holdings_table(spark, [(n // 2, f"T{n:03d}", None, 1.0) for n in range(2000)])
+    book = ScenarioBook(holdings, prices, VALUATION_DAY)
+    with task_totals(spark, tmp_path) as totals:
+        assert len(historical_var(book).collect()) == 1000
+    assert 0 < totals.shuffle_bytes < 0.9 * returns.nbytes
+
+
+def test_baskets_see_exactly_the_returns_of_a_history_with_gaps(spark):
+    prices = histories(spark, A=[1.1, 2.3, None, 0.7, 0.9], B=[None, None, 3.0, 3.0, 1e-300], C=[None] * 4 + [2.0])
+    book = ScenarioBook(holdings_table(spark, [(1, ticker, None, 1.0) for ticker in "ABC"]), prices, march(5))
+
+    def list_vectors(stack):
+        return {"ticker": stack.tickers, "vector": to_lists(stack.vectors[0])}
+
+    expected = {"A": [(2.3 - 1.1) / 1.1, 0.0, 0.0, (0.9 - 0.7) / 0.7], "B": [0.0, 0.0, 0.0, -1.0], "C": [0.0] * 4}
+    assert dict(book.map(book.whole, list_vectors, "ticker string, vector array<double>").collect()) == expected
+    assert dict(return_vectors(prices, [march(day) for day in range(1, 6)]).collect()) == expected
+
+
 @pytest.mark.parametrize("max_width", [2048, 2])
 def test_null_repeated_and_unpriced_holdings(spark, max_width):
     days = {"A": (8.0, 4.0), "B": (4.0, 3.0), "WIDE_ONLY": (1.0, 2.0), "": (10.0, 9.0), None: (7.0, 1.0)}
